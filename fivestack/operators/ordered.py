@@ -1,0 +1,59 @@
+"""Order-dependent computations that hold up when one key has a large share of all rows."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+# A key's history is cut into stretches of 2**24 sequence numbers, about a week of the feed.
+STRETCH_BITS = 24
+
+
+def top_per_group(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies the limit before the shuffle too, so a group gets ``count`` rows from each task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn(rank, place).where(F.col(rank) <= count)
+
+
+def with_stretch(frame: DataFrame) -> DataFrame:
+    """Add ``stretch``, the number of the stretch that holds the row's ``match_seq_num``."""
+    return frame.withColumn("stretch", F.shiftright("match_seq_num", STRETCH_BITS))
+
+
+def within_stretch(keys: Sequence[str]) -> WindowSpec:
+    """A window over one key's rows in one stretch, in sequence order."""
+    return Window.partitionBy(*keys, "stretch").orderBy("match_seq_num")
+
+
+def totals_before(
+    frame: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add each of ``amounts`` summed over the key's rows with a strictly lower ``match_seq_num``.
+
+    No task sorts a key's whole history. Sums run inside each stretch, and what earlier stretches
+    contribute is worked out from one row per stretch and joined back.
+    """
+    rows = with_stretch(frame)
+    earlier_stretches = (
+        Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = (
+        rows.groupBy(*keys, "stretch")
+        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        .withColumns({name: F.sum(name).over(earlier_stretches) for name in amounts})
+    )
+    up_to_here = within_stretch(keys).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    just_here = within_stretch(keys).rangeBetween(Window.currentRow, Window.currentRow)
+    totals = {
+        name: F.coalesce(name, F.lit(0))
+        + F.sum(amount).over(up_to_here)
+        - F.sum(amount).over(just_here)
+        for name, amount in amounts.items()
+    }
+    joined = rows.join(carried.hint("merge"), [*keys, "stretch"])
+    return joined.withColumns(totals).drop("stretch")
