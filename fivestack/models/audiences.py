@@ -47,7 +47,7 @@ def _taste_weights(products: DataFrame, ridge: float) -> DataFrame:
     played = products.where(F.col("hero_id") == F.col("partner_id")).drop("hero_id")
     catalog = hero_matrix.leading_heroes(played)
     gram = hero_matrix.collect_matrices(hero_matrix.among(products, catalog), catalog)["product"]
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(catalog)))
+    inverse = hero_matrix.invert_symmetric(gram + ridge * np.eye(len(catalog)))
     weights = -inverse / np.diag(inverse)
     heroes, partners = np.nonzero(~np.eye(len(catalog), dtype=bool))
     columns = [catalog[heroes], catalog[partners], weights[heroes, partners]]

@@ -51,6 +51,15 @@ def among(cells: DataFrame, catalog: np.ndarray) -> DataFrame:
     return cells.where(F.array_contains(ids, F.col("hero_id")) & F.array_contains(ids, F.col("partner_id")))
 
 
+def invert_symmetric(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a symmetric matrix.
+
+    ``numpy.linalg.inv`` is avoided on purpose: with some OpenBLAS builds it deadlocks in a process
+    that has forked, and starting Spark forks.
+    """
+    return np.linalg.pinv(matrix, hermitian=True)
+
+
 def with_equal_weights(rows: DataFrame) -> DataFrame:
     """Add ``weights`` of 1 for each of a row's ``heroes``."""
     return rows.withColumn("weights", F.array_repeat(F.lit(1.0), F.size("heroes")))

@@ -26,7 +26,7 @@ def _log_strengths(wins: np.ndarray) -> np.ndarray:
         gradient = (wins * chance.T - wins.T * chance).sum(axis=1)
         spread = (wins + wins.T) * chance * chance.T
         curvature = np.diag(spread.sum(axis=1)) - spread + spread.mean()
-        step = np.linalg.solve(curvature, gradient)
+        step = hero_matrix.invert_symmetric(curvature) @ gradient
         longest = np.abs(step).max()
         logs += step / max(1.0, 2 * longest)
         if longest < _TOLERANCE:

@@ -20,6 +20,15 @@ _BLOCK_NAME = r"\Amatches_([0-9]{1,18})-([0-9]{1,18})(?:\.gz)?\z"
 # Numbers are compared within groups that share all but these low bits, finest grouping first.
 _GAP_LEVELS = (20, 42)
 
+# JSON's names for Spark's variant types. All the others are numbers.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def _line_numbers(lines: DataFrame) -> DataFrame:
     return with_line_fields(lines, "match_seq_num").select("match_seq_num").dropna()
@@ -126,39 +135,35 @@ def sequence_gaps(lines: DataFrame) -> DataFrame:
     )
 
 
-def _json_type(variant_type: Column) -> Column:
-    names = {
-        "VOID": "null",
-        "BOOLEAN": "boolean",
-        "STRING": "string",
-        "ARRAY": "array",
-        "OBJECT": "object",
-    }
-    matches = [F.when(variant_type == kind, name) for kind, name in names.items()]
-    return F.coalesce(*matches, F.lit("number"))
-
-
-def field_census(lines: DataFrame) -> DataFrame:
-    """How often each field of a match or a player occurs with each JSON type."""
-    members = "MAP<STRING, VARIANT>"
-    match = F.col("match")
+def _count_members(lines: DataFrame) -> DataFrame:
+    members, match = "MAP<STRING, VARIANT>", F.col("match")
+    parsed = F.try_variant_get(F.try_parse_json("line_text"), "$", members)
     players = F.try_variant_get(match["players"], "$", f"ARRAY<{members}>")
     objects = F.concat(F.array(match), F.coalesce(players, F.array()))
-    census = (
-        lines.select(once(F.try_variant_get(F.try_parse_json("line_text"), "$", members)).alias("match"))
+    variant_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    json_types = [F.when(F.col("type") == kind, name) for kind, name in _JSON_TYPES.items()]
+    return (
+        lines.select(once(parsed).alias("match"))
         .select(F.posexplode(objects).alias("place", "members"))
         .select((F.col("place") > 0).alias("is_player"), F.explode("members"))
-        .groupBy("is_player", "key", F.substring_index(F.schema_of_variant("value"), "<", 1).alias("type"))
+        .groupBy("is_player", "key", variant_type.alias("type"))
         .count()
         .groupBy(
             F.when(F.col("is_player"), "player").otherwise("match").alias("scope"),
             F.col("key").alias("field_name"),
-            _json_type(F.col("type")).alias("json_type"),
+            F.coalesce(*json_types, F.lit("number")).alias("json_type"),
         )
         .agg(F.sum("count").alias("occurrences"))
     )
+
+
+def field_census(lines: DataFrame) -> DataFrame:
+    """How often each field of a match or a player occurs with each JSON type.
+
+    A key that is repeated within one object counts once, with its last value.
+    """
     with scoped_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return materialize(census, "field-census")
+        return materialize(_count_members(lines), "field-census")
 
 
 def shape_problems(matches: DataFrame) -> DataFrame:

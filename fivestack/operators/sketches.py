@@ -14,7 +14,7 @@ from fivestack.schema import TEAM_SIZE
 HLL_PRECISION = 14
 
 _QUANTILE_ACCURACY = 10_000
-_SKETCH_MERGE_GROUPS = 256
+_MERGE_GROUPS = 256
 
 
 def _account_sketch() -> Column:
@@ -86,11 +86,15 @@ def heavy_team_keys(matches: DataFrame, share: float = 0.003, error: float = 0.0
     summarise = F.call_function("approx_top_k_accumulate", F.col("team_key"), tracked)
     merge = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), most_heavy)
-    return (
+    summaries = (
         teams.leave_one_out(teams.full_teams(matches))
-        .select("team_key", "fifth_pos", (F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("part"))
+        .select("team_key", "fifth_pos", (F.spark_partition_id() % _MERGE_GROUPS).alias("part"))
         .groupBy("part")
         .agg(summarise.alias("sketch"), F.count_if(F.col("fifth_pos") == 0).alias("teams"))
+    )
+    # Grouping by a constant gives no row, rather than a failure, when there is nothing to merge.
+    return (
+        summaries.groupBy(F.lit("all"))
         .agg(merge.alias("sketch"), F.sum("teams").alias("teams"))
         .select("teams", F.inline(heaviest))
         .where(F.col("count") >= share * F.col("teams"))

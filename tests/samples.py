@@ -1,5 +1,6 @@
 """Builders of small inputs. All matches, and all the damaged text, are made up for the tests."""
 
+import gzip
 import json
 import random
 from datetime import datetime, timedelta
@@ -60,6 +61,16 @@ def write_dataset(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_blocks(folder: Path, lines: list[dict]) -> str:
+    """Write archive lines as one text file per block, gzipped where the block's name says so."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in {row["block_name"] for row in lines}:
+        text = "".join(f"{row['line_text']}\n" for row in lines if row["block_name"] == name)
+        content = gzip.compress(text.encode()) if name.endswith(".gz") else text.encode()
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def read_rows(dataset: str, name: str) -> list[dict]:
     return pq.read_table(f"{dataset}/{name}.parquet").to_pylist()
 
