@@ -72,7 +72,7 @@ _PARAMETERS = {
     "output": (str, "folder to create"),
     "load_id": (str, "name of this load; a name that was used before is skipped"),
     "block_size": (int, "sequence numbers per block"),
-    "landed_before": (datetime.fromisoformat, "use only the pages that landed before this UTC time"),
+    "landed_before": (datetime.fromisoformat, "use only pages that landed before this UTC time"),
 }
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fivestack.functions.arrays import count_before_null
 from fivestack.schema import (
     ABANDONED_STATUS,
     ANONYMOUS_ACCOUNT,
@@ -60,8 +61,7 @@ def is_identified(account_id: Column) -> Column:
 
 def seats_before_first_bot(account_ids: Column) -> Column:
     """How many of a match's players stand before the first one without an account."""
-    is_bot = F.array_append(F.transform(account_ids, F.isnull), True)
-    return (F.array_position(is_bot, True) - 1).cast("int")
+    return count_before_null(account_ids)
 
 
 def counted_accounts(account_ids: Column) -> Column:

@@ -20,10 +20,19 @@ _OPTIONS = {
 }
 
 
+def attempt(text: Column, fields: str) -> Column:
+    """The declared fields of the object that ``text`` starts with. Check it with ``succeeded``."""
+    return F.from_json(text, f"{fields}, {_UNREADABLE} STRING", _OPTIONS)
+
+
+def succeeded(attempted: Column) -> Column:
+    """Whether an ``attempt`` found an object in which no declared field has the wrong type."""
+    return attempted.isNotNull() & attempted[_UNREADABLE].isNull()
+
+
 def typed_object(text: Column, fields: str) -> Column:
-    """The object that ``text`` starts with; null if there is none or a field has the wrong type."""
-    parsed = F.from_json(text, f"{fields}, {_UNREADABLE} STRING", _OPTIONS)
-    return let(parsed, lambda row: F.when(row[_UNREADABLE].isNull(), row.dropFields(_UNREADABLE)))
+    """An ``attempt`` if it succeeded, and otherwise null."""
+    return let(attempt(text, fields), lambda attempted: F.when(succeeded(attempted), attempted))
 
 
 def typed_fields(text: Column, fields: str) -> Column:
@@ -34,14 +43,17 @@ def typed_fields(text: Column, fields: str) -> Column:
 def starts_with_object(text: Column) -> Column:
     """Whether ``text`` starts with a complete object, whatever that holds and whatever follows."""
     parsed = F.from_json(text, f"{_UNREADABLE} STRING", _OPTIONS)
-    return let(parsed, lambda row: row.isNotNull() & row[_UNREADABLE].isNull())
+    return let(parsed, succeeded)
 
 
 def _boxed_value(text: Column, data_type: str) -> Column:
     """A one-element array of the value, or null. The wrapping makes trailing text an error."""
     wrapped = F.concat(F.lit('{"box":['), text, F.lit('],"closed":true}'))
-    parsed = typed_object(wrapped, f"box ARRAY<{data_type}>, closed BOOLEAN")
-    return let(parsed, lambda row: F.when(row["closed"] & (F.size(row["box"]) == 1), row["box"]))
+
+    def box(row: Column) -> Column:
+        return F.when(succeeded(row) & row["closed"] & (F.size(row["box"]) == 1), row["box"])
+
+    return let(attempt(wrapped, f"box ARRAY<{data_type}>, closed BOOLEAN"), box)
 
 
 def whole_value(text: Column, data_type: str) -> Column:

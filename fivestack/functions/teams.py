@@ -1,6 +1,7 @@
 """Sides of a match as sorted arrays of hero ids.
 
-These run for every match, so the usual case avoids lambda functions, which Spark interprets.
+Most matches list ten players in slot order. Those take a short cut past the lambda functions, which
+Spark interprets.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,27 +12,35 @@ from pyspark.sql import functions as F
 from fivestack.schema import NO_HERO, SLOTS, TEAM_SIZE
 
 
-def has_no_nulls(values: Column) -> Column:
-    """Whether an array lacks null elements, which would sort first."""
-    return (F.size(values) == 0) | F.get(F.sort_array(values), 0).isNotNull()
+def _int_array(values: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})")
 
 
 def has_regular_slots(slots: Column) -> Column:
     """Whether every one of a match's slots is among the ten regular ones."""
-    return F.array_size(F.array_except(slots, F.lit(list(SLOTS)))) == 0
+    regular = _int_array(SLOTS)
+    return (slots == regular) | (F.array_size(F.array_except(slots, regular)) == 0)
+
+
+def _side(slots: Column, heroes: Column, side_slots: Sequence[int], otherwise: Column) -> Column:
+    in_slot_order = F.slice(heroes, SLOTS.index(side_slots[0]) + 1, TEAM_SIZE)
+    return F.sort_array(F.when(slots == _int_array(SLOTS), in_slot_order).otherwise(otherwise))
 
 
 def roster(slots: Column, heroes: Column, side_slots: Sequence[int]) -> Column:
-    """One hero per slot of a side, sorted: the first listed in that slot, or else no hero."""
-    places = [F.array_position(slots, slot).cast("int") - 1 for slot in side_slots]
-    return F.sort_array(F.array(*[F.coalesce(F.get(heroes, i), F.lit(NO_HERO)) for i in places]))
+    """One hero per slot of a side, sorted: that of the last player listed in it, or no hero."""
+
+    def holder(slot: Column) -> Column:
+        from_the_end = F.array_position(F.reverse(slots), slot).cast("int")
+        return F.coalesce(F.get(heroes, F.size(heroes) - from_the_end), F.lit(NO_HERO))
+
+    return _side(slots, heroes, side_slots, F.transform(_int_array(side_slots), holder))
 
 
 def side_heroes(slots: Column, heroes: Column, side_slots: Sequence[int]) -> Column:
     """The sorted heroes of all players in a side's slots, however many there are."""
-    in_slot_order = F.slice(heroes, SLOTS.index(side_slots[0]) + 1, TEAM_SIZE)
-    in_any_order = F.filter(heroes, lambda _, i: slots[i].between(side_slots[0], side_slots[-1]))
-    return F.sort_array(F.when(slots == F.lit(list(SLOTS)), in_slot_order).otherwise(in_any_order))
+    seated = F.filter(heroes, lambda _, place: slots[place].isin(*side_slots))
+    return _side(slots, heroes, side_slots, seated)
 
 
 def is_full_team(heroes: Column) -> Column:

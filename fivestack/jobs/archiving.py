@@ -107,14 +107,13 @@ def feed_to_win_rate(spark: SparkSession, pages: str, ranges: str, output: str)
     """
     files.require_absent(spark, output)
     blocks = archive_ranges(spark, pages, ranges, f"{output}/archive").rows
-    profiles = (parsing.SEQUENCE, parsing.SANITY, parsing.WIN_RATE)
-    parsed = parsing.parse_lines(blocks, *profiles).select(*[p.name for p in profiles])
-    parsed = materialize(parsed, "parsed-blocks")
+    parsed = parsing.parse_lines(blocks, parsing.SANITY, parsing.NUMBERED_WIN_RATE)
+    parsed = materialize(parsed.drop(*blocks.columns), "parsed-blocks")
     verdict = reports.uniqueness_verdict(parsing.as_seen_by(parsed, parsing.SANITY)).first()
 
-    distinct = parsed.select(parsing.SEQUENCE.name, parsing.WIN_RATE.name).distinct()
-    screened = parsing.as_seen_by(distinct, parsing.WIN_RATE)
-    written = write_report(reports.WIN_RATE, screened, f"{output}/win_rate")
+    screened = parsing.as_seen_by(parsed, parsing.NUMBERED_WIN_RATE)
+    each_once = screened.where("NOT malformed").distinct().union(screened.where("malformed"))
+    written = write_report(reports.WIN_RATE, each_once, f"{output}/win_rate")
     checks = {f"archive_{name}": verdict[name] for name in ("malformed", "duplicate_ids")}
     rates = reports.WIN_RATE.rows(written.rows)
     return finish("feed_to_win_rate", rates, {**checks, **written.counters})

@@ -84,14 +84,14 @@ def all_reports(spark: SparkSession, archive: str, output: str) -> JobResult:
     as one line of JSON. Duplicate ids are reported but do not stop the run.
     """
     files.require_absent(spark, output)
-    profiles = parsing.REPORT_PROFILES
-    parsed = parsing.parse_lines(scan_match_lines(spark, archive), *profiles)
-    parsed = materialize(parsed.select(*[profile.name for profile in profiles]), "parsed-lines")
+    parsed = parsing.parse_lines(scan_match_lines(spark, archive), *parsing.REPORT_PROFILES)
+    parsed = materialize(parsed.drop("block_name", "line_text"), "parsed-lines")
 
     tallies, summary = [], {}
     for report in (reports.WIN_RATE, reports.FIFTH_PICK, reports.PLAYERS):
         name = report.profile.name
-        written = write_report(report, parsing.as_seen_by(parsed, report.profile), f"{output}/{name}")
+        screened = parsing.as_seen_by(parsed, report.profile)
+        written = write_report(report, screened, f"{output}/{name}")
         tallies.append(written.rows)
         summary |= {f"{name}.{counter}": value for counter, value in written.counters.items()}
     verdict = reports.uniqueness_verdict(parsing.as_seen_by(parsed, parsing.SANITY)).first()

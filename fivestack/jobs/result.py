@@ -11,14 +11,16 @@ log = logging.getLogger("fivestack.jobs")
 
 @dataclass(frozen=True)
 class JobResult:
-    """The rows that a job produced, the totals it counted, and whether the data passed its check."""
+    """The rows that a job produced, the totals it counted, and whether the data was sound."""
 
     rows: DataFrame
     counters: Mapping[str, int]
     passed: bool = True
 
 
-def finish(job: str, rows: DataFrame, counters: Mapping[str, int], passed: bool = True) -> JobResult:
+def finish(
+    job: str, rows: DataFrame, counters: Mapping[str, int], passed: bool = True
+) -> JobResult:
     """Log how a job ended and wrap up its result."""
     totals = ", ".join(f"{name}={value}" for name, value in counters.items())
     if passed:

@@ -16,7 +16,7 @@ from fivestack.sources.archive import (
 )
 from fivestack.sources.keyed_table import KeyedTable
 from fivestack.sources.scratch import materialize
-from fivestack.sources.tables import MATCH_RECORDS, write_table
+from fivestack.sources.tables import MATCH_RECORDS, replace_partition, write_table
 
 
 def convert(spark: SparkSession, archive: str, output: str) -> JobResult:
@@ -77,28 +77,26 @@ def merge_into_store(spark: SparkSession, archive: str, store: str) -> JobResult
     """Merge archived lines into a match store, keeping the latest version of each match.
 
     Only matches that change are written, and merging the same lines again alters none. Rejected
-    lines go to the store's ``quarantine`` folder. The result lists every stored match with the
+    lines go to the store's ``quarantine`` folder. The result outlines every stored match, with the
     ``action`` that this merge took on it.
     """
     table, profile = match_store(spark, store), parsing.STORE
-    match = F.col(profile.name)
+    accepted = parsing.is_accepted(profile)
     parsed = parsing.parse_lines(scan_match_lines(spark, archive), profile)
-    text_if_rejected = F.when(match.isNull(), F.col("line_text"))
+    text_if_rejected = F.when(~accepted, F.col("line_text"))
     parsed = materialize(parsed.withColumn("line_text", text_if_rejected), "incoming-lines")
 
     rejected = parsing.rejections(parsed, profile)
-    writer = rejected.withColumn("version", F.lit(table.version() + 1)).write.partitionBy("version")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(f"{store}/quarantine", "overwrite")
+    replace_partition(rejected, f"{store}/quarantine", "version", table.version() + 1)
 
-    incoming = parsed.where(match.isNotNull()).select(f"{profile.name}.*")
+    incoming = parsed.where(accepted).select(*[f"match.{name}" for name in profile.columns])
     incoming = incoming.withColumn("start_time", times.from_epoch_seconds(F.col("start_time")))
-    changes = table.upsert(versions.store_changes(table.read(), incoming))
+    before = table.read()
+    changes = table.upsert(versions.store_changes(before, incoming))
 
-    actions = changes.select("match_id", "action")
     counts = [F.count_if(F.col("action") == name).alias(name) for name in ("inserted", "updated")]
-    counters = {**actions.agg(*counts).first().asDict(), "malformed_match_lines": rejected.count()}
-    stored = table.read().join(actions, "match_id", "left").fillna({"action": "kept"})
-    return finish("merge_into_store", stored, counters)
+    counters = {**changes.agg(*counts).first().asDict(), "malformed_match_lines": rejected.count()}
+    return finish("merge_into_store", versions.merge_outline(before, changes), counters)
 
 
 def tally_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -52,8 +52,9 @@ def _taste_weights(products: DataFrame, ridge: float) -> DataFrame:
     heroes, partners = np.nonzero(~np.eye(len(catalog), dtype=bool))
     columns = [catalog[heroes], catalog[partners], weights[heroes, partners]]
     table = pa.table(columns, ["hero_id", "partner_id", "taste"])
-    popularity = played.select(F.lit(NO_HERO), "partner_id", F.log1p("product") * _POPULARITY_WEIGHT)
-    return products.sparkSession.createDataFrame(table).union(popularity)
+    popularity = F.log1p("product") * _POPULARITY_WEIGHT
+    candidates = played.select(F.lit(NO_HERO), "partner_id", popularity)
+    return products.sparkSession.createDataFrame(table).union(candidates)
 
 
 def recommend_heroes(

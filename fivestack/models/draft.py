@@ -1,4 +1,4 @@
-"""The chance of winning, judged from the ten heroes picked."""
+"""The chance of winning, given the ten heroes picked."""
 
 from datetime import datetime
 

@@ -12,7 +12,7 @@ from fivestack.operators.matches import mark_history
 from fivestack.schema import NO_HERO, TEAM_SIZE
 from fivestack.sources.scratch import materialize
 
-# A pair's record, or its count of teams, is judged as if this many average games were added to it.
+# A pair's record, or its count of teams, is steadied by adding this many average games to it.
 RECORD_PRIOR_GAMES = 20
 ASSOCIATION_PRIOR_GAMES = 10
 

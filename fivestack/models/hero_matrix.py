@@ -1,7 +1,7 @@
 """Hero-by-hero matrices, kept as tables of ``(hero_id, partner_id, ...)``.
 
 The heroes are a small catalog that does not grow with the matches. While their number is checked to
-be within ``MAX_DENSE_HEROES``, tasks multiply dense matrices. Beyond that, joins give the same rows.
+be within ``MAX_DENSE_HEROES``, tasks multiply dense matrices. Beyond that, joins do the work.
 """
 
 from collections.abc import Callable, Mapping
@@ -29,10 +29,10 @@ def small_catalog(hero_ids: DataFrame, limit: int = MAX_DENSE_HEROES) -> np.ndar
 
 def collect_matrices(cells: DataFrame, catalog: np.ndarray) -> dict[str, np.ndarray]:
     """One dense matrix per value column of ``cells``, which holds each pair of heroes once."""
-    table = cells.toArrow()
-    place = tuple(np.searchsorted(catalog, table[end].to_numpy()) for end in ("hero_id", "partner_id"))
+    table, ends = cells.toArrow(), ["hero_id", "partner_id"]
+    place = tuple(np.searchsorted(catalog, table[end].to_numpy()) for end in ends)
     matrices = {}
-    for name in table.drop_columns(["hero_id", "partner_id"]).column_names:
+    for name in table.drop_columns(ends).column_names:
         matrices[name] = np.zeros((len(catalog), len(catalog)))
         matrices[name][place] = table[name].to_numpy()
     return matrices
@@ -48,7 +48,8 @@ def leading_heroes(popularity: DataFrame, limit: int = MAX_DENSE_HEROES) -> np.n
 def among(cells: DataFrame, catalog: np.ndarray) -> DataFrame:
     """The cells whose two heroes are both in ``catalog``."""
     ids = F.lit(catalog)
-    return cells.where(F.array_contains(ids, F.col("hero_id")) & F.array_contains(ids, F.col("partner_id")))
+    hero, partner = (F.array_contains(ids, F.col(end)) for end in ("hero_id", "partner_id"))
+    return cells.where(hero & partner)
 
 
 def invert_symmetric(matrix: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fivestack.functions import players, times
-from fivestack.functions.numbers import sums
+from fivestack.functions.numbers import total
 from fivestack.operators.matches import (
     account_seats,
     keep_dated,
@@ -47,19 +47,23 @@ def _rated_seats(matches: DataFrame) -> DataFrame:
     return seats.select("game", "winners", "losers", "account_id", "won", "week")
 
 
-def _week_changes(seats: DataFrame, standings: DataFrame) -> DataFrame:
-    """Each account's ``games`` and ``gain`` in one week, given the standings at its start."""
+def _after_week(standings: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each account's ``games`` and ``gain`` once a week is played, given those at its start."""
     won = F.col("won")
     share_of_lead = F.col("gain") / F.when(won, F.col("winners")).otherwise(-F.col("losers"))
     winners_lead = F.coalesce(F.sum(share_of_lead).over(Window.partitionBy("game")), F.lit(0.0))
     upset = 1 / (1 + F.pow(10.0, winners_lead / POINTS_PER_TENFOLD_ODDS))
-    games = F.count("*")
-    gain = POINTS_PER_GAME * F.least(games, F.lit(MAX_GAMES_PER_WEEK)) * F.avg("surprise")
+    played = F.count("surprise")
+    gained = POINTS_PER_GAME * F.least(played, F.lit(MAX_GAMES_PER_WEEK)) * F.avg("surprise")
     return (
         seats.join(standings, "account_id", "left")
-        .withColumn("surprise", upset * F.when(won, 1).otherwise(-1))
+        .select("account_id", (upset * F.when(won, 1).otherwise(-1)).alias("surprise"))
+        .unionByName(standings, allowMissingColumns=True)
         .groupBy("account_id")
-        .agg(games.alias("games"), gain.alias("gain"))
+        .agg(
+            (total("games") + played).alias("games"),
+            (total("gain") + F.coalesce(gained, F.lit(0))).alias("gain"),
+        )
     )
 
 
@@ -68,7 +72,6 @@ def weekly_ratings(matches: DataFrame) -> DataFrame:
     seats = materialize(_rated_seats(matches), "rated-seats", partition_by=["week"])
     standings = empty_table(matches.sparkSession, "account_id BIGINT, games BIGINT, gain DOUBLE")
     for week in sorted(seats.agg(F.collect_set("week")).first()[0]):
-        changes = _week_changes(seats.where(F.col("week") == week), standings)
-        updated = standings.unionByName(changes).groupBy("account_id").agg(*sums("games", "gain"))
+        updated = _after_week(standings, seats.where(F.col("week") == week))
         standings = materialize(updated, "standings")
-    return standings.select("account_id", "games", (STARTING_RATING + F.col("gain")).alias("rating"))
+    return standings.withColumn("rating", STARTING_RATING + F.col("gain")).drop("gain")

@@ -47,4 +47,5 @@ def hero_strengths(matches: DataFrame) -> DataFrame:
     wins = hero_matrix.collect_matrices(meetings, catalog)["wins"]
     wins += PRIOR_WINS * (1 - np.eye(len(catalog)))
     strengths = np.exp(_log_strengths(wins)) if len(catalog) else np.zeros(0)
-    return matches.sparkSession.createDataFrame(pa.table({"hero_id": catalog, "strength": strengths}))
+    table = pa.table({"hero_id": catalog, "strength": strengths})
+    return matches.sparkSession.createDataFrame(table)

@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fivestack.operators.accounts import hero_pools
@@ -14,11 +14,13 @@ def _with_shares(pools: DataFrame) -> DataFrame:
     """Each account's games as an array of ``shares``, with one place for every hero played."""
     played = pools.select(F.explode("heroes").alias("hero_id")).distinct()
     catalog = played.agg(F.sort_array(F.collect_list("hero_id"))).scalar()
-    shares = F.transform(
-        "catalog", lambda hero: F.coalesce(F.col("pool")[hero], F.lit(0)) / F.col("games")
-    )
-    looked_up = pools.withColumns({"catalog": catalog, "pool": F.map_from_arrays("heroes", "plays")})
-    return looked_up.select("account_id", "games", shares.alias("shares"))
+
+    def share(hero: Column) -> Column:
+        plays = F.get("plays", F.array_position("heroes", hero).cast("int") - 1)
+        return F.coalesce(plays, F.lit(0)) / F.col("games")
+
+    shares = F.transform("catalog", share).alias("shares")
+    return pools.withColumn("catalog", catalog).select("account_id", "games", shares)
 
 
 def _with_distances(clustered: DataFrame) -> tuple[DataFrame, set[int]]:
@@ -27,8 +29,9 @@ def _with_distances(clustered: DataFrame) -> tuple[DataFrame, set[int]]:
     means = materialize(clustered.groupBy("cluster_id").agg(mean), "cluster-means")
     squares = F.zip_with("shares", "mean", lambda share, centre: (share - centre) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    measured = clustered.join(means, "cluster_id").select(*clustered.columns, distance.alias("distance"))
-    return measured, set(means.agg(F.collect_set("cluster_id")).first()[0])
+    measured = clustered.join(means, "cluster_id").withColumn("distance", distance)
+    in_use = set(means.agg(F.collect_set("cluster_id")).first()[0])
+    return measured.select(*clustered.columns, "distance"), in_use
 
 
 def style_clusters(
@@ -45,7 +48,7 @@ def style_clusters(
         clustered = model.transform(points).drop("features")
     measured, in_use = _with_distances(clustered)
 
-    # K-means can leave a cluster empty. The account that fits worst then starts it, with its equals.
+    # K-means can leave a cluster empty. The worst-fitting account and its equals then start it.
     for unused in sorted(set(range(styles)) - in_use):
         misfit = measured.where(F.col("distance") > 1e-12).orderBy(F.desc("distance")).first()
         if misfit is None:

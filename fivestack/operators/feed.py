@@ -62,7 +62,7 @@ def feed_matches(pages: DataFrame, *fields: str) -> DataFrame:
 
 
 def flatten_match_pages(pages: DataFrame) -> DataFrame:
-    """One row per feed match, copies kept: its place, its two ids, and all of it as ``line_text``."""
+    """One row per feed match, copies kept: its place, its ids, and all of it as ``line_text``."""
     texts = F.posexplode(_object_texts(F.col("body"))).alias("match_pos", "line_text")
     ids = typed_fields(F.col("line_text"), json_fields("match_seq_num", "match_id"))
     return (

@@ -5,13 +5,13 @@ five picks afterwards, which shuffles two rows per match instead of ten.
 """
 
 from datetime import datetime
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fivestack.functions.arrays import count_equal
 from fivestack.functions.numbers import sums, total, win_rate
-from fivestack.functions.teams import dotted, heroes_at
+from fivestack.functions.teams import dotted
 from fivestack.operators import teams
 from fivestack.operators.matches import keep_public_and_tournament, mark_history
 from fivestack.operators.ordered import top_per_group
@@ -27,7 +27,7 @@ def counts_from_tally(tallied: DataFrame) -> DataFrame:
     heroes, fifth = F.col("heroes"), F.col("fifth_hero_id")
     # A hero that is on a roster several times gives the same pick that many times.
     is_first_copy = F.array_position(heroes, fifth) == F.col("fifth_pos") + 1
-    copies = TEAM_SIZE - F.size(F.array_remove(heroes, fifth))
+    copies = count_equal(heroes, fifth)
     picks = teams.leave_one_out(tallied.dropna(subset="heroes")).where(is_first_copy)
     counts = [(F.col(name) * copies).alias(name) for name in ("games", "wins")]
     return picks.select(*PICK_KEYS, *counts)
@@ -41,10 +41,12 @@ def fifth_pick_counts(matches: DataFrame) -> DataFrame:
 def fifth_pick_report(counts: DataFrame) -> DataFrame:
     """One JSON ``report`` per four, like ``{"totals":{"10":1,"9":2},"victories":{"10":0,"9":1}}``.
 
-    Both maps list the same heroes, sorted as text. A four has at most one entry per hero.
+    Both maps list the same heroes, sorted as text; a four has at most one entry per hero. The rows
+    are grouped in ranges of keys, so writing them in key order takes no further shuffle.
     """
     pick = F.struct(F.col("fifth_hero_id").cast("string").alias("hero"), "games", "wins")
-    grouped = counts.groupBy("team_key").agg(F.sort_array(F.collect_list(pick)).alias("picks"))
+    fours = counts.repartitionByRange("team_key").groupBy("team_key")
+    grouped = fours.agg(F.sort_array(F.collect_list(pick)).alias("picks"))
     report = F.struct(
         F.map_from_arrays("picks.hero", "picks.games").alias("totals"),
         F.map_from_arrays("picks.hero", "picks.wins").alias("victories"),
@@ -118,13 +120,10 @@ def frequent_set_rules(matches: DataFrame, one_in: int = 500, min_games: int = 2
     lineups = materialize(teams.lineup_records(matches), "lineups")
     team_count = lineups.agg(total("games")).first()[0]
     heroes, games = F.col("heroes"), F.col("games")
-    subsets = [
-        heroes_at(heroes, places)
-        for size in range(1, TEAM_SIZE + 1)
-        for places in combinations(range(TEAM_SIZE), size)
-    ]
+    masked = [heroes[place] * F.getbit("mask", F.lit(place)) for place in range(TEAM_SIZE)]
     frequent = materialize(
-        lineups.withColumn("heroes", F.explode(F.array(*subsets)))
+        lineups.withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit(2**TEAM_SIZE - 1))))
+        .withColumn("heroes", F.array_remove(F.array(*masked), 0))
         .groupBy("heroes")
         .agg(*sums("games", "wins"))
         .where((games >= min_games) & (games * one_in >= team_count)),

@@ -1,27 +1,34 @@
 """Algorithms on an undirected graph, given as ``(node, neighbour)`` edges in both directions.
 
 Each step is written to the shared folder, so plans stay short and losing an executor costs one step
-at most. A hub's edges are reduced before they are shuffled, and are joined only with written tables,
-where adaptive execution can split them.
+at most. A hub's edges are reduced before they are shuffled, and are joined only with written
+tables, where adaptive execution can split them.
 """
 
 from functools import reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fivestack.operators import graph_kernels
 from fivestack.sources.scratch import materialize
 
+cloudpickle.register_pickle_by_value(graph_kernels)
+
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, whichever of it and its neighbours draws the lowest lot in this step."""
+    """For each node, the one with the lowest lot in this step that any task can connect it to."""
 
     def lot(column: str) -> Column:
-        return F.xxhash64(F.lit(step), column)
+        return F.xxhash64(F.lit(step), column).alias(f"{column}_lot")
 
-    best = edges.groupBy("node").agg(F.min_by("neighbour", lot("neighbour")).alias("best"))
-    leader = F.when(lot("best") < lot("node"), F.col("best")).otherwise(F.col("node"))
-    return best.select("node", leader.alias("leader"))
+    return (
+        edges.select("node", "neighbour", lot("node"), lot("neighbour"))
+        .mapInArrow(graph_kernels.lowest_lots, "node BIGINT, leader BIGINT")
+        .groupBy("node")
+        .agg(F.min_by("leader", lot("leader")).alias("leader"))
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -63,32 +70,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(node, hops, source)`` for all nodes reachable from ``sources``; ties to the lowest source."""
-    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    frontier = reached = materialize(start, "frontier")
-    behind = frontier.limit(0)
-    while not frontier.isEmpty():
-        # In an undirected graph, a level's neighbours are at most one level behind it.
-        ahead = (
-            edges.join(frontier, "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-            .join(frontier.unionByName(behind), "node", "left_anti")
+    """``(node, hops, source)`` for every node that ``sources`` reach; ties to the lowest source.
+
+    Routes grow by at least one hop per step, and further wherever a task holds the next edges too.
+    The search ends when no node has found a better route.
+    """
+    route = F.struct("hops", "source", "fresh")
+    best = sources.withColumns({"hops": F.lit(0), "source": F.col("node"), "fresh": F.lit(True)})
+    while not (best := materialize(best, "routes")).where("fresh").isEmpty():
+        best = (
+            edges.select("node", "neighbour")
+            .join(best, "node", "left")
+            .mapInArrow(graph_kernels.shorter_routes, "node BIGINT, hops INT, source BIGINT")
+            .withColumn("fresh", F.lit(True))
+            .unionByName(best.withColumn("fresh", F.lit(False)))
+            .groupBy("node")
+            .agg(F.min(route).alias("route"))
+            .select("node", "route.*")
         )
-        behind, frontier = frontier, materialize(ahead, "frontier")
-        reached = reached.unionByName(frontier)
-    return reached
+    return best.drop("fresh")
 
 
 def _vote(edges: DataFrame, members: DataFrame, downwards: bool) -> DataFrame:
     """Move each node to the group it is tied to most, if that lies in the allowed direction."""
     heard = edges.join(members.toDF("neighbour", "leader"), "neighbour").drop("neighbour")
-    ballots = heard.unionByName(members.withColumn("own", F.col("leader")), allowMissingColumns=True)
+    held = members.withColumn("own", F.col("leader"))
     standing = F.struct(F.coalesce("weight", F.lit(0)), F.col("own").isNotNull(), "leader")
     own, best = F.col("own"), F.col("best")
     allowed = F.least(own, best) if downwards else F.greatest(own, best)
     return (
-        ballots.groupBy("node", "leader")
+        heard.unionByName(held, allowMissingColumns=True)
+        .groupBy("node", "leader")
         .agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
         .groupBy("node")
         .agg(F.max("own").alias("own"), F.max(standing)["leader"].alias("best"))

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fivestack.functions import players, times
+from fivestack.functions.arrays import has_no_nulls
 from fivestack.functions.numbers import games_and_wins, sums, wilson_lower_bound, win_rate
-from fivestack.functions.teams import dotted, has_no_nulls
+from fivestack.functions.teams import dotted
 from fivestack.operators import teams
 from fivestack.operators.matches import drop_coop_lobbies, hero_games, keep_dated, keep_decided
 from fivestack.operators.ordered import top_per_group
@@ -146,13 +147,15 @@ def head_to_head(matches: DataFrame) -> DataFrame:
 
 def matchups(matches: DataFrame) -> DataFrame:
     """Every hero's record against every hero that it has faced."""
-    views = [
-        F.struct(F.col(hero).alias("hero_id"), F.col(other).alias("opponent_id"), wins.alias("wins"))
-        for hero, other, wins in (("winner", "loser", F.col("games")), ("loser", "winner", F.lit(0)))
-    ]
+
+    def view(hero: str, opponent: str, wins: Column) -> Column:
+        ids = F.col(hero).alias("hero_id"), F.col(opponent).alias("opponent_id")
+        return F.struct(*ids, wins.alias("wins"))
+
+    views = F.array(view("winner", "loser", F.col("games")), view("loser", "winner", F.lit(0)))
     return (
         head_to_head(matches)
-        .select("games", F.inline(F.array(*views)))
+        .select("games", F.inline(views))
         .groupBy("hero_id", "opponent_id")
         .agg(*sums("games", "wins"))
         .select("*", win_rate())

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fivestack.functions.binding import once
+from fivestack.functions import strict_json
+from fivestack.functions.arrays import has_no_nulls
+from fivestack.functions.binding import let, once
 from fivestack.functions.players import is_against_humans, is_competitive
-from fivestack.functions.strict_json import is_json, starts_with_object, typed_fields, typed_object
-from fivestack.functions.teams import has_no_nulls, has_regular_slots
+from fivestack.functions.teams import has_regular_slots
 from fivestack.functions.times import EPOCH_SECONDS_RANGE
 from fivestack.schema import PLAYER_FIELDS, json_fields
 
@@ -36,9 +37,9 @@ class Profile:
         return fields
 
     @property
-    def reason_column(self) -> str:
-        """The column in which ``parse_lines`` says why the profile rejects a line."""
-        return f"{self.name}_reason"
+    def columns(self) -> list[str]:
+        """The top-level fields of that schema."""
+        return [*self.match_fields, "players"] if self.player_fields else [*self.match_fields]
 
 
 def _outcome_flaw(match: Column, is_kept: Callable[[Column], Column]) -> Column:
@@ -65,7 +66,7 @@ def _fifth_pick_flaw(match: Column) -> Column:
 
 def _players_flaw(match: Column) -> Column:
     players = match["players"]
-    lacking = match["match_id"].isNull() | players.isNull() | F.exists(players, F.isnull)
+    lacking = match["match_id"].isNull() | players.isNull() | ~has_no_nulls(players)
     return F.when(lacking, "missing_field")
 
 
@@ -92,13 +93,13 @@ _OUTCOME = ("lobby_type", "radiant_win")
 _PICK = ("player_slot", "hero_id", "leaver_status")
 
 WIN_RATE = Profile("win_rate", _OUTCOME, _PICK, _win_rate_flaw)
+NUMBERED_WIN_RATE = Profile("win_rate", ("match_seq_num", *_OUTCOME), _PICK, _win_rate_flaw)
 FIFTH_PICK = Profile("fifth_pick", _OUTCOME, _PICK, _fifth_pick_flaw)
 PLAYERS = Profile("players", ("match_id",), ("account_id",), _players_flaw)
 SANITY = Profile("sanity", ("match_id",), (), _sanity_flaw)
 COMPACT = Profile("compact", _IDS, (), _compact_flaw)
 STORE = Profile("store", (*_IDS, "start_time", "duration", *_OUTCOME), PLAYER_FIELDS, _store_flaw)
 FULL = Profile("full", (*_IDS, *_OUTCOME), PLAYER_FIELDS)
-SEQUENCE = Profile("sequence", ("match_seq_num",))
 
 REPORT_PROFILES = (WIN_RATE, FIFTH_PICK, PLAYERS, SANITY)
 
@@ -107,76 +108,65 @@ def _merged(groups: Iterable[tuple[str, ...]]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(name for group in groups for name in group))
 
 
-def _narrowed(match: Column, profile: Profile) -> Column:
-    """A match that was parsed with more fields, cut down to those of ``profile``."""
+def _parse_alone(lines: DataFrame, profile: Profile) -> DataFrame:
+    attempt = strict_json.attempt(F.col("line_text"), profile.ddl)
+    attempted = lines.withColumn("match", once(attempt))
+    match = F.when(strict_json.succeeded(F.col("match")), F.col("match"))
+    return attempted.withColumns({"match": match, "only_for": F.lit(None).cast("string")})
 
-    def narrow_player(player: Column) -> Column:
-        fields = [player[name].alias(name) for name in profile.player_fields]
-        return F.when(player.isNotNull(), F.struct(*fields))
 
-    fields = [match[name].alias(name) for name in profile.match_fields]
-    if profile.player_fields:
-        fields.append(F.transform(match["players"], narrow_player).alias("players"))
-    return F.struct(*fields)
+def _parse_together(lines: DataFrame, profiles: tuple[Profile, ...]) -> DataFrame:
+    text = F.col("line_text")
+    match_fields = _merged(profile.match_fields for profile in profiles)
+    ddl = Profile("all", match_fields, _merged(profile.player_fields for profile in profiles)).ddl
 
+    def reading(match: Column, only_for: str | None) -> Column:
+        return F.struct(match.alias("match"), F.lit(only_for).alias("only_for"))
 
-def _with_typed_views(lines: DataFrame, profiles: tuple[Profile, ...]) -> DataFrame:
-    """Add a struct ``typed`` with each profile's fields, null where one has the wrong type.
+    def reading_for(profile: Profile) -> Column:
+        own_fields = F.to_json(strict_json.typed_object(text, profile.ddl))
+        return reading(strict_json.attempt(own_fields, ddl), profile.name)
 
-    Several profiles share one parse. Only a line that fails it is parsed again for each profile.
-    """
-    text = F.col("line_text")
-    views = {profile: typed_object(text, profile.ddl) for profile in profiles}
-    if len(profiles) > 1:
-        together = Profile(
-            "together",
-            _merged(profile.match_fields for profile in profiles),
-            _merged(profile.player_fields for profile in profiles),
-        )
-        lines = lines.withColumn("shared", once(typed_object(text, together.ddl)))
-        shared = F.col("shared")
-        views = {
-            profile: F.when(shared.isNotNull(), _narrowed(shared, profile)).otherwise(alone)
-            for profile, alone in views.items()
-        }
-    typed = F.struct(*[view.alias(profile.name) for profile, view in views.items()])
-    return lines.withColumn("typed", once(typed))
-
-
-def _why_unreadable(text: Column) -> Column:
-    return (
-        F.when(starts_with_object(text), "bad_type")
-        .when(~text.rlike(r"\S") | is_json(text), "not_object")
-        .otherwise("bad_json")
-    )
+    def readings(shared: Column) -> Column:
+        for_all = F.when(strict_json.succeeded(shared), F.array(reading(shared, None)))
+        return for_all.otherwise(F.array(*map(reading_for, profiles)))
+
+    return lines.select("*", F.inline(let(strict_json.attempt(text, ddl), readings)))
 
 
 def parse_lines(lines: DataFrame, *profiles: Profile) -> DataFrame:
-    """Add two columns per profile: the match if the line is accepted, and the reason if not.
+    """Parse lines once for several profiles, for ``as_seen_by`` and ``rejections`` to use.
 
-    The match is a struct named after the profile; the reason is in its ``reason_column``.
+    Adds a struct ``match`` with the fields of them all. A line that has a wrong type in any of
+    these is instead parsed for each profile in turn, and gives one row ``only_for`` each. Its
+    ``match`` is null for the profiles that cannot read it.
     """
-    unreadable = _why_unreadable(F.col("line_text"))
-    verdicts = []
-    for profile in profiles:
-        match = F.col("typed")[profile.name]
-        flaw = profile.flaw(match)
-        verdicts += [
-            F.when(flaw.isNull(), match).alias(profile.name),
-            F.when(match.isNull(), unreadable).otherwise(flaw).alias(profile.reason_column),
-        ]
-    return _with_typed_views(lines, profiles).select(*lines.columns, *verdicts)
+    if len(profiles) == 1:
+        return _parse_alone(lines, *profiles)
+    return _parse_together(lines, profiles)
+
+
+def _concerns(profile: Profile) -> Column:
+    return F.col("only_for").isNull() | (F.col("only_for") == profile.name)
+
+
+def is_accepted(profile: Profile) -> Column:
+    """Whether a profile can use the ``match`` of a parsed line; never null."""
+    return F.col("match").isNotNull() & profile.flaw(F.col("match")).isNull()
 
 
 def parse_matches(lines: DataFrame, profile: Profile = FULL) -> DataFrame:
     """The lines that a profile accepts, with its fields added as columns."""
-    accepted = parse_lines(lines, profile).where(F.col(profile.name).isNotNull())
-    return accepted.select(*lines.columns, f"{profile.name}.*")
+    accepted = parse_lines(lines, profile).where(is_accepted(profile))
+    return accepted.select(*lines.columns, *[f"match.{name}" for name in profile.columns])
 
 
 def as_seen_by(parsed: DataFrame, profile: Profile) -> DataFrame:
     """Every parsed line as one profile's fields and a flag; a ``malformed`` line has only nulls."""
-    return parsed.select(F.col(profile.name).isNull().alias("malformed"), f"{profile.name}.*")
+    marked = parsed.where(_concerns(profile)).withColumn("malformed", once(~is_accepted(profile)))
+    usable = ~F.col("malformed")
+    fields = [F.when(usable, F.col("match")[name]).alias(name) for name in profile.columns]
+    return marked.select("malformed", *fields)
 
 
 def screen_lines(lines: DataFrame, profile: Profile) -> DataFrame:
@@ -186,12 +176,22 @@ def screen_lines(lines: DataFrame, profile: Profile) -> DataFrame:
 
 def rejections(parsed: DataFrame, *profiles: Profile) -> DataFrame:
     """``(block_name, line_text, job, reason)`` for each parsed line and profile that rejects it."""
-    verdicts = [
-        F.struct(F.lit(profile.name).alias("job"), F.col(profile.reason_column).alias("reason"))
-        for profile in profiles
+    text, match = F.col("line_text"), F.col("match")
+    flaws = [
+        F.struct(F.when(_concerns(p), p.name).alias("job"), p.flaw(match).alias("flaw"))
+        for p in profiles
     ]
-    per_job = parsed.select("block_name", "line_text", F.inline(F.array(*verdicts)))
-    return per_job.where(F.col("reason").isNotNull())
+    reason = (
+        F.when(match.isNotNull(), F.col("flaw"))
+        .when(strict_json.starts_with_object(text), "bad_type")
+        .when(~text.rlike(r"\S") | strict_json.is_json(text), "not_object")
+        .otherwise("bad_json")
+    )
+    return (
+        parsed.select("*", F.inline(F.array(*flaws)))
+        .where(F.col("job").isNotNull() & (match.isNull() | F.col("flaw").isNotNull()))
+        .select("block_name", "line_text", "job", reason.alias("reason"))
+    )
 
 
 def quarantine_malformed(lines: DataFrame, *profiles: Profile) -> DataFrame:
@@ -201,7 +201,11 @@ def quarantine_malformed(lines: DataFrame, *profiles: Profile) -> DataFrame:
 
 def with_line_fields(lines: DataFrame, *names: str) -> DataFrame:
     """Add top-level fields of each line one by one: a wrong type spoils only its own field."""
-    text, fields = F.col("line_text"), json_fields(*names)
-    salvaged = F.when(starts_with_object(text), typed_fields(text, fields))
-    found = lines.withColumn("found", once(F.coalesce(typed_object(text, fields), salvaged)))
-    return found.select(*lines.columns, "found.*")
+    text = F.col("line_text")
+
+    def if_object(found: Column) -> Column:
+        return F.when(strict_json.succeeded(found) | strict_json.starts_with_object(text), found)
+
+    fields = let(strict_json.attempt(text, json_fields(*names)), if_object)
+    found = lines.withColumn("found", once(fields))
+    return found.select(*lines.columns, *[f"found.{name}" for name in names])

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fivestack.functions import players
+from fivestack.functions.arrays import count_equal, count_nulls, has_no_nulls
 from fivestack.functions.numbers import sums, total
-from fivestack.functions.teams import has_no_nulls
 from fivestack.operators import accounts, fifth_pick, heroes, parsing, teams
-from fivestack.schema import ANONYMOUS_ACCOUNT, COOP_LOBBY, TOURNAMENT_LOBBY
+from fivestack.schema import ABANDONED_STATUS, ANONYMOUS_ACCOUNT, COOP_LOBBY, TOURNAMENT_LOBBY
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,8 @@ def _seat_counters(is_kept: Column) -> dict[str, Column]:
     """Bots and leavers in the lobbies that a report keeps. These count players, not matches."""
     statuses = F.when(is_kept, F.col("players.leaver_status"))
     return {
-        "bot_games": F.array_size(F.filter(statuses, F.isnull)),
-        "abandoned_games": F.array_size(F.filter(statuses, players.has_abandoned)),
+        "bot_games": count_nulls(statuses),
+        "abandoned_games": count_equal(statuses, ABANDONED_STATUS),
     }
 
 

@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, for questions whose exact answer needs a large shuffle."""
+"""Estimates from summaries of fixed size, where the exact answer would need a large shuffle."""
 
 import math
 from collections.abc import Sequence

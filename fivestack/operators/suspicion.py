@@ -35,7 +35,11 @@ def _habits(matches: DataFrame) -> DataFrame:
     minutes = (
         account_seats(keep_timed(matches), "player_slot")
         .groupBy("account_id", "match_id")
-        .agg(F.min(start).alias("start_time"), F.min("end_time").alias("end"), F.min(won).alias("won"))
+        .agg(
+            F.min(start).alias("start_time"),
+            F.min("end_time").alias("end"),
+            F.bool_and(won).alias("won"),
+        )
         .groupBy("account_id", F.floor(times.epoch_seconds(start) / 60).alias("minute"))
         .agg(
             F.count("*").alias("matches"),

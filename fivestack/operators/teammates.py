@@ -92,8 +92,8 @@ def communities(matches: DataFrame, min_closeness: float = 0.1) -> DataFrame:
     account without a link of ``min_closeness`` is a circle of one.
     """
     edges = teammate_edges(matches)
-    played = account_seats(matches).groupBy("account_id").agg(F.count_distinct("match_id").alias("n"))
-    played = materialize(played, "matches-played")
+    per_account = account_seats(matches).groupBy("account_id")
+    played = materialize(per_account.agg(F.count_distinct("match_id").alias("played")), "played")
     closeness = F.col("matches") / F.sqrt(F.col("own").cast("double") * F.col("theirs"))
     close = (
         edges.join(played.toDF("node", "own"), "node")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fivestack.functions import teams
+from fivestack.functions.arrays import has_no_nulls
 from fivestack.functions.binding import once
 from fivestack.functions.numbers import games_and_wins
 from fivestack.functions.players import is_competitive
@@ -30,25 +31,22 @@ def _sides(radiant: Column, dire: Column) -> Column:
 
 def _with_rosters(matches: DataFrame) -> DataFrame:
     """Add ``rosters``, an array of both sides; null for a match that cannot be read by slot."""
-    # Reversed, because the last player listed in a slot is the one who holds it.
-    backwards = matches.withColumns(
-        {"slots": F.reverse("players.player_slot"), "picks": F.reverse("players.hero_id")}
-    )
-    slots, picks = F.col("slots"), F.col("picks")
+    slots, picks = F.col("players.player_slot"), F.col("players.hero_id")
     usable = (
         is_competitive(F.col("lobby_type"))
         & F.col("radiant_win").isNotNull()
         & teams.has_regular_slots(slots)
-        & teams.has_no_nulls(picks)
+        & has_no_nulls(picks)
     )
     both = _sides(teams.roster(slots, picks, RADIANT_SLOTS), teams.roster(slots, picks, DIRE_SLOTS))
-    return backwards.select(*matches.columns, F.when(usable, both).alias("rosters"))
+    return matches.withColumn("rosters", F.when(usable, both))
 
 
 def team_rosters(matches: DataFrame) -> DataFrame:
     """Two rows per usable match: its columns and the roster's ``side``, ``heroes`` and ``won``."""
     rostered = _with_rosters(keep_public_and_tournament(matches))
-    return rostered.select("*", F.inline("rosters")).drop("players", "rosters")
+    sides = rostered.select("*", F.inline_outer("rosters")).drop("players", "rosters")
+    return sides.where(F.col("side").isNotNull())
 
 
 def roster_tally(matches: DataFrame, counters: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choosing among the versions of a match. A corrected match returns with a higher sequence number."""
+"""Choosing among the versions of a match. A correction comes with a higher sequence number."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,17 @@ def store_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return compared.where(F.col("action").isNotNull()).drop("stored_seq")
 
 
+def merge_outline(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each match once ``changes`` are applied, with its ``player_count`` and its ``action``."""
+
+    def outline(matches: DataFrame) -> DataFrame:
+        counted = matches.withColumn("players", F.array_size("players"))
+        return counted.withColumnRenamed("players", "player_count")
+
+    kept = outline(stored).withColumn("action", F.lit("kept"))
+    return outline(changes).unionByName(kept.join(changes, "match_id", "left_anti"))
+
+
 def latest_lines(lines: DataFrame) -> DataFrame:
     """One parsed line per ``match_id``: the highest ``match_seq_num``, then the smallest text."""
     version = F.struct(F.bitwise_not("match_seq_num").alias("age"), "line_text", "match_seq_num")

@@ -83,9 +83,7 @@ def upsert_match_store(spark: SparkSession, dataset: str) -> DataFrame:
     """Merge the archive into a store made from the typed records, and say what changed."""
     store = new_path(spark, "store")
     upkeep.create_store(spark, MATCH_RECORDS.path(dataset), store)
-    merged = upkeep.merge_into_store(spark, MATCH_LINES.path(dataset), store).rows
-    counted = merged.withColumn("players", F.array_size("players"))
-    return counted.withColumnRenamed("players", "player_count")
+    return upkeep.merge_into_store(spark, MATCH_LINES.path(dataset), store).rows
 
 
 def merge_fifth_pick_tallies(

@@ -57,7 +57,9 @@ FROM named GROUP BY hero_id, CUBE (own_lobby, own_side)"""
 
 HERO_WEEKLY_TREND = f"""
 WITH {SEATS},
-weekly AS (SELECT hero_id, {WEEK} AS week_start, {RECORD} FROM hero_games WHERE {DATED} GROUP BY ALL)
+weekly AS (
+    SELECT hero_id, {WEEK} AS week_start, {RECORD} FROM hero_games WHERE {DATED} GROUP BY ALL
+)
 SELECT *, games / sum(games) OVER (PARTITION BY week_start) AS pick_share,
     (SELECT win_rate FROM weekly WHERE hero_id = w.hero_id AND week_start = w.week_start - 7)
         AS previous_win_rate,

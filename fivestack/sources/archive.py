@@ -1,7 +1,7 @@
 """The raw archive: one JSON match per line, in blocks that are named by their sequence range.
 
 A block is either a single file such as ``matches_0-1000000.gz`` or, as written here, a folder
-``start_seq=0/limit_seq=1000000`` of gzip parts, so that many tasks can share a large block.
+``block=matches_0-1000000`` of gzip parts, so that many tasks can share a large block.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +12,8 @@ from fivestack.sources.tables import MATCH_LINES, as_glob, empty_table
 
 BLOCK_SIZE = 1_000_000
 BOUNDS = ("start_seq", "limit_seq")
+MIN_OVERSIZED_BYTES = 4 * 2**20
 
-_BLOCK_COLUMNS = "line_text STRING, start_seq BIGINT, limit_seq BIGINT"
-_BLOCK_FOLDER = r"^.*/start_seq=(-?\d+)/limit_seq=(-?\d+)/.*$"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
@@ -23,10 +22,24 @@ def _is_table(path: str) -> bool:
 
 
 def _block_name() -> Column:
-    path = F.col("_metadata.file_path")
+    folder = F.regexp_extract("_metadata.file_path", "/block=([^/]+)/", 1)
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    folder_name = F.regexp_replace(path, _BLOCK_FOLDER, "matches_$1-$2")
-    return F.when(path.contains("/limit_seq="), folder_name).otherwise(file_name).alias("block_name")
+    return F.coalesce(F.nullif(folder, F.lit("")), file_name).alias("block_name")
+
+
+def _spread_oversized(text: DataFrame) -> DataFrame:
+    """The named lines of text files, with those of any oversized gzip file dealt out to all tasks.
+
+    One task has to unpack a gzip file, but need not parse it too. Only a file that is well over
+    one core's share of the input is worth the shuffle, so an even archive is never shuffled.
+    """
+    cores = text.sparkSession.sparkContext.defaultParallelism
+    limit = max(MIN_OVERSIZED_BYTES, 2 * files.input_bytes(text) // cores)
+    file = F.col("_metadata")
+    oversized = file["file_name"].endswith(".gz") & (file["file_size"] > limit)
+    columns = [_block_name(), "line_text"]
+    spread = text.where(oversized).select(columns).hint("rebalance")
+    return text.where(~oversized).select(columns).union(spread)
 
 
 def scan_match_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +51,7 @@ def scan_match_lines(spark: SparkSession, path: str) -> DataFrame:
     if _is_table(path):
         return MATCH_LINES.read(spark, path)
     text = spark.read.schema("line_text STRING").options(**_TEXT_OPTIONS).text(path)
-    return text.select(_block_name(), "line_text")
+    return _spread_oversized(text)
 
 
 def stream_match_lines(
@@ -61,8 +74,8 @@ def write_range_blocks(ranged: DataFrame, path: str, batch: int | None = None) -
     Rebalancing gives a small block one file and splits a large one over as many tasks as it needs.
     """
     one_line = F.replace("line_text", F.lit("\n"), F.lit(" ")).alias("line_text")
-    rows = ranged.select(one_line, *BOUNDS).hint("rebalance", *BOUNDS)
-    folders = list(BOUNDS)
+    block = F.concat(F.lit("matches_"), F.concat_ws("-", *BOUNDS)).alias("block")
+    rows, folders = ranged.select(one_line, block).hint("rebalance", "block"), ["block"]
     if batch is not None:
         rows = rows.withColumn("batch", F.lit(batch))
         folders.append("batch")
@@ -72,8 +85,13 @@ def write_range_blocks(ranged: DataFrame, path: str, batch: int | None = None) -
 
 def read_range_blocks(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_range_blocks`` wrote. A filter on the bounds skips whole blocks."""
-    if any(name.startswith("start_seq=") for name in files.list_names(spark, path)):
-        blocks = spark.read.schema(_BLOCK_COLUMNS).text(path, lineSep="\n")
+    columns = "line_text STRING, block STRING"
+    if files.matches_any(spark, f"{path}/block=*"):
+        blocks = spark.read.schema(columns).text(path, lineSep="\n")
     else:
-        blocks = empty_table(spark, _BLOCK_COLUMNS)
-    return blocks.select(*BOUNDS, "line_text")
+        blocks = empty_table(spark, columns)
+    bounds = [
+        F.regexp_extract("block", r"_(-?\d+)-?(-?\d*)", group).try_cast("long").alias(name)
+        for group, name in enumerate(BOUNDS, 1)
+    ]
+    return blocks.select(*bounds, "line_text")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fivestack import schema
 
@@ -28,6 +29,12 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def replace_partition(frame: DataFrame, path: str, column: str, value: int) -> None:
+    """Write one partition of a Parquet table, in place of what an earlier attempt left there."""
+    writer = frame.withColumn(column, F.lit(value)).write.partitionBy(column)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+
+
 @dataclass(frozen=True)
 class Table:
     """A named Parquet table and the DDL of its columns."""

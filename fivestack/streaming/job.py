@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fivestack.session import scoped_settings
 from fivestack.sources import files
 from fivestack.sources.keyed_table import KeyedTable
-from fivestack.sources.tables import empty_table
+from fivestack.sources.tables import empty_table, replace_partition
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,8 +24,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the contribution of one batch."""
-        writer = rows.selectExpr("*", f"{batch_id} AS batch").write.partitionBy("batch")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        replace_partition(rows, self.path, "batch", batch_id)
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a given one."""

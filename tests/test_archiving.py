@@ -30,7 +30,7 @@ class Site:
         Path(self.ranges).write_text(json.dumps({"ranges": bounds}))
 
     def files(self, start: int, limit: int) -> list[Path]:
-        return sorted(Path(self.archive).glob(f"start_seq={start}/limit_seq={limit}/*.gz"))
+        return sorted(Path(self.archive).glob(f"block=matches_{start}-{limit}/*.gz"))
 
     def block(self, start: int, limit: int) -> list[int]:
         text = b"".join(gzip.decompress(part.read_bytes()) for part in self.files(start, limit))

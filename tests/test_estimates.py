@@ -104,6 +104,7 @@ def test_known_match_screen(spark, dataset):
 def test_bloom_filter_has_the_stated_false_positive_rate(spark):
     ids = spark.range(400_000).toDF("match_id")
     is_member = F.col("match_id") % 2 == 0
-    probed = membership.probe_filter(ids, membership.build_filter(ids.where(is_member), 200_000), "hit")
+    bloom = membership.build_filter(ids.where(is_member), 200_000)
+    probed = membership.probe_filter(ids, bloom, "hit")
     rates = dict(tuples(probed.groupBy(is_member).agg(F.avg(F.col("hit").cast("int")))))
     assert rates[True] == 1 and rates[False] < 1 / 200

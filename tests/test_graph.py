@@ -7,20 +7,22 @@ import pytest
 
 from fivestack.operators import graph, teammates
 from fivestack.plans import players
+from fivestack.sources.scratch import materialize
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
 from tests.samples import match, read_rows
 
 
-@pytest.fixture
-def long_chains(spark):
+@pytest.fixture(params=[1, 5], ids=["one task", "five tasks"])
+def long_chains(spark, request):
     """A chain of 300 nodes with a triangle and a side branch, and a pair that is apart from it."""
     links = [(i, i + 1) for i in range(-150, 149)] + [(0, 2), (40, 500), (500, 501), (900, 901)]
     edges = links + [link[::-1] for link in links]
     neighbours = defaultdict(set)
     for node, other in edges:
         neighbours[node].add(other)
-    return spark.createDataFrame(edges, "node BIGINT, neighbour BIGINT"), neighbours
+    frame = spark.createDataFrame(edges, "node BIGINT, neighbour BIGINT")
+    return materialize(frame.repartition(request.param), "edges"), neighbours
 
 
 def test_components_equal_a_search(spark, dataset):

@@ -60,8 +60,16 @@ def test_each_line_is_accepted_or_rejected_with_its_reason(edge_lines, place):
 def test_profiles_that_share_a_parse_keep_their_own_verdicts(edge_lines):
     profiles = parsing.REPORT_PROFILES
     parsed = parsing.parse_lines(edge_lines, *profiles)
-    verdicts = parsed.select("line_text", *[profile.reason_column for profile in profiles])
-    assert_same_rows(verdicts, [(text, *reasons) for text, reasons in REASONS.items()])
+    expected = [
+        (text, profile.name, reason)
+        for text, reasons in REASONS.items()
+        for profile, reason in zip(profiles, reasons)
+        if reason
+    ]
+    assert_same_rows(parsing.rejections(parsed, *profiles).drop("block_name"), expected)
+    for place, profile in enumerate(profiles):
+        flags = parsing.as_seen_by(parsed, profile).select("malformed")
+        assert_same_rows(flags, [(bool(reasons[place]),) for reasons in REASONS.values()])
 
 
 def sanity_reason(text: str) -> str | None:
@@ -78,7 +86,8 @@ def sanity_reason(text: str) -> str | None:
     return OK if type(match_id) is int and -(2**63) <= match_id < 2**63 else MISTYPED
 
 
-SCALARS = st.none() | st.booleans() | st.integers() | st.floats(-9, 9) | st.text('{}"\\é7', max_size=4)
+WORDS = st.text('{}"\\é7', max_size=4)
+SCALARS = st.none() | st.booleans() | st.integers() | st.floats(-9, 9) | WORDS
 VALUES = st.recursive(
     SCALARS,
     lambda inner: st.lists(inner) | st.dictionaries(st.sampled_from(["match_id", "x"]), inner),
@@ -95,9 +104,9 @@ DAMAGED = st.builds(
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(DAMAGED, min_size=60, max_size=60))
 def test_verdicts_agree_with_the_standard_json_parser(table, texts):
-    parsed = parsing.parse_lines(table("match_lines", list(map(line, texts))), parsing.SANITY)
-    verdicts = parsed.select("line_text", parsing.SANITY.reason_column)
-    assert_same_rows(verdicts, [(text, sanity_reason(text)) for text in texts])
+    lines = table("match_lines", list(map(line, texts)))
+    rejected = parsing.quarantine_malformed(lines, parsing.SANITY).select("line_text", "reason")
+    assert_same_rows(rejected, [(text, why) for text in texts if (why := sanity_reason(text))])
 
 
 def test_a_very_long_line_is_read_to_its_end(table):

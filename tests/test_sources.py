@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from fivestack.session import scoped_settings
-from fivestack.sources import scratch
+from fivestack.sources import archive, scratch
 from fivestack.sources.archive import read_range_blocks, scan_match_lines, write_range_blocks
 from fivestack.sources.key_value import read_key_value_text, write_key_value_text
 from fivestack.sources.keyed_table import KeyedTable
@@ -22,6 +22,17 @@ def test_scan_reads_a_folder_a_file_or_a_glob_and_keeps_the_names(spark, tmp_pat
     assert_same_rows(scan_match_lines(spark, f"{folder}/plain"), rows[2:])
 
 
+def test_an_oversized_gzip_block_is_shared_out_and_loses_no_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "MIN_OVERSIZED_BYTES", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    rows = [("large.gz", str(number)) for number in range(5000)] + [("small.gz", "{}")]
+    folder = samples.write_blocks(tmp_path, [samples.line(text, name) for name, text in rows])
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = tuples(scan_match_lines(spark, folder).selectExpr("*", "spark_partition_id()"))
+    assert_same_rows([line[:2] for line in lines], rows)
+    assert len({task for name, _, task in lines if name == "large.gz"}) > 1
+
+
 def test_blocks_come_back_as_written_and_are_named_by_their_bounds(spark, tmp_path):
     rows = [(-5, 2**40, '\t{"é": 1} \r'), (0, 7, "{}"), (0, 7, "{}")]
     columns = "start_seq BIGINT, limit_seq BIGINT, line_text STRING"
