@@ -1,4 +1,4 @@
-"""Sides of a match as sorted arrays of hero ids.
+"""Sides of a match as sorted arrays of hero or account ids.
 
 Most matches list ten players in slot order. Those take a short cut past the lambda functions, which
 Spark interprets.
@@ -9,7 +9,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fivestack.schema import NO_HERO, SLOTS, TEAM_SIZE
+from fivestack.functions.players import is_radiant
+from fivestack.schema import ANONYMOUS_ACCOUNT, DIRE_SLOTS, NO_HERO, RADIANT_SLOTS, SLOTS, TEAM_SIZE
 
 
 def _int_array(values: Sequence[int]) -> Column:
@@ -22,8 +23,8 @@ def has_regular_slots(slots: Column) -> Column:
     return (slots == regular) | (F.array_size(F.array_except(slots, regular)) == 0)
 
 
-def _side(slots: Column, heroes: Column, side_slots: Sequence[int], otherwise: Column) -> Column:
-    in_slot_order = F.slice(heroes, SLOTS.index(side_slots[0]) + 1, TEAM_SIZE)
+def _side(slots: Column, values: Column, side_slots: Sequence[int], otherwise: Column) -> Column:
+    in_slot_order = F.slice(values, SLOTS.index(side_slots[0]) + 1, TEAM_SIZE)
     return F.sort_array(F.when(slots == _int_array(SLOTS), in_slot_order).otherwise(otherwise))
 
 
@@ -43,6 +44,14 @@ def side_heroes(slots: Column, heroes: Column, side_slots: Sequence[int]) -> Col
     return _side(slots, heroes, side_slots, seated)
 
 
+def side_accounts(slots: Column, accounts: Column, radiant: bool) -> Column:
+    """The sorted, distinct identified accounts on a side, in regular slots or not."""
+    side_slots = RADIANT_SLOTS if radiant else DIRE_SLOTS
+    seated = F.filter(accounts, lambda _, place: is_radiant(slots[place]) == radiant)
+    unidentified = F.lit([None, ANONYMOUS_ACCOUNT])
+    return F.array_except(_side(slots, accounts, side_slots, seated), unidentified)
+
+
 def is_full_team(heroes: Column) -> Column:
     """Whether sorted heroes are five different real picks."""
     distinct = F.size(F.array_distinct(heroes)) == TEAM_SIZE

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fivestack.models import hero_matrix
 from fivestack.operators.accounts import hero_pools
 from fivestack.operators.matches import started_before
-from fivestack.operators.ordered import top_per_group
+from fivestack.operators.ranking import top_per_group
 from fivestack.schema import NO_HERO
 from fivestack.sources.scratch import materialize
 

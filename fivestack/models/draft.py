@@ -2,17 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fivestack.models.features import hero_vectors
 from fivestack.operators.matches import mark_history
 from fivestack.operators.teams import full_drafts
-from fivestack.schema import TEAM_SIZE
-from fivestack.sources.scratch import materialize
+from fivestack.schema import NO_HERO
 
 # How far one hero is expected to move the log odds: the standard deviation of the weights' prior.
 HERO_EFFECT = 0.25
@@ -20,52 +18,44 @@ HERO_EFFECT = 0.25
 _CERTAINTY_MARGIN = 1e-9
 
 
-def _terms(side: str, opponent: str) -> Column:
-    """A draft as one side sees it: where it plays, the heroes with it and those against it."""
-    heroes = [
-        F.concat_ws(" ", F.lit(relation), F.col(team)[place])
-        for relation, team in (("with", side), ("against", opponent))
-        for place in range(TEAM_SIZE)
-    ]
-    return F.array(F.lit(side), *heroes).alias("terms")
+def _examples(drafts: DataFrame) -> DataFrame:
+    """Each draft as one side sees it: ``features`` of 1 for its heroes and -1 for the opponents.
 
+    Playing as radiant counts like one more hero, under the unused id ``NO_HERO``. Half of the
+    history is seen from the dire side, so that this feature varies and can be learnt like the rest.
+    """
+    as_radiant = ~F.col("is_history") | (F.xxhash64("match_id", "match_seq_num") < 0)
+    on_one_side = F.concat(F.array_except("radiant", "dire"), F.array_except("dire", "radiant"))
 
-def fit_draft_model(drafts: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression to ``full_drafts``; None if there are none.
+    def sign(hero: Column) -> Column:
+        return F.when(F.array_contains("dire", hero) == as_radiant, -1).otherwise(1)
 
-    Each match is shown from both sides, so that a hero is worth as much on one as on the other.
-    """
-    example_count = 2 * drafts.count()
-    if not example_count:
-        return None
-    radiant_win = F.col("radiant_win").cast("double")
-    views = F.array(
-        F.struct(_terms("radiant", "dire"), radiant_win.alias("label")),
-        F.struct(_terms("dire", "radiant"), (1 - radiant_win).alias("label")),
+    return hero_vectors(
+        drafts.withColumn("heroes", F.array_prepend(F.sort_array(on_one_side), NO_HERO))
+        .withColumn("weights", F.transform("heroes", sign))
+        .withColumn("label", (F.col("radiant_win") == as_radiant).cast("double"))
+        .drop("radiant", "dire")
     )
+
+
+def forecast_matches(matches: DataFrame, cutoff: datetime) -> DataFrame:
+    """Fit a logistic regression to the drafts before ``cutoff`` and score those from then on.
+
+    ``win_probability`` is the chance that radiant wins. A hero without history counts as average.
+    """
+    shown = ["match_id", "match_seq_num", "radiant_win"]
+    drafts = full_drafts(mark_history(matches, cutoff))
+    examples = _examples(drafts.select(*shown, "is_history", "radiant", "dire"))
+    history, later = examples.where("is_history"), examples.where("NOT is_history")
+    history_size = history.count()
+    if not history_size:
+        return later.select(*shown, F.lit(0.5).alias("win_probability"))
+
     regression = LogisticRegression(
-        regParam=1 / (HERO_EFFECT**2 * example_count),
+        regParam=1 / (HERO_EFFECT**2 * history_size),
         fitIntercept=False,
         standardization=False,
         tol=1e-4,
     )
-    stages = [CountVectorizer(inputCol="terms", outputCol="features"), regression]
-    return Pipeline(stages=stages).fit(drafts.select(F.inline(views)))
-
-
-def score_drafts(drafts: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``win_probability``, the chance that radiant wins. An unknown hero counts as average."""
-    if model is None:
-        return drafts.withColumn("win_probability", F.lit(0.5))
     chance = vector_to_array("probability")[1] * (1 - 2 * _CERTAINTY_MARGIN) + _CERTAINTY_MARGIN
-    scored = model.transform(drafts.select("*", _terms("radiant", "dire")))
-    return scored.select(*drafts.columns, chance.alias("win_probability"))
-
-
-def forecast_matches(matches: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from the matches before ``cutoff`` and score those from then on."""
-    drafts = full_drafts(mark_history(matches, cutoff))
-    history = drafts.where("is_history").select("radiant", "dire", "radiant_win")
-    model = fit_draft_model(materialize(history, "drafts"))
-    scored = score_drafts(drafts.where(~F.col("is_history")), model)
-    return scored.select("match_id", "match_seq_num", "radiant_win", "win_probability")
+    return regression.fit(history).transform(later).select(*shown, chance.alias("win_probability"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fivestack.models import kernels
-from fivestack.operators.ordered import top_per_group
+from fivestack.operators.ranking import top_per_group
 from fivestack.schema import NO_HERO
 
 MAX_DENSE_HEROES = 1024

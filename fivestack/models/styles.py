@@ -1,59 +1,52 @@
 """Playing styles: clusters of accounts that spread their games over the heroes alike."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fivestack.models.features import hero_vectors
 from fivestack.operators.accounts import hero_pools
 from fivestack.sources.scratch import materialize
 
-
-def _with_shares(pools: DataFrame) -> DataFrame:
-    """Each account's games as an array of ``shares``, with one place for every hero played."""
-    played = pools.select(F.explode("heroes").alias("hero_id")).distinct()
-    catalog = played.agg(F.sort_array(F.collect_list("hero_id"))).scalar()
-
-    def share(hero: Column) -> Column:
-        plays = F.get("plays", F.array_position("heroes", hero).cast("int") - 1)
-        return F.coalesce(plays, F.lit(0)) / F.col("games")
-
-    shares = F.transform("catalog", share).alias("shares")
-    return pools.withColumn("catalog", catalog).select("account_id", "games", shares)
+_ROUNDING_ERROR = 1e-12
 
 
 def _with_distances(clustered: DataFrame) -> tuple[DataFrame, set[int]]:
     """Add each account's ``distance`` to its cluster's mean, and say which clusters are in use."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector("shares"))).alias("mean")
+    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     means = materialize(clustered.groupBy("cluster_id").agg(mean), "cluster-means")
-    squares = F.zip_with("shares", "mean", lambda share, centre: (share - centre) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    gaps = F.zip_with("shares", "mean", lambda share, centre: share - centre)
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
     measured = clustered.join(means, "cluster_id").withColumn("distance", distance)
-    in_use = set(means.agg(F.collect_set("cluster_id")).first()[0])
-    return measured.select(*clustered.columns, "distance"), in_use
+    return measured, set(means.agg(F.collect_set("cluster_id")).first()[0])
 
 
 def style_clusters(
     matches: DataFrame, styles: int = 6, min_games: int = 10, seed: int = 1
 ) -> DataFrame:
-    """Group the accounts with at least ``min_games`` games into ``styles`` clusters by k-means."""
-    pools = materialize(hero_pools(matches).where(F.col("games") >= min_games), "hero-pools")
-    accounts = materialize(_with_shares(pools), "hero-shares")
+    """Group the accounts with at least ``min_games`` games into ``styles`` clusters by k-means.
+
+    An account is the vector of each hero's share of its games.
+    """
+    shares = F.transform("plays", lambda plays: plays / F.col("games"))
+    pools = hero_pools(matches).where(F.col("games") >= min_games)
+    accounts = hero_vectors(pools.withColumn("weights", shares).drop("plays"))
+    accounts = accounts.withColumn("shares", vector_to_array("features"))
     if accounts.isEmpty():
         clustered = accounts.withColumn("cluster_id", F.lit(0))
     else:
-        points = accounts.withColumn("features", array_to_vector("shares"))
-        model = KMeans(k=styles, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)
-        clustered = model.transform(points).drop("features")
+        kmeans = KMeans(k=styles, seed=seed, maxIter=50, predictionCol="cluster_id")
+        clustered = kmeans.fit(accounts).transform(accounts)
     measured, in_use = _with_distances(clustered)
 
     # K-means can leave a cluster empty. The worst-fitting account and its equals then start it.
     for unused in sorted(set(range(styles)) - in_use):
-        misfit = measured.where(F.col("distance") > 1e-12).orderBy(F.desc("distance")).first()
-        if misfit is None:
+        misfit = measured.orderBy(F.desc("distance"), "account_id").first()
+        if misfit is None or misfit["distance"] < _ROUNDING_ERROR:
             break
         moved = F.when(F.col("shares") == F.lit(misfit["shares"]), unused)
         clustered = clustered.withColumn("cluster_id", moved.otherwise(F.col("cluster_id")))
         measured, _ = _with_distances(clustered)
-    return measured.drop("shares")
+    return measured.select("account_id", "games", "cluster_id", "distance")

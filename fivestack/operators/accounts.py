@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fivestack.functions import players, times
 from fivestack.functions.numbers import floor_to_power_of_two, games_and_wins, sums
 from fivestack.operators.matches import account_games, account_seats, keep_dated
-from fivestack.operators.ordered import top_per_group
+from fivestack.operators.ranking import top_per_group
 from fivestack.operators.tally import tally
 from fivestack.schema import ANONYMOUS_ACCOUNT, NO_HERO
 

@@ -1,16 +1,18 @@
 """Data-quality audits of the archive and the typed store."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fivestack.functions.arrays import has_no_nulls
 from fivestack.functions.binding import once
 from fivestack.functions.numbers import bit, floor_to_multiple, total
 from fivestack.functions.teams import has_regular_slots
 from fivestack.operators.feed import feed_matches
 from fivestack.operators.parsing import SANITY, parse_matches, with_line_fields
-from fivestack.schema import ANONYMOUS_ACCOUNT, NO_HERO, SLOTS
+from fivestack.schema import ANONYMOUS_ACCOUNT, NO_HERO, PLAYER_FIELDS, SLOTS
 from fivestack.session import scoped_settings
 from fivestack.sources.archive import BLOCK_SIZE
 from fivestack.sources.scratch import materialize
@@ -166,30 +168,40 @@ def field_census(lines: DataFrame) -> DataFrame:
         return materialize(_count_members(lines), "field-census")
 
 
-def shape_problems(matches: DataFrame) -> DataFrame:
-    """Each way in which a stored match is not ten different players with ten different heroes."""
+def _has_repeats(values: Column, counts: Callable[[Column], Column]) -> Column:
+    """Whether a value that ``counts`` occurs twice. The filter runs only if anything repeats."""
+
+    def any_twice(candidates: Column) -> Column:
+        return F.size(F.array_distinct(candidates)) < F.size(candidates)
 
-    def has_repeats(values: Column) -> Column:
-        return F.size(F.array_distinct(values)) < F.size(values)
+    return any_twice(values) & any_twice(F.filter(values, counts))
 
-    slots, heroes = F.col("players.player_slot"), F.col("players.hero_id")
-    accounts = F.array_remove(F.array_compact("players.account_id"), ANONYMOUS_ACCOUNT)
+
+def shape_problems(matches: DataFrame) -> DataFrame:
+    """Each way in which a stored match is not ten different players with ten different heroes."""
+    accounts, slots, heroes, statuses = (F.col(f"players.{name}") for name in PLAYER_FIELDS)
+    has_bot_marks = ~(has_no_nulls(accounts) & has_no_nulls(statuses))
+    marks_differ = F.exists(
+        "players", lambda player: player["account_id"].isNull() != player["leaver_status"].isNull()
+    )
     problems = {
         "no_lobby": F.col("lobby_type").isNull(),
         "no_outcome": F.col("radiant_win").isNull(),
         "not_ten_players": ~F.array_size("players").eqNullSafe(len(SLOTS)),
         "bad_slot": ~has_regular_slots(slots),
-        "repeated_slot": has_repeats(F.array_compact(slots)),
-        "no_hero": F.exists(heroes, lambda hero: hero.isNull() | (hero <= NO_HERO)),
-        "repeated_hero": has_repeats(F.filter(heroes, lambda hero: hero > NO_HERO)),
-        "repeated_account": has_repeats(accounts),
-        "bot_marks_differ": F.exists(
-            "players", lambda p: p["account_id"].isNull() != p["leaver_status"].isNull()
-        ),
+        "repeated_slot": _has_repeats(slots, F.isnotnull),
+        "no_hero": ~has_no_nulls(heroes) | (F.array_min(heroes) <= NO_HERO),
+        "repeated_hero": _has_repeats(heroes, lambda hero: hero > NO_HERO),
+        "repeated_account": _has_repeats(F.array_remove(accounts, ANONYMOUS_ACCOUNT), F.isnotnull),
+        "bot_marks_differ": has_bot_marks & marks_differ,
     }
     found = F.array(*[F.when(applies, name) for name, applies in problems.items()])
-    listed = matches.select("match_id", "match_seq_num", F.explode(found).alias("problem"))
-    return listed.where(F.col("problem").isNotNull()).distinct()
+    return (
+        matches.withColumn("found", found)
+        .select("match_id", "match_seq_num", F.explode_outer("found").alias("problem"))
+        .where(F.col("problem").isNotNull())
+        .distinct()
+    )
 
 
 def reconcile(pages: DataFrame, lines: DataFrame, matches: DataFrame) -> DataFrame:

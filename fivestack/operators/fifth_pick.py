@@ -14,7 +14,7 @@ from fivestack.functions.numbers import sums, total, win_rate
 from fivestack.functions.teams import dotted
 from fivestack.operators import teams
 from fivestack.operators.matches import keep_public_and_tournament, mark_history
-from fivestack.operators.ordered import top_per_group
+from fivestack.operators.ranking import top_per_group
 from fivestack.schema import TEAM_SIZE
 from fivestack.sources.scratch import materialize
 

@@ -11,7 +11,7 @@ from fivestack.functions.numbers import games_and_wins, sums, wilson_lower_bound
 from fivestack.functions.teams import dotted
 from fivestack.operators import teams
 from fivestack.operators.matches import drop_coop_lobbies, hero_games, keep_dated, keep_decided
-from fivestack.operators.ordered import top_per_group
+from fivestack.operators.ranking import top_per_group
 from fivestack.operators.tally import tally
 from fivestack.schema import ABANDONED_STATUS, NO_HERO, PUBLIC_LOBBY, SLOTS
 

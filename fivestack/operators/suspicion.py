@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fivestack.functions import players, times
 from fivestack.functions.numbers import sums, wilson_lower_bound
+from fivestack.operators.histories import per_account
 from fivestack.operators.matches import account_seats, keep_timed
 
 
@@ -26,15 +27,14 @@ class Thresholds:
     sigmas: float = 3.0
 
 
-def _habits(matches: DataFrame) -> DataFrame:
+def _habits(seats: DataFrame) -> DataFrame:
     """Per account: its matches and results, overlapping matches, and the hours and days played."""
     result = players.has_won(F.col("player_slot"), F.col("radiant_win"))
     won = F.when(players.is_against_humans(F.col("lobby_type")), result)
     start, minute = F.col("start_time"), F.col("minute")
     # One row per minute played bounds the window below by the calendar, not by the matches.
     minutes = (
-        account_seats(keep_timed(matches), "player_slot")
-        .groupBy("account_id", "match_id")
+        seats.groupBy("account_id", "match_id")
         .agg(
             F.min(start).alias("start_time"),
             F.min("end_time").alias("end"),
@@ -74,7 +74,8 @@ def suspicious_accounts(matches: DataFrame, limits: Thresholds = Thresholds()) -
         "looks_automated": hours_per_day >= limits.hours_per_day,
         "looks_boosted": F.coalesce(assured_rate >= limits.win_rate, F.lit(False)),
     }
-    figures = _habits(matches).select(
+    seats = account_seats(keep_timed(matches), "player_slot")
+    figures = per_account(seats, lambda rows, busy: _habits(rows)).select(
         "account_id",
         "matches",
         overlap_share.alias("overlap_share"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fivestack.functions import players
+from fivestack.functions.teams import side_accounts
 from fivestack.operators import graph
 from fivestack.operators.matches import account_seats
 from fivestack.schema import TOURNAMENT_LOBBY
@@ -16,17 +16,12 @@ def _parties(matches: DataFrame) -> DataFrame:
     """One row per match and side: its sorted, distinct identified ``accounts`` and if they won."""
 
     def party(radiant: bool) -> Column:
-        members = F.filter(
-            "seats",
-            lambda seat: players.is_identified(seat["account_id"])
-            & (players.is_radiant(seat["player_slot"]) == radiant),
-        )
-        accounts = F.sort_array(F.array_distinct(members["account_id"]))
+        accounts = side_accounts(F.col("players.player_slot"), F.col("players.account_id"), radiant)
         won = F.col("radiant_win").eqNullSafe(radiant)
         return F.struct(accounts.alias("accounts"), won.alias("won"))
 
-    seated = matches.withColumn("seats", players.player_fields("account_id", "player_slot"))
-    return seated.select("match_id", F.inline(F.array(party(True), party(False))))
+    both = matches.withColumn("parties", F.array(party(True), party(False)))
+    return both.select("match_id", F.inline_outer("parties"))
 
 
 def regular_teammates(matches: DataFrame, min_matches: int = MIN_MATCHES_TOGETHER) -> DataFrame:

@@ -1,20 +1,13 @@
-"""Accounts' histories in order: streaks, sittings, practice and form.
+"""Accounts' histories in order: streaks, sittings, practice and form."""
 
-A shared account can be in a large part of all matches, so no window here runs over an account's raw
-history. It is first cut into stretches of bounded length, or condensed to one row per time cell.
-"""
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fivestack.functions import times
-from fivestack.functions.numbers import (
-    floor_to_multiple,
-    floor_to_power_of_two,
-    games_and_wins,
-    sums,
-    win_rate,
-)
+from fivestack.functions.numbers import floor_to_multiple, floor_to_power_of_two, sums, win_rate
+from fivestack.operators.histories import per_account, totals_before
 from fivestack.operators.matches import (
     account_games,
     account_seats,
@@ -22,7 +15,6 @@ from fivestack.operators.matches import (
     keep_decided,
     keep_timed,
 )
-from fivestack.operators.ordered import totals_before, with_stretch, within_stretch
 from fivestack.schema import NO_HERO
 
 # A player's form starts from an imagined record of ten games, half of them won.
@@ -30,28 +22,24 @@ FORM_PRIOR_GAMES = 10
 HIGH_SKILL = 0.55
 LOW_SKILL = 0.45
 
-_OPENING, _INNER, _CLOSING = range(3)
-
 
-def _stretch_runs(results: DataFrame) -> DataFrame:
-    """At most four rows per account and stretch: its first and last run, and the best inner ones.
-
-    Only the first and last run can join a run of another stretch. ``games`` still covers them all.
-    """
-    stretch = Window.partitionBy("account_id", "stretch")
-    in_order = stretch.orderBy("match_seq_num", "won")
-    changes = F.count_if(F.col("won") != F.col("previous")).over(in_order)
-    run = F.col("run")
-    zone = F.when(run == 0, _OPENING).when(run == F.max(run).over(stretch), _CLOSING)
+def _streaks(games: DataFrame, busy: bool) -> DataFrame:
+    won, length = F.col("won"), F.col("length")
+    results = games.select("account_id", "match_seq_num", "won").distinct()
+    amounts = {"wins": won.cast("int"), "losses": (~won).cast("int")}
+    # Throughout a run of wins the number of earlier losses stays the same, and the other way about.
+    run = F.when(won, F.col("losses")).otherwise(F.col("wins"))
     return (
-        with_stretch(results)
-        .withColumn("previous", F.lag("won").over(in_order))
-        .withColumn("run", changes)
-        .withColumn("zone", zone.otherwise(_INNER))
-        .groupBy("account_id", "stretch", "zone", "won", "run")
-        .count()
-        .groupBy("account_id", "stretch", "zone", "won")
-        .agg(F.sum("count").alias("games"), F.max("count").alias("length"))
+        totals_before(results, ["account_id"], amounts, busy, ties=["won"])
+        .groupBy("account_id", "won", run)
+        .agg(F.count("*").alias("length"), F.max(F.col("wins") + F.col("losses")).alias("end"))
+        .groupBy("account_id")
+        .agg(
+            F.sum(length).alias("games"),
+            F.max(F.when(won, length).otherwise(0)).alias("longest_win_streak"),
+            F.max(F.when(~won, length).otherwise(0)).alias("longest_loss_streak"),
+            F.max_by(F.when(won, length).otherwise(-length), "end").alias("current_streak"),
+        )
     )
 
 
@@ -60,84 +48,77 @@ def streaks(matches: DataFrame) -> DataFrame:
 
     Results are in feed order. Copies count once; where they disagree, the loss comes first.
     """
-    results = account_games(matches).select("account_id", "match_seq_num", "won").distinct()
-    won, length = F.col("won"), F.col("length")
-    in_order = Window.partitionBy("account_id").orderBy("stretch", "zone", "won")
-    continues = (F.col("zone") == _OPENING) & won.eqNullSafe(F.lag(won).over(in_order))
-    return (
-        _stretch_runs(results)
-        .withColumn("continues", continues)
-        .withColumn("run", F.count_if(~F.col("continues")).over(in_order))
-        .groupBy("account_id", "run", "won")
-        .agg(*sums("games", "length"))
-        .groupBy("account_id")
-        .agg(
-            *sums("games"),
-            F.max(F.when(won, length).otherwise(0)).alias("longest_win_streak"),
-            F.max(F.when(~won, length).otherwise(0)).alias("longest_loss_streak"),
-            F.max_by(F.when(won, length).otherwise(-length), "run").alias("current_streak"),
-        )
+    return per_account(account_games(matches), _streaks)
+
+
+def _with_session_start(spans: DataFrame, break_seconds: int) -> DataFrame:
+    in_order = Window.partitionBy("account_id").orderBy("start_time")
+    latest_end = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("start_time") <= latest_end + F.lit(break_seconds).cast("interval second")
+    marked = spans.withColumn("opened", F.when(continues, None).otherwise(F.col("start_time")))
+    return marked.withColumn("session_start", F.max("opened").over(in_order))
+
+
+def _sessions(spans: DataFrame, busy: bool, break_seconds: int) -> DataFrame:
+    if busy:
+        # Matches that start in one time cell as long as the break always share a sitting. So the
+        # window needs only a row per cell, and the calendar bounds how many of those there are.
+        cell = floor_to_multiple(times.epoch_seconds(F.col("start_time")), break_seconds)
+        spans, keys = spans.withColumn("cell", cell), ["account_id", "cell"]
+        extent = F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
+        spans = spans.groupBy(*keys, "match_id").agg(*extent)
+        cells = _with_session_start(spans.groupBy(*keys).agg(*extent), break_seconds)
+        placed = spans.join(cells.select(*keys, "session_start"), keys)
+    else:
+        placed = _with_session_start(spans, break_seconds)
+    return placed.groupBy("account_id", "session_start").agg(
+        F.max("end_time").alias("session_end"), F.count_distinct("match_id").alias("matches")
     )
 
 
 def sessions(matches: DataFrame, break_seconds: int = 1800) -> DataFrame:
-    """Each account's sittings: runs of matches without a break of over ``break_seconds``.
+    """Each account's sittings: runs of matches without a break of over ``break_seconds``."""
+    spans = account_seats(keep_timed(matches))
+    return per_account(spans, partial(_sessions, break_seconds=break_seconds))
 
-    Matches that start within one time cell as long as the break are always in one sitting. So the
-    window sees one row per cell, and the calendar bounds how many of those an account can have.
-    """
-    start = F.col("start_time")
-    cell = floor_to_multiple(times.epoch_seconds(start), break_seconds)
-    spans = account_seats(keep_timed(matches).withColumn("cell", cell))
-    in_order = Window.partitionBy("account_id").orderBy("cell")
-    busy_until = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = start <= busy_until + F.lit(break_seconds).cast("interval second")
-    cells = (
-        spans.groupBy("account_id", "cell")
-        .agg(F.min(start).alias("start_time"), F.max("end_time").alias("end_time"))
-        .withColumn("opened", F.when(continues, None).otherwise(start))
-        .select("account_id", "cell", F.max("opened").over(in_order).alias("session_start"))
-    )
-    return (
-        spans.join(cells.hint("merge"), ["account_id", "cell"])
-        .groupBy("account_id", "session_start")
-        .agg(F.max("end_time").alias("session_end"), F.count_distinct("match_id").alias("matches"))
+
+def _results(games: DataFrame, *keys: str) -> DataFrame:
+    """Per account, sequence number and ``keys``: whether any copy ``won`` or ``lost``, as 0/1."""
+    won = F.col("won")
+    return games.groupBy("account_id", "match_seq_num", *keys).agg(
+        F.max(won.cast("int")).alias("won"), F.max((~won).cast("int")).alias("lost")
     )
 
 
+def _practice(games: DataFrame, busy: bool) -> DataFrame:
+    results = _results(games, "hero_id").withColumn("games", F.col("won") + F.col("lost"))
+    practised = totals_before(results, ["account_id", "hero_id"], {"before": F.col("games")}, busy)
+    return practised.select("hero_id", "before", "games", F.col("won").alias("wins"))
+
+
 def experience_curve(matches: DataFrame) -> DataFrame:
     """Each hero's win rate in its players' 1st, 2nd-3rd, 4th-7th and later games on it."""
-    games = (
-        account_games(matches, "hero_id")
-        .where(F.col("hero_id") > NO_HERO)
-        .select("account_id", "hero_id", "match_seq_num", "won")
-        .distinct()
-    )
+    games = account_games(matches, "hero_id").where(F.col("hero_id") > NO_HERO)
     return (
-        totals_before(games, ["account_id", "hero_id"], {"practice": F.lit(1)})
-        .groupBy("hero_id", floor_to_power_of_two(F.col("practice") + 1).alias("min_ordinal"))
-        .agg(*games_and_wins())
+        per_account(games, _practice)
+        .groupBy("hero_id", floor_to_power_of_two(F.col("before") + 1).alias("min_ordinal"))
+        .agg(*sums("games", "wins"))
         .select("*", win_rate())
     )
 
 
-def _forms(matches: DataFrame) -> DataFrame:
+def _forms(games: DataFrame, busy: bool) -> DataFrame:
     """One row per account and match, with the account's ``form`` before that match."""
-    entries = (
-        account_games(matches)
-        .groupBy("account_id", "match_seq_num", "match_id")
-        .agg(F.bool_or("won").alias("won"), F.bool_or(~F.col("won")).alias("lost"))
-    )
-    # Ids that share a sequence number are one result, which the first of their rows carries.
-    in_order = within_stretch(["account_id"])
-    peers = in_order.rangeBetween(Window.currentRow, Window.currentRow)
-    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
-    results = with_stretch(entries).withColumns(
-        {name: (is_first & F.bool_or(name).over(peers)).cast("int") for name in ("won", "lost")}
+    # Ids that share a sequence number are one result, which the last of their rows carries.
+    peers = Window.partitionBy("account_id", "match_seq_num")
+    is_last = (F.col("match_id") == F.max("match_id").over(peers)).cast("int")
+    results = _results(games, "match_id").withColumns(
+        {name: F.max(name).over(peers) * is_last for name in ("won", "lost")}
     )
     amounts = {"wins": F.col("won"), "games": F.col("won") + F.col("lost")}
+    records = totals_before(results, ["account_id"], amounts, busy, ties=["match_id"])
     form = (F.col("wins") + FORM_PRIOR_GAMES / 2) / (F.col("games") + FORM_PRIOR_GAMES)
-    return totals_before(results, ["account_id"], amounts).withColumn("form", form)
+    return records.select("match_id", "match_seq_num", form.alias("form"))
 
 
 def skill_tags(matches: DataFrame) -> DataFrame:
@@ -152,8 +133,7 @@ def skill_tags(matches: DataFrame) -> DataFrame:
         .otherwise("normal")
     )
     return (
-        _forms(matches)
-        .select(*keys, "form")
+        per_account(account_games(matches), _forms)
         .unionByName(every_match, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(F.count("form").alias("accounts"), F.avg("form").alias("skill"))

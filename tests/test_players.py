@@ -2,10 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from fivestack.operators import suspicion, timelines
-from fivestack.operators.ordered import STRETCH_BITS
-from fivestack.plans import players
-from tests.compare import assert_same_rows, tuples
+import pytest
+
+from fivestack.operators import histories, suspicion, timelines
+from fivestack.plans import players, players_sql
+from tests.compare import assert_same_rows, run_sql, tuples
 from tests.samples import match
 
 START = datetime(2024, 3, 10)
@@ -15,9 +16,25 @@ def after(seconds: int) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+@pytest.fixture(params=["ordinary", "busy"])
+def either_kind_of_account(request, monkeypatch):
+    if request.param == "busy":
+        monkeypatch.setattr(histories, "MAX_ORDINARY_ROWS", 0)
+
+
+@pytest.mark.parametrize(
+    "name", ["player_streaks", "player_sessions", "hero_experience_curve", "match_skill_tags"]
+)
+def test_results_are_the_same_when_some_accounts_are_busy(spark, hostile, monkeypatch, name):
+    monkeypatch.setattr(histories, "MAX_ORDINARY_ROWS", 50)
+    expected = run_sql(hostile, getattr(players_sql, name.upper()))
+    assert_same_rows(getattr(players, name)(spark, hostile), expected)
+
+
+@pytest.mark.usefixtures("either_kind_of_account")
 def test_a_streak_runs_on_through_many_stretches(table):
     results = "LWWWWWWWWWLLWLLLL"
-    step = 2**STRETCH_BITS // 3
+    step = 2**histories.STRETCH_BITS // 3
     records = [
         match(i, accounts=[1], match_seq_num=(i - 4) * step, radiant_win=result == "W")
         for i, result in enumerate(results)
@@ -26,6 +43,7 @@ def test_a_streak_runs_on_through_many_stretches(table):
     assert tuples(streaks) == [(1, len(results), 9, 4, -4)]
 
 
+@pytest.mark.usefixtures("either_kind_of_account")
 def test_a_sitting_ends_after_more_than_half_an_hour_without_any_match(table):
     spans = [(1, 0, 100), (2, 1900, 100), (3, 3801, 900_000), (4, 5000, 0), (3, 905_601, 9)]
     records = [
@@ -38,6 +56,7 @@ def test_a_sitting_ends_after_more_than_half_an_hour_without_any_match(table):
     )
 
 
+@pytest.mark.usefixtures("either_kind_of_account")
 def test_suspicious_accounts_are_told_from_keen_and_lucky_ones(table):
     day, hour = 86400, 3600
     schedules = {
