@@ -42,6 +42,7 @@ JOBS = {
     "convert": upkeep.convert,
     "quarantine": upkeep.quarantine,
     "compact": upkeep.compact,
+    "export": upkeep.export,
     "create-store": upkeep.create_store,
     "merge-into-store": upkeep.merge_into_store,
     "merge-tallies": upkeep.merge_tallies,

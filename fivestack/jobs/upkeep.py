@@ -59,6 +59,18 @@ def compact(
     return finish("compact", blocks, {"malformed_match_lines": rejected.count()})
 
 
+def export(
+    spark: SparkSession, records: str, output: str, block_size: int = BLOCK_SIZE
+) -> JobResult:
+    """Write typed records back out as an archive of even gzip blocks, which any job can read."""
+    files.require_absent(spark, output)
+    matches = MATCH_RECORDS.read(spark, records)
+    timed = matches.withColumn("start_time", times.epoch_seconds(F.col("start_time")))
+    lines = timed.withColumn("line_text", F.to_json(F.struct(*matches.columns)))
+    write_range_blocks(versions.with_even_blocks(lines, block_size), output)
+    return finish("export", read_range_blocks(spark, output), {"exported_lines": matches.count()})
+
+
 def match_store(spark: SparkSession, store: str) -> KeyedTable:
     """The table inside a match store: the latest version of each match, players included."""
     return KeyedTable(spark, f"{store}/matches", schema.MATCH_RECORDS, ["match_id"])

@@ -7,7 +7,9 @@ body that is valid JSON. The HTTP status is not trusted either way. Pages may re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fivestack.functions import times
 from fivestack.functions.binding import let, once
+from fivestack.functions.numbers import total
 from fivestack.functions.strict_json import typed_fields, whole_value
 from fivestack.schema import json_fields
 from fivestack.sources.scratch import materialize
@@ -15,6 +17,12 @@ from fivestack.sources.scratch import materialize
 HTTP_OK = 200
 PLACE_IN_FEED = ("page_id", "match_pos")
 
+_COMPARED_FIELDS = ("match_id", "start_time", "duration", "lobby_type", "radiant_win")
+
+
+def _has_bad_status() -> Column:
+    return ~F.col("http_status").eqNullSafe(HTTP_OK)
+
 
 def _listed(body: Column, element_type: str) -> Column:
     page = whole_value(body, f"STRUCT<result STRUCT<matches ARRAY<{element_type}>>>")
@@ -98,7 +106,7 @@ def bad_pages(listings: DataFrame) -> DataFrame:
         "page_id",
         "start_seq",
         "http_status",
-        (~F.col("http_status").eqNullSafe(HTTP_OK)).alias("bad_status"),
+        _has_bad_status().alias("bad_status"),
         F.col("matches").isNull().alias("unreadable"),
     ).where(F.col("bad_status") | F.col("unreadable"))
 
@@ -138,3 +146,37 @@ def chain_breaks(pages: DataFrame) -> DataFrame:
         F.col("failed").alias("failed_requests"),
         (F.col("number") == newest).alias("end_of_history"),
     )
+
+
+def request_stats(pages: DataFrame) -> DataFrame:
+    """Per landing day: how many requests were made, how they went, and how far apart they were."""
+    listed = F.array_size(F.array_compact("matches.match_seq_num"))
+    spread = times.epoch_seconds(F.max("fetched_at")) - times.epoch_seconds(F.min("fetched_at"))
+    return (
+        page_listings(pages)
+        .withColumn("listed", listed)
+        .groupBy(F.col("fetched_at").cast("date").alias("landing_date"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(_has_bad_status()).alias("bad_status_pages"),
+            F.count_if(F.col("listed").isNull()).alias("unreadable_pages"),
+            F.count_if(F.col("listed") == 0).alias("empty_pages"),
+            total("listed").alias("matches"),
+            F.try_divide(spread, F.count("*") - 1).alias("mean_seconds_apart"),
+        )
+    )
+
+
+def conflicting_copies(pages: DataFrame) -> DataFrame:
+    """Sequence numbers whose landed copies give different values, with each ``field_name`` at odds.
+
+    The archive keeps only the first copy, so these are the matches where that choice matters.
+    """
+    disputes = [F.when(F.min(name) != F.max(name), name) for name in _COMPARED_FIELDS]
+    return (
+        feed_matches(pages, *_COMPARED_FIELDS)
+        .groupBy("match_seq_num")
+        .agg(F.count("*").alias("copies"), F.array(*disputes).alias("disputes"))
+        .select("match_seq_num", F.explode("disputes").alias("field_name"), "copies")
+        .where(F.col("field_name").isNotNull())
+    )

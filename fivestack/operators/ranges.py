@@ -7,6 +7,8 @@ may overlap, repeat, be empty or run backwards.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fivestack.functions.numbers import floor_to_multiple
+from fivestack.sources.archive import BLOCK_SIZE, BOUNDS
 from fivestack.sources.range_list import RANGE_COLUMNS
 from fivestack.sources.scratch import materialize
 
@@ -116,3 +118,20 @@ def pending_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """The ranges left for the next run: the first incomplete one and all that follow it."""
     marked = with_completion(ranges, newest_number(records))
     return marked.where(~F.col("checkpointed")).select(*RANGE_COLUMNS)
+
+
+def coverage_faults(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Blocks of the feed with matches that no range wants, or that several would each archive."""
+    numbers = records.select("match_seq_num").distinct()
+    held = select_seq_ranges(numbers, ranges.select(*BOUNDS).distinct(), keep_unwanted=True)
+    return (
+        held.groupBy("match_seq_num")
+        .agg(F.count("start_seq").alias("blocks"))
+        .groupBy(floor_to_multiple(F.col("match_seq_num"), BLOCK_SIZE).alias("start_seq"))
+        .agg(
+            F.count("*").alias("matches"),
+            F.count_if(F.col("blocks") == 0).alias("unwanted"),
+            F.count_if(F.col("blocks") > 1).alias("overlapped"),
+        )
+        .where(F.col("unwanted") + F.col("overlapped") > 0)
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fivestack.functions import times
 from fivestack.jobs import archiving, upkeep
 from fivestack.operators import feed, ranges
-from fivestack.operators.parsing import with_line_fields
+from fivestack.operators.parsing import parse_matches, with_line_fields
 from fivestack.sources.archive import BOUNDS
 from fivestack.sources.scratch import new_path
 from fivestack.sources.tables import FEED_PAGES, MATCH_LINES, MATCH_RECORDS, SEQ_RANGES
@@ -26,9 +26,14 @@ def flatten_feed_pages(spark: SparkSession, dataset: str) -> DataFrame:
     return archiving.flatten_feed(spark, FEED_PAGES.path(dataset), new_path(spark, "feed")).rows
 
 
+def flatten_match_pages(spark: SparkSession, dataset: str) -> DataFrame:
+    """List every landed copy of every match, in one pass and without writing anything."""
+    return feed.flatten_match_pages(FEED_PAGES.load(spark, dataset))
+
+
 def once_per_seq(spark: SparkSession, dataset: str) -> DataFrame:
     """Keep the first copy of each match in the feed."""
-    return feed.once_per_seq(feed.flatten_match_pages(FEED_PAGES.load(spark, dataset)))
+    return feed.once_per_seq(flatten_match_pages(spark, dataset))
 
 
 def select_seq_ranges(spark: SparkSession, dataset: str) -> DataFrame:
@@ -79,6 +84,12 @@ def compact_archive(spark: SparkSession, dataset: str) -> DataFrame:
     return with_line_fields(job.rows, *ids).select(*ids, *BOUNDS, "line_text")
 
 
+def write_range_blocks(spark: SparkSession, dataset: str) -> DataFrame:
+    """Export the typed records as gzip blocks, and parse the blocks again."""
+    job = upkeep.export(spark, MATCH_RECORDS.path(dataset), new_path(spark, "exported"))
+    return parse_matches(job.rows).drop("line_text")
+
+
 def upsert_match_store(spark: SparkSession, dataset: str) -> DataFrame:
     """Merge the archive into a store made from the typed records, and say what changed."""
     store = new_path(spark, "store")

@@ -23,6 +23,8 @@ SELECT page_id, match_pos, match_seq_num, match_id,
     line_text
 FROM feed"""
 
+FLATTEN_MATCH_PAGES = f"WITH {FEED} SELECT * FROM feed"
+
 ONCE_PER_SEQ = f"WITH {FEED} SELECT * FROM first_copies"
 
 SELECT_SEQ_RANGES = f"""
@@ -88,6 +90,11 @@ SELECT match_id, match_seq_num, match_seq_num - match_seq_num % 1000000 AS start
 FROM parsed WHERE match_id IS NOT NULL AND match_seq_num >= 0
 QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY match_seq_num DESC, line_text) = 1"""
 
+WRITE_RANGE_BLOCKS = """
+SELECT match_seq_num - (match_seq_num % 1000000 + 1000000) % 1000000 AS start_seq,
+    start_seq + 1000000 AS limit_seq, match_id, match_seq_num, lobby_type, radiant_win, players
+FROM match_records"""
+
 UPSERT_MATCH_STORE = f"""
 WITH {PARSED},
 versions AS (

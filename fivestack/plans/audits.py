@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fivestack.operators import audits, feed
-from fivestack.sources.tables import FEED_PAGES, MATCH_LINES, MATCH_RECORDS
+from fivestack.operators import audits, feed, ranges
+from fivestack.sources.tables import FEED_PAGES, MATCH_LINES, MATCH_RECORDS, SEQ_RANGES
 
 
 def duplicate_match_ids(spark: SparkSession, dataset: str) -> DataFrame:
@@ -31,6 +31,22 @@ def lost_feed_pages(spark: SparkSession, dataset: str) -> DataFrame:
     return feed.chain_breaks(FEED_PAGES.load(spark, dataset))
 
 
+def feed_request_stats(spark: SparkSession, dataset: str) -> DataFrame:
+    """Show day by day how many requests were made, how they went, and how far apart they were."""
+    return feed.request_stats(FEED_PAGES.load(spark, dataset))
+
+
+def conflicting_feed_copies(spark: SparkSession, dataset: str) -> DataFrame:
+    """Find the matches whose landed copies disagree, and on which fields."""
+    return feed.conflicting_copies(FEED_PAGES.load(spark, dataset))
+
+
+def range_coverage_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """Show where the range list leaves landed matches out, or would archive them twice."""
+    matches = feed.feed_matches(FEED_PAGES.load(spark, dataset))
+    return ranges.coverage_faults(matches, SEQ_RANGES.load(spark, dataset))
+
+
 def json_field_census(spark: SparkSession, dataset: str) -> DataFrame:
     """Count the fields and types that the raw lines hold, to spot schema drift."""
     return audits.field_census(MATCH_LINES.load(spark, dataset))

@@ -1,6 +1,6 @@
 """The results of ``fivestack.plans.audits`` in DuckDB SQL."""
 
-from fivestack.plans.common_sql import FEED, IDENTIFIED, PARSED, SEATS
+from fivestack.plans.common_sql import FEED, IDENTIFIED, IN_RANGE, PARSED, SEATS, parsed_from
 
 _BLOCK_NAME = r"^matches_([0-9]{1,18})-([0-9]{1,18})(\.gz)?$"
 
@@ -55,6 +55,44 @@ SELECT resume_seq,
     resume_seq - 1 = (SELECT max(match_seq_num) FROM feed) AS end_of_history
 FROM ends WHERE resume_seq NOT IN (SELECT start_seq FROM feed_pages JOIN feed USING (page_id))"""
 
+FEED_REQUEST_STATS = f"""
+WITH {FEED},
+requests AS (
+    SELECT *, date_diff('second', TIMESTAMP '1970-01-01', fetched_at) AS landed,
+        CASE WHEN json_type(CASE WHEN json_valid(body) THEN body END, '$.result.matches') = 'ARRAY'
+            THEN (SELECT count(*) FROM feed WHERE page_id = feed_pages.page_id) END AS listed
+    FROM feed_pages
+)
+SELECT fetched_at::DATE AS landing_date, count(*) AS requests,
+    count(*) FILTER (http_status IS DISTINCT FROM 200) AS bad_status_pages,
+    count(*) - count(listed) AS unreadable_pages, count(*) FILTER (listed = 0) AS empty_pages,
+    coalesce(sum(listed), 0)::BIGINT AS matches,
+    (max(landed) - min(landed)) / nullif(count(*) - 1, 0) AS mean_seconds_apart
+FROM requests GROUP BY 1"""
+
+CONFLICTING_FEED_COPIES = f"""
+WITH {FEED}, {parsed_from("(SELECT line_text FROM feed)")},
+claims AS (
+    SELECT match_seq_num,
+        unnest(['match_id', 'start_time', 'duration', 'lobby_type', 'radiant_win']) AS field_name,
+        unnest([match_id, start_time, duration, lobby_type, radiant_win::INT]) AS claim
+    FROM parsed
+)
+SELECT match_seq_num, field_name, count(*) AS copies
+FROM claims GROUP BY ALL HAVING count(DISTINCT claim) > 1"""
+
+RANGE_COVERAGE_AUDIT = f"""
+WITH {FEED},
+held AS (
+    SELECT match_seq_num,
+        (SELECT count(DISTINCT (start_seq, limit_seq)) FROM seq_ranges WHERE {IN_RANGE}) AS blocks
+    FROM first_copies
+)
+SELECT match_seq_num - (match_seq_num % 1000000 + 1000000) % 1000000 AS start_seq,
+    count(*) AS matches, count(*) FILTER (blocks = 0) AS unwanted,
+    count(*) FILTER (blocks > 1) AS overlapped
+FROM held GROUP BY 1 HAVING unwanted + overlapped > 0"""
+
 JSON_FIELD_CENSUS = f"""
 WITH {PARSED},
 objects AS (

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fivestack.jobs import reports as jobs
 from fivestack.jobs import upkeep
-from fivestack.operators import parsing, reports
+from fivestack.operators import accounts, feed, parsing, reports
+from fivestack.sources import key_value
 from fivestack.sources.scratch import new_path
-from fivestack.sources.tables import MATCH_LINES
+from fivestack.sources.tables import FEED_PAGES, MATCH_LINES, MATCH_RECORDS
 
 
 def win_rate_job(spark: SparkSession, dataset: str) -> DataFrame:
@@ -55,6 +56,25 @@ def parse_matches(spark: SparkSession, dataset: str) -> DataFrame:
     return parsing.parse_matches(lines, parsing.WIN_RATE).drop("line_text")
 
 
+def quarantine_malformed(spark: SparkSession, dataset: str) -> DataFrame:
+    """Show the lines that the win-rate report rejects, and why."""
+    return parsing.quarantine_malformed(MATCH_LINES.load(spark, dataset), parsing.WIN_RATE)
+
+
+def sanity_check(spark: SparkSession, dataset: str) -> DataFrame:
+    """Check the landed feed for repeated match ids before it is archived."""
+    matches = feed.flatten_match_pages(FEED_PAGES.load(spark, dataset))
+    return reports.sanity_check(feed.once_per_seq(matches))
+
+
+def write_key_value_text(spark: SparkSession, dataset: str) -> DataFrame:
+    """Write the player counts of the typed records as a text report, and read it back."""
+    counts = accounts.player_match_counts(MATCH_RECORDS.load(spark, dataset))
+    output = new_path(spark, "players")
+    key_value.write_key_value_text(counts, "account_id", "matches", output)
+    return key_value.read_key_value_text(spark, output, "account_id BIGINT, matches BIGINT")
+
+
 def convert_archive_to_table(spark: SparkSession, dataset: str) -> DataFrame:
     """Convert the raw lines to a typed, nested table."""
     return upkeep.convert(spark, MATCH_LINES.path(dataset), new_path(spark, "matches")).rows

@@ -1,10 +1,13 @@
 """The results of ``fivestack.plans.reports`` in DuckDB SQL."""
 
 from fivestack.plans.common_sql import (
+    FEED,
     GAMES_AND_WINS,
     PARSED,
     RECORD,
     ROSTERS,
+    SEATS,
+    parsed_from,
     picks_from,
     seats_from,
 )
@@ -38,14 +41,20 @@ FIFTH_PICK_JOB = f"""
 PLAYER_COUNTS_JOB = f"""
 {_accepted_by("players")} SELECT account_id, count(*) AS matches FROM counted GROUP BY 1"""
 
-SANITY_CHECK_JOB = f"""
-WITH {PARSED},
+_VERDICT = f"""
 per_id AS (SELECT count(*) AS lines FROM parsed WHERE sanity_reason IS NULL GROUP BY match_id)
 SELECT *, duplicate_ids = 0 AS passed FROM (
     SELECT {_count("parsed", "sanity_reason IS NOT NULL", "malformed")},
         {_count("per_id", "lines > 1", "duplicate_ids")}
 )"""
 
+SANITY_CHECK_JOB = f"WITH {PARSED}, {_VERDICT}"
+
+SANITY_CHECK = f"WITH {FEED}, {parsed_from('(SELECT line_text FROM first_copies)')}, {_VERDICT}"
+
+WRITE_KEY_VALUE_TEXT = f"""
+WITH {SEATS} SELECT account_id, count(*) AS matches FROM counted GROUP BY 1"""
+
 ALL_REPORTS_JOB = f"""
 SELECT 'win_rate' AS job, hero_id::VARCHAR AS report_key, games, wins FROM ({WIN_RATE_JOB})
 UNION ALL
@@ -106,3 +115,5 @@ SELECT * FROM (
         unnest([win_rate_reason, fifth_pick_reason, players_reason, sanity_reason]) AS reason
     FROM parsed
 ) WHERE reason IS NOT NULL"""
+
+QUARANTINE_MALFORMED = f"SELECT * FROM ({QUARANTINE_MALFORMED_LINES}) WHERE job = 'win_rate'"

@@ -6,7 +6,8 @@ That cuts its lineage, outlives the loss of any executor, and tells the optimize
 
 import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +30,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder. What is put there lasts until the application exits."""
-    return f"{files.create_temporary_folder(spark, shared_folder(spark), 'fivestack')}/{name}"
+    return f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/{name}"
 
 
 def materialize(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` now and return it as a table in the shared folder."""
     return write_table(frame, new_path(frame.sparkSession, name), partition_by)
+
+
+@contextmanager
+def materialized(frame: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that is needed only inside a ``with`` block."""
+    folder = files.TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession))
+    try:
+        yield write_table(frame, f"{folder.path}/{name}")
+    finally:
+        folder.remove()

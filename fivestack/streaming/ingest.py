@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fivestack.jobs.archiving import block_lines
 from fivestack.sources.archive import BOUNDS, read_range_blocks, write_range_blocks
-from fivestack.sources.scratch import materialize
+from fivestack.sources.scratch import materialized
 from fivestack.sources.tables import FEED_PAGES
 from fivestack.streaming.job import BatchLog, StreamJob
 
@@ -33,7 +33,13 @@ class ArchiveIngest(StreamJob):
         return source.select("page_id", "body")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(block_lines(batch, self.ranges), "arrived-lines")
+        with materialized(block_lines(batch, self.ranges), "arrived-lines") as arrived:
+            self._append_unknown(arrived, batch_id)
+
+    def read(self) -> DataFrame:
+        return read_range_blocks(self.spark, self.archive)
+
+    def _append_unknown(self, arrived: DataFrame, batch_id: int) -> None:
         number = F.col("match_seq_num")
         lowest, highest = arrived.agg(F.min(number), F.max(number)).first()
         if lowest is None:
@@ -43,9 +49,6 @@ class ArchiveIngest(StreamJob):
         write_range_blocks(new, self.archive, batch=batch_id)
         self.index.append(new.select(*_LINE_KEYS), batch_id)
 
-    def read(self) -> DataFrame:
-        return read_range_blocks(self.spark, self.archive)
-
 
 def incremental_ingest(
     spark: SparkSession, pages: str, ranges: DataFrame, folder: str

@@ -1,14 +1,14 @@
 """Live checks on the archive and the feed.
 
 Pages can land weeks late and must still count, so nothing here has a watermark. Sets of sequence
-numbers are kept as bit masks instead: 64 numbers per state row, merged before they are shuffled.
+numbers are kept as bitmaps instead, at one bit per number, and merged before they are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fivestack.functions import players, times
-from fivestack.functions.numbers import bit, floor_to_multiple, sums
+from fivestack.functions.numbers import floor_to_multiple, sums
 from fivestack.operators import feed, parsing
 from fivestack.operators.ranges import progress_report, select_seq_ranges
 from fivestack.streaming.job import BatchLog, StreamJob
@@ -18,13 +18,16 @@ PLAUSIBLE_START = (1, 4_000_000_000)
 
 _ALERTS_PER_TASK = 1_000_000
 
+# One of Spark's bitmaps covers 2**15 consecutive numbers.
+_SPAN_BITS = 15
+
 
 def _distinct_numbers(matches: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per ``keys`` and ``word`` of 64 sequence numbers: the distinct ``matches``, and the last."""
+    """Per ``keys`` and ``span`` of sequence numbers: the distinct ``matches``, and the last one."""
     number = F.col("match_seq_num")
-    seen = F.bit_or(bit(number.bitwiseAND(63)))
-    return matches.groupBy(*keys, F.shiftright(number, 6).alias("word")).agg(
-        F.bit_count(seen).cast("long").alias("matches"), F.max(number).alias("last_seq")
+    seen = F.bitmap_construct_agg(number.bitwiseAND(2**_SPAN_BITS - 1))
+    return matches.groupBy(*keys, F.shiftright(number, _SPAN_BITS).alias("span")).agg(
+        F.bitmap_count(seen).alias("matches"), F.max(number).alias("last_seq")
     )
 
 
@@ -66,7 +69,7 @@ class HourlyLobbyCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = "hour_start TIMESTAMP_NTZ, lobby STRING, matches BIGINT"
-        self.words = self._table("words", f"{columns}, word BIGINT", [*self.keys, "word"])
+        self.spans = self._table("spans", f"{columns}, span BIGINT", [*self.keys, "span"])
         self.hours = self._table("hours", columns, self.keys)
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -79,8 +82,8 @@ class HourlyLobbyCounts(StreamJob):
         ).drop("last_seq")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.words.upsert(batch)
-        affected = self.words.read().join(changed.select(*self.keys).distinct(), list(self.keys))
+        changed = self.spans.upsert(batch)
+        affected = self.spans.read().join(changed.select(*self.keys).distinct(), list(self.keys))
         self.hours.upsert(affected.groupBy(*self.keys).agg(*sums("matches")))
 
     def read(self) -> DataFrame:
@@ -93,9 +96,9 @@ class RangeProgress(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, ranges: DataFrame):
         super().__init__(spark, folder)
         self.ranges = ranges
-        words = "wanted BOOLEAN, range_ord BIGINT, word BIGINT, matches BIGINT, last_seq BIGINT"
+        spans = "wanted BOOLEAN, range_ord BIGINT, span BIGINT, matches BIGINT, last_seq BIGINT"
         progress = "range_ord BIGINT, matches BIGINT, next_seq BIGINT, complete BOOLEAN"
-        self.words = self._table("words", words, ["wanted", "range_ord", "word"])
+        self.spans = self._table("spans", spans, ["wanted", "range_ord", "span"])
         self.progress = self._table("progress", progress, ["range_ord"])
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -106,14 +109,14 @@ class RangeProgress(StreamJob):
         return _distinct_numbers(ranged, *keys)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.words.upsert(batch)
+        self.spans.upsert(batch)
         self.progress.replace(self._report())
 
     def read(self) -> DataFrame:
         return self.progress.read() if self.progress.version() else self._report()
 
     def _report(self) -> DataFrame:
-        words, last_seq = self.words.read(), F.max("last_seq").alias("last_seq")
-        landed = words.where("wanted").groupBy("range_ord").agg(*sums("matches"), last_seq)
-        report = progress_report(self.ranges, landed, words.agg(last_seq).first()[0])
+        spans, last_seq = self.spans.read(), F.max("last_seq").alias("last_seq")
+        landed = spans.where("wanted").groupBy("range_ord").agg(*sums("matches"), last_seq)
+        report = progress_report(self.ranges, landed, spans.agg(last_seq).first()[0])
         return report.select("range_ord", "matches", "next_seq", "complete")

@@ -1,9 +1,12 @@
 """Comparing results with DuckDB and with rows worked out in plain Python."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 
+from fivestack.session import scoped_settings
 from tests.samples import SCHEMAS
 
 
@@ -15,6 +18,14 @@ def run_sql(dataset: str, sql: str):
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(frame) -> str:
+    """The plan of a DataFrame as text, with nothing cut short."""
+    settings = {"spark.sql.maxMetadataStringLength": "10000"}
+    with scoped_settings(frame.sparkSession, settings), redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def tuples(result) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table."""
     table = result.toArrow() if hasattr(result, "toArrow") else result

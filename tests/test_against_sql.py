@@ -2,14 +2,15 @@
 
 import importlib
 import json
+import re
 
 import pytest
 
 from fivestack.plans.catalog import QUERIES
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 
 # These write out matches from the feed, where only the content of the JSON is fixed.
-RESPELLED = {"flatten_feed_pages", "once_per_seq", "archive_ranges_job"}
+RESPELLED = {"flatten_feed_pages", "flatten_match_pages", "once_per_seq", "archive_ranges_job"}
 
 
 def statement(name: str) -> str | None:
@@ -34,6 +35,8 @@ def columns(table) -> list[tuple]:
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
 def test_query_agrees_with_sql(spark, dataset, name):
     expected = run_sql(dataset, statement(name))
-    actual = QUERIES[name](spark, dataset).toArrow()
+    result = QUERIES[name](spark, dataset)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    actual = result.toArrow()
     assert columns(actual) == columns(expected)
     assert_same_rows(rows(actual, name in RESPELLED), rows(expected, name in RESPELLED))

@@ -100,7 +100,9 @@ def test_win_rates_follow_text_blocks_and_count_rejected_lines(spark, tmp_path):
     assert job.counters().first()["malformed_match_lines"] == 2
 
 
-def test_starting_a_stream_leaves_the_session_settings_alone(spark, hostile):
+def test_state_is_kept_on_disk_without_changing_the_session(spark, hostile, tmp_path):
     before = spark.conf.getAll
-    streams.stream_player_counts(spark, hostile)
+    job = tallies.PlayerCounts(spark, str(tmp_path))
+    job.catch_up(MATCH_RECORDS.stream(spark, MATCH_RECORDS.path(hostile)))
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.getAll == before
