@@ -21,7 +21,7 @@ from fivestack.session import build_session
 from fivestack.sources import files
 from fivestack.sources.archive import stream_match_lines
 from fivestack.sources.range_list import read_ranges
-from fivestack.sources.tables import FEED_PAGES, MATCH_RECORDS
+from fivestack.sources.tables import FEED_PAGES, FILES_PER_BATCH, MATCH_RECORDS
 from fivestack.streaming import ingest, monitors, tallies
 from fivestack.streaming.job import StreamJob
 
@@ -62,7 +62,7 @@ STREAMS = {
 
 # The parameters that jobs take, by name: how to read each from text, and what it is.
 _PARAMETERS = {
-    "archive": (str, "file, folder or glob of JSON lines, plain or gzip; or a .parquet table"),
+    "archive": (str, "folder of JSON lines, plain or gzip; as input also a glob or .parquet table"),
     "pages": (str, "Parquet table of landed feed pages"),
     "records": (str, "Parquet table of typed matches"),
     "ranges": (str, "the wanted sequence ranges, as a Parquet table or a .json file"),
@@ -140,7 +140,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("folder", help="folder for the job's tables and saved progress")
         _add_parameters(command, job)
         command.add_argument("--every", help='keep running and look this often, e.g. "1 minute"')
-        command.add_argument("--files-per-batch", type=int, help="most files to take at once")
+        command.add_argument(
+            "--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one batch"
+        )
         command.set_defaults(run=partial(_run_stream, job, open_source))
 
     command = commands.add_parser(

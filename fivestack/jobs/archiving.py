@@ -2,41 +2,29 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fivestack.functions import times
 from fivestack.jobs.reports import write_report
 from fivestack.jobs.result import JobResult, finish
 from fivestack.operators import feed, parsing, reports
-from fivestack.operators.ranges import (
-    newest_number,
-    pending_ranges,
-    select_seq_ranges,
-    with_completion,
-)
+from fivestack.operators.ranges import block_lines, pending_ranges, range_progress
 from fivestack.sources import files
-from fivestack.sources.archive import BOUNDS, read_range_blocks, write_range_blocks
+from fivestack.sources.archive import read_range_blocks, write_range_blocks
 from fivestack.sources.range_list import RANGE_COLUMNS, open_worklist, read_ranges, save_worklist
-from fivestack.sources.scratch import materialize
+from fivestack.sources.scratch import materialized
 from fivestack.sources.tables import FEED_PAGES, write_table
 
 
-def block_lines(pages: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The first copy of each feed match, once for every different pair of bounds that holds it."""
-    matches = feed.once_per_seq(feed.flatten_match_pages(pages).drop("match_id"))
-    blocks = ranges.select(*BOUNDS).distinct()
-    return select_seq_ranges(matches.select("match_seq_num", "line_text"), blocks)
-
-
 def flatten_feed(spark: SparkSession, pages: str, output: str) -> JobResult:
     """Unwrap pages into a ``matches`` table, and list the pages with trouble in ``bad_pages``."""
     files.require_absent(spark, output)
     landed = FEED_PAGES.read(spark, pages)
-    listings = materialize(feed.page_listings(landed), "page-listings")
-    troubles = write_table(feed.bad_pages(listings), f"{output}/bad_pages")
-    marked = feed.mark_first_copies(feed.flatten_match_pages(landed), listings)
-    matches = write_table(marked, f"{output}/matches")
+    with materialized(feed.page_listings(landed), "page-listings") as listings:
+        troubles = write_table(feed.bad_pages(listings), f"{output}/bad_pages")
+        marked = feed.mark_first_copies(feed.flatten_match_pages(landed), listings)
+        matches = write_table(marked, f"{output}/matches")
     counts = [F.count_if(kind).alias(f"{kind}_pages") for kind in ("bad_status", "unreadable")]
     return finish("flatten_feed", matches, troubles.agg(*counts).first().asDict())
 
@@ -83,17 +71,12 @@ def resume_archive(
         landed = landed.where(F.col("fetched_at") < times.moment(landed_before))
 
     unfinished = saved.read().where(F.col("finished_in_run").isNull()).select(*RANGE_COLUMNS)
-    reached = with_completion(unfinished, newest_number(feed.feed_matches(landed))).where("reached")
-    write_range_blocks(block_lines(landed, reached), archive)
-
-    written = read_range_blocks(spark, archive).join(reached, list(BOUNDS))
-    sizes = written.groupBy("range_ord").agg(F.count("*").alias("matches"))
-    progress = saved.upsert(
-        reached.join(sizes, "range_ord", "left")
-        .withColumn("finished_in_run", F.when(F.col("checkpointed"), run))
-        .select(*RANGE_COLUMNS, "finished_in_run", F.coalesce("matches", F.lit(0)).alias("matches"))
-    )
-    counters = progress.agg(
+    progress = range_progress(feed.feed_matches(landed), unfinished)
+    finished_in_run = F.when(F.col("checkpointed"), run).alias("finished_in_run")
+    with materialized(progress.where("reached"), "reached-ranges") as reached:
+        write_range_blocks(block_lines(landed, reached), archive)
+        recorded = saved.upsert(reached.select(*RANGE_COLUMNS, finished_in_run, "matches"))
+    counters = recorded.agg(
         F.count("*").alias("ranges_reached"), F.count("finished_in_run").alias("ranges_finished")
     )
     return finish("resume_archive", saved.read(), {"run": run, **counters.first().asDict()})
@@ -107,13 +90,12 @@ def feed_to_win_rate(spark: SparkSession, pages: str, ranges: str, output: str)
     """
     files.require_absent(spark, output)
     blocks = archive_ranges(spark, pages, ranges, f"{output}/archive").rows
-    parsed = parsing.parse_lines(blocks, parsing.SANITY, parsing.NUMBERED_WIN_RATE)
-    parsed = materialize(parsed.drop(*blocks.columns), "parsed-blocks")
-    verdict = reports.uniqueness_verdict(parsing.as_seen_by(parsed, parsing.SANITY)).first()
-
-    screened = parsing.as_seen_by(parsed, parsing.NUMBERED_WIN_RATE)
-    each_once = screened.where("NOT malformed").distinct().union(screened.where("malformed"))
-    written = write_report(reports.WIN_RATE, each_once, f"{output}/win_rate")
+    lines = parsing.parse_lines(blocks, parsing.SANITY, parsing.NUMBERED_WIN_RATE)
+    with materialized(lines.drop(*blocks.columns), "parsed-blocks") as parsed:
+        verdict = reports.uniqueness_verdict(parsing.as_seen_by(parsed, parsing.SANITY)).first()
+        screened = parsing.as_seen_by(parsed, parsing.NUMBERED_WIN_RATE)
+        each_once = screened.where("NOT malformed").distinct().union(screened.where("malformed"))
+        written = write_report(reports.WIN_RATE, each_once, f"{output}/win_rate")
     checks = {f"archive_{name}": verdict[name] for name in ("malformed", "duplicate_ids")}
     rates = reports.WIN_RATE.rows(written.rows)
     return finish("feed_to_win_rate", rates, {**checks, **written.counters})

@@ -13,7 +13,7 @@ from fivestack.operators import fifth_pick, parsing, reports
 from fivestack.sources import files
 from fivestack.sources.archive import scan_match_lines
 from fivestack.sources.key_value import read_key_value_text, write_key_value_text
-from fivestack.sources.scratch import materialize
+from fivestack.sources.scratch import materialize, materialized
 
 
 def write_report(report: reports.Report, screened: DataFrame, output: str) -> JobResult:
@@ -84,17 +84,15 @@ def all_reports(spark: SparkSession, archive: str, output: str) -> JobResult:
     as one line of JSON. Duplicate ids are reported but do not stop the run.
     """
     files.require_absent(spark, output)
-    parsed = parsing.parse_lines(scan_match_lines(spark, archive), *parsing.REPORT_PROFILES)
-    parsed = materialize(parsed.drop("block_name", "line_text"), "parsed-lines")
-
+    lines = parsing.parse_lines(scan_match_lines(spark, archive), *parsing.REPORT_PROFILES)
     tallies, summary = [], {}
-    for report in (reports.WIN_RATE, reports.FIFTH_PICK, reports.PLAYERS):
-        name = report.profile.name
-        screened = parsing.as_seen_by(parsed, report.profile)
-        written = write_report(report, screened, f"{output}/{name}")
-        tallies.append(written.rows)
-        summary |= {f"{name}.{counter}": value for counter, value in written.counters.items()}
-    verdict = reports.uniqueness_verdict(parsing.as_seen_by(parsed, parsing.SANITY)).first()
+    with materialized(lines.drop("block_name", "line_text"), "parsed-lines") as parsed:
+        for report in (reports.WIN_RATE, reports.FIFTH_PICK, reports.PLAYERS):
+            name, screened = report.profile.name, parsing.as_seen_by(parsed, report.profile)
+            written = write_report(report, screened, f"{output}/{name}")
+            tallies.append(written.rows)
+            summary |= {f"{name}.{counter}": value for counter, value in written.counters.items()}
+        verdict = reports.uniqueness_verdict(parsing.as_seen_by(parsed, parsing.SANITY)).first()
     summary |= {f"sanity.{counter}": value for counter, value in verdict.asDict().items()}
 
     one_row = spark.range(1, numPartitions=1)

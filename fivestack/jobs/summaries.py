@@ -6,7 +6,7 @@ from fivestack.jobs.result import JobResult, finish
 from fivestack.operators import feed, membership, parsing, sketches
 from fivestack.sources import files
 from fivestack.sources.archive import scan_match_lines
-from fivestack.sources.scratch import materialize
+from fivestack.sources.scratch import materialized
 from fivestack.sources.tables import FEED_PAGES, MATCH_RECORDS, write_table
 
 
@@ -20,9 +20,9 @@ def summarise_ids(spark: SparkSession, archive: str, summary: str) -> JobResult:
     """Store a Bloom filter of the archive's match ids."""
     files.require_absent(spark, summary)
     accepted = parsing.parse_matches(scan_match_lines(spark, archive), parsing.SANITY)
-    ids = materialize(accepted.select("match_id"), "archived-ids")
-    id_count = ids.count()
-    bloom = write_table(membership.build_filter(ids, id_count), summary)
+    with materialized(accepted.select("match_id"), "archived-ids") as ids:
+        id_count = ids.count()
+        bloom = write_table(membership.build_filter(ids, id_count), summary)
     return finish("summarise_ids", bloom, {"accepted_lines": id_count})
 
 

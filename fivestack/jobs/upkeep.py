@@ -15,7 +15,7 @@ from fivestack.sources.archive import (
     write_range_blocks,
 )
 from fivestack.sources.keyed_table import KeyedTable
-from fivestack.sources.scratch import materialize
+from fivestack.sources.scratch import materialized
 from fivestack.sources.tables import MATCH_RECORDS, replace_partition, write_table
 
 
@@ -23,8 +23,8 @@ def convert(spark: SparkSession, archive: str, output: str) -> JobResult:
     """Convert raw lines to a typed, nested table. A line with a wrong type is skipped."""
     lines = scan_match_lines(spark, archive)
     table = write_table(parsing.parse_matches(lines).drop("line_text"), output)
-    converted = table.count()
-    counters = {"converted_lines": converted, "malformed_match_lines": lines.count() - converted}
+    kept = table.count()
+    counters = {"converted_lines": kept, "malformed_match_lines": lines.count() - kept}
     return finish("convert", table, counters)
 
 
@@ -93,21 +93,18 @@ def merge_into_store(spark: SparkSession, archive: str, store: str) -> JobResult
     ``action`` that this merge took on it.
     """
     table, profile = match_store(spark, store), parsing.STORE
-    accepted = parsing.is_accepted(profile)
-    parsed = parsing.parse_lines(scan_match_lines(spark, archive), profile)
-    text_if_rejected = F.when(~accepted, F.col("line_text"))
-    parsed = materialize(parsed.withColumn("line_text", text_if_rejected), "incoming-lines")
-
-    rejected = parsing.rejections(parsed, profile)
-    replace_partition(rejected, f"{store}/quarantine", "version", table.version() + 1)
-
-    incoming = parsed.where(accepted).select(*[f"match.{name}" for name in profile.columns])
-    incoming = incoming.withColumn("start_time", times.from_epoch_seconds(F.col("start_time")))
     before = table.read()
-    changes = table.upsert(versions.store_changes(before, incoming))
-
+    lines = parsing.parse_lines(scan_match_lines(spark, archive), profile)
+    text_if_rejected = F.when(~parsing.is_accepted(profile), F.col("line_text"))
+    with materialized(lines.withColumn("line_text", text_if_rejected), "incoming-lines") as parsed:
+        rejected = parsing.rejections(parsed, profile)
+        replace_partition(rejected, f"{store}/quarantine", "version", table.version() + 1)
+        counters = {"malformed_match_lines": rejected.count()}
+        start_time = times.from_epoch_seconds(F.col("start_time"))
+        incoming = parsing.accepted_matches(parsed, profile).withColumn("start_time", start_time)
+        changes = table.upsert(versions.store_changes(before, incoming))
     counts = [F.count_if(F.col("action") == name).alias(name) for name in ("inserted", "updated")]
-    counters = {**changes.agg(*counts).first().asDict(), "malformed_match_lines": rejected.count()}
+    counters |= changes.agg(*counts).first().asDict()
     return finish("merge_into_store", versions.merge_outline(before, changes), counters)
 
 

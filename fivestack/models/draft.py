@@ -3,11 +3,10 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fivestack.models.features import hero_vectors
+from fivestack.models.features import dot, hero_vectors
 from fivestack.operators.matches import mark_history
 from fivestack.operators.teams import full_drafts
 from fivestack.schema import NO_HERO
@@ -15,7 +14,7 @@ from fivestack.schema import NO_HERO
 # How far one hero is expected to move the log odds: the standard deviation of the weights' prior.
 HERO_EFFECT = 0.25
 
-_CERTAINTY_MARGIN = 1e-9
+_MAX_LOG_ODDS = 20.0
 
 
 def _examples(drafts: DataFrame) -> DataFrame:
@@ -57,5 +56,8 @@ def forecast_matches(matches: DataFrame, cutoff: datetime) -> DataFrame:
         standardization=False,
         tol=1e-4,
     )
-    chance = vector_to_array("probability")[1] * (1 - 2 * _CERTAINTY_MARGIN) + _CERTAINTY_MARGIN
-    return regression.fit(history).transform(later).select(*shown, chance.alias("win_probability"))
+    # Only the coefficients go to the tasks. The fitted model holds on to the session, which cannot
+    # always be serialised.
+    log_odds = dot("features", regression.fit(history).coefficients.toArray())
+    bounded = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), log_odds))
+    return later.select(*shown, (1 / (1 + F.exp(-bounded))).alias("win_probability"))

@@ -1,7 +1,8 @@
 """Sets of heroes as the sparse vectors that Spark ML learns from."""
 
+import numpy as np
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -28,3 +29,10 @@ def hero_vectors(rows: DataFrame) -> DataFrame:
     vectors.select(*rest.names, "features").write.parquet(path)
     schema = StructType([*rest, StructField("features", VectorUDT())])
     return spark.read.schema(schema).parquet(path)
+
+
+def dot(features: str, coefficients: np.ndarray) -> Column:
+    """The dot product of a column of ``hero_vectors`` with one coefficient per place."""
+    vector, factors = F.unwrap_udt(features), F.lit(coefficients)
+    terms = F.zip_with(vector["indices"], vector["values"], lambda i, value: factors[i] * value)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

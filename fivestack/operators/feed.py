@@ -17,8 +17,6 @@ from fivestack.sources.scratch import materialize
 HTTP_OK = 200
 PLACE_IN_FEED = ("page_id", "match_pos")
 
-_COMPARED_FIELDS = ("match_id", "start_time", "duration", "lobby_type", "radiant_win")
-
 
 def _has_bad_status() -> Column:
     return ~F.col("http_status").eqNullSafe(HTTP_OK)
@@ -81,12 +79,15 @@ def flatten_match_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def once_per_seq(records: DataFrame) -> DataFrame:
-    """The first copy of each ``match_seq_num``: lowest ``page_id``, then lowest ``match_pos``."""
-    rest = [name for name in records.columns if name not in (*PLACE_IN_FEED, "match_seq_num")]
+def once_per_seq(records: DataFrame, *within: str) -> DataFrame:
+    """The first copy of each ``match_seq_num``: lowest ``page_id``, then lowest ``match_pos``.
+
+    Rows that differ in the columns ``within`` are not copies of each other.
+    """
+    keys = ["match_seq_num", *within]
+    rest = [name for name in records.columns if name not in (*PLACE_IN_FEED, *keys)]
     first = F.min(F.struct(*PLACE_IN_FEED, *rest)).alias("first")
-    kept = records.groupBy("match_seq_num").agg(first).select("match_seq_num", "first.*")
-    return kept.select(*records.columns)
+    return records.groupBy(*keys).agg(first).select(*keys, "first.*").select(*records.columns)
 
 
 def mark_first_copies(records: DataFrame, listings: DataFrame) -> DataFrame:
@@ -168,15 +169,19 @@ def request_stats(pages: DataFrame) -> DataFrame:
 
 
 def conflicting_copies(pages: DataFrame) -> DataFrame:
-    """Sequence numbers whose landed copies give different values, with each ``field_name`` at odds.
+    """Sequence numbers that landed in several ``versions``, not counting spacing or key order.
 
     The archive keeps only the first copy, so these are the matches where that choice matters.
     """
-    disputes = [F.when(F.min(name) != F.max(name), name) for name in _COMPARED_FIELDS]
+    content = F.coalesce(F.to_json(F.try_parse_json("line_text")), "line_text")
     return (
-        feed_matches(pages, *_COMPARED_FIELDS)
+        flatten_match_pages(pages)
         .groupBy("match_seq_num")
-        .agg(F.count("*").alias("copies"), F.array(*disputes).alias("disputes"))
-        .select("match_seq_num", F.explode("disputes").alias("field_name"), "copies")
-        .where(F.col("field_name").isNotNull())
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct(F.xxhash64(content)).alias("versions"),
+            F.min("page_id").alias("first_page_id"),
+            F.max("page_id").alias("last_page_id"),
+        )
+        .where(F.col("versions") > 1)
     )

@@ -155,10 +155,16 @@ def is_accepted(profile: Profile) -> Column:
     return F.col("match").isNotNull() & profile.flaw(F.col("match")).isNull()
 
 
+def accepted_matches(parsed: DataFrame, profile: Profile) -> DataFrame:
+    """The parsed lines that a profile accepts, with its fields as columns."""
+    accepted = parsed.where(_concerns(profile) & is_accepted(profile))
+    fields = [f"match.{name}" for name in profile.columns]
+    return accepted.select("*", *fields).drop("match", "only_for")
+
+
 def parse_matches(lines: DataFrame, profile: Profile = FULL) -> DataFrame:
-    """The lines that a profile accepts, with its fields added as columns."""
-    accepted = parse_lines(lines, profile).where(is_accepted(profile))
-    return accepted.select(*lines.columns, *[f"match.{name}" for name in profile.columns])
+    """The raw lines that a profile accepts, with its fields added as columns."""
+    return accepted_matches(parse_lines(lines, profile), profile)
 
 
 def as_seen_by(parsed: DataFrame, profile: Profile) -> DataFrame:

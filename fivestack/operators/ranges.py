@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fivestack.functions.numbers import floor_to_multiple
+from fivestack.operators import feed
 from fivestack.sources.archive import BLOCK_SIZE, BOUNDS
 from fivestack.sources.range_list import RANGE_COLUMNS
 from fivestack.sources.scratch import materialize
@@ -65,7 +66,17 @@ def select_seq_ranges(
     return joined.select(*ranges.columns, *records.columns)
 
 
-def landed_per_range(numbers: DataFrame, ranges: DataFrame) -> DataFrame:
+def block_lines(pages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The first copy of each feed match, once for every different pair of bounds that holds it.
+
+    The ranges are applied first, so the text of unwanted matches is never shuffled.
+    """
+    matches = feed.flatten_match_pages(pages).drop("match_id")
+    wanted = select_seq_ranges(matches, ranges.select(*BOUNDS).distinct())
+    return feed.once_per_seq(wanted, *BOUNDS).drop(*feed.PLACE_IN_FEED)
+
+
+def _landed_per_range(numbers: DataFrame, ranges: DataFrame) -> DataFrame:
     """``matches`` and ``last_seq`` per ``range_ord`` that holds any of the distinct ``numbers``."""
     return (
         select_seq_ranges(numbers, ranges)
@@ -74,7 +85,7 @@ def landed_per_range(numbers: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def with_completion(ranges: DataFrame, newest_seq: int | None) -> DataFrame:
+def _with_completion(ranges: DataFrame, newest_seq: int | None) -> DataFrame:
     """Say how far each range is finished, given the highest number that the feed has shown.
 
     A range is ``complete`` once the feed has come to its limit. Work goes in list order and stops
@@ -91,19 +102,20 @@ def with_completion(ranges: DataFrame, newest_seq: int | None) -> DataFrame:
 def progress_report(ranges: DataFrame, landed: DataFrame, newest_seq: int | None) -> DataFrame:
     """Every range with its ``matches``, the ``next_seq`` to fetch, and how far it is finished."""
     return (
-        with_completion(ranges, newest_seq)
+        _with_completion(ranges, newest_seq)
         .join(landed, "range_ord", "left")
         .select(
             *RANGE_COLUMNS,
             F.coalesce("matches", F.lit(0)).alias("matches"),
             F.coalesce(F.col("last_seq") + 1, "start_seq").alias("next_seq"),
             "complete",
+            "reached",
             "checkpointed",
         )
     )
 
 
-def newest_number(records: DataFrame) -> int | None:
+def _newest_number(records: DataFrame) -> int | None:
     """The highest ``match_seq_num``, if there is any."""
     return records.agg(F.max("match_seq_num")).first()[0]
 
@@ -111,12 +123,12 @@ def newest_number(records: DataFrame) -> int | None:
 def range_progress(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """The ``progress_report`` of the ranges on the given records, whose copies count once."""
     numbers = materialize(records.select("match_seq_num").distinct(), "feed-numbers")
-    return progress_report(ranges, landed_per_range(numbers, ranges), newest_number(numbers))
+    return progress_report(ranges, _landed_per_range(numbers, ranges), _newest_number(numbers))
 
 
 def pending_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """The ranges left for the next run: the first incomplete one and all that follow it."""
-    marked = with_completion(ranges, newest_number(records))
+    marked = _with_completion(ranges, _newest_number(records))
     return marked.where(~F.col("checkpointed")).select(*RANGE_COLUMNS)
 
 

@@ -45,7 +45,7 @@ def select_seq_ranges(spark: SparkSession, dataset: str) -> DataFrame:
 def range_progress(spark: SparkSession, dataset: str) -> DataFrame:
     """Show how much of each wanted range has landed, and where to resume."""
     matches = feed.feed_matches(FEED_PAGES.load(spark, dataset))
-    return ranges.range_progress(matches, SEQ_RANGES.load(spark, dataset))
+    return ranges.range_progress(matches, SEQ_RANGES.load(spark, dataset)).drop("reached")
 
 
 def pending_ranges(spark: SparkSession, dataset: str) -> DataFrame:

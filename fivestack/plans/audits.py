@@ -37,7 +37,7 @@ def feed_request_stats(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def conflicting_feed_copies(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the matches whose landed copies disagree, and on which fields."""
+    """Find the matches whose landed copies disagree, and the pages to compare."""
     return feed.conflicting_copies(FEED_PAGES.load(spark, dataset))
 
 

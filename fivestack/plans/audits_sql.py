@@ -1,6 +1,6 @@
 """The results of ``fivestack.plans.audits`` in DuckDB SQL."""
 
-from fivestack.plans.common_sql import FEED, IDENTIFIED, IN_RANGE, PARSED, SEATS, parsed_from
+from fivestack.plans.common_sql import FEED, IDENTIFIED, IN_RANGE, PARSED, SEATS
 
 _BLOCK_NAME = r"^matches_([0-9]{1,18})-([0-9]{1,18})(\.gz)?$"
 
@@ -71,15 +71,10 @@ SELECT fetched_at::DATE AS landing_date, count(*) AS requests,
 FROM requests GROUP BY 1"""
 
 CONFLICTING_FEED_COPIES = f"""
-WITH {FEED}, {parsed_from("(SELECT line_text FROM feed)")},
-claims AS (
-    SELECT match_seq_num,
-        unnest(['match_id', 'start_time', 'duration', 'lobby_type', 'radiant_win']) AS field_name,
-        unnest([match_id, start_time, duration, lobby_type, radiant_win::INT]) AS claim
-    FROM parsed
-)
-SELECT match_seq_num, field_name, count(*) AS copies
-FROM claims GROUP BY ALL HAVING count(DISTINCT claim) > 1"""
+WITH {FEED}
+SELECT match_seq_num, count(*) AS copies, count(DISTINCT json_normalize(line_text)) AS versions,
+    min(page_id) AS first_page_id, max(page_id) AS last_page_id
+FROM feed GROUP BY 1 HAVING versions > 1"""
 
 RANGE_COVERAGE_AUDIT = f"""
 WITH {FEED},

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fivestack.sources import files
-from fivestack.sources.tables import MATCH_LINES, as_glob, empty_table
+from fivestack.sources.tables import FILES_PER_BATCH, MATCH_LINES, empty_table, stream_files
 
 BLOCK_SIZE = 1_000_000
 BOUNDS = ("start_seq", "limit_seq")
@@ -55,22 +55,22 @@ def scan_match_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_match_lines(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Like ``scan_match_lines``, as a stream that takes in new blocks as they arrive."""
     if _is_table(path):
         return MATCH_LINES.stream(spark, path, files_per_batch)
-    reader = spark.readStream.schema("line_text STRING").options(**_TEXT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(as_glob(path)).select(_block_name(), "line_text")
+    reader = spark.readStream.format("text").schema("line_text STRING").options(**_TEXT_OPTIONS)
+    return stream_files(reader, path, files_per_batch).select(_block_name(), "line_text")
 
 
 def write_range_blocks(ranged: DataFrame, path: str, batch: int | None = None) -> None:
     """Write ``(start_seq, limit_seq, line_text)`` rows as one gzip block per range.
 
     Blocks that receive rows are replaced, and all others are left alone. Given a ``batch`` number,
-    only that batch's share of each block is replaced, which makes an append safe to repeat.
+    only that batch's share of each block is replaced, which makes an append safe to repeat. One
+    archive is written either always or never in batches.
+
     Rebalancing gives a small block one file and splits a large one over as many tasks as it needs.
     """
     one_line = F.replace("line_text", F.lit("\n"), F.lit(" ")).alias("line_text")

@@ -8,14 +8,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fivestack import schema
 
+# A stream works off a backlog in batches of this many files, so a failure loses little work.
+FILES_PER_BATCH = 10_000
 
-def as_glob(path: str) -> str:
-    """A pattern that matches just ``path``. File streams take a single file only in this form."""
+
+def stream_files(reader: DataStreamReader, path: str, files_per_batch: int) -> DataFrame:
+    """Stream a file or a folder. A file that lands late is read however old its timestamp is."""
+    # File streams take a single file only in the form of a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+    pattern = f"{parent}{slash}{{{name}}}"
+    return reader.load(pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def empty_table(spark: SparkSession, columns: str) -> DataFrame:
@@ -55,13 +61,11 @@ class Table:
         return self.read(spark, self.path(dataset))
 
     def stream(
-        self, spark: SparkSession, path: str, files_per_batch: int | None = None
+        self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
         """The rows at ``path`` and those of every file that lands there later."""
-        reader = spark.readStream.schema(self.columns)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(as_glob(path))
+        reader = spark.readStream.format("parquet").schema(self.columns)
+        return stream_files(reader, path, files_per_batch)
 
 
 MATCH_LINES = Table("match_lines", schema.MATCH_LINES)

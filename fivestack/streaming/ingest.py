@@ -1,10 +1,9 @@
 """Following the feed into the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fivestack.jobs.archiving import block_lines
+from fivestack.operators.ranges import block_lines
 from fivestack.sources.archive import BOUNDS, read_range_blocks, write_range_blocks
 from fivestack.sources.scratch import materialized
 from fivestack.sources.tables import FEED_PAGES
@@ -34,21 +33,14 @@ class ArchiveIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(block_lines(batch, self.ranges), "arrived-lines") as arrived:
-            self._append_unknown(arrived, batch_id)
+            known = self.index.earlier_near(batch_id, arrived, "match_seq_num")
+            new = arrived.join(known, _LINE_KEYS, "left_anti")
+            write_range_blocks(new, self.archive, batch=batch_id)
+            self.index.append(new.select(*_LINE_KEYS), batch_id)
 
     def read(self) -> DataFrame:
         return read_range_blocks(self.spark, self.archive)
 
-    def _append_unknown(self, arrived: DataFrame, batch_id: int) -> None:
-        number = F.col("match_seq_num")
-        lowest, highest = arrived.agg(F.min(number), F.max(number)).first()
-        if lowest is None:
-            return
-        known = self.index.read(before_batch=batch_id).where(number.between(lowest, highest))
-        new = arrived.join(known, _LINE_KEYS, "left_anti")
-        write_range_blocks(new, self.archive, batch=batch_id)
-        self.index.append(new.select(*_LINE_KEYS), batch_id)
-
 
 def incremental_ingest(
     spark: SparkSession, pages: str, ranges: DataFrame, folder: str

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fivestack.session import scoped_settings
@@ -26,14 +27,24 @@ class BatchLog:
         """Make ``rows`` the contribution of one batch."""
         replace_partition(rows, self.path, "batch", batch_id)
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._with_batches().drop("batch")
+
+    def earlier_near(self, batch_id: int, arrived: DataFrame, column: str) -> DataFrame:
+        """The rows of earlier batches whose ``column`` is within the span that ``arrived`` covers.
+
+        The span is pushed down to the files, so old history that cannot match is not read.
+        """
+        lowest, highest = arrived.agg(F.min(column), F.max(column)).first()
+        is_near = F.col(column).between(F.lit(lowest), F.lit(highest))
+        return self._with_batches().where((F.col("batch") < batch_id) & is_near).drop("batch")
+
+    def _with_batches(self) -> DataFrame:
+        columns = f"{self.columns}, batch BIGINT"
         if not files.exists(self.spark, self.path):
-            return empty_table(self.spark, self.columns)
-        rows = self.spark.read.schema(f"{self.columns}, batch BIGINT").parquet(self.path)
-        if before_batch is not None:
-            rows = rows.where(rows["batch"] < before_batch)
-        return rows.drop("batch")
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(columns).parquet(self.path)
 
 
 class StreamJob(ABC):

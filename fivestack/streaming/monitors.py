@@ -11,12 +11,13 @@ from fivestack.functions import players, times
 from fivestack.functions.numbers import floor_to_multiple, sums
 from fivestack.operators import feed, parsing
 from fivestack.operators.ranges import progress_report, select_seq_ranges
+from fivestack.sources.scratch import materialized
 from fivestack.streaming.job import BatchLog, StreamJob
 
 # Start times outside these epoch seconds are placeholders or garbage.
 PLAUSIBLE_START = (1, 4_000_000_000)
 
-_ALERTS_PER_TASK = 1_000_000
+_ALERTS_PER_PIECE = 100_000
 
 # One of Spark's bitmaps covers 2**15 consecutive numbers.
 _SPAN_BITS = 15
@@ -31,6 +32,23 @@ def _distinct_numbers(matches: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def _new_alerts(counts: DataFrame, raised: DataFrame) -> DataFrame:
+    """One row for each ``occurrence`` of an id up to its ``count`` that has not been raised yet.
+
+    The alerts of an id that arrives very often are numbered in pieces, by many tasks.
+    """
+    last_alerts = raised.groupBy("match_id").agg(F.max("occurrence").alias("last_alert"))
+    first, last, piece = F.coalesce("last_alert", F.lit(1)) + 1, F.col("count"), F.col("piece")
+    occurrences = F.sequence(piece, F.least(piece + _ALERTS_PER_PIECE - 1, last))
+    tasks = counts.sparkSession.sparkContext.defaultParallelism
+    return (
+        counts.join(last_alerts, "match_id", "left")
+        .withColumn("piece", F.explode(F.sequence(first, last, F.lit(_ALERTS_PER_PIECE))))
+        .repartition(tasks, "match_id", "piece")
+        .select("match_id", F.explode(occurrences).alias("occurrence"))
+    )
+
+
 class DuplicateAlerts(StreamJob):
     """Raise an alert each time a match id arrives again in the archive."""
 
@@ -43,19 +61,9 @@ class DuplicateAlerts(StreamJob):
         return counts.where(F.col("count") > 1)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        raised = self.alerts.read(before_batch=batch_id).groupBy("match_id")
-        last_alerts = raised.agg(F.max("occurrence").alias("last_alert"))
-        first, last = F.coalesce("last_alert", F.lit(1)) + 1, F.col("count")
-        # The alerts of an id that arrives very often are numbered in pieces, by many tasks.
-        piece = F.col("piece")
-        occurrences = F.sequence(piece, F.least(piece + _ALERTS_PER_TASK - 1, last))
-        alerts = (
-            batch.join(last_alerts, "match_id", "left")
-            .withColumn("piece", F.explode(F.sequence(first, last, F.lit(_ALERTS_PER_TASK))))
-            .repartition("match_id", "piece")
-            .select("match_id", F.explode(occurrences).alias("occurrence"))
-        )
-        self.alerts.append(alerts, batch_id)
+        with materialized(batch, "repeated-ids") as counts:
+            raised = self.alerts.earlier_near(batch_id, counts, "match_id")
+            self.alerts.append(_new_alerts(counts, raised), batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

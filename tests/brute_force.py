@@ -87,9 +87,10 @@ def neighbours(records):
 def distances(graph, start):
     found, queue = {start: 0}, [start]
     for node in queue:
-        for other in graph.get(node, set()) - found.keys():
-            found[other] = found[node] + 1
-            queue.append(other)
+        for other in graph.get(node, ()):
+            if other not in found:
+                found[other] = found[node] + 1
+                queue.append(other)
     return found
 
 

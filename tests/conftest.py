@@ -13,11 +13,16 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone with a half-hour offset and daylight saving exposes any reliance on the session's zone.
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which the quick compiler is the faster choice.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
+        # A half-hour offset and daylight saving expose any reliance on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -7,6 +7,8 @@ from itertools import product, repeat
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from fivestack.models import draft, embeddings, hero_matrix, strength, styles
 from fivestack.plans import models
@@ -86,6 +88,11 @@ def test_draft_model_ignores_the_outcomes_it_scores_and_copes_with_new_heroes(ta
     assert set(chances(later).values()) == {0.5}
 
 
+def test_draft_model_works_in_a_session_that_has_observed_metrics(spark, hostile):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert tuples(models.draft_win_model(spark, hostile))
+
+
 def test_fifth_hero_guesses_are_valid_and_beat_popularity(spark, dataset, regular):
     earlier, later = brute_force.split(read_rows(dataset, "match_records"), CUTOFF)
     played = Counter(fifth for _, fifth in brute_force.picks(earlier))

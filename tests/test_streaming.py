@@ -1,7 +1,9 @@
 """Streams give the batch answer, whatever the arrival order, the batch size and the restarts."""
 
 import json
+import os
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -53,7 +55,10 @@ def test_restarts_and_a_crash_lose_and_repeat_nothing(spark, hostile, tmp_path,
 
     def land(*parts):
         for part in parts:
-            samples.write_table(tmp_path / "in" / f"{part}.parquet", source.name, rows[part::4])
+            path = tmp_path / "in" / f"{part}.parquet"
+            samples.write_table(path, source.name, rows[part::4])
+            months_old = time.time() - part * 30 * 86400
+            os.utime(path, (months_old, months_old))
         return source.stream(spark, str(tmp_path / "in"), files_per_batch=1)
 
     new_job().catch_up(land(0))
