@@ -23,5 +23,6 @@ def count_equal(values: Column, value: Column | int) -> Column:
 def count_before_null(values: Column) -> Column:
     """How many elements come before the first null, or all if there is none."""
     # Nulls never equal each other, but structs that hold them do.
-    boxed = F.arrays_zip(F.array_append(values, None).alias("value"))
-    return (F.array_position(boxed, F.struct(F.lit(None).alias("value"))) - 1).cast("int")
+    typed_null = F.get(values, -1)
+    boxed = F.arrays_zip(F.array_append(values, typed_null).alias("value"))
+    return (F.array_position(boxed, F.struct(typed_null.alias("value"))) - 1).cast("int")

@@ -30,7 +30,10 @@ def flatten_feed(spark: SparkSession, pages: str, output: str) -> JobResult:
 
 
 def archive_ranges(spark: SparkSession, pages: str, ranges: str, archive: str) -> JobResult:
-    """Write one gzip block per wanted range, finished or not, leaving other blocks alone."""
+    """Write one gzip block per wanted range, finished or not, leaving other blocks alone.
+
+    Unreadable pages and elements are skipped. A range that holds no match gets no block.
+    """
     wanted = read_ranges(spark, ranges)
     write_range_blocks(block_lines(FEED_PAGES.read(spark, pages), wanted), archive)
     return finish("archive_ranges", read_range_blocks(spark, archive), {"ranges": wanted.count()})

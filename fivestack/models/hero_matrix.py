@@ -6,6 +6,7 @@ be within ``MAX_DENSE_HEROES``, tasks multiply dense matrices. Beyond that, join
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import Any
 
 import numpy as np
 from pyspark import cloudpickle
@@ -18,6 +19,11 @@ from fivestack.schema import NO_HERO
 
 MAX_DENSE_HEROES = 1024
 
+# Arithmetic on named sums, which must work on NumPy arrays and on columns alike.
+Score = Callable[[Mapping[str, Any]], Any]
+
+_ENDS = ["hero_id", "partner_id"]
+
 cloudpickle.register_pickle_by_value(kernels)
 
 
@@ -29,10 +35,10 @@ def small_catalog(hero_ids: DataFrame, limit: int = MAX_DENSE_HEROES) -> np.ndar
 
 def collect_matrices(cells: DataFrame, catalog: np.ndarray) -> dict[str, np.ndarray]:
     """One dense matrix per value column of ``cells``, which holds each pair of heroes once."""
-    table, ends = cells.toArrow(), ["hero_id", "partner_id"]
-    place = tuple(np.searchsorted(catalog, table[end].to_numpy()) for end in ends)
+    table = cells.toArrow()
+    place = tuple(np.searchsorted(catalog, table[end].to_numpy()) for end in _ENDS)
     matrices = {}
-    for name in table.drop_columns(ends).column_names:
+    for name in table.drop_columns(_ENDS).column_names:
         matrices[name] = np.zeros((len(catalog), len(catalog)))
         matrices[name][place] = table[name].to_numpy()
     return matrices
@@ -48,7 +54,7 @@ def leading_heroes(popularity: DataFrame, limit: int = MAX_DENSE_HEROES) -> np.n
 def among(cells: DataFrame, catalog: np.ndarray) -> DataFrame:
     """The cells whose two heroes are both in ``catalog``."""
     ids = F.lit(catalog)
-    hero, partner = (F.array_contains(ids, F.col(end)) for end in ("hero_id", "partner_id"))
+    hero, partner = (F.array_contains(ids, F.col(end)) for end in _ENDS)
     return cells.where(hero & partner)
 
 
@@ -86,42 +92,32 @@ def pair_products(rows: DataFrame, max_dense: int = MAX_DENSE_HEROES) -> DataFra
     return parts.groupBy("hero_id", "partner_id").agg(F.sum("product").alias("product"))
 
 
-def best_partners(
-    rows: DataFrame,
-    key: str,
-    affinities: DataFrame,
-    score: Callable[[Mapping], object],
-    count: int,
-    max_dense: int = MAX_DENSE_HEROES,
-) -> DataFrame:
-    """Replace each row's ``heroes`` and ``weights`` by ``picks``: the best other heroes, in order.
+def _measures(affinities: DataFrame) -> list[str]:
+    return affinities.drop(*_ENDS).columns
 
-    ``affinities`` holds measures per ``(hero_id, partner_id)``. Its rows for ``NO_HERO`` name the
-    candidates and give each measure's starting value. A candidate's measures are summed, weighted,
-    over the row's heroes, and ``score`` turns the sums into one number by plain arithmetic. A pick
-    is a struct of ``partner_id`` and those sums. Ties go to the lowest id; ``key`` names a row.
-    """
-    measures = [name for name in affinities.columns if name not in ("hero_id", "partner_id")]
-    pick_type = f"STRUCT<partner_id INT, {', '.join(f'{name} DOUBLE' for name in measures)}>"
-    rest = rows.drop("heroes", "weights")
-    rows = rows.withColumns(
-        {"heroes": F.array_append("heroes", NO_HERO), "weights": F.array_append("weights", 1.0)}
+
+def _pick_in_tasks(
+    rows: DataFrame, affinities: DataFrame, catalog: np.ndarray, score: Score, count: int
+) -> DataFrame:
+    matrices = collect_matrices(affinities.withColumn("listed", F.lit(1)), catalog)
+    is_candidate = matrices.pop("listed")[np.searchsorted(catalog, NO_HERO)] > 0
+    kernel = partial(
+        kernels.best_partners,
+        catalog=catalog,
+        is_candidate=is_candidate,
+        measures=matrices,
+        score=score,
+        count=count,
     )
-    ids = affinities.select(F.explode(F.array(F.lit(NO_HERO), "hero_id", "partner_id")))
-    catalog = small_catalog(ids, max_dense)
-    if catalog is not None and len(catalog):
-        matrices = collect_matrices(affinities.withColumn("listed", F.lit(1)), catalog)
-        is_candidate = matrices.pop("listed")[np.searchsorted(catalog, NO_HERO)] > 0
-        kernel = partial(
-            kernels.best_partners,
-            catalog=catalog,
-            is_candidate=is_candidate,
-            measures=matrices,
-            score=score,
-            count=count,
-        )
-        return rows.mapInArrow(kernel, f"{rest.schema.toDDL()}, picks ARRAY<{pick_type}>")
+    rest = rows.drop("heroes", "weights").schema.toDDL()
+    sums = ", ".join(f"{name} DOUBLE" for name in _measures(affinities))
+    return rows.mapInArrow(kernel, f"{rest}, picks ARRAY<STRUCT<partner_id INT, {sums}>>")
+
 
+def _pick_by_joins(
+    rows: DataFrame, key: str, affinities: DataFrame, score: Score, count: int
+) -> DataFrame:
+    measures = _measures(affinities)
     sums = (
         _entries(rows.select(key, "heroes", "weights"), "hero_id", "hero_weight")
         .join(affinities, "hero_id")
@@ -136,4 +132,29 @@ def best_partners(
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(ranked))["pick"].alias("picks"))
     )
-    return rest.join(picks, key, "left").withColumn("picks", F.coalesce("picks", F.array()))
+    joined = rows.drop("heroes", "weights").join(picks, key, "left")
+    return joined.withColumn("picks", F.coalesce("picks", F.array()))
+
+
+def best_partners(
+    rows: DataFrame,
+    key: str,
+    affinities: DataFrame,
+    score: Score,
+    count: int,
+    max_dense: int = MAX_DENSE_HEROES,
+) -> DataFrame:
+    """Replace each row's ``heroes`` and ``weights`` by ``picks``: the best other heroes, in order.
+
+    ``affinities`` holds measures per ``(hero_id, partner_id)``. Its rows for ``NO_HERO`` name the
+    candidates and give each measure's starting value. A candidate's measures are summed, weighted,
+    over the row's heroes, and ``score`` turns the sums into one number by plain arithmetic. A pick
+    is a struct of ``partner_id`` and those sums. Ties go to the lowest id; ``key`` names a row.
+    """
+    rows = rows.withColumns(
+        {"heroes": F.array_append("heroes", NO_HERO), "weights": F.array_append("weights", 1.0)}
+    )
+    catalog = small_catalog(affinities.select(F.explode(F.array(*_ENDS))), max_dense)
+    if catalog is not None and NO_HERO in catalog:
+        return _pick_in_tasks(rows, affinities, catalog, score, count)
+    return _pick_by_joins(rows, key, affinities, score, count)

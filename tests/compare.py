@@ -1,8 +1,6 @@
 """Comparing results with DuckDB and with rows worked out in plain Python."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
 
 import duckdb
 
@@ -20,10 +18,8 @@ def run_sql(dataset: str, sql: str):
 
 def physical_plan(frame) -> str:
     """The plan of a DataFrame as text, with nothing cut short."""
-    settings = {"spark.sql.maxMetadataStringLength": "10000"}
-    with scoped_settings(frame.sparkSession, settings), redirect_stdout(StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    with scoped_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def tuples(result) -> list[tuple]:

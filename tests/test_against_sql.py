@@ -1,8 +1,9 @@
 """Every query that has a statement in DuckDB SQL returns exactly what that statement does."""
 
-import importlib
+import importlib.util
 import json
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,11 +33,23 @@ def columns(table) -> list[tuple]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
-def test_query_agrees_with_sql(spark, dataset, name):
+def assert_agreement(spark, dataset: str, name: str) -> None:
     expected = run_sql(dataset, statement(name))
     result = QUERIES[name](spark, dataset)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
     actual = result.toArrow()
     assert columns(actual) == columns(expected)
     assert_same_rows(rows(actual, name in RESPELLED), rows(expected, name in RESPELLED))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
+def test_query_agrees_with_sql(spark, regular, hostile, empty, name):
+    # Inputs this small leave most cores idle, so the three datasets are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        checks = {
+            dataset: pool.submit(assert_agreement, spark.newSession(), dataset, name)
+            for dataset in (regular, hostile, empty)
+        }
+    for dataset, check in checks.items():
+        if error := check.exception():
+            raise AssertionError(f"{name} is wrong on {dataset}") from error
