@@ -24,11 +24,12 @@ def _with_distances(clustered: DataFrame) -> tuple[DataFrame, set[int]]:
 
 
 def style_clusters(
-    matches: DataFrame, styles: int = 6, min_games: int = 10, seed: int = 1
+    matches: DataFrame, styles: int = 6, min_games: int = 10, attempts: int = 3
 ) -> DataFrame:
     """Group the accounts with at least ``min_games`` games into ``styles`` clusters by k-means.
 
-    An account is the vector of each hero's share of its games.
+    An account is the vector of each hero's share of its games. K-means can settle on a poor
+    solution, so the tightest of several ``attempts`` is kept.
     """
     shares = F.transform("plays", lambda plays: plays / F.col("games"))
     pools = hero_pools(matches).where(F.col("games") >= min_games)
@@ -37,8 +38,9 @@ def style_clusters(
     if accounts.isEmpty():
         clustered = accounts.withColumn("cluster_id", F.lit(0))
     else:
-        kmeans = KMeans(k=styles, seed=seed, maxIter=50, predictionCol="cluster_id")
-        clustered = kmeans.fit(accounts).transform(accounts)
+        kmeans = KMeans(k=styles, maxIter=50, predictionCol="cluster_id")
+        fits = [kmeans.setSeed(seed).fit(accounts) for seed in range(attempts)]
+        clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(accounts)
     measured, in_use = _with_distances(clustered)
 
     # K-means can leave a cluster empty. The worst-fitting account and its equals then start it.

@@ -18,7 +18,17 @@ from fivestack.schema import ABANDONED_STATUS, ANONYMOUS_ACCOUNT, COOP_LOBBY, TO
 
 @dataclass(frozen=True)
 class Report:
-    """How one report gets from screened lines to rows of text and to counters."""
+    """How one report gets from screened lines to rows of text and to counters.
+
+    Attributes:
+        profile: The fields that the report reads, and the lines that it accepts.
+        line_counters: What one line adds to each counter.
+        aggregate: Makes the tally from screened lines, carrying the named counters along.
+        rows: Makes the report's rows from the tally.
+        key: The column that is written before the tab.
+        value: A SQL expression for what is written after it.
+        tally_counters: Counters that are aggregates of the tally rather than of the lines.
+    """
 
     profile: parsing.Profile
     line_counters: Callable[[], dict[str, Column]]

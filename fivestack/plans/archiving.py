@@ -22,7 +22,7 @@ def _feed_inputs(dataset: str) -> tuple[str, str]:
 
 
 def flatten_feed_pages(spark: SparkSession, dataset: str) -> DataFrame:
-    """Unwrap the landed pages to one row per match, marking each number's first copy."""
+    """The matches inside the landed pages, with the copy that archiving would keep marked."""
     return archiving.flatten_feed(spark, FEED_PAGES.path(dataset), new_path(spark, "feed")).rows
 
 
@@ -43,18 +43,18 @@ def select_seq_ranges(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def range_progress(spark: SparkSession, dataset: str) -> DataFrame:
-    """Show how much of each wanted range has landed, and where to resume."""
+    """How far the feed has filled each wanted range, and which number to ask for next."""
     matches = feed.feed_matches(FEED_PAGES.load(spark, dataset))
     return ranges.range_progress(matches, SEQ_RANGES.load(spark, dataset)).drop("reached")
 
 
 def pending_ranges(spark: SparkSession, dataset: str) -> DataFrame:
-    """Save and list the ranges that the next archiving run has to do."""
+    """The work that is left: the unfinished ranges, saved as the next run's worklist."""
     return archiving.save_pending(spark, *_feed_inputs(dataset), new_path(spark, "worklist")).rows
 
 
 def archive_ranges_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Archive the feed as one gzip block per wanted range, and read the blocks back."""
+    """The feed cut into gzip blocks by wanted range, as read back from disk."""
     job = archiving.archive_ranges(spark, *_feed_inputs(dataset), new_path(spark, "archive"))
     ids = ("match_seq_num", "match_id")
     return with_line_fields(job.rows, *ids).select(*BOUNDS, *ids, "line_text")
@@ -63,7 +63,7 @@ def archive_ranges_job(spark: SparkSession, dataset: str) -> DataFrame:
 def archive_resume_job(
     spark: SparkSession, dataset: str, first_run_time: datetime = FIRST_RUN_TIME
 ) -> DataFrame:
-    """Archive what had landed by a given time, then resume with everything that has landed."""
+    """The worklist after an early run and a later one that picks up where it stopped."""
     pages, wanted = _feed_inputs(dataset)
     worklist, archive = new_path(spark, "worklist"), new_path(spark, "archive")
     archiving.start_worklist(spark, wanted, worklist)
@@ -73,12 +73,12 @@ def archive_resume_job(
 
 
 def feed_to_win_rate_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Archive the feed, check the archive, and report hero win rates from it."""
+    """Hero win rates end to end, from landed pages by way of a written and checked archive."""
     return archiving.feed_to_win_rate(spark, *_feed_inputs(dataset), new_path(spark, "chain")).rows
 
 
 def compact_archive(spark: SparkSession, dataset: str) -> DataFrame:
-    """Rewrite the archive as even blocks that hold each match once, and read them back."""
+    """The archive without duplicates, in blocks of equal span, as read back from disk."""
     job = upkeep.compact(spark, MATCH_LINES.path(dataset), new_path(spark, "compacted"))
     ids = ("match_id", "match_seq_num")
     return with_line_fields(job.rows, *ids).select(*ids, *BOUNDS, "line_text")
@@ -91,7 +91,7 @@ def write_range_blocks(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def upsert_match_store(spark: SparkSession, dataset: str) -> DataFrame:
-    """Merge the archive into a store made from the typed records, and say what changed."""
+    """The typed store after the archive is merged in, with what happened to each match."""
     store = new_path(spark, "store")
     upkeep.create_store(spark, MATCH_RECORDS.path(dataset), store)
     return upkeep.merge_into_store(spark, MATCH_LINES.path(dataset), store).rows
@@ -100,7 +100,7 @@ def upsert_match_store(spark: SparkSession, dataset: str) -> DataFrame:
 def merge_fifth_pick_tallies(
     spark: SparkSession, dataset: str, load_start: datetime = LOAD_START
 ) -> DataFrame:
-    """Tally the history, then add the newest matches as a load that is delivered twice."""
+    """Stored fifth-pick counts after a new load, which counts once though it comes twice."""
     matches = MATCH_RECORDS.load(spark, dataset)
     start = F.col("start_time")
     is_new = start >= times.moment(load_start)

@@ -7,27 +7,27 @@ from fivestack.sources.tables import FEED_PAGES, MATCH_LINES, MATCH_RECORDS, SEQ
 
 
 def duplicate_match_ids(spark: SparkSession, dataset: str) -> DataFrame:
-    """List the repeated match ids, and tell plain copies from relisted matches."""
+    """Why the uniqueness check fails: each repeated id, with its blocks and numbers."""
     return audits.duplicate_match_ids(MATCH_LINES.load(spark, dataset))
 
 
 def block_audit(spark: SparkSession, dataset: str) -> DataFrame:
-    """Check every block against the sequence range in its name."""
+    """Whether each block holds what its name says: its span, strays and repeats."""
     return audits.block_audit(MATCH_LINES.load(spark, dataset))
 
 
 def block_overlaps(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the pairs of blocks that hold the same matches."""
+    """Which files the duplicates come from: pairs of blocks and the ids they share."""
     return audits.block_overlaps(MATCH_LINES.load(spark, dataset))
 
 
 def sequence_gaps(spark: SparkSession, dataset: str) -> DataFrame:
-    """List the runs of sequence numbers that the archive lacks."""
+    """What to fetch again: the holes in the archive's sequence numbers."""
     return audits.sequence_gaps(MATCH_LINES.load(spark, dataset))
 
 
 def lost_feed_pages(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find where the chain of feed requests breaks."""
+    """Which requests to repeat: the places where no good page follows on from the last."""
     return feed.chain_breaks(FEED_PAGES.load(spark, dataset))
 
 
@@ -48,16 +48,16 @@ def range_coverage_audit(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def json_field_census(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count the fields and types that the raw lines hold, to spot schema drift."""
+    """Whether the feed's format has drifted: every field name and JSON type, counted."""
     return audits.field_census(MATCH_LINES.load(spark, dataset))
 
 
 def match_shape_audit(spark: SparkSession, dataset: str) -> DataFrame:
-    """List the stored matches that break what the reports assume."""
+    """Stored matches that are not a regular ten-player game, and in what way."""
     return audits.shape_problems(MATCH_RECORDS.load(spark, dataset))
 
 
 def reconcile_feed_archive_store(spark: SparkSession, dataset: str) -> DataFrame:
-    """Show, block by block, what has yet to be archived or loaded."""
+    """The backlog from feed to archive and from archive to store, per million numbers."""
     tables = (FEED_PAGES, MATCH_LINES, MATCH_RECORDS)
     return audits.reconcile(*[table.load(spark, dataset) for table in tables])

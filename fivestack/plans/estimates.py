@@ -9,33 +9,33 @@ from fivestack.sources.tables import FEED_PAGES, MATCH_LINES, MATCH_RECORDS
 
 
 def approx_players_per_hero(spark: SparkSession, dataset: str) -> DataFrame:
-    """Estimate how many different accounts have played each hero."""
+    """The rough size of each hero's following, from HyperLogLog sketches."""
     return sketches.players_per_hero(MATCH_RECORDS.load(spark, dataset))
 
 
 def approx_rolling_active_players(spark: SparkSession, dataset: str) -> DataFrame:
-    """Estimate daily, weekly and four-weekly active accounts from stored daily sketches."""
+    """Active accounts over 1, 7 and 28 days, merged from one stored sketch per day."""
     days = summaries.summarise_days(spark, MATCH_RECORDS.path(dataset), new_path(spark, "days"))
     return sketches.rolling_active_accounts(days.rows)
 
 
 def approx_match_count_quantiles(spark: SparkSession, dataset: str) -> DataFrame:
-    """Estimate the median and upper percentiles of matches per account in each lobby."""
+    """How much the typical and the keenest accounts play in each lobby, roughly."""
     return sketches.match_count_quantiles(MATCH_RECORDS.load(spark, dataset))
 
 
 def approx_heavy_team_keys(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the dominant four-hero cores without tallying the rare ones."""
+    """The fours of heroes that dominate play, from a sketch of fixed size."""
     return sketches.heavy_team_keys(MATCH_RECORDS.load(spark, dataset))
 
 
 def sampled_hero_win_rate(spark: SparkSession, dataset: str) -> DataFrame:
-    """Preview hero win rates from a repeatable tenth of the matches."""
+    """A quick look at win rates, from the same tenth of the match ids every time."""
     return sketches.sampled_win_rate(MATCH_RECORDS.load(spark, dataset))
 
 
 def approx_known_match_screen(spark: SparkSession, dataset: str) -> DataFrame:
-    """Screen the feed's match ids against a stored Bloom filter of the archived ones."""
+    """Which landed ids are certainly new, according to a stored Bloom filter of the archive."""
     summary, output = new_path(spark, "known-ids"), new_path(spark, "screened")
     summaries.summarise_ids(spark, MATCH_LINES.path(dataset), summary)
     return summaries.screen_pages(spark, FEED_PAGES.path(dataset), summary, output).rows

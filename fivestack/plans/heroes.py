@@ -15,47 +15,47 @@ def hero_win_rate(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def hero_ranking_with_names(spark: SparkSession, dataset: str) -> DataFrame:
-    """Rank heroes under their display names, allowing for small samples."""
+    """A hero league table for people to read, in which a few lucky games rank low."""
     return heroes.hero_ranking(MATCH_RECORDS.load(spark, dataset), HERO_NAMES.load(spark, dataset))
 
 
 def hero_win_rate_clean_games(spark: SparkSession, dataset: str) -> DataFrame:
-    """Give win rates over public matches without bots, leavers or duplicates."""
+    """Win rates free of noise: public matches that ten humans finished, each counted once."""
     return heroes.clean_game_win_rate(MATCH_RECORDS.load(spark, dataset))
 
 
 def hero_win_rate_by_lobby_and_side(spark: SparkSession, dataset: str) -> DataFrame:
-    """Break win rates down by kind of lobby and side, with subtotals."""
+    """Whether a hero's results depend on the lobby or the side, with subtotals."""
     return heroes.win_rate_by_lobby_and_side(MATCH_RECORDS.load(spark, dataset))
 
 
 def hero_weekly_trend(spark: SparkSession, dataset: str) -> DataFrame:
-    """Track each hero's popularity and win rate week by week."""
+    """How balance shifts: weekly pick shares and win rates, beside the weeks before."""
     return heroes.weekly_trend(MATCH_RECORDS.load(spark, dataset))
 
 
 def hero_pair_synergy(spark: SparkSession, dataset: str) -> DataFrame:
-    """Measure how much better two heroes do together than on average."""
+    """Which heroes help each other: each pair's win rate against what its two would suggest."""
     return heroes.pair_synergy(MATCH_RECORDS.load(spark, dataset))
 
 
 def hero_matchups(spark: SparkSession, dataset: str) -> DataFrame:
-    """Give every hero's record against every opposing hero."""
+    """Which heroes counter which: the record of each against each opponent."""
     return heroes.matchups(MATCH_RECORDS.load(spark, dataset))
 
 
 def abandonment_impact(spark: SparkSession, dataset: str) -> DataFrame:
-    """Show the side advantage in each lobby, and how leavers shift it."""
+    """What a leaver costs: radiant's win rate by lobby and by leavers on either side."""
     return heroes.abandonment_impact(MATCH_RECORDS.load(spark, dataset))
 
 
 def top_lineups(spark: SparkSession, dataset: str) -> DataFrame:
-    """List the hundred most played line-ups of public and of tournament play."""
+    """The hundred favourite full teams of public play and of tournaments, and how they do."""
     return heroes.top_lineups(MATCH_RECORDS.load(spark, dataset))
 
 
 def fifth_pick_counts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Tally the games and wins of every fifth hero beside every four."""
+    """Fifth picks in a form to join and filter: one row per four and fifth hero."""
     return fifth_pick.fifth_pick_counts(MATCH_RECORDS.load(spark, dataset))
 
 
@@ -65,15 +65,15 @@ def fifth_pick_report(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def best_fifth_picks(spark: SparkSession, dataset: str) -> DataFrame:
-    """Recommend for every four the three fifths with the best win rate."""
+    """Draft advice from experience: each four's three most successful proven fifths."""
     return fifth_pick.best_fifth_picks(MATCH_RECORDS.load(spark, dataset))
 
 
 def fifth_pick_backtest(spark: SparkSession, dataset: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Test whether taking the historically best fifth went on to win more often."""
+    """Whether draft advice works: later results of teams that followed it or did not."""
     return fifth_pick.backtest(MATCH_RECORDS.load(spark, dataset), cutoff)
 
 
 def frequent_hero_set_rules(spark: SparkSession, dataset: str) -> DataFrame:
-    """Mine the heroes that are often picked together, and which hero tends to complete them."""
+    """Drafting habits as association rules: given these heroes, expect that one."""
     return fifth_pick.frequent_set_rules(MATCH_RECORDS.load(spark, dataset))

@@ -42,20 +42,20 @@ def player_status_flags(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def player_appearances(spark: SparkSession, dataset: str) -> DataFrame:
-    """List every player with their side, outcome, and bot and abandon flags."""
+    """One row per seat, ready for ad hoc analysis: side, result, bot and leaver flags."""
     outcomes = matches.player_outcomes(explode_players(spark, dataset))
     flagged = matches.player_status_flags(outcomes)
     return flagged.drop("start_time", "duration", "radiant_win", "leaver_status")
 
 
 def identified_appearances(spark: SparkSession, dataset: str) -> DataFrame:
-    """Index the matches in which player counts find each account."""
+    """The rows behind the player counts: which account was counted in which match."""
     appearances = matches.identified_appearances(MATCH_RECORDS.load(spark, dataset))
     return appearances.groupBy("account_id", "match_id").agg(F.count("*").alias("appearances"))
 
 
 def team_rosters(spark: SparkSession, dataset: str) -> DataFrame:
-    """Give both sides of each public or tournament match as five sorted heroes."""
+    """The rows behind the fifth picks: each side's five sorted heroes and its result."""
     rosters = teams.team_rosters(MATCH_RECORDS.load(spark, dataset))
     return rosters.select(*_IDS, "side", "heroes", "won")
 

@@ -21,54 +21,54 @@ CUTOFF = datetime(2024, 3, 4)
 
 
 def hero_strength_ratings(spark: SparkSession, dataset: str) -> DataFrame:
-    """Rate heroes by head-to-head results, allowing for the strength of their opponents."""
+    """Bradley-Terry strengths, which credit a hero for beating strong opponents."""
     return strength.hero_strengths(MATCH_RECORDS.load(spark, dataset))
 
 
 def similar_heroes_by_players(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find for each hero the five heroes with the most similar set of players."""
+    """Heroes with the same fans: each one's five nearest by overlap of players."""
     return audiences.similar_heroes(MATCH_RECORDS.load(spark, dataset))
 
 
 def hero_embeddings(spark: SparkSession, dataset: str) -> DataFrame:
-    """Learn a vector for each hero, and the substitutes for an unavailable pick."""
+    """What to pick when a hero is taken: a vector per hero, and its nearest substitutes."""
     return embeddings.hero_embeddings(MATCH_RECORDS.load(spark, dataset))
 
 
 def fifth_pick_from_pair_records(spark: SparkSession, dataset: str) -> DataFrame:
-    """Recommend a fifth for every four, even where that team was never played."""
+    """Draft advice for every four, pooled from pair records so that any hero can qualify."""
     return fifth_hero.from_pair_records(MATCH_RECORDS.load(spark, dataset))
 
 
 def fifth_hero_predictor(spark: SparkSession, dataset: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Guess which hero completes each later team of four."""
+    """What the other team will pick: five guesses at the hero that completes each four."""
     return fifth_hero.predict_fifth(MATCH_RECORDS.load(spark, dataset), cutoff)
 
 
 def draft_win_model(spark: SparkSession, dataset: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Score later matches with the chance of a radiant win, given the ten heroes."""
+    """Who is ahead after the draft: radiant's chance in each match after the cutoff."""
     return draft.forecast_matches(MATCH_RECORDS.load(spark, dataset), cutoff)
 
 
 def player_weekly_ratings(spark: SparkSession, dataset: str) -> DataFrame:
-    """Rate players week by week from their results and the ratings of both sides."""
+    """An Elo rating per account, which allows for the strength of teammates and opponents."""
     return ratings.weekly_ratings(MATCH_RECORDS.load(spark, dataset))
 
 
 def player_hero_recommendations(
     spark: SparkSession, dataset: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Recommend to each active account five heroes that it has not played."""
+    """What to try next: five untried heroes per active account, from others' tastes."""
     return audiences.recommend_heroes(MATCH_RECORDS.load(spark, dataset), cutoff)
 
 
 def player_style_clusters(spark: SparkSession, dataset: str) -> DataFrame:
-    """Group the active accounts into six playing styles by the heroes they pick."""
+    """Six kinds of player, found by k-means on how accounts share out their games."""
     return styles.style_clusters(MATCH_RECORDS.load(spark, dataset))
 
 
 def abandonment_risk_model(
     spark: SparkSession, dataset: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Learn how likely each account is to abandon a later match."""
+    """Who is likely to walk out: each account's chance of leaving a later match."""
     return abandonment.abandonment_risk(MATCH_RECORDS.load(spark, dataset), cutoff)

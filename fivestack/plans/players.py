@@ -12,75 +12,75 @@ def player_match_counts(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def player_profiles(spark: SparkSession, dataset: str) -> DataFrame:
-    """Summarise each account's games, wins, abandons, heroes and active period."""
+    """One line per account: its record, leaving, favourite hero, and first and last match."""
     return accounts.profiles(MATCH_RECORDS.load(spark, dataset))
 
 
 def player_activity_histogram(spark: SparkSession, dataset: str) -> DataFrame:
-    """Show how match counts are spread over the accounts."""
+    """How much of all play comes from the keenest accounts, in buckets that double."""
     return accounts.activity_histogram(MATCH_RECORDS.load(spark, dataset))
 
 
 def first_bot_undercount(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the accounts that player counts miss by stopping at a match's first bot."""
+    """What stopping at a match's first bot costs: the appearances each account loses."""
     return accounts.first_bot_undercount(MATCH_RECORDS.load(spark, dataset))
 
 
 def weekly_player_population(spark: SparkSession, dataset: str) -> DataFrame:
-    """Track how many seats go to bots, anonymous and identified players."""
+    """Who fills the seats, per week and lobby: bots, anonymous or identified players."""
     return accounts.weekly_population(MATCH_RECORDS.load(spark, dataset))
 
 
 def top_players_per_hero(spark: SparkSession, dataset: str) -> DataFrame:
-    """List the ten accounts with the most wins on each hero."""
+    """Each hero's ten most successful accounts, by wins."""
     return accounts.top_players_per_hero(MATCH_RECORDS.load(spark, dataset))
 
 
 def player_retention_cohorts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Show how many of each week's new accounts still play in later weeks."""
+    """Whether newcomers stay: each week's new accounts, followed through later weeks."""
     return accounts.retention_cohorts(MATCH_RECORDS.load(spark, dataset))
 
 
 def player_streaks(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find each account's longest winning and losing runs, and its current one."""
+    """Each account's best and worst runs of results, and how it is doing now."""
     return timelines.streaks(MATCH_RECORDS.load(spark, dataset))
 
 
 def player_sessions(spark: SparkSession, dataset: str) -> DataFrame:
-    """Group each account's matches into sittings, split by breaks of over half an hour."""
+    """When each account sat down to play: runs of matches with no half-hour break."""
     return timelines.sessions(MATCH_RECORDS.load(spark, dataset))
 
 
 def hero_experience_curve(spark: SparkSession, dataset: str) -> DataFrame:
-    """Show how each hero's win rate changes with the player's practice on it."""
+    """Which heroes reward practice: win rates by the player's earlier games on the hero."""
     return timelines.experience_curve(MATCH_RECORDS.load(spark, dataset))
 
 
 def match_skill_tags(spark: SparkSession, dataset: str) -> DataFrame:
-    """Tag each match with a skill level, from its players' earlier results."""
+    """A skill bracket per match, which the feed omits, from its players' form beforehand."""
     return timelines.skill_tags(MATCH_RECORDS.load(spark, dataset))
 
 
 def regular_teammates(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the pairs of accounts that keep playing on the same side."""
+    """Who queues together: pairs of accounts with three or more matches on one side."""
     return teammates.regular_teammates(MATCH_RECORDS.load(spark, dataset))
 
 
 def teammate_components(spark: SparkSession, dataset: str) -> DataFrame:
-    """Split the accounts into groups connected through regular teammates."""
+    """The islands of the teammate graph: each account's component and its size."""
     return teammates.components(MATCH_RECORDS.load(spark, dataset))
 
 
 def hops_from_tournament_players(spark: SparkSession, dataset: str) -> DataFrame:
-    """Measure how close each account is to a tournament player, through teammates."""
+    """A hint of skill: how many teammate links lead from each account to tournament play."""
     return teammates.hops_from_tournament_players(MATCH_RECORDS.load(spark, dataset))
 
 
 def player_communities(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the close circles of friends inside the teammate graph."""
+    """Groups that really play together, once chance links through busy accounts are cut."""
     return teammates.communities(MATCH_RECORDS.load(spark, dataset))
 
 
 def suspicious_accounts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Flag the accounts that look shared, automated or boosted."""
+    """Accounts to leave out of statistics: probably shared, automated or boosted."""
     return suspicion.suspicious_accounts(MATCH_RECORDS.load(spark, dataset))

@@ -11,42 +11,42 @@ from fivestack.sources.tables import FEED_PAGES, MATCH_LINES, MATCH_RECORDS
 
 
 def win_rate_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Report the share of its games that each hero wins."""
+    """Which heroes are strong: games, wins and win rate per hero, from the raw lines."""
     return jobs.win_rate(spark, MATCH_LINES.path(dataset), new_path(spark, "win-rate")).rows
 
 
 def fifth_pick_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Report how often each fifth hero joined four teammates, and won."""
+    """What completes a team: per four heroes, the games and wins of each fifth, as JSON."""
     return jobs.fifth_picks(spark, MATCH_LINES.path(dataset), new_path(spark, "fifth-picks")).rows
 
 
 def player_counts_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Report how many matches each identified account played."""
+    """Who plays most: appearances per identified account, from the raw lines."""
     return jobs.player_counts(spark, MATCH_LINES.path(dataset), new_path(spark, "players")).rows
 
 
 def sanity_check_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Check that no match id occurs twice in the archive."""
+    """Whether the archive is safe to count from, meaning that no match id repeats."""
     return jobs.sanity_check(spark, MATCH_LINES.path(dataset)).rows
 
 
 def all_reports_job(spark: SparkSession, dataset: str) -> DataFrame:
-    """Refresh all three reports and the uniqueness check in one pass over the archive."""
+    """The three reports and the uniqueness check for the price of one parse."""
     return jobs.all_reports(spark, MATCH_LINES.path(dataset), new_path(spark, "reports")).rows
 
 
 def win_rate_counters(spark: SparkSession, dataset: str) -> DataFrame:
-    """Total what the win-rate report rejects, drops and flags."""
+    """How much input the win rates leave out, and how many bots and leavers they include."""
     return reports.win_rate_counters(MATCH_LINES.load(spark, dataset))
 
 
 def fifth_pick_counters(spark: SparkSession, dataset: str) -> DataFrame:
-    """Total what the fifth-pick report rejects, drops and flags."""
+    """How much input the fifth picks leave out, and how many bots and leavers they include."""
     return reports.fifth_pick_counters(MATCH_LINES.load(spark, dataset))
 
 
 def player_counters(spark: SparkSession, dataset: str) -> DataFrame:
-    """Total the accounts, appearances and matches that the player report finds."""
+    """How much of the archive can be tied to accounts, as one row of totals."""
     return reports.player_counters(MATCH_LINES.load(spark, dataset))
 
 
@@ -76,10 +76,10 @@ def write_key_value_text(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def convert_archive_to_table(spark: SparkSession, dataset: str) -> DataFrame:
-    """Convert the raw lines to a typed, nested table."""
+    """The raw lines as nested Parquet, so that later work need not parse JSON again."""
     return upkeep.convert(spark, MATCH_LINES.path(dataset), new_path(spark, "matches")).rows
 
 
 def quarantine_malformed_lines(spark: SparkSession, dataset: str) -> DataFrame:
-    """Set aside the lines that each report rejects, with the reason."""
+    """Every line that some report cannot use, with the report and the reason, for repair."""
     return upkeep.quarantine(spark, MATCH_LINES.path(dataset), new_path(spark, "rejected")).rows

@@ -12,43 +12,43 @@ from fivestack.streaming.tallies import HeroWinRates, PlayerCounts, UsualFifthPi
 
 
 def stream_archive_ingest(spark: SparkSession, dataset: str) -> DataFrame:
-    """Add each landed match once to the archive of every range that wants it."""
+    """The archive as a stream builds it, with no match repeated or lost for being late."""
     job = ArchiveIngest(spark, new_path(spark, "ingest"), SEQ_RANGES.load(spark, dataset))
     blocks = job.catch_up(FEED_PAGES.stream(spark, FEED_PAGES.path(dataset)))
     return with_line_fields(blocks, "match_seq_num").select(*BOUNDS, "match_seq_num", "line_text")
 
 
 def stream_hero_win_rate(spark: SparkSession, dataset: str) -> DataFrame:
-    """Keep hero win rates current as archive blocks arrive."""
+    """Live hero win rates, fed by archive blocks."""
     job = HeroWinRates(spark, new_path(spark, "win-rates"))
     return job.catch_up(stream_match_lines(spark, MATCH_LINES.path(dataset)))
 
 
 def stream_usual_fifth_pick(spark: SparkSession, dataset: str) -> DataFrame:
-    """Keep the most played fifth hero of every four current."""
+    """A live lookup from four heroes to the fifth that most often joins them."""
     job = UsualFifthPicks(spark, new_path(spark, "fifth-picks"))
     return job.catch_up(MATCH_RECORDS.stream(spark, MATCH_RECORDS.path(dataset)))
 
 
 def stream_player_counts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Keep each identified account's match count current."""
+    """Live appearance counts per account, with its first and last sequence number."""
     job = PlayerCounts(spark, new_path(spark, "player-counts"))
     return job.catch_up(MATCH_RECORDS.stream(spark, MATCH_RECORDS.path(dataset)))
 
 
 def stream_duplicate_alerts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Raise an alert each time a match id arrives again."""
+    """A live uniqueness check: one alert for every further line with a known match id."""
     job = DuplicateAlerts(spark, new_path(spark, "duplicates"))
     return job.catch_up(stream_match_lines(spark, MATCH_LINES.path(dataset)))
 
 
 def stream_hourly_lobby_counts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count the matches of the live feed per starting hour and kind of lobby."""
+    """The live volume of play per hour and lobby, corrected when pages land late."""
     job = HourlyLobbyCounts(spark, new_path(spark, "hourly-counts"))
     return job.catch_up(FEED_PAGES.stream(spark, FEED_PAGES.path(dataset)))
 
 
 def stream_range_progress(spark: SparkSession, dataset: str) -> DataFrame:
-    """Keep each wanted range's resume point and completion current."""
+    """The live state of each wanted range: its matches, next number and completion."""
     job = RangeProgress(spark, new_path(spark, "progress"), SEQ_RANGES.load(spark, dataset))
     return job.catch_up(FEED_PAGES.stream(spark, FEED_PAGES.path(dataset)))

@@ -17,6 +17,7 @@ class ArchiveIngest(StreamJob):
 
     What is already archived is remembered in an index table rather than in streaming state. The
     index never expires, and a batch reads only the part of it that spans the batch's own numbers.
+    A range that is added between runs receives only the pages that land from then on.
     """
 
     output_mode = "append"

@@ -99,7 +99,10 @@ class HourlyLobbyCounts(StreamJob):
 
 
 class RangeProgress(StreamJob):
-    """Keep each wanted range's match count, resume point and completion current as pages land."""
+    """Keep each wanted range's match count, resume point and completion current as pages land.
+
+    A range that is added between runs counts only the pages that land from then on.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, ranges: DataFrame):
         super().__init__(spark, folder)
