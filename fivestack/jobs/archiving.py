@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fivestack.functions import times
 from fivestack.jobs.reports import write_report
 from fivestack.jobs.result import JobResult, finish
 from fivestack.operators import feed, parsing, reports
-from fivestack.operators.ranges import block_lines, pending_ranges, range_progress
+from fivestack.operators.ranges import block_lines, pending_ranges, progress_on, select_seq_ranges
 from fivestack.sources import files
 from fivestack.sources.archive import read_range_blocks, write_range_blocks
 from fivestack.sources.range_list import RANGE_COLUMNS, open_worklist, read_ranges, save_worklist
@@ -54,6 +54,12 @@ def save_pending(spark: SparkSession, pages: str, ranges: str, worklist: str) ->
     return finish("save_pending", saved, {"pending_ranges": saved.count()})
 
 
+def _pages_around(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The pages from the first to the last that ``wanted`` names. The scan skips all others."""
+    first, last = wanted.agg(F.min("page_id"), F.max("page_id")).first()
+    return pages.where(F.col("page_id").between(F.lit(first), F.lit(last)))
+
+
 def resume_archive(
     spark: SparkSession,
     pages: str,
@@ -74,10 +80,14 @@ def resume_archive(
         landed = landed.where(F.col("fetched_at") < times.moment(landed_before))
 
     unfinished = saved.read().where(F.col("finished_in_run").isNull()).select(*RANGE_COLUMNS)
-    progress = range_progress(feed.feed_matches(landed), unfinished)
+    first_copies = feed.once_per_seq(feed.feed_matches(landed))
     finished_in_run = F.when(F.col("checkpointed"), run).alias("finished_in_run")
-    with materialized(progress.where("reached"), "reached-ranges") as reached:
-        write_range_blocks(block_lines(landed, reached), archive)
+    with (
+        materialized(first_copies, "feed-numbers") as numbers,
+        materialized(progress_on(numbers, unfinished).where("reached"), "reached") as reached,
+    ):
+        needed = _pages_around(landed, select_seq_ranges(numbers, reached))
+        write_range_blocks(block_lines(needed, reached), archive)
         recorded = saved.upsert(reached.select(*RANGE_COLUMNS, finished_in_run, "matches"))
     counters = recorded.agg(
         F.count("*").alias("ranges_reached"), F.count("finished_in_run").alias("ranges_finished")

@@ -120,10 +120,15 @@ def _newest_number(records: DataFrame) -> int | None:
     return records.agg(F.max("match_seq_num")).first()[0]
 
 
+def progress_on(numbers: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The ``progress_report`` on a written table that holds each landed number once."""
+    return progress_report(ranges, _landed_per_range(numbers, ranges), _newest_number(numbers))
+
+
 def range_progress(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The ``progress_report`` of the ranges on the given records, whose copies count once."""
+    """How far the given records, whose copies count once, have filled and finished each range."""
     numbers = materialize(records.select("match_seq_num").distinct(), "feed-numbers")
-    return progress_report(ranges, _landed_per_range(numbers, ranges), _newest_number(numbers))
+    return progress_on(numbers, ranges).drop("reached")
 
 
 def pending_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ import pytest
 from fivestack.cli import main
 from fivestack.jobs import archiving
 from fivestack.operators.ranges import select_seq_ranges
+from fivestack.sources.archive import BOUNDS, read_range_blocks
 from fivestack.sources.range_list import open_worklist
+from fivestack.sources.tables import FEED_PAGES, SEQ_RANGES
 from tests import samples
 from tests.compare import assert_same_rows, tuples
 
@@ -73,6 +75,16 @@ def test_resuming_replaces_the_partial_block_and_never_reopens_a_finished_one(sp
     assert site.resume(spark) == after_second_run
 
 
+def test_resumed_blocks_equal_those_of_a_single_run(spark, hostile, site):
+    pages, ranges = FEED_PAGES.path(hostile), SEQ_RANGES.path(hostile)
+    archiving.start_worklist(spark, ranges, site.worklist)
+    worklist = archiving.resume_archive(spark, pages, site.worklist, site.archive).rows
+    at_once = archiving.archive_ranges(spark, pages, ranges, str(site.folder / "at-once")).rows
+    expected = at_once.join(worklist.where("matches > 0"), list(BOUNDS), "left_semi")
+    assert not expected.isEmpty()
+    assert_same_rows(read_range_blocks(spark, site.archive), expected)
+
+
 def test_a_range_stays_on_the_list_if_its_block_is_not_written(spark, site, monkeypatch):
     def fail(*args):
         raise OSError("simulated full disk")
