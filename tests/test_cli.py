@@ -1,9 +1,12 @@
 """The command line reaches every job, stream and query."""
 
+from pathlib import Path
+
 import pytest
 
 from fivestack import cli
 from fivestack.plans import heroes_sql, streams_sql
+from fivestack.plans.catalog import QUERIES
 from fivestack.sources.tables import FEED_PAGES, SEQ_RANGES
 from fivestack.streaming.monitors import RangeProgress
 from tests.compare import assert_same_rows, run_sql
@@ -16,6 +19,12 @@ def test_every_command_explains_itself(command, capsys):
     assert stopped.value.code == 0 and "positional arguments" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_command_and_query():
+    root = Path(__file__).parents[1]
+    text = (root / "README.md").read_text() + (root / "docs" / "queries.md").read_text()
+    assert [name for name in (*cli.JOBS, *cli.STREAMS, *QUERIES) if f"`{name}`" not in text] == []
+
+
 def test_a_query_is_written_as_parquet(spark, hostile, tmp_path):
     command = ["query", "hero_matchups", hostile, "--output", str(tmp_path / "out")]
     assert cli.main(command) == 0

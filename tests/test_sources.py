@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from fivestack.session import scoped_settings
-from fivestack.sources import archive, scratch
+from fivestack.sources import archive, files, scratch
 from fivestack.sources.archive import read_range_blocks, scan_match_lines, write_range_blocks
 from fivestack.sources.key_value import read_key_value_text, write_key_value_text
 from fivestack.sources.keyed_table import KeyedTable
@@ -102,3 +102,17 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_local_one():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert folder.startswith("file:///")
+
+
+def test_a_short_lived_table_is_removed_even_after_a_failure(spark):
+    with pytest.raises(KeyError), scratch.materialized(spark.range(3), "numbers") as numbers:
+        part = numbers.inputFiles()[0]
+        assert files.exists(spark, part)
+        raise KeyError
+    assert not files.exists(spark, part)
