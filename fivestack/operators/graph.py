@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fivestack.operators import graph_kernels
-from fivestack.sources.scratch import materialize
+from fivestack.sources.scratch import Steps, materialize
 
 cloudpickle.register_pickle_by_value(graph_kernels)
 
@@ -56,17 +56,24 @@ def name_groups(members: DataFrame) -> DataFrame:
     return members.join(materialize(groups, "groups"), "leader").drop("leader")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, group_id, group_size)`` for every node that has an edge.
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """``(node, leader)`` for every node that has an edge; connected nodes have the same leader.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Each step removes a fixed share
     of the nodes in expectation, so even a long chain takes a logarithmic number of steps.
     """
-    steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
-        steps.append(materialize(_leaders(edges, len(steps)), "leaders"))
-        edges = materialize(_contract(edges, steps[-1]), "edges")
-    return name_groups(reduce(_follow, reversed(steps)))
+    leaders: list[DataFrame] = []
+    remaining = Steps("edges")
+    while not leaders or not edges.isEmpty():
+        leaders.append(materialize(_leaders(edges, len(leaders)), "leaders"))
+        edges = remaining.advance(_contract(edges, leaders[-1]))
+    remaining.release()
+    return reduce(_follow, reversed(leaders))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, group_id, group_size)`` for every node that has an edge."""
+    return name_groups(component_leaders(edges))
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:

@@ -47,6 +47,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written below a new folder the suffix of their format."""
+    system, location = _locate(spark, folder)
+    listing, written = system.listFiles(location, True), []
+    while listing.hasNext():
+        written.append(listing.next().getPath())
+    for path in written:
+        if path.getName().endswith(old):
+            _, renamed = _locate(spark, path.toString().removesuffix(old) + new)
+            if not system.rename(path, renamed):
+                raise OSError(f"could not rename {path.toString()}")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that is removed on request, or when the application exits."""
 

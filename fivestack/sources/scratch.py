@@ -46,3 +46,25 @@ def materialized(frame: DataFrame, name: str) -> Iterator[DataFrame]:
         yield write_table(frame, f"{folder.path}/{name}")
     finally:
         folder.remove()
+
+
+class Steps:
+    """The successive states of an iteration, of which only the newest is kept on disk."""
+
+    def __init__(self, name: str):
+        self._name = name
+        self._folder: files.TemporaryFolder | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Write the next state and release the one before, which must not be read again."""
+        folder = files.TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession))
+        state = write_table(frame, f"{folder.path}/{self._name}")
+        self.release()
+        self._folder = folder
+        return state
+
+    def release(self) -> None:
+        """Remove the newest state, once nothing needs it."""
+        if self._folder:
+            self._folder.remove()
+        self._folder = None
