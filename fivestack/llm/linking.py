@@ -36,30 +36,41 @@ def _compare_with_pivots(followers: DataFrame, payloads: DataFrame, matcher: Mat
     )
 
 
-def _open_groups(judged: DataFrame, block_bytes: int) -> DataFrame:
-    """For groups with members that the pivot left loose, how many blocks they and the rest fill."""
+def _bytes_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("bytes")).otherwise(0))
 
-    def blocks(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, F.col("bytes")).otherwise(0)) / block_bytes)
 
-    linked = F.col("linked")
-    counts = blocks(~linked).alias("loose"), blocks(linked).alias("tied")
-    return judged.groupBy("group").agg(*counts).where(F.col("loose") > 0)
+def _open_members(judged: DataFrame) -> DataFrame:
+    """The members of the groups in which the pivot left some loose.
+
+    Near copies share many groups. Groups that are mostly tied to the same pivot are therefore
+    merged, so that a few loose members do not make the tied ones travel once per group.
+    """
+    loose, tied = _bytes_where(~F.col("linked")), _bytes_where(F.col("linked"))
+    groups = judged.groupBy("group").agg(loose.alias("loose"), (tied > loose).alias("is_tight"))
+    open_groups = materialize(groups.where(F.col("loose") > 0), "open-groups")
+    merged = F.when(F.col("is_tight"), F.col("pivot")).otherwise(F.col("group"))
+    members = judged.join(open_groups, "group").withColumn("group", merged)
+    return members.select(judged.columns).distinct()
 
 
-def _tiles(judged: DataFrame, open_groups: DataFrame, payloads: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, payloads: DataFrame, block_bytes: int) -> DataFrame:
     """Lists of ``(label, payload)`` in which each loose member meets every other of its group.
 
     Blocks of loose members are numbered first. A tile is one of them and any later block. Members
     tied to the pivot carry its label, and their blocks never meet each other.
     """
     linked, loose, tied, block = map(F.col, ("linked", "loose", "tied", "block"))
+    block_counts = members.groupBy("group").agg(
+        F.ceil(_bytes_where(~linked) / block_bytes).alias("loose"),
+        F.ceil(_bytes_where(linked) / block_bytes).alias("tied"),
+    )
     lot, last = F.xxhash64("node"), F.greatest(loose + tied - 1, F.lit(1))
     own_block = F.when(linked, loose + F.pmod(lot, tied)).otherwise(F.pmod(lot, loose))
     partners = F.sequence(F.lit(0).cast("long"), F.when(linked, loose - 1).otherwise(last))
     label = F.when(linked, F.col("pivot")).otherwise(F.col("node"))
     return (
-        judged.join(open_groups, "group")
+        members.join(materialize(block_counts, "block-counts"), "group")
         .withColumn("block", own_block)
         .join(payloads, "node")
         .withColumn("partner", F.explode(F.array_remove(partners, block)))
@@ -84,10 +95,9 @@ def spanning_links(
     verdicts = materialize(_compare_with_pivots(followers, payloads, matcher), "verdicts")
     beyond_pairs = followers.where("size > 2").select("group", "node", "pivot")
     with materialized(beyond_pairs.join(verdicts, ["node", "pivot"]), "judged") as judged:
-        open_groups = materialize(_open_groups(judged, block_bytes), "open-groups")
-        late_links = _tiles(judged, open_groups, payloads).mapInArrow(
-            partial(span_tiles, matcher=matcher), "node BIGINT, neighbour BIGINT"
-        )
-        links = late_links.union(verdicts.where("linked").select("node", "pivot"))
-        links = materialize(links, "links")
+        unsettled = materialize(_open_members(judged), "open-members")
+    late_links = _tiles(unsettled, payloads, block_bytes).mapInArrow(
+        partial(span_tiles, matcher=matcher), "node BIGINT, neighbour BIGINT"
+    )
+    links = materialize(late_links.union(verdicts.where("linked").select("node", "pivot")), "links")
     return links.union(links.select("neighbour", "node"))
