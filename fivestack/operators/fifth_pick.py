@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fivestack.functions.arrays import count_equal
-from fivestack.functions.numbers import sums, total, win_rate
+from fivestack.functions.numbers import games_and_wins, sums, total, win_rate
 from fivestack.functions.teams import dotted
 from fivestack.operators import teams
 from fivestack.operators.matches import keep_public_and_tournament, mark_history
@@ -54,12 +54,26 @@ def fifth_pick_report(counts: DataFrame) -> DataFrame:
     return grouped.select("team_key", F.to_json(report).alias("report"))
 
 
+def pick_and_key_counts(matches: DataFrame) -> DataFrame:
+    """The ``fifth_pick_counts``, and for each four a further row with only its ``key_games``."""
+    picks = teams.leave_one_out(teams.team_rosters(keep_public_and_tournament(matches)))
+    fifth, games = F.col("fifth_hero_id"), F.col("games")
+    twice = picks.withColumn("fifth_hero_id", F.explode(F.array(fifth, F.lit(None))))
+    counts = twice.groupBy(*PICK_KEYS).agg(*games_and_wins())
+    return counts.withColumns(
+        {"key_games": F.when(fifth.isNull(), games), "games": F.when(fifth.isNotNull(), games)}
+    )
+
+
 def usual_fifth_pick(counts: DataFrame) -> DataFrame:
-    """The most played fifth of each four, ties to the lowest id, and the four's ``key_games``."""
+    """The most played fifth of each four, ties to the lowest id, and the four's ``key_games``.
+
+    Takes ``pick_and_key_counts`` or its own results. Outdated, lower counts among them do no harm.
+    """
     standing = F.struct("games", F.bitwise_not("fifth_hero_id"), "fifth_hero_id", "wins")
     return (
         counts.groupBy("team_key")
-        .agg(F.sum("games").alias("key_games"), F.max(standing).alias("usual"))
+        .agg(F.max("key_games").alias("key_games"), F.max(standing).alias("usual"))
         .select("team_key", "key_games", "usual.fifth_hero_id", "usual.games", "usual.wins")
     )
 

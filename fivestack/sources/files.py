@@ -41,10 +41,36 @@ def input_bytes(scan: DataFrame) -> int:
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
+class OwnPath:
+    """A file or folder that this run has made, and may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path, self.name = path, path.rpartition("/")[2]
+        self._system, self._location = _locate(spark, path)
+
+    def remove_at_exit(self) -> None:
+        """Have it removed when the application exits, if it is still there."""
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove it and all that was put in it."""
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)
+
+
+def create_marker(spark: SparkSession, path: str) -> OwnPath:
     """Create a new empty file. Having no content, it cannot be seen half written."""
     system, location = _locate(spark, path)
     system.create(location, False).close()
+    return OwnPath(spark, path)
+
+
+def create_folder(spark: SparkSession, parent: str) -> OwnPath:
+    """Create a new, uniquely named folder."""
+    path = f"{parent.rstrip('/')}/fivestack-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return OwnPath(spark, path)
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
@@ -58,18 +84,3 @@ def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
             _, renamed = _locate(spark, path.toString().removesuffix(old) + new)
             if not system.rename(path, renamed):
                 raise OSError(f"could not rename {path.toString()}")
-
-
-class TemporaryFolder:
-    """A new, uniquely named folder that is removed on request, or when the application exits."""
-
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/fivestack-{uuid.uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
-
-    def remove(self) -> None:
-        """Remove the folder and all that was put in it."""
-        self._system.cancelDeleteOnExit(self._location)
-        self._system.delete(self._location, True)

@@ -1,13 +1,13 @@
 """A Parquet table with one row per key, changed all at once or not at all.
 
 Every change goes to a new folder and takes effect when its marker file appears, so a job that stops
-midway leaves the earlier table readable. An upsert writes only the rows that changed; every so
-often they are folded into a new snapshot. Nothing is ever deleted. One writer at a time is assumed.
+midway leaves the earlier table readable. An upsert writes only the rows that changed. Parts are
+folded with others of similar size, so small changes seldom rewrite a large table. A writer removes
+what it wrote itself once no recent version needs it. One writer at a time is assumed.
 """
 
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fivestack.sources import files
 from fivestack.sources.tables import empty_table
 
+# How many earlier parts stay live under a commit: none, all, or as many as its kind spells out.
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
@@ -31,75 +32,103 @@ class _Commit(NamedTuple):
     label: str
 
 
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """Those whose parts make up the table after the last one, oldest first."""
+    live: list[_Commit] = []
+    for commit in commits:
+        if commit.kind != _CHANGES:
+            del live[0 if commit.kind == _SNAPSHOT else int(commit.kind) :]
+        live.append(commit)
+    return live
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``, with the DDL of its ``columns`` and its never-null ``keys``."""
+    """The table at ``path``, with the DDL of its ``columns`` and its never-null ``keys``.
+
+    The newest row of a key holds, unless ``merge`` is given to reduce the rows of each key to one.
+    """
 
     spark: SparkSession
     path: str
     columns: str
     keys: Sequence[str]
-    upserts_per_snapshot: int = 16
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    max_parts: int = 16
+    kept_versions: int = 32
+    _own_files: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def version(self) -> int:
         """The number of changes made so far; 0 for a table that was never written."""
-        return len(self._commits())
+        return max((int(commit.version) for commit in self._commits()), default=0)
 
     def has_applied(self, label: str) -> bool:
         """Whether a change with this label has taken effect."""
         return any(commit.label == quote(label, safe="") for commit in self._commits())
 
     def read(self) -> DataFrame:
-        """The current rows. The result stays as it is when the table changes later."""
+        """The current rows, which stay as they are for the next ``kept_versions`` changes."""
         parts = self._live_parts()
         return self._overlay(parts) if parts else empty_table(self.spark, self.columns)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        folder, written = self._write(rows)
-        self._commit(_SNAPSHOT, folder, label)
-        return written
+        return self._commit(rows, _SNAPSHOT, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Insert or overwrite ``rows``, which hold each key once, and return them as written."""
         parts = self._live_parts()
-        if not parts:
-            return self.replace(rows, label)
-        folder, written = self._write(rows)
-        if len(parts) < self.upserts_per_snapshot:
-            self._commit(_CHANGES, folder, label)
-        else:
-            self.replace(self._overlay([*parts, self._part(folder)]), label)
-        return written
+        if len(parts) < self.max_parts:
+            return self._commit(rows, _CHANGES, label)
+        sizes = [files.input_bytes(part) for part in parts]
+        outgrown = (
+            place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]) / 2
+        )
+        kept = next(outgrown, len(parts) - 1)
+        return self._commit(rows, str(kept), label, folded=parts[kept:])
 
     def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, f"{self.path}/commits")
         return [_Commit(*name.split("_", 3)) for name in names if not name.startswith(".")]
 
-    def _commit(self, kind: str, folder: str, label: str) -> None:
-        commit = _Commit(f"{self.version() + 1:010d}", kind, folder, quote(label, safe=""))
-        files.create_marker(self.spark, f"{self.path}/commits/{'_'.join(commit)}")
-
-    def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
-        folder = uuid.uuid4().hex
-        path = f"{self.path}/data/{folder}"
-        rows.write.parquet(path)
-        return folder, self.spark.read.schema(rows.schema).parquet(path)
+    def _commit(
+        self, rows: DataFrame, kind: str, label: str, folded: Sequence[DataFrame] = ()
+    ) -> DataFrame:
+        folders = [self._write(rows)]
+        if folded:
+            folders.append(self._write(self._overlay([*folded, self._part(folders[0].name)])))
+        commit = _Commit(
+            f"{self.version() + 1:010d}", kind, folders[-1].name, quote(label, safe="")
+        )
+        marker = files.create_marker(self.spark, f"{self.path}/commits/{'_'.join(commit)}")
+        self._own_files[commit] = folders if label else [*folders, marker]
+        self._remove_superseded()
+        return self.spark.read.schema(rows.schema).parquet(folders[0].path)
+
+    def _write(self, rows: DataFrame) -> files.OwnPath:
+        folder = files.create_folder(self.spark, f"{self.path}/data")
+        rows.write.parquet(folder.path, mode="append")
+        return folder
+
+    def _remove_superseded(self) -> None:
+        """Labelled markers stay as the record of their loads, as do the files of earlier runs."""
+        settled = self._commits()[: -self.kept_versions]
+        for commit in (set(settled) - set(_live(settled))) & self._own_files.keys():
+            for made in self._own_files.pop(commit):
+                made.remove()
 
     def _part(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(f"{self.path}/data/{folder}")
 
     def _live_parts(self) -> list[DataFrame]:
-        """The last snapshot and the changes since, oldest first."""
-        live: list[_Commit] = []
-        for commit in self._commits():
-            live = [commit] if commit.kind == _SNAPSHOT else [*live, commit]
-        return [self._part(commit.folder) for commit in live]
+        return [self._part(commit.folder) for commit in _live(self._commits())]
 
     def _overlay(self, parts: list[DataFrame]) -> DataFrame:
         snapshot, *changes = parts
         if not changes:
             return snapshot
+        if self.merge:
+            return self.merge(reduce(DataFrame.unionByName, parts))
         newest = changes[0]
         if len(changes) > 1:
             aged = [part.withColumn("age", F.lit(-i)) for i, part in enumerate(changes)]

@@ -28,9 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
+def _temporary_folder(spark: SparkSession) -> files.OwnPath:
+    folder = files.create_folder(spark, shared_folder(spark))
+    folder.remove_at_exit()
+    return folder
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder. What is put there lasts until the application exits."""
-    return f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/{name}"
+    return f"{_temporary_folder(spark).path}/{name}"
 
 
 def materialize(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +47,7 @@ def materialize(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -
 @contextmanager
 def materialized(frame: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for a table that is needed only inside a ``with`` block."""
-    folder = files.TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession))
+    folder = _temporary_folder(frame.sparkSession)
     try:
         yield write_table(frame, f"{folder.path}/{name}")
     finally:
@@ -53,11 +59,11 @@ class Steps:
 
     def __init__(self, name: str):
         self._name = name
-        self._folder: files.TemporaryFolder | None = None
+        self._folder: files.OwnPath | None = None
 
     def advance(self, frame: DataFrame) -> DataFrame:
         """Write the next state and release the one before, which must not be read again."""
-        folder = files.TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession))
+        folder = _temporary_folder(frame.sparkSession)
         state = write_table(frame, f"{folder.path}/{self._name}")
         self.release()
         self._folder = folder

@@ -35,9 +35,14 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def replace_partition(frame: DataFrame, path: str, column: str, value: int) -> None:
-    """Write one partition of a Parquet table, in place of what an earlier attempt left there."""
-    writer = frame.withColumn(column, F.lit(value)).write.partitionBy(column)
+def replace_partition(
+    frame: DataFrame, path: str, column: str, value: int, within: Sequence[str] = ()
+) -> None:
+    """Write one partition of a Parquet table, in place of what an earlier attempt left there.
+
+    If the table is first partitioned by the columns ``within``, each of those gets its share.
+    """
+    writer = frame.withColumn(column, F.lit(value)).write.partitionBy(*within, column)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 

@@ -16,7 +16,7 @@ class ArchiveIngest(StreamJob):
     """Add each newly landed match once to the block of every range that wants it.
 
     What is already archived is remembered in an index table rather than in streaming state. The
-    index never expires, and a batch reads only the part of it that spans the batch's own numbers.
+    index never expires, and a batch reads only the buckets that its own numbers fall in.
     A range that is added between runs receives only the pages that land from then on.
     """
 
@@ -27,17 +27,23 @@ class ArchiveIngest(StreamJob):
         self.ranges = ranges
         self.archive = f"{folder}/archive"
         columns = ", ".join(f"{name} BIGINT" for name in _LINE_KEYS)
-        self.index = BatchLog(spark, f"{folder}/index", columns)
+        self.index = BatchLog(spark, f"{folder}/index", columns, "match_seq_num")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select("page_id", "body")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(block_lines(batch, self.ranges), "arrived-lines") as arrived:
-            known = self.index.earlier_near(batch_id, arrived, "match_seq_num")
-            new = arrived.join(known, _LINE_KEYS, "left_anti")
-            write_range_blocks(new, self.archive, batch=batch_id)
-            self.index.append(new.select(*_LINE_KEYS), batch_id)
+            known = self.index.earlier_near(batch_id, arrived)
+            if not known.inputFiles():
+                self._add(arrived, batch_id)
+                return
+            with materialized(arrived.join(known, _LINE_KEYS, "left_anti"), "new-lines") as new:
+                self._add(new, batch_id)
+
+    def _add(self, lines: DataFrame, batch_id: int) -> None:
+        write_range_blocks(lines, self.archive, batch=batch_id)
+        self.index.append(lines.select(*_LINE_KEYS), batch_id)
 
     def read(self) -> DataFrame:
         return read_range_blocks(self.spark, self.archive)

@@ -18,33 +18,41 @@ _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enab
 
 
 class BatchLog:
-    """A table that a stream appends to. A batch that is run again replaces its own rows."""
+    """A table that a stream appends to. A batch that is run again replaces its own rows.
 
-    def __init__(self, spark: SparkSession, path: str, columns: str):
-        self.spark, self.path, self.columns = spark, path, columns
+    Rows are filed in buckets of 2**``bucket_bits`` consecutive values of their integer ``key``, so
+    a lookup lists and reads only the buckets it touches, however long the history is.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, key: str, bucket_bits: int = 22
+    ):
+        self.spark, self.path, self.columns, self.key = spark, path, columns, key
+        self._bucket = F.shiftright(key, bucket_bits)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the contribution of one batch."""
-        replace_partition(rows, self.path, "batch", batch_id)
+        filed = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        replace_partition(filed, self.path, "batch", batch_id, within=["bucket"])
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._with_batches().drop("batch")
-
-    def earlier_near(self, batch_id: int, arrived: DataFrame, column: str) -> DataFrame:
-        """The rows of earlier batches whose ``column`` is within the span that ``arrived`` covers.
+        return self._read([self.path]).drop("batch")
 
-        The span is pushed down to the files, so old history that cannot match is not read.
-        """
-        lowest, highest = arrived.agg(F.min(column), F.max(column)).first()
-        is_near = F.col(column).between(F.lit(lowest), F.lit(highest))
-        return self._with_batches().where((F.col("batch") < batch_id) & is_near).drop("batch")
+    def earlier_near(self, batch_id: int, arrived: DataFrame) -> DataFrame:
+        """The rows of earlier batches that could have the same key as one that has ``arrived``."""
+        extent = F.collect_set(self._bucket), F.min(self.key), F.max(self.key)
+        buckets, lowest, highest = arrived.agg(*extent).first()
+        is_near = F.col(self.key).between(F.lit(lowest), F.lit(highest))
+        touched = self._read([f"{self.path}/bucket={bucket}" for bucket in buckets])
+        return touched.where((F.col("batch") < batch_id) & is_near).drop("batch")
 
-    def _with_batches(self) -> DataFrame:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         columns = f"{self.columns}, batch BIGINT"
-        if not files.exists(self.spark, self.path):
+        if not (folders := [folder for folder in folders if files.exists(self.spark, folder)]):
             return empty_table(self.spark, columns)
-        return self.spark.read.schema(columns).parquet(self.path)
+        reader = self.spark.read.schema(columns).option("basePath", self.path)
+        return reader.parquet(*folders).drop("bucket")
 
 
 class StreamJob(ABC):
@@ -89,8 +97,8 @@ class StreamJob(ABC):
         self.start(source).awaitTermination()
         return self.read()
 
-    def _table(self, name: str, columns: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, keys)
+    def _table(self, name: str, columns: str, keys: Sequence[str], **options) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, keys, **options)
 
     def _state_settings(self) -> dict[str, str]:
         """State that never expires belongs on disk, unless the session has chosen a store."""

@@ -54,7 +54,8 @@ class DuplicateAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.alerts = BatchLog(spark, f"{folder}/alerts", "match_id BIGINT, occurrence BIGINT")
+        columns = "match_id BIGINT, occurrence BIGINT"
+        self.alerts = BatchLog(spark, f"{folder}/alerts", columns, "match_id")
 
     def transform(self, source: DataFrame) -> DataFrame:
         counts = parsing.parse_matches(source, parsing.SANITY).groupBy("match_id").count()
@@ -62,7 +63,7 @@ class DuplicateAlerts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(batch, "repeated-ids") as counts:
-            raised = self.alerts.earlier_near(batch_id, counts, "match_id")
+            raised = self.alerts.earlier_near(batch_id, counts)
             self.alerts.append(_new_alerts(counts, raised), batch_id)
 
     def read(self) -> DataFrame:

@@ -34,21 +34,24 @@ class HeroWinRates(StreamJob):
 
 
 class UsualFifthPicks(StreamJob):
-    """Keep a lookup of the most played fifth hero for every four current as matches arrive."""
+    """Keep a lookup of the most played fifth hero for every four current as matches arrive.
+
+    Counts only grow, so a four's usual fifth is the best that any batch has reported for it.
+    A batch therefore writes its own winners without reading the lookup or any unchanged count.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = "team_key STRING, key_games BIGINT, fifth_hero_id INT, games BIGINT, wins BIGINT"
-        self.counts = self._table("counts", fifth_pick.PICK_COUNTS, fifth_pick.PICK_KEYS)
-        self.lookup = self._table("lookup", columns, ["team_key"])
+        self.lookup = self._table(
+            "lookup", columns, ["team_key"], merge=fifth_pick.usual_fifth_pick
+        )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return fifth_pick.fifth_pick_counts(source)
+        return fifth_pick.pick_and_key_counts(source)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.counts.upsert(batch)
-        affected = self.counts.read().join(changed, "team_key", "left_semi")
-        self.lookup.upsert(fifth_pick.usual_fifth_pick(affected))
+        self.lookup.upsert(fifth_pick.usual_fifth_pick(batch))
 
     def read(self) -> DataFrame:
         return self.lookup.read()

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import re
 import time
 
 import pytest
@@ -13,6 +14,7 @@ from fivestack.plans import archiving_sql, streams, streams_sql
 from fivestack.sources.archive import read_range_blocks, stream_match_lines
 from fivestack.sources.tables import FEED_PAGES, MATCH_LINES, MATCH_RECORDS, SEQ_RANGES
 from fivestack.streaming import ingest, monitors, tallies
+from fivestack.streaming.job import BatchLog
 from tests import samples
 from tests.compare import assert_same_rows, run_sql, tuples
 
@@ -111,3 +113,12 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, hostile, tmp_
     job.catch_up(MATCH_RECORDS.stream(spark, MATCH_RECORDS.path(hostile)))
     assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.getAll == before
+
+
+def test_an_old_and_a_new_number_read_only_their_own_buckets(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id BIGINT", "id", bucket_bits=4)
+    log.append(spark.range(160), 0)
+    log.append(spark.range(3, 4), 1)
+    near = log.earlier_near(1, spark.sql("SELECT explode(array(0L, 159L, 999L)) AS id"))
+    assert {re.search(r"bucket=(\d+)", path)[1] for path in near.inputFiles()} == {"0", "9"}
+    assert_same_rows(near, [(number,) for number in (*range(16), *range(144, 160))])
