@@ -11,7 +11,7 @@ from fivestack.jobs.result import JobResult, finish
 from fivestack.operators import feed, parsing, reports
 from fivestack.operators.ranges import block_lines, pending_ranges, progress_on, select_seq_ranges
 from fivestack.sources import files
-from fivestack.sources.archive import read_range_blocks, write_range_blocks
+from fivestack.sources.archive import BOUNDS, read_range_blocks, write_range_blocks
 from fivestack.sources.range_list import RANGE_COLUMNS, open_worklist, read_ranges, save_worklist
 from fivestack.sources.scratch import materialized
 from fivestack.sources.tables import FEED_PAGES, write_table
@@ -32,10 +32,10 @@ def flatten_feed(spark: SparkSession, pages: str, output: str) -> JobResult:
 def archive_ranges(spark: SparkSession, pages: str, ranges: str, archive: str) -> JobResult:
     """Write one gzip block per wanted range, finished or not, leaving other blocks alone.
 
-    Unreadable pages and elements are skipped. A range that holds no match gets no block.
+    Unreadable pages and elements are skipped. A range that holds no match gets an empty block.
     """
     wanted = read_ranges(spark, ranges)
-    write_range_blocks(block_lines(FEED_PAGES.read(spark, pages), wanted), archive)
+    write_range_blocks(block_lines(FEED_PAGES.read(spark, pages), wanted), archive, wanted=wanted)
     return finish("archive_ranges", read_range_blocks(spark, archive), {"ranges": wanted.count()})
 
 
@@ -71,7 +71,8 @@ def resume_archive(
 
     The first range that the feed has not passed gets a partial block and ends the run; the next
     run replaces that block. Ranges are marked finished only after their blocks are written, so a
-    run that stops early is simply run again. A finished range is never reopened.
+    run that stops early is simply run again. A finished range is never reopened. The counters say
+    in which range the run stopped, if it did, and which number to fetch next.
     """
     saved = open_worklist(spark, worklist)
     run = saved.version()
@@ -86,13 +87,16 @@ def resume_archive(
         materialized(first_copies, "feed-numbers") as numbers,
         materialized(progress_on(numbers, unfinished).where("reached"), "reached") as reached,
     ):
-        needed = _pages_around(landed, select_seq_ranges(numbers, reached))
-        write_range_blocks(block_lines(needed, reached), archive)
-        recorded = saved.upsert(reached.select(*RANGE_COLUMNS, finished_in_run, "matches"))
-    counters = recorded.agg(
-        F.count("*").alias("ranges_reached"), F.count("finished_in_run").alias("ranges_finished")
-    )
-    return finish("resume_archive", saved.read(), {"run": run, **counters.first().asDict()})
+        stop = reached.where("NOT checkpointed").first()
+        for finished in (True, False) if stop else (True,):
+            wanted = reached.where(F.col("checkpointed") == finished)
+            lines = block_lines(_pages_around(landed, select_seq_ranges(numbers, wanted)), wanted)
+            write_range_blocks(lines, archive, wanted=wanted, finished=finished)
+        count = saved.upsert(reached.select(*RANGE_COLUMNS, finished_in_run, "matches")).count()
+    counters = {"run": run, "ranges_reached": count, "ranges_finished": count - bool(stop)}
+    if stop:
+        counters |= {f"stopped_{name}": stop[name] for name in (*BOUNDS, "next_seq")}
+    return finish("resume_archive", saved.read(), counters)
 
 
 def feed_to_win_rate(spark: SparkSession, pages: str, ranges: str, output: str) -> JobResult:

@@ -1,6 +1,6 @@
 """Jobs that convert, clean and merge what has been archived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fivestack import schema
@@ -21,10 +21,11 @@ from fivestack.sources.tables import MATCH_RECORDS, replace_partition, write_tab
 
 def convert(spark: SparkSession, archive: str, output: str) -> JobResult:
     """Convert raw lines to a typed, nested table. A line with a wrong type is skipped."""
-    lines = scan_match_lines(spark, archive)
+    scanned = Observation()
+    lines = scan_match_lines(spark, archive).observe(scanned, F.count("*").alias("lines"))
     table = write_table(parsing.parse_matches(lines).drop("line_text"), output)
     kept = table.count()
-    counters = {"converted_lines": kept, "malformed_match_lines": lines.count() - kept}
+    counters = {"converted_lines": kept, "malformed_match_lines": scanned.get["lines"] - kept}
     return finish("convert", table, counters)
 
 
@@ -46,11 +47,11 @@ def compact(
     job fails unless they pass the uniqueness check.
     """
     files.require_absent(spark, output)
-    lines = scan_match_lines(spark, archive)
-    rejected = parsing.quarantine_malformed(lines, parsing.COMPACT)
-    rejected = write_table(rejected, f"{output}/quarantine")
-    latest = versions.latest_lines(parsing.parse_matches(lines, parsing.COMPACT))
-    write_range_blocks(versions.with_even_blocks(latest, block_size), f"{output}/blocks")
+    lines = parsing.parse_lines(scan_match_lines(spark, archive), parsing.COMPACT)
+    with materialized(lines, "parsed-lines") as parsed:
+        rejected = write_table(parsing.rejections(parsed, parsing.COMPACT), f"{output}/quarantine")
+        latest = versions.latest_lines(parsing.accepted_matches(parsed, parsing.COMPACT))
+        write_range_blocks(versions.with_even_blocks(latest, block_size), f"{output}/blocks")
 
     blocks = read_range_blocks(spark, f"{output}/blocks")
     verdict = reports.sanity_check(blocks).first()

@@ -4,7 +4,7 @@ A block is either a single file such as ``matches_0-1000000.gz`` or, as written
 ``block=matches_0-1000000`` of gzip parts, so that many tasks can share a large block.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fivestack.sources import files
@@ -15,10 +15,15 @@ BOUNDS = ("start_seq", "limit_seq")
 MIN_OVERSIZED_BYTES = 4 * 2**20
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_UNFINISHED = "unfinished"
 
 
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _is_table(spark: SparkSession, path: str, file_format: str | None) -> bool:
+    if file_format not in (None, "text", "parquet"):
+        raise ValueError(f"an archive is text or parquet, not {file_format}")
+    if file_format:
+        return file_format == "parquet"
+    return path.rstrip("/").endswith(".parquet") or files.matches_any(spark, f"{path}/*.parquet")
 
 
 def _block_name() -> Column:
@@ -42,45 +47,78 @@ def _spread_oversized(text: DataFrame) -> DataFrame:
     return text.where(~oversized).select(columns).union(spread)
 
 
-def scan_match_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_match_lines(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """Read an archive as ``(block_name, line_text)``.
 
-    ``path`` is a file, folder or glob of plain or compressed text. A path that ends in
-    ``.parquet`` is read as a table that already has the two columns.
+    ``path`` is a file, folder or glob of plain or compressed "text", or a "parquet" table that
+    already has the two columns. Without a ``file_format``, it is a table if its name or that of a
+    file in it ends in ``.parquet``.
     """
-    if _is_table(path):
+    if _is_table(spark, path, file_format):
         return MATCH_LINES.read(spark, path)
     text = spark.read.schema("line_text STRING").options(**_TEXT_OPTIONS).text(path)
     return _spread_oversized(text)
 
 
 def stream_match_lines(
-    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    file_format: str | None = None,
 ) -> DataFrame:
-    """Like ``scan_match_lines``, as a stream that takes in new blocks as they arrive."""
-    if _is_table(path):
+    """Like ``scan_match_lines``, as a stream that takes in new blocks as they arrive.
+
+    An unfinished block is passed over, since its lines will arrive again when it is replaced.
+    """
+    if _is_table(spark, path, file_format):
         return MATCH_LINES.stream(spark, path, files_per_batch)
     reader = spark.readStream.format("text").schema("line_text STRING").options(**_TEXT_OPTIONS)
-    return stream_files(reader, path, files_per_batch).select(_block_name(), "line_text")
-
-
-def write_range_blocks(ranged: DataFrame, path: str, batch: int | None = None) -> None:
+    lines = stream_files(reader, path, files_per_batch)
+    finished = lines.where(~F.col("_metadata.file_name").startswith(f"{_UNFINISHED}-"))
+    return finished.select(_block_name(), "line_text")
+
+
+def write_range_blocks(
+    ranged: DataFrame,
+    path: str,
+    batch: int | None = None,
+    wanted: DataFrame | None = None,
+    finished: bool = True,
+) -> None:
     """Write ``(start_seq, limit_seq, line_text)`` rows as one gzip block per range.
 
-    Blocks that receive rows are replaced, and all others are left alone. Given a ``batch`` number,
-    only that batch's share of each block is replaced, which makes an append safe to repeat. One
-    archive is written either always or never in batches.
+    Blocks that receive rows are replaced. So is that of every other range in ``wanted``, by an
+    empty one, which tells "fetched and empty" from "never fetched". All others are left alone.
+    Unless the blocks are ``finished``, their files are named so that streams pass them over.
+
+    Given a ``batch`` number, only that batch's share of each block is replaced, which makes an
+    append safe to repeat. One archive is written either always or never in batches.
 
     Rebalancing gives a small block one file and splits a large one over as many tasks as it needs.
     """
+
+    def writer(rows: DataFrame) -> DataFrameWriter:
+        inner = {} if batch is None else {"batch": F.lit(batch)}
+        return (
+            rows.withColumns(inner)
+            .write.partitionBy("block", *inner)
+            .mode("overwrite")
+            .options(partitionOverwriteMode="dynamic", compression="gzip")
+            .option("mapreduce.output.basename", "part" if finished else _UNFINISHED)
+        )
+
     one_line = F.replace("line_text", F.lit("\n"), F.lit(" ")).alias("line_text")
     block = F.concat(F.lit("matches_"), F.concat_ws("-", *BOUNDS)).alias("block")
-    rows, folders = ranged.select(one_line, block).hint("rebalance", "block"), ["block"]
-    if batch is not None:
-        rows = rows.withColumn("batch", F.lit(batch))
-        folders.append("batch")
-    writer = rows.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").text(path, compression="gzip")
+    rows = ranged.select(one_line, block).hint("rebalance", "block")
+    if wanted is None:
+        writer(rows).text(path)
+        return
+    filled = Observation()
+    writer(rows.observe(filled, F.collect_set("block").alias("blocks"))).text(path)
+    vacant = wanted.select(block).where(~F.col("block").isin(filled.get["blocks"])).distinct()
+    # Of a row that is one null, the CSV writer makes a file without a line; the text writer cannot.
+    nulls = vacant.withColumn("line_text", F.lit(None).cast("string"))
+    writer(nulls).option("extension", "txt").csv(path)
 
 
 def read_range_blocks(spark: SparkSession, path: str) -> DataFrame:

@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from fivestack.cli import main
-from fivestack.jobs import archiving
+from fivestack.jobs import archiving, reports
 from fivestack.operators.ranges import select_seq_ranges
-from fivestack.sources.archive import BOUNDS, read_range_blocks
+from fivestack.sources.archive import BOUNDS, read_range_blocks, stream_match_lines
 from fivestack.sources.range_list import open_worklist
 from fivestack.sources.tables import FEED_PAGES, SEQ_RANGES
+from fivestack.streaming.monitors import DuplicateAlerts
+from fivestack.streaming.tallies import HeroWinRates
 from tests import samples
 from tests.compare import assert_same_rows, tuples
 
@@ -86,7 +88,7 @@ def test_resumed_blocks_equal_those_of_a_single_run(spark, hostile, site):
 
 
 def test_a_range_stays_on_the_list_if_its_block_is_not_written(spark, site, monkeypatch):
-    def fail(*args):
+    def fail(*args, **options):
         raise OSError("simulated full disk")
 
     site.want((0, 10))
@@ -154,3 +156,45 @@ def test_range_join_is_exact_at_every_scale_of_range(spark, table, max_broadcast
     joined = select_seq_ranges(records, ranges, max_broadcast_cells=max_broadcast_cells)
     expected = [(a, b, number) for a, b in bounds for number in numbers if a <= number < b]
     assert_same_rows(joined.drop("range_ord"), expected)
+
+
+def test_every_range_gets_a_readable_block(spark, regular, site):
+    archiving.archive_ranges(
+        spark, FEED_PAGES.path(regular), SEQ_RANGES.path(regular), site.archive
+    )
+    bounds = set(tuples(SEQ_RANGES.load(spark, regular).select(*BOUNDS)))
+    assert all(site.files(*pair) for pair in bounds)
+    assert {bool(site.block(*pair)) for pair in bounds} == {False, True}
+
+
+def test_a_rerun_without_matches_empties_the_old_block(spark, site):
+    site.want((0, 10))
+    site.land(1, 1)
+    archiving.archive_ranges(spark, site.pages, site.ranges, site.archive)
+    site.land(1, 50)
+    assert archiving.archive_ranges(spark, site.pages, site.ranges, site.archive).rows.isEmpty()
+    assert site.files(0, 10) and site.block(0, 10) == []
+
+
+def test_a_run_finishes_no_range_without_a_block_and_says_where_it_stopped(spark, site):
+    site.want((0, 10), (10, 20), (20, 30))
+    site.land(1, 12, 14)
+    archiving.start_worklist(spark, site.ranges, site.worklist)
+    counters = archiving.resume_archive(spark, site.pages, site.worklist, site.archive).counters
+    assert site.files(0, 10) and site.block(0, 10) == [] and not site.files(20, 30)
+    stop = {"stopped_start_seq": 10, "stopped_limit_seq": 20, "stopped_next_seq": 15}
+    assert counters == {"run": 1, "ranges_reached": 2, "ranges_finished": 1, **stop}
+
+
+def test_streams_count_a_resumed_block_once(spark, site):
+    site.want((0, 10), (10, 20))
+    archiving.start_worklist(spark, site.ranges, site.worklist)
+    jobs = [
+        kind(spark, str(site.folder / kind.__name__)) for kind in (HeroWinRates, DuplicateAlerts)
+    ]
+    for page_id, numbers in enumerate([(1, 11), (12,), (13, 25)]):
+        site.land(page_id, *numbers)
+        site.resume(spark)
+        rates, alerts = (job.catch_up(stream_match_lines(spark, site.archive)) for job in jobs)
+    assert (1, 4, 4, 1.0) in tuples(rates) and alerts.isEmpty()
+    assert_same_rows(rates, reports.win_rate(spark, site.archive, str(site.folder / "rates")).rows)

@@ -74,7 +74,7 @@ def test_a_damaged_range_file_is_an_error(spark, tmp_path, ranges):
 
 def test_a_keyed_table_acts_like_a_dict_across_snapshots(spark, tmp_path):
     columns = "name STRING, id INT"
-    table = KeyedTable(spark, str(tmp_path), columns, ["id"], upserts_per_snapshot=3)
+    table = KeyedTable(spark, str(tmp_path), columns, ["id"], max_parts=3)
     expected, views = {}, [(table.read(), [])]
     for step, ids in enumerate([(1, 2), (2, 3), (3, 4), (1, 4), (), (5, 1)]):
         changes = {key: f"{key} in step {step}" if key != 3 else None for key in ids}
@@ -116,3 +116,38 @@ def test_a_short_lived_table_is_removed_even_after_a_failure(spark):
         assert files.exists(spark, part)
         raise KeyError
     assert not files.exists(spark, part)
+
+
+def test_only_the_newest_step_stays_on_disk(spark):
+    steps = scratch.Steps("numbers")
+    first = steps.advance(spark.range(3))
+    part = first.inputFiles()[0]
+    assert steps.advance(first.where("id > 0")).count() == 2 and not files.exists(spark, part)
+
+
+def test_a_keyed_table_folds_small_parts_and_removes_only_what_it_wrote(spark, tmp_path):
+    def open_table():
+        columns = "id BIGINT, step INT"
+        return KeyedTable(spark, str(tmp_path), columns, ["id"], max_parts=3, kept_versions=2)
+
+    open_table().replace(spark.range(50_000, numPartitions=1).selectExpr("id", "0 AS step"))
+    open_table().upsert(spark.sql("SELECT 1L AS id, 1 AS step"))
+    from_earlier_runs, table = set(tmp_path.glob("*/[!.]*")), open_table()
+    large = max(tmp_path.glob("data/*/*.parquet"), key=lambda path: path.stat().st_size)
+    for step in range(2, 14):
+        table.upsert(spark.sql(f"SELECT {step % 3}L AS id, {step} AS step"), "load" * (step == 2))
+    assert_same_rows(table.read().where("step > 0"), [(0, 12), (1, 13), (2, 11)])
+    assert (table.version(), table.has_applied("load"), table.read().count()) == (14, True, 50_000)
+    assert large.as_uri() in table.read().inputFiles()
+    left = set(tmp_path.glob("*/[!.]*"))
+    own = [path.parent.name for path in left - from_earlier_runs]
+    needed = table.max_parts + table.kept_versions
+    assert from_earlier_runs < left
+    assert own.count("commits") <= needed + 1 and own.count("data") <= 2 * needed
+
+
+def test_a_parquet_folder_is_a_table_whatever_its_name(spark, tmp_path):
+    samples.write_table(tmp_path / "lines" / "0.parquet", "match_lines", [samples.line("{}", "a")])
+    bare = samples.write_table(tmp_path / "bare", "match_lines", [samples.line("{}", "b")])
+    assert tuples(scan_match_lines(spark, str(tmp_path / "lines"))) == [("a", "{}")]
+    assert tuples(scan_match_lines(spark, bare, "parquet")) == [("b", "{}")]

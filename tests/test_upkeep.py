@@ -90,3 +90,19 @@ def test_a_load_counts_once_however_it_is_delivered(spark, table, tmp_path, stop
     for load_id in ("week 2", "week 2", "week_1/a"):
         upkeep.add_load(tallies, load, load_id)
     assert games() == {2}
+
+
+@pytest.mark.parametrize("job", [upkeep.convert, upkeep.compact])
+def test_the_archive_is_read_once(spark, tmp_path, monkeypatch, job):
+    archive = samples.write_blocks(tmp_path / "archive", [line(match(1)), line("oops")])
+    lines, rows_read = upkeep.scan_match_lines(spark, archive), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    counted = lines.mapInArrow(counting, lines.schema)
+    monkeypatch.setattr(upkeep, "scan_match_lines", lambda *args: counted)
+    result = job(spark, archive, str(tmp_path / "out"))
+    assert (rows_read.value, result.counters["malformed_match_lines"]) == (2, 1)
