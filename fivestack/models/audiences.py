@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,32 +36,31 @@ def similar_heroes(matches: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def _taste_weights(products: DataFrame, ridge: float) -> DataFrame:
-    """How much playing one hero predicts playing another, all others held equal.
+def _taste_weights(products: DataFrame, sharpness: float) -> DataFrame:
+    """How much playing one hero speaks for another: the cosine of their audiences, to a power.
 
-    This is the closed-form ridge regression of Steck (2019). It is solved for the most played
-    heroes that fit a dense matrix; any others remain candidates, on popularity alone.
+    The power lets a few close heroes outweigh many loosely related ones (Aiolli, 2013).
     """
-    played = products.where(F.col("hero_id") == F.col("partner_id")).drop("hero_id")
-    catalog = hero_matrix.leading_heroes(played)
-    gram = hero_matrix.collect_matrices(hero_matrix.among(products, catalog), catalog)["product"]
-    inverse = hero_matrix.invert_symmetric(gram + ridge * np.eye(len(catalog)))
-    weights = -inverse / np.diag(inverse)
-    heroes, partners = np.nonzero(~np.eye(len(catalog), dtype=bool))
-    columns = [catalog[heroes], catalog[partners], weights[heroes, partners]]
-    table = pa.table(columns, ["hero_id", "partner_id", "taste"])
+    is_itself = F.col("hero_id") == F.col("partner_id")
+    played = materialize(products.where(is_itself).drop("hero_id"), "audience-sizes")
+    cosine = F.col("product") / F.sqrt(F.col("own") * F.col("theirs"))
+    tastes = (
+        products.where(~is_itself)
+        .join(played.toDF("hero_id", "own"), "hero_id")
+        .join(played.toDF("partner_id", "theirs"), "partner_id")
+        .select("hero_id", "partner_id", F.pow(cosine, sharpness).alias("taste"))
+    )
     popularity = F.log1p("product") * _POPULARITY_WEIGHT
-    candidates = played.select(F.lit(NO_HERO), "partner_id", popularity)
-    return products.sparkSession.createDataFrame(table).union(candidates)
+    return tastes.union(played.select(F.lit(NO_HERO), "partner_id", popularity))
 
 
 def recommend_heroes(
-    matches: DataFrame, cutoff: datetime, count: int = 5, min_games: int = 5, ridge: float = 300.0
+    matches: DataFrame, cutoff: datetime, count: int = 5, min_games: int = 5, sharpness: float = 3.0
 ) -> DataFrame:
     """Heroes that each account with ``min_games`` games before ``cutoff`` has yet to try."""
     pools = hero_pools(started_before(matches, cutoff))
     pools = materialize(pools.withColumn("weights", F.transform("plays", F.log1p)), "hero-pools")
-    tastes = _taste_weights(materialize(hero_matrix.pair_products(pools), "products"), ridge)
+    tastes = _taste_weights(materialize(hero_matrix.pair_products(pools), "products"), sharpness)
     active = pools.where(F.col("games") >= min_games).select("account_id", "heroes", "weights")
     advised = hero_matrix.best_partners(active, "account_id", tastes, lambda s: s["taste"], count)
     picks = F.posexplode("picks.partner_id").alias("pick_rank", "hero_id")

@@ -4,49 +4,59 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fivestack.models import hero_matrix, kernels
 from fivestack.models.fifth_hero import associations
 from fivestack.operators import teams
 from fivestack.sources.scratch import materialize
+from fivestack.sources.tables import empty_table
 
 _COLUMNS = (
     "hero_id INT, teams BIGINT, embedding ARRAY<DOUBLE>, "
     "substitutes ARRAY<INT>, similarities ARRAY<DOUBLE>"
 )
+_TOLERANCE = 1e-4
+_REMAINDER_WEIGHT = 0.2
 
 
-def _main_directions(matrix: np.ndarray, dimensions: int) -> np.ndarray:
-    """The strongest eigenvectors of a symmetric matrix, with their signs fixed."""
-    values, vectors = np.linalg.eigh(matrix)
-    basis = vectors[:, np.argsort(-np.abs(values), kind="stable")[:dimensions]]
-    return basis * np.where((basis**3).sum(axis=0) < 0, -1, 1)
+def _main_directions(matrix: hero_matrix.SparseMatrix, start: np.ndarray, count: int) -> np.ndarray:
+    """The strongest eigenvectors of a symmetric matrix, by subspace iteration from ``start``.
+
+    The energy that the subspace captures can only grow, and the iteration ends when it stops.
+    """
+    image, energy, earlier_energy = start, 0.0, -1.0
+    while energy > earlier_energy * (1 + _TOLERANCE):
+        basis = np.linalg.qr(image)[0]
+        image = matrix.times(basis)
+        energy, earlier_energy = (image**2).sum(), energy
+    strongest = basis @ np.linalg.eigh(image.T @ image)[1][:, ::-1][:, :count]
+    return strongest * np.where((strongest**3).sum(axis=0) < 0, -1, 1)
+
+
+def _vectors(matrix: hero_matrix.SparseMatrix, dimensions: int) -> np.ndarray:
+    width = 2 * dimensions
+    lots = np.random.RandomState(0).normal(0, width**-0.5, (len(matrix.catalog), width))
+    main = _main_directions(matrix, lots, dimensions)
+    remainder = _REMAINDER_WEIGHT * (lots - main @ (main.T @ lots))
+    return kernels.unit_rows(matrix.times(np.hstack([main, remainder])))
 
 
 def hero_embeddings(matches: DataFrame, dimensions: int = 12, substitutes: int = 3) -> DataFrame:
     """Each hero's unit ``embedding`` and nearest ``substitutes``, with cosine ``similarities``.
 
-    A hero is described by its association with each teammate, reduced to the main directions in
-    which those descriptions differ (Levy and Goldberg, 2014). The directions and the substitutes
-    come from the most played heroes that fit a dense matrix; every hero is projected on them.
+    A hero is described by its association with each teammate, reduced to the ``dimensions`` main
+    directions in which those descriptions differ (Levy and Goldberg, 2014). A faint random
+    projection of the remainder follows, twice as long, which places the rare heroes that no main
+    direction describes. All heroes take part, and any of them can be a substitute.
     """
     pairs = associations(materialize(teams.lineup_records(matches), "lineups"))
-    catalog = hero_matrix.leading_heroes(pairs.select("partner_id", "partner_teams").distinct())
-    block = hero_matrix.among(pairs.drop("partner_teams"), catalog)
-    matrix = hero_matrix.collect_matrices(block, catalog)["association"]
-    basis = _main_directions(matrix, dimensions)
+    matrix = hero_matrix.SparseMatrix(pairs.drop("partner_teams"))
+    if not len(matrix.catalog):
+        return empty_table(matches.sparkSession, _COLUMNS)
+    vectors = _vectors(matrix, dimensions)
     kernel = partial(
-        kernels.embed,
-        catalog=catalog,
-        basis=basis,
-        catalog_vectors=kernels.unit_rows(matrix @ basis),
-        count=substitutes,
-    )
-    return (
-        pairs.groupBy("partner_id", "partner_teams")
-        .agg(F.collect_list(F.struct("hero_id", "association")).alias("company"))
-        .select("partner_id", "partner_teams", "company.hero_id", "company.association")
-        .toDF("hero_id", "teams", "heroes", "weights")
-        .mapInArrow(kernel, _COLUMNS)
+        kernels.describe_heroes, catalog=matrix.catalog, vectors=vectors, count=substitutes
     )
+    heroes = pairs.select("partner_id", "partner_teams").distinct().toDF("hero_id", "teams")
+    tasks = 1 + len(vectors) // hero_matrix.MAX_DENSE_HEROES
+    return heroes.repartition(tasks).mapInArrow(kernel, _COLUMNS)

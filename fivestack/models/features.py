@@ -2,28 +2,44 @@
 
 import numpy as np
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from fivestack.models.hero_matrix import MAX_DENSE_HEROES, small_catalog
 from fivestack.sources.scratch import materialize, new_path
 
 _SPARSE = 0
 
 
-def hero_vectors(rows: DataFrame) -> DataFrame:
+def _with_places(rows: DataFrame, max_dense: int) -> tuple[DataFrame, int]:
+    """Add the ``places`` of each row's heroes among all heroes, and count those.
+
+    A short list of heroes is searched in each row, and a long one is joined.
+    """
+    played = rows.select(F.explode("heroes").alias("hero_id"))
+    if (catalog := small_catalog(played, max_dense)) is not None:
+        places = F.transform("heroes", lambda hero: F.array_position(F.lit(catalog), hero) - 1)
+        return rows.withColumn("places", places), len(catalog)
+    place = F.row_number().over(Window.orderBy("hero_id")) - 1
+    index = materialize(played.distinct().withColumn("place", place), "hero-places")
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+    entries = rows.select("row", F.explode("heroes").alias("hero_id")).join(index, "hero_id")
+    lists = entries.groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    placed = rows.join(lists, "row", "left")
+    return placed.withColumn("places", F.coalesce("places", F.array())), index.count()
+
+
+def hero_vectors(rows: DataFrame, max_dense: int = MAX_DENSE_HEROES) -> DataFrame:
     """Replace sorted ``heroes`` and their ``weights`` by ``features``, with a place for every hero.
 
     The vectors are written in the form in which Spark stores them and read back as vectors, so no
     function has to be called per row, in this or any later pass over them.
     """
     spark, rows = rows.sparkSession, materialize(rows, "hero-rows")
-    played = rows.select(F.explode("heroes").alias("hero_id"))
-    catalog = played.agg(F.sort_array(F.collect_set("hero_id"))).scalar()
-    places = F.transform("heroes", lambda hero: F.array_position("catalog", hero).cast("int") - 1)
-    stored = F.struct(F.lit(_SPARSE), F.size("catalog") + 1, places, "weights")
-    features = stored.cast(VectorUDT.sqlType().toNullable())
-    vectors = rows.withColumn("catalog", catalog).withColumn("features", features)
+    placed, hero_count = _with_places(rows, max_dense)
+    stored = F.struct(F.lit(_SPARSE), F.lit(hero_count + 1), "places", "weights")
+    vectors = placed.withColumn("features", stored.cast(VectorUDT.sqlType().toNullable()))
 
     rest, path = rows.drop("heroes", "weights").schema, new_path(spark, "hero-vectors")
     vectors.select(*rest.names, "features").write.parquet(path)

@@ -1,28 +1,33 @@
 """Hero-by-hero matrices, kept as tables of ``(hero_id, partner_id, ...)``.
 
-The heroes are a small catalog that does not grow with the matches. While their number is checked to
-be within ``MAX_DENSE_HEROES``, tasks multiply dense matrices. Beyond that, joins do the work.
+Any number of hero ids may occur, and all are used. Sizes are checked only to choose a plan: a small
+matrix is sent to every task, and a large one is worked through in parts. The results are the same.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fivestack.models import kernels
 from fivestack.operators.ranking import top_per_group
 from fivestack.schema import NO_HERO
+from fivestack.sources.scratch import materialize
 
 MAX_DENSE_HEROES = 1024
+MAX_LOCAL_CELLS = MAX_DENSE_HEROES**2
 
 # Arithmetic on named sums, which must work on NumPy arrays and on columns alike.
 Score = Callable[[Mapping[str, Any]], Any]
 
 _ENDS = ["hero_id", "partner_id"]
+_ROWS_PER_BLOCK = 100_000
 
 cloudpickle.register_pickle_by_value(kernels)
 
@@ -33,38 +38,33 @@ def small_catalog(hero_ids: DataFrame, limit: int = MAX_DENSE_HEROES) -> np.ndar
     return np.sort(ids) if len(ids) <= limit else None
 
 
-def collect_matrices(cells: DataFrame, catalog: np.ndarray) -> dict[str, np.ndarray]:
-    """One dense matrix per value column of ``cells``, which holds each pair of heroes once."""
-    table = cells.toArrow()
-    place = tuple(np.searchsorted(catalog, table[end].to_numpy()) for end in _ENDS)
-    matrices = {}
-    for name in table.drop_columns(_ENDS).column_names:
-        matrices[name] = np.zeros((len(catalog), len(catalog)))
-        matrices[name][place] = table[name].to_numpy()
-    return matrices
+class SparseMatrix:
+    """A written table of ``(hero, partner, value)`` for iterative fits to pass over.
 
+    ``catalog`` is the sorted ids. The cells are fetched once if they are few, and are otherwise
+    summed by the tasks that read them, so that a fit holds only its vectors.
+    """
 
-def leading_heroes(popularity: DataFrame, limit: int = MAX_DENSE_HEROES) -> np.ndarray:
-    """The sorted ids of up to ``limit`` heroes, taken from the top of ``(id, popularity)`` rows."""
-    hero, amount = popularity.columns
-    leaders = popularity.orderBy(F.desc(amount), hero).limit(limit)
-    return np.sort(leaders.toArrow().column(0).to_numpy())
-
-
-def among(cells: DataFrame, catalog: np.ndarray) -> DataFrame:
-    """The cells whose two heroes are both in ``catalog``."""
-    ids = F.lit(catalog)
-    hero, partner = (F.array_contains(ids, F.col(end)) for end in _ENDS)
-    return cells.where(hero & partner)
-
+    def __init__(self, cells: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS):
+        ids = cells.select(F.explode(F.array(*cells.columns[:2]))).distinct()
+        self.catalog = np.sort(ids.toArrow().column(0).to_numpy())
+        self._cells, self._is_local = cells, cells.count() <= max_local_cells
+        held = cells if self._is_local else cells.limit(0)
+        self._held = kernels.placed_cells(held.toArrow(), self.catalog)
 
-def invert_symmetric(matrix: np.ndarray) -> np.ndarray:
-    """The inverse of a symmetric matrix.
+    def total(self, summand: Callable[..., np.ndarray]) -> np.ndarray:
+        """The sum of ``summand(rows, columns, values)`` over any split of the cells."""
+        total = summand(*self._held)
+        if not self._is_local:
+            kernel = partial(kernels.cell_totals, catalog=self.catalog, summand=summand)
+            parts = self._cells.mapInArrow(kernel, "place BIGINT, amount DOUBLE")
+            places, amounts = parts.groupBy("place").sum("amount").toArrow().columns
+            total.flat[places.to_numpy()] = amounts.to_numpy()
+        return total
 
-    ``numpy.linalg.inv`` is avoided on purpose: with some OpenBLAS builds it deadlocks in a process
-    that has forked, and starting Spark forks.
-    """
-    return np.linalg.pinv(matrix, hermitian=True)
+    def times(self, vectors: np.ndarray) -> np.ndarray:
+        """The product with ``vectors``, which has a row for each hero of the catalog."""
+        return self.total(partial(kernels.times_vectors, vectors=vectors))
 
 
 def with_equal_weights(rows: DataFrame) -> DataFrame:
@@ -96,35 +96,41 @@ def _measures(affinities: DataFrame) -> list[str]:
     return affinities.drop(*_ENDS).columns
 
 
-def _pick_in_tasks(
-    rows: DataFrame, affinities: DataFrame, catalog: np.ndarray, score: Score, count: int
-) -> DataFrame:
-    matrices = collect_matrices(affinities.withColumn("listed", F.lit(1)), catalog)
-    is_candidate = matrices.pop("listed")[np.searchsorted(catalog, NO_HERO)] > 0
-    kernel = partial(
-        kernels.best_partners,
-        catalog=catalog,
-        is_candidate=is_candidate,
-        measures=matrices,
-        score=score,
-        count=count,
-    )
+def _with_picks(rows: DataFrame, affinities: DataFrame) -> str:
     rest = rows.drop("heroes", "weights").schema.toDDL()
     sums = ", ".join(f"{name} DOUBLE" for name in _measures(affinities))
-    return rows.mapInArrow(kernel, f"{rest}, picks ARRAY<STRUCT<partner_id INT, {sums}>>")
+    return f"{rest}, picks ARRAY<STRUCT<partner_id INT, {sums}>>"
 
 
-def _pick_by_joins(
-    rows: DataFrame, key: str, affinities: DataFrame, score: Score, count: int
+def _tile_picks(
+    rows: DataFrame, key: str, affinities: DataFrame, kernel: Callable, tile_size: int
 ) -> DataFrame:
-    measures = _measures(affinities)
-    sums = (
-        _entries(rows.select(key, "heroes", "weights"), "hero_id", "hero_weight")
-        .join(affinities, "hero_id")
-        .where(~F.array_contains("heroes", F.col("partner_id")))
-        .groupBy(key, "partner_id")
-        .agg(*[F.sum(F.col("hero_weight") * F.col(name)).alias(name) for name in measures])
-    )
+    """Each row's picks from each tile of about ``tile_size`` candidates, one to a row."""
+    affinities = materialize(affinities, "affinities")
+    tiles = math.ceil(affinities.where(F.col("hero_id") == NO_HERO).count() / tile_size) or 1
+    blocks = math.ceil(rows.count() / _ROWS_PER_BLOCK) or 1
+
+    def one_of(count: int, column: str) -> Column:
+        return F.pmod(F.hash(column), count)
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def pick(block: pa.Table, tile: pa.Table) -> pa.Table:
+        block, tile = (side.drop_columns(["block", "tile"]) for side in (block, tile))
+        picked = list(kernel(block.to_batches(), tile))
+        return pa.Table.from_batches(picked) if picked else pa.table({})
+
+    asked = rows.withColumns({"block": one_of(blocks, key), "tile": each_of(tiles)})
+    cells = affinities.withColumns({"block": each_of(blocks), "tile": one_of(tiles, "partner_id")})
+    paired = asked.groupBy("block", "tile").cogroup(cells.groupBy("block", "tile"))
+    return paired.applyInArrow(pick, _with_picks(rows, affinities)).select(key, F.inline("picks"))
+
+
+def _best_of_tiles(
+    rows: DataFrame, key: str, sums: DataFrame, score: Score, count: int
+) -> DataFrame:
+    measures = _measures(sums.drop(key))
     order = [score({name: F.col(name) for name in measures}).desc(), "partner_id"]
     ranked = F.struct("rank", F.struct("partner_id", *measures).alias("pick"))
     picks = (
@@ -154,7 +160,10 @@ def best_partners(
     rows = rows.withColumns(
         {"heroes": F.array_append("heroes", NO_HERO), "weights": F.array_append("weights", 1.0)}
     )
-    catalog = small_catalog(affinities.select(F.explode(F.array(*_ENDS))), max_dense)
-    if catalog is not None and NO_HERO in catalog:
-        return _pick_in_tasks(rows, affinities, catalog, score, count)
-    return _pick_by_joins(rows, key, affinities, score, count)
+    kernel = partial(kernels.best_partners, start_id=NO_HERO, score=score, count=count)
+    if small_catalog(affinities.select(F.explode(F.array(*_ENDS))), max_dense) is not None:
+        with_cells = partial(kernel, cells=affinities.toArrow())
+        return rows.mapInArrow(with_cells, _with_picks(rows, affinities))
+    rows = materialize(rows, "asked")
+    sums = _tile_picks(rows.select(key, "heroes", "weights"), key, affinities, kernel, max_dense)
+    return _best_of_tiles(rows, key, sums, score, count)

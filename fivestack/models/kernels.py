@@ -10,15 +10,23 @@ import numpy as np
 import pyarrow as pa
 
 _ROWS_AT_ONCE = 2048
+_CELLS_AT_ONCE = 2**22
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(
+    batches: Iterable[pa.RecordBatch], rows: int = _ROWS_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            yield batch.slice(start, _ROWS_AT_ONCE)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def _rows_that_fit(columns: int) -> int:
+    return max(1, min(_ROWS_AT_ONCE, _CELLS_AT_ONCE // max(columns, 1)))
 
 
 def _dense(batch: pa.RecordBatch, catalog: np.ndarray) -> np.ndarray:
+    """Each row's weight for each hero of ``catalog``."""
     heroes = batch["heroes"].flatten().to_numpy()
     weights = batch["weights"].flatten().to_numpy()
     rows = np.repeat(np.arange(batch.num_rows), batch["heroes"].value_lengths().to_numpy())
@@ -28,6 +36,47 @@ def _dense(batch: pa.RecordBatch, catalog: np.ndarray) -> np.ndarray:
     return matrix
 
 
+def placed_cells(cells: pa.RecordBatch | pa.Table, catalog: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows of ``(hero, partner, value)`` as arrays, with places in ``catalog`` for the ids."""
+    heroes, partners, values = (column.to_numpy() for column in cells.columns)
+    return np.searchsorted(catalog, heroes), np.searchsorted(catalog, partners), values
+
+
+def cell_totals(
+    batches: Iterable[pa.RecordBatch], catalog: np.ndarray, summand: Callable[..., np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """The non-zero ``(place, amount)`` of the array that ``summand`` makes of the task's cells."""
+    total = np.ravel(sum((summand(*placed_cells(batch, catalog)) for batch in batches), 0.0))
+    yield pa.record_batch({"place": np.flatnonzero(total), "amount": total[total != 0]})
+
+
+def times_vectors(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, vectors: np.ndarray
+) -> np.ndarray:
+    """The product of a sparse matrix with the columns of ``vectors``."""
+    products = [np.bincount(rows, values * vector[columns], len(vectors)) for vector in vectors.T]
+    return np.column_stack(products).astype(float)
+
+
+def win_derivatives(
+    winners: np.ndarray,
+    losers: np.ndarray,
+    wins: np.ndarray,
+    logs: np.ndarray,
+    direction: np.ndarray,
+) -> np.ndarray:
+    """The gradient, the curvature's diagonal, and the curvature times ``direction``."""
+    upset = 1 / (1 + np.exp(logs[winners] - logs[losers]))
+    spread = wins * upset * (1 - upset)
+
+    def credit(amounts: np.ndarray, losers_sign: int) -> np.ndarray:
+        won, lost = (np.bincount(side, amounts, len(logs)) for side in (winners, losers))
+        return won + losers_sign * lost
+
+    bend = spread * (direction[winners] - direction[losers])
+    return np.array([credit(wins * upset, -1), credit(spread, 1), credit(bend, -1)], float)
+
+
 def pair_products(
     batches: Iterable[pa.RecordBatch], catalog: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
@@ -43,17 +92,26 @@ def pair_products(
 
 def best_partners(
     batches: Iterable[pa.RecordBatch],
-    catalog: np.ndarray,
-    is_candidate: np.ndarray,
-    measures: Mapping[str, np.ndarray],
+    cells: pa.Table,
+    start_id: int,
     score: Callable[[Mapping[str, np.ndarray]], np.ndarray],
     count: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Add ``picks``: each row's best candidates outside its own heroes, ties to the lowest id."""
-    for batch in _slices(batches):
-        rows = _dense(batch, catalog)
-        sums = {name: rows @ matrix for name, matrix in measures.items()}
-        scores = np.where(is_candidate & (rows == 0), score(sums), -np.inf)
+    """Add ``picks``: each row's best candidates outside its own heroes, ties to the lowest id.
+
+    The candidates are the partners of ``start_id`` in ``cells (hero_id, partner_id, measures...)``.
+    """
+    heroes, partners, *measures = (column.to_numpy() for column in cells.columns)
+    catalog = np.unique(partners[heroes == start_id])
+    count, is_candidate = min(count, len(catalog)), np.isin(partners, catalog)
+    for batch in _slices(batches, _rows_that_fit(len(np.unique(heroes)))):
+        used = is_candidate & np.isin(heroes, batch["heroes"].flatten().to_numpy())
+        present, places = np.unique(heroes[used], return_inverse=True)
+        rows, matrix, sums = _dense(batch, present), np.zeros((len(present), len(catalog))), {}
+        for name, values in zip(cells.column_names[2:], measures):
+            matrix[places, np.searchsorted(catalog, partners[used])] = values[used]
+            sums[name] = rows @ matrix
+        scores = np.where(_dense(batch, catalog) == 0, score(sums), -np.inf)
         every_row = np.arange(len(rows))
         best = np.empty((len(rows), count), dtype=int)
         found = np.empty((len(rows), count), dtype=bool)
@@ -74,23 +132,18 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def embed(
-    batches: Iterable[pa.RecordBatch],
-    catalog: np.ndarray,
-    basis: np.ndarray,
-    catalog_vectors: np.ndarray,
-    count: int,
+def describe_heroes(
+    batches: Iterable[pa.RecordBatch], catalog: np.ndarray, vectors: np.ndarray, count: int
 ) -> Iterator[pa.RecordBatch]:
-    """Project each ``hero_id``'s row on ``basis``, and list the nearest other catalog heroes."""
+    """Add each ``hero_id``'s unit vector and the nearest other heroes, ties to the lowest id."""
     count = min(count, len(catalog) - 1)
-    for batch in _slices(batches):
-        vectors = unit_rows(_dense(batch, catalog) @ basis)
-        cosines = vectors @ catalog_vectors.T
-        cosines[batch["hero_id"].to_numpy()[:, None] == catalog] = -np.inf
+    for batch in _slices(batches, _rows_that_fit(len(catalog))):
+        places = np.searchsorted(catalog, batch["hero_id"].to_numpy())
+        cosines = vectors[places] @ vectors.T
+        cosines[np.arange(len(places)), places] = -np.inf
         nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
-        batch = batch.drop_columns(["heroes", "weights"])
         for name, values in {
-            "embedding": vectors,
+            "embedding": vectors[places],
             "substitutes": catalog[nearest],
             "similarities": np.take_along_axis(cosines, nearest, 1),
         }.items():

@@ -16,7 +16,7 @@ from fivestack.operators.matches import (
     keep_public_and_tournament,
     player_outcomes,
 )
-from fivestack.sources.scratch import materialize
+from fivestack.sources.scratch import Steps, materialize
 from fivestack.sources.tables import empty_table
 
 STARTING_RATING = 1500
@@ -71,7 +71,7 @@ def weekly_ratings(matches: DataFrame) -> DataFrame:
     """Each account's ``games`` and final ``rating`` over public and tournament matches."""
     seats = materialize(_rated_seats(matches), "rated-seats", partition_by=["week"])
     standings = empty_table(matches.sparkSession, "account_id BIGINT, games BIGINT, gain DOUBLE")
+    weeks = Steps("standings")
     for week in sorted(seats.agg(F.collect_set("week")).first()[0]):
-        updated = _after_week(standings, seats.where(F.col("week") == week))
-        standings = materialize(updated, "standings")
+        standings = weeks.advance(_after_week(standings, seats.where(F.col("week") == week)))
     return standings.withColumn("rating", STARTING_RATING + F.col("gain")).drop("gain")

@@ -1,51 +1,91 @@
-"""Bradley-Terry strengths of heroes: hero i beats hero j with chance s(i) / (s(i) + s(j))."""
+"""Bradley-Terry strengths of heroes: hero i beats hero j with chance s(i) / (s(i) + s(j)).
+
+The fit holds only a few numbers per hero. It passes over the sparse table of pairs that have met,
+and never forms a hero-by-hero matrix.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.polynomial import Chebyshev
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fivestack.models import hero_matrix
+from fivestack.models import kernels
+from fivestack.models.hero_matrix import MAX_LOCAL_CELLS, SparseMatrix
 from fivestack.operators.heroes import head_to_head
-from fivestack.sources.scratch import materialize
+from fivestack.sources.scratch import materialized
 
 # Every hero is credited with half a win over every other, which keeps all strengths finite.
 PRIOR_WINS = 0.5
 
-MAX_HEROES = 4096
+_TOLERANCE = 1e-8
+_HOPELESS_STEPS = 1000
+
+
+def _over_all_heroes(term: Callable, logs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each hero i, the sum over all j of ``term(logs[i] - logs[j]) * weights[j]``.
+
+    That is a smooth function of ``logs[i]``, so a few nodes give it to full precision.
+    """
+    low, high = logs.min() - 0.5, logs.max() + 0.5
+
+    def exactly(nodes: np.ndarray) -> np.ndarray:
+        return np.array([term(node - logs) @ weights for node in nodes])
+
+    return Chebyshev.interpolate(exactly, int(16 + 7 * (high - low)), [low, high])(logs)
+
+
+def _spread(lead: np.ndarray) -> np.ndarray:
+    return PRIOR_WINS / 2 / np.cosh(lead / 2) ** 2
+
+
+def _derivatives(wins: SparseMatrix, logs: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    """``kernels.win_derivatives`` for the recorded wins and the prior ones together."""
+    ones = np.ones(len(logs))
+    gradient = -PRIOR_WINS * _over_all_heroes(lambda lead: np.tanh(lead / 2), logs, ones)
+    diagonal = _over_all_heroes(_spread, logs, ones)
+    bend = diagonal * direction - _over_all_heroes(_spread, logs, direction)
+    recorded = wins.total(partial(kernels.win_derivatives, logs=logs, direction=direction))
+    return recorded + [gradient, diagonal, bend]
+
 
-_TOLERANCE = 1e-11
-_MAX_STEPS = 200
+def _newton_step(wins: SparseMatrix, logs: np.ndarray) -> np.ndarray:
+    """Solve for the step, to three digits, by conjugate gradients."""
+    step, direction = np.zeros((2, len(logs)))
+    residual, diagonal, _ = _derivatives(wins, logs, direction)
+    errors = []
+    while True:
+        residual -= residual.mean()
+        errors.append(residual @ (residual / diagonal))
+        if not errors[-1] > 1e-6 * errors[0]:
+            return step - step.mean()
+        direction = residual / diagonal + direction * errors[-1] / errors[-2:][0]
+        bend = _derivatives(wins, logs, direction)[2]
+        length = errors[-1] / (direction @ bend)
+        step, residual = step + length * direction, residual - length * bend
 
 
-def _log_strengths(wins: np.ndarray) -> np.ndarray:
-    """Maximise the likelihood of a matrix of wins by Newton's method. The result has mean 0."""
-    logs = np.zeros(len(wins))
-    for _ in range(_MAX_STEPS):
-        chance = 1 / (1 + np.exp(logs[None, :] - logs[:, None]))
-        gradient = (wins * chance.T - wins.T * chance).sum(axis=1)
-        spread = (wins + wins.T) * chance * chance.T
-        curvature = np.diag(spread.sum(axis=1)) - spread + spread.mean()
-        step = hero_matrix.invert_symmetric(curvature) @ gradient
+def _log_strengths(wins: SparseMatrix) -> np.ndarray:
+    """Maximise the likelihood by Newton's method. The result has mean 0."""
+    logs = np.zeros(len(wins.catalog))
+    for _ in range(_HOPELESS_STEPS):
+        step = _newton_step(wins, logs)
         longest = np.abs(step).max()
         logs += step / max(1.0, 2 * longest)
         if longest < _TOLERANCE:
-            break
-    return logs - logs.mean()
+            return logs - logs.mean()
+    raise ArithmeticError("the hero strengths did not converge")
 
 
-def hero_strengths(matches: DataFrame) -> DataFrame:
+def hero_strengths(matches: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
     """Each hero's ``strength`` from its head-to-head results; the geometric mean is 1.
 
     One pass reduces the matches to a table of wins per pair of heroes, on which the fit runs.
     """
-    meetings = materialize(head_to_head(matches).toDF("hero_id", "partner_id", "wins"), "meetings")
-    ids = meetings.select(F.explode(F.array("hero_id", "partner_id")))
-    catalog = hero_matrix.small_catalog(ids, MAX_HEROES)
-    if catalog is None:
-        raise ValueError(f"found over {MAX_HEROES} different hero ids; the records look corrupt")
-    wins = hero_matrix.collect_matrices(meetings, catalog)["wins"]
-    wins += PRIOR_WINS * (1 - np.eye(len(catalog)))
-    strengths = np.exp(_log_strengths(wins)) if len(catalog) else np.zeros(0)
-    table = pa.table({"hero_id": catalog, "strength": strengths})
+    with materialized(head_to_head(matches), "meetings") as meetings:
+        wins = SparseMatrix(meetings, max_local_cells)
+        strengths = np.exp(_log_strengths(wins)) if len(wins.catalog) else np.zeros(0)
+    table = pa.table({"hero_id": wins.catalog, "strength": strengths})
     return matches.sparkSession.createDataFrame(table)

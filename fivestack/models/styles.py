@@ -11,6 +11,7 @@ from fivestack.operators.accounts import hero_pools
 from fivestack.sources.scratch import materialize
 
 _ROUNDING_ERROR = 1e-12
+_HOPELESS_STEPS = 10_000
 
 
 def _with_distances(clustered: DataFrame) -> tuple[DataFrame, set[int]]:
@@ -38,8 +39,10 @@ def style_clusters(
     if accounts.isEmpty():
         clustered = accounts.withColumn("cluster_id", F.lit(0))
     else:
-        kmeans = KMeans(k=styles, maxIter=50, predictionCol="cluster_id")
+        kmeans = KMeans(k=styles, maxIter=_HOPELESS_STEPS, predictionCol="cluster_id")
         fits = [kmeans.setSeed(seed).fit(accounts) for seed in range(attempts)]
+        if any(fit.summary.numIter >= _HOPELESS_STEPS for fit in fits):
+            raise ArithmeticError("the playing styles did not converge")
         clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(accounts)
     measured, in_use = _with_distances(clustered)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fivestack.models import draft, embeddings, hero_matrix, strength, styles
+from fivestack.models import audiences, draft, embeddings, features, hero_matrix, strength, styles
 from fivestack.plans import models
 from fivestack.plans.models import CUTOFF
 from tests import brute_force
@@ -234,3 +234,51 @@ def test_best_partners_do_not_depend_on_the_catalog_fitting(spark, weighted_rows
             ("d", [], []),
         ],
     )
+
+
+@pytest.fixture(scope="module")
+def many_heroes() -> list[dict]:
+    """Heroes 1 to 5,000 in teams of their own, and the rarest, 9000, standing in for hero 4995."""
+    drafts = np.arange(1, 5001).reshape(-1, 2, 5).tolist()
+    drafts = drafts * 3 + [[[4991, 4992, 4993, 4994, 9000], drafts[0][0]]]
+    return [match(i, *sides, radiant_win=i % 7 > 1) for i, sides in enumerate(drafts)]
+
+
+def test_thousands_of_heroes_all_get_their_strength(table, many_heroes):
+    rated = strength.hero_strengths(table("match_records", many_heroes))
+    ids, s = np.array(sorted(tuples(rated))).T
+    wins = 0.5 * (1 - np.eye(5001, dtype=np.float32))
+    for record in many_heroes:
+        teams = sorted(brute_force.full_teams(record), key=lambda team: not team[1])
+        wins[np.ix_(*(np.searchsorted(ids, list(team[0])) for team in teams))] += 1
+    expected = ((wins + wins.T) * s[:, None] / (s[:, None] + s)).sum(axis=1)
+    assert np.allclose(wins.sum(axis=1, dtype=float), expected, rtol=1e-10, atol=0)
+
+
+def test_the_rarest_of_thousands_of_heroes_gets_its_substitute(table, many_heroes):
+    rows = tuples(embeddings.hero_embeddings(table("match_records", many_heroes)))
+    assert len(rows) == 5001 and np.allclose([np.linalg.norm(row[2]) for row in rows], 1)
+    assert max(rows)[3][0] == 4995
+
+
+def test_the_rarest_of_thousands_of_heroes_is_recommended(table):
+    pools = [[hero, hero + 1] * 3 for hero in range(1, 5001, 2)] + [[9000, 9001], [9000] * 5]
+    games = [match(1, [hero], [], [account]) for account, pool in enumerate(pools) for hero in pool]
+    advice = ranked_lists(audiences.recommend_heroes(table("match_records", games), CUTOFF))
+    assert len(advice) == 2501 and advice[2501] == [9001, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("max_local_cells", [0, 100])
+def test_a_sparse_product_is_the_same_in_tasks(spark, max_local_cells):
+    cells = spark.createDataFrame(
+        [(7, 3, 2.0), (3, 9, 1.0), (7, 9, -1.0)], "a INT, b INT, x DOUBLE"
+    )
+    product = hero_matrix.SparseMatrix(cells, max_local_cells).times(np.arange(6.0).reshape(3, 2))
+    assert product.tolist() == [[4, 5], [-4, -3], [0, 0]]
+
+
+@pytest.mark.parametrize("max_dense", [1, 100])
+def test_hero_vectors_do_not_depend_on_the_catalog_fitting(weighted_rows, max_dense):
+    vectors = dict(features.hero_vectors(weighted_rows, max_dense).collect())
+    assert vectors["b"].toArray().tolist() == [0, 1, 1, 0, 4, 0]
+    assert not vectors["c"].toArray().any()
