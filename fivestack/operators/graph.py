@@ -6,13 +6,14 @@ tables, where adaptive execution can split them.
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fivestack.operators import graph_kernels
-from fivestack.sources.scratch import Steps, materialize
+from fivestack.sources.scratch import Steps, materialize, materialized, new_path
 
 cloudpickle.register_pickle_by_value(graph_kernels)
 
@@ -80,51 +81,92 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, hops, source)`` for every node that ``sources`` reach; ties to the lowest source.
 
     Routes grow by at least one hop per step, and further wherever a task holds the next edges too.
-    The search ends when no node has found a better route.
+    After step k, the routes of up to k hops are final. They are set aside and the edges into them
+    dropped, so each step has less to read. The search ends when no node has found a better route.
     """
-    route = F.struct("hops", "source", "fresh")
+    route, hops, fresh = F.struct("hops", "source", "fresh"), F.col("hops"), F.col("fresh")
+    settled = new_path(edges.sparkSession, "settled")
+    routes, open_edges = Steps("routes"), Steps("edges")
     best = sources.withColumns({"hops": F.lit(0), "source": F.col("node"), "fresh": F.lit(True)})
-    while not (best := materialize(best, "routes")).where("fresh").isEmpty():
+    for step in count():
+        best = routes.advance(best)
+        is_over = best.where(fresh).isEmpty()
+        best.where((hops < step) | is_over).write.parquet(settled, mode="append")
+        if is_over:
+            break
+        final = best.where(hops == step).select(F.col("node").alias("neighbour"))
+        edges = open_edges.advance(
+            edges.select("node", "neighbour").join(final, "neighbour", "anti")
+        )
         best = (
-            edges.select("node", "neighbour")
-            .join(best, "node", "left")
+            edges.join(best, "node", "left")
             .mapInArrow(graph_kernels.shorter_routes, "node BIGINT, hops INT, source BIGINT")
             .withColumn("fresh", F.lit(True))
-            .unionByName(best.withColumn("fresh", F.lit(False)))
+            .unionByName(best.where(hops >= step).withColumn("fresh", F.lit(False)))
             .groupBy("node")
             .agg(F.min(route).alias("route"))
             .select("node", "route.*")
         )
-    return best.drop("fresh")
+    routes.release()
+    open_edges.release()
+    return edges.sparkSession.read.schema(best.schema).parquet(settled).drop("fresh")
 
 
-def _vote(edges: DataFrame, members: DataFrame, downwards: bool) -> DataFrame:
-    """Move each node to the group it is tied to most, if that lies in the allowed direction."""
+def vote(edges: DataFrame, members: DataFrame, voters: DataFrame) -> DataFrame:
+    """For each voter, the ``best`` group to be in and the weight that ``held`` it in its own.
+
+    ``members`` has the ``(node, leader)`` of all nodes, ``voters`` of those that ``edges`` start
+    from. A tie goes to the node's own group, and then to the highest label.
+    """
     heard = edges.join(members.toDF("neighbour", "leader"), "neighbour").drop("neighbour")
-    held = members.withColumn("own", F.col("leader"))
-    standing = F.struct(F.coalesce("weight", F.lit(0)), F.col("own").isNotNull(), "leader")
-    own, best = F.col("own"), F.col("best")
-    allowed = F.least(own, best) if downwards else F.greatest(own, best)
+    is_own, weight = F.col("own").isNotNull(), F.coalesce("weight", F.lit(0))
     return (
-        heard.unionByName(held, allowMissingColumns=True)
+        heard.unionByName(voters.withColumn("own", F.col("leader")), allowMissingColumns=True)
         .groupBy("node", "leader")
         .agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
         .groupBy("node")
-        .agg(F.max("own").alias("own"), F.max(standing)["leader"].alias("best"))
-        .select("node", allowed.alias("leader"), (own != best).alias("restless"))
+        .agg(
+            F.max("own").alias("leader"),
+            F.max(F.struct(weight, is_own, "leader"))["leader"].alias("best"),
+            F.max(F.when(is_own, weight)).alias("held"),
+        )
     )
 
 
-def label_propagation(edges: DataFrame, max_steps: int = 20) -> DataFrame:
+def _after_moves(edges: DataFrame, votes: DataFrame, moves: Column, steps: Steps) -> DataFrame:
+    """Write the votes once some nodes have moved. Only they and their neighbours vote again."""
+    leader = F.when(moves, F.col("best")).otherwise(F.col("leader"))
+    members = votes.select("node", leader.alias("leader"))
+    movers = votes.where(moves).select("node")
+    around = movers.union(edges.join(movers, "node").select("neighbour")).distinct()
+    with materialized(members.join(around, "node"), "voters") as voters:
+        revised = vote(edges.join(voters, "node", "left_semi"), members, voters)
+        return steps.advance(revised.unionByName(votes.join(voters, "node", "left_anti")))
+
+
+def label_propagation(edges: DataFrame) -> DataFrame:
     """``(node, group_id, group_size)`` for densely tied groups, given an integer edge ``weight``.
 
-    Nodes may move only to lower labels in one step and only to higher ones in the next, which
-    keeps neighbours from swapping labels for ever. The outcome does not depend on row order.
+    In the end no node is tied more to another group than to its own. At first, nodes move to lower
+    labels in one step and to higher ones in the next, as long as that raises the total weight
+    inside groups. After that, lots decide in each step which groups may lose members and which gain
+    them, so that every move raises that total. It is bounded, so the moves must end. The outcome
+    does not depend on row order.
     """
+    leader, best, steps = F.col("leader"), F.col("best"), Steps("labels")
     members = edges.select("node", F.col("node").alias("leader")).distinct()
-    for step in range(max_steps):
-        voted = materialize(_vote(edges, members, downwards=step % 2 == 0), "labels")
-        members = voted.drop("restless")
-        if voted.where("restless").isEmpty():
+    votes, cohesions, is_rising = steps.advance(vote(edges, members, members)), [-1, -1], True
+    for step in count():
+        restless, cohesion = votes.agg(F.count_if(best != leader), F.sum("held")).first()
+        if not restless:
             break
-    return name_groups(members)
+        is_rising = is_rising and cohesion > cohesions[-2]
+        cohesions.append(cohesion)
+        if is_rising:
+            moves = best > leader if step % 2 else best < leader
+        else:
+            moves = (F.xxhash64(F.lit(step), leader) < 0) & (F.xxhash64(F.lit(step), best) >= 0)
+        votes = _after_moves(edges, votes, moves, steps)
+    named = name_groups(votes.select("node", "leader"))
+    steps.release()
+    return named

@@ -7,7 +7,7 @@ import pytest
 
 from fivestack.operators import graph, teammates
 from fivestack.plans import players
-from fivestack.sources.scratch import materialize
+from fivestack.sources.scratch import Steps, materialize
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
 from tests.samples import match, read_rows
@@ -70,3 +70,38 @@ def test_communities_split_the_largest_component(spark, regular):
     assert all(sizes[community] == size for _, community, size in rows)
     assert all(component[account] == component[community] for account, community, _ in rows)
     assert max(sizes.values()) < max(Counter(component.values()).values()) / 5
+
+
+@pytest.mark.parametrize(
+    "links",
+    [
+        [(i, i + 1, i + 1) for i in range(24)],
+        [(i, j, 1) for i in range(0, 12, 2) for j in range(1, 12, 2) if (i * j + i) % 5],
+    ],
+    ids=["a chain that needs over twenty steps", "two sides that could swap labels"],
+)
+def test_communities_end_only_when_no_node_wants_to_move(spark, links):
+    rows = links + [(other, node, weight) for node, other, weight in links]
+    edges = spark.createDataFrame(rows, "node BIGINT, neighbour BIGINT, weight BIGINT")
+    found = graph.label_propagation(materialize(edges.coalesce(1), "edges"))
+    group, ties = dict(tuples(found.drop("group_size"))), defaultdict(Counter)
+    for node, other, weight in rows:
+        ties[node][group[other]] += weight
+    assert all(own[group[node]] == max(own.values()) for node, own in ties.items())
+
+
+def test_each_step_of_a_search_has_fewer_edges(spark, monkeypatch):
+    links = [(node, node // 2) for node in range(2, 64)]
+    rows = links + [link[::-1] for link in links]
+    edges, sizes = spark.createDataFrame(rows, "node BIGINT, neighbour BIGINT"), []
+
+    class CountingSteps(Steps):
+        def advance(self, frame):
+            state = super().advance(frame)
+            sizes.extend([state.count()] if "neighbour" in state.columns else [])
+            return state
+
+    monkeypatch.setattr(graph, "Steps", CountingSteps)
+    routes = graph.nearest_sources(edges, spark.range(1, 2).toDF("node"))
+    assert_same_rows(routes, [(node, node.bit_length() - 1, 1) for node in range(1, 64)])
+    assert len(sizes) > 1 and sizes == sorted(set(sizes), reverse=True)
