@@ -14,6 +14,7 @@ from fivestack.operators.matches import drop_coop_lobbies, hero_games, keep_date
 from fivestack.operators.ranking import top_per_group
 from fivestack.operators.tally import tally
 from fivestack.schema import ABANDONED_STATUS, NO_HERO, PUBLIC_LOBBY, SLOTS
+from fivestack.sources.scratch import materialize
 
 
 def hero_tally(matches: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
@@ -64,15 +65,15 @@ def clean_game_win_rate(matches: DataFrame) -> DataFrame:
         & ~F.array_contains(statuses, ABANDONED_STATUS)
     )
     picks = F.struct(heroes.alias("hero_id"), F.col("players.player_slot").alias("player_slot"))
-    # Unclean rows stay until the latest version is known, since they supersede clean older ones.
-    versions = matches.select(
-        "match_id", "match_seq_num", "radiant_win", F.when(is_clean, picks).alias("players")
-    ).distinct()
-    recency = F.rank().over(Window.partitionBy("match_id").orderBy(F.desc("match_seq_num")))
+    version = ["match_id", "match_seq_num"]
+    # Unclean rows count here, since they supersede clean older ones. The table is written so that
+    # adaptive execution can split the join on a version that very many rows share.
+    latest = matches.groupBy("match_id").agg(F.max("match_seq_num").alias("match_seq_num"))
     won = players.has_won(F.col("player_slot"), F.col("radiant_win"))
     return (
-        versions.withColumn("recency", recency)
-        .where(F.col("recency") == 1)
+        matches.where(is_clean)
+        .select(*version, "radiant_win", picks.alias("players"))
+        .join(materialize(latest, "latest-versions"), version, "left_semi")
         .select("*", F.inline(players.player_fields("hero_id", "player_slot")))
         .groupBy("match_id", "hero_id")
         .agg(F.bool_or(won).alias("won"))

@@ -30,7 +30,8 @@ def per_account(rows: DataFrame, compute: Callable[[DataFrame, bool], DataFrame]
     if busy.isEmpty():
         return compute(rows.repartition("account_id"), False)
     ordinary = rows.join(busy, "account_id", "left_anti").repartition("account_id")
-    return compute(ordinary, False).union(compute(rows.join(busy, "account_id", "left_semi"), True))
+    busy_rows = materialize(rows.join(busy, "account_id", "left_semi"), "busy-rows")
+    return compute(ordinary, False).union(compute(busy_rows, True))
 
 
 def _sum_before(amount: Column, keys: Sequence[str], order: Sequence[str]) -> Column:

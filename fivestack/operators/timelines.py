@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fivestack.functions import times
@@ -16,12 +16,15 @@ from fivestack.operators.matches import (
     keep_timed,
 )
 from fivestack.schema import NO_HERO
+from fivestack.sources.scratch import materialize
 
 # A player's form starts from an imagined record of ten games, half of them won.
 FORM_PRIOR_GAMES = 10
 HIGH_SKILL = 0.55
 LOW_SKILL = 0.45
 
+_SALTS = 4096
+
 
 def _streaks(games: DataFrame, busy: bool) -> DataFrame:
     won, length = F.col("won"), F.col("length")
@@ -82,16 +85,15 @@ def sessions(matches: DataFrame, break_seconds: int = 1800) -> DataFrame:
     return per_account(spans, partial(_sessions, break_seconds=break_seconds))
 
 
-def _results(games: DataFrame, *keys: str) -> DataFrame:
-    """Per account, sequence number and ``keys``: whether any copy ``won`` or ``lost``, as 0/1."""
+def _outcomes() -> list[Column]:
+    """Whether any copy of a game was ``won``, and whether any was ``lost``, as 0 or 1."""
     won = F.col("won")
-    return games.groupBy("account_id", "match_seq_num", *keys).agg(
-        F.max(won.cast("int")).alias("won"), F.max((~won).cast("int")).alias("lost")
-    )
+    return [F.max(won.cast("int")).alias("won"), F.max((~won).cast("int")).alias("lost")]
 
 
 def _practice(games: DataFrame, busy: bool) -> DataFrame:
-    results = _results(games, "hero_id").withColumn("games", F.col("won") + F.col("lost"))
+    results = games.groupBy("account_id", "match_seq_num", "hero_id").agg(*_outcomes())
+    results = results.withColumn("games", F.col("won") + F.col("lost"))
     practised = totals_before(results, ["account_id", "hero_id"], {"before": F.col("games")}, busy)
     return practised.select("hero_id", "before", "games", F.col("won").alias("wins"))
 
@@ -107,18 +109,26 @@ def experience_curve(matches: DataFrame) -> DataFrame:
     )
 
 
-def _forms(games: DataFrame, busy: bool) -> DataFrame:
-    """One row per account and match, with the account's ``form`` before that match."""
-    # Ids that share a sequence number are one result, which the last of their rows carries.
-    peers = Window.partitionBy("account_id", "match_seq_num")
-    is_last = (F.col("match_id") == F.max("match_id").over(peers)).cast("int")
-    results = _results(games, "match_id").withColumns(
-        {name: F.max(name).over(peers) * is_last for name in ("won", "lost")}
-    )
+def forms_before(games: DataFrame, busy: bool) -> DataFrame:
+    """One row per account and match, with the account's ``form`` before that match.
+
+    Ids that share a sequence number are one result. A busy account may have any number of them, so
+    there they are salted and joined back instead of being carried along.
+    """
+    keys = ["account_id", "match_seq_num"]
+    ids = [] if busy else [F.collect_set("match_id").alias("match_ids")]
     amounts = {"wins": F.col("won"), "games": F.col("won") + F.col("lost")}
-    records = totals_before(results, ["account_id"], amounts, busy, ties=["match_id"])
+    records = totals_before(games.groupBy(keys).agg(*_outcomes(), *ids), keys[:1], amounts, busy)
     form = (F.col("wins") + FORM_PRIOR_GAMES / 2) / (F.col("games") + FORM_PRIOR_GAMES)
-    return records.select("match_id", "match_seq_num", form.alias("form"))
+    forms = records.withColumn("form", form)
+    if busy:
+        salted = games.withColumn("salt", F.pmod(F.hash("match_id"), _SALTS))
+        seats = materialize(salted.select(*keys, "salt", "match_id").distinct(), "busy-seats")
+        copies = forms.join(seats.drop("match_id").distinct(), keys)
+        forms = seats.join(copies, [*keys, "salt"])
+    else:
+        forms = forms.withColumn("match_id", F.explode("match_ids"))
+    return forms.select("match_id", "match_seq_num", "form")
 
 
 def skill_tags(matches: DataFrame) -> DataFrame:
@@ -133,7 +143,7 @@ def skill_tags(matches: DataFrame) -> DataFrame:
         .otherwise("normal")
     )
     return (
-        per_account(account_games(matches), _forms)
+        per_account(account_games(matches), forms_before)
         .unionByName(every_match, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(F.count("form").alias("accounts"), F.avg("form").alias("skill"))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fivestack.operators import parsing, reports
+from fivestack.operators import histories, parsing, reports
 from fivestack.plans.catalog import QUERIES
 from fivestack.sources.tables import MATCH_LINES
 from tests.compare import physical_plan
@@ -59,3 +59,13 @@ def test_the_fifth_pick_report_is_sorted_without_another_shuffle(spark, regular)
 @pytest.mark.parametrize("name", ["top_players_per_hero", "top_lineups", "best_fifth_picks"])
 def test_leaderboards_are_cut_before_their_shuffle(spark, regular, name):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(QUERIES[name](spark, regular)))
+
+
+@pytest.mark.parametrize(
+    "name", ["player_streaks", "player_sessions", "hero_experience_curve", "match_skill_tags"]
+)
+def test_busy_accounts_cost_the_final_plan_no_further_scan(spark, regular, monkeypatch, name):
+    usual_scans = physical_plan(QUERIES[name](spark, regular)).count("match_records.parquet")
+    monkeypatch.setattr(histories, "MAX_ORDINARY_ROWS", 100)
+    plan = physical_plan(QUERIES[name](spark, regular))
+    assert "/busy-" in plan and plan.count("match_records.parquet") == usual_scans

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fivestack.models import ratings
-from fivestack.operators import audits, graph, histories
+from fivestack.operators import audits, graph, heroes, histories, timelines
+from fivestack.operators.matches import account_games
 from fivestack.plans import audits_sql
 from fivestack.session import scoped_settings
+from fivestack.sources import scratch
 from fivestack.sources.archive import read_range_blocks, write_range_blocks
 from fivestack.sources.scratch import materialize
-from fivestack.sources.tables import MATCH_LINES
+from fivestack.sources.tables import MATCH_LINES, write_table
 from fivestack.streaming import monitors
 from tests import brute_force, samples
 from tests.compare import assert_same_rows, physical_plan, run_sql, tuples
@@ -31,16 +33,16 @@ def as_if_large(spark):
         yield
 
 
-def record_plans(monkeypatch, module) -> list[str]:
-    """Collect the final plan of every intermediate table that a module writes."""
+def record_plans(monkeypatch) -> list[str]:
+    """Collect the final plan of every intermediate table that is written from now on."""
     plans = []
 
-    def recording(frame, *args, **options):
+    def recording(frame, *args):
         frame.collect()
         plans.append(physical_plan(frame))
-        return materialize(frame, *args, **options)
+        return write_table(frame, *args)
 
-    monkeypatch.setattr(module, "materialize", recording)
+    monkeypatch.setattr(scratch, "write_table", recording)
     return plans
 
 
@@ -94,7 +96,7 @@ def test_a_busy_accounts_history_is_summed_by_many_tasks(spark):
 def test_the_edges_of_a_hub_are_joined_by_many_tasks(spark, monkeypatch):
     spokes = spark.range(1, 20_000, numPartitions=4).select(F.lit(0).cast("long"), "id")
     both_ways = spokes.union(spokes.select(spokes.columns[::-1])).toDF("node", "neighbour")
-    edges, plans = materialize(both_ways, "edges"), record_plans(monkeypatch, graph)
+    edges, plans = materialize(both_ways, "edges"), record_plans(monkeypatch)
     components = graph.connected_components(edges)
     assert tuples(components.drop("node").distinct()) == [(0, 20_000)]
     assert any("skew=true" in plan for plan in plans)
@@ -109,7 +111,33 @@ def test_the_edges_of_a_hub_are_joined_by_many_tasks(spark, monkeypatch):
 def test_the_games_of_a_shared_account_are_rated_by_many_tasks(table, monkeypatch):
     weeks = [datetime(2024, 1, 1), datetime(2024, 1, 8)]
     records = [samples.match(i, accounts=[0, i + 1], start_time=weeks[i % 2]) for i in range(9000)]
-    plans = record_plans(monkeypatch, ratings)
+    plans = record_plans(monkeypatch)
     rated = ratings.weekly_ratings(table("match_records", records).repartition(6))
     assert_same_rows(rated, brute_force.weekly_ratings(records))
     assert "skew=true" in plans[-1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_differing_rows_of_one_version_are_joined_by_many_tasks(table):
+    hot = [samples.match(0, radiant=(1, 2, 3, 4, 100 + i)) for i in range(3000)]
+    outdated = [samples.match(0, radiant=(1, 2, 3, 4, 99), match_seq_num=-1)]
+    records = hot + outdated + [samples.match(i) for i in range(1, 6001)]
+    rates = heroes.clean_game_win_rate(table("match_records", records).repartition(6))
+    games = {row["hero_id"]: row["games"] for row in rates.collect()}
+    assert (games[1], games[5], games[100], games.get(99), len(games)) == (
+        6001, 6000, 1, None, 3010
+    )
+    assert "skew=true" in physical_plan(rates)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_ids_under_one_number_of_a_busy_account_are_tagged_by_many_tasks(table, monkeypatch):
+    monkeypatch.setattr(histories, "MAX_ORDINARY_ROWS", 1000)
+    hot = [samples.match(i, accounts=[7], match_seq_num=6000) for i in range(6000, 9000)]
+    records = hot + [samples.match(i, accounts=[7]) for i in range(6000)]
+    matches = table("match_records", records)
+    skills = timelines.skill_tags(matches).select("match_id", "skill")
+    assert_same_rows(skills, [(i, (min(i, 6000) + 5) / (min(i, 6000) + 10)) for i in range(9000)])
+    forms = histories.per_account(account_games(matches), timelines.forms_before)
+    placed = tuples(forms.select("match_seq_num", F.spark_partition_id()))
+    assert len({task for number, task in placed if number == 6000}) > 4
