@@ -4,6 +4,8 @@ Keys are case-sensitive, undeclared keys are skipped, and null fits every type.
 unquoted whole number that fits its type.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from fivestack.functions.binding import let
 
 _UNREADABLE = "_unreadable"
 
+# Closes the wrapper around a text. No text can know it, so none can close the wrapper early.
+_SEAL = secrets.randbits(63)
+
 # Stating the mode also keeps Spark from pruning unused fields, which would hide their wrong types.
 _OPTIONS = {
     "mode": "PERMISSIVE",
@@ -48,12 +53,13 @@ def starts_with_object(text: Column) -> Column:
 
 def _boxed_value(text: Column, data_type: str) -> Column:
     """A one-element array of the value, or null. The wrapping makes trailing text an error."""
-    wrapped = F.concat(F.lit('{"box":['), text, F.lit('],"closed":true}'))
+    wrapped = F.concat(F.lit('{"box":['), text, F.lit(f'],"seal":{_SEAL}}}'))
 
     def box(row: Column) -> Column:
-        return F.when(succeeded(row) & row["closed"] & (F.size(row["box"]) == 1), row["box"])
+        is_sealed = succeeded(row) & (row["seal"] == _SEAL)
+        return F.when(is_sealed & (F.size(row["box"]) == 1), row["box"])
 
-    return let(attempt(wrapped, f"box ARRAY<{data_type}>, closed BOOLEAN"), box)
+    return let(attempt(wrapped, f"box ARRAY<{data_type}>, seal BIGINT"), box)
 
 
 def whole_value(text: Column, data_type: str) -> Column:
