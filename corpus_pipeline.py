@@ -35,9 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts without a letter, and those that no language of the corpus probably explains.
 
     A row's own ``lang``, null or not, plays no part in judging it. If no row names a language,
-    none is known and nothing stays.
+    every text with a letter stays.
     """
-    languages = language.fit_languages(for_training(docs))
+    if not (languages := language.fit_languages(for_training(docs))):
+        return docs.where(language.has_letter())
     identified = language.identify_languages(_boxed(docs), languages)
     return identified.where(F.col("score") >= language.MIN_SCORE).select("row.*")
 

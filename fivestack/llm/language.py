@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fivestack.llm.frames import whole_text, with_kernel_columns
@@ -17,6 +17,11 @@ MIN_SCORE = 0.5
 _ALL_REFERENCES_BYTES = 2**22
 
 
+def has_letter() -> Column:
+    """Whether ``text`` has a letter of any script."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _draw(examples: DataFrame, rows_per_language: int, max_rows: int) -> DataFrame:
     """``(lang, lot)`` of the texts with the lowest lots, taken from each language in turn."""
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
@@ -48,7 +53,7 @@ def fit_languages(
     """
     examples = (
         docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .where(F.col("lang").isNotNull() & has_letter())
         .withColumn("lot", F.xxhash64("text"))
     )
     with materialized(_draw(examples, rows_per_language, max_training_rows), "drawn") as drawn:

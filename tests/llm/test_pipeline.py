@@ -59,6 +59,12 @@ def test_the_language_stage_drops_texts_without_letters(spark, planted):
     assert dropped_ids(*run_stage(spark, planted, "language")) == [*BLANK, LETTERLESS]
 
 
+def test_the_language_stage_keeps_texts_if_no_language_is_named(spark):
+    docs = frame(spark, DOCUMENTS, [(1, "ta ro", None, None), (2, "12", None, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_the_duplicate_stage_drops_copies_and_repeated_rows(spark, planted):
     assert dropped_ids(*run_stage(spark, planted, "near_duplicates")) == [*range(30, 35), *COPIES]
 
