@@ -3,31 +3,62 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fivestack.llm.kernels.ragged import slices
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
+
+def _in_little_memory(spark: SparkSession, task: Callable[[Iterator], Iterator]) -> Callable:
+    """Make a task over Arrow batches fit beside a full heap on a small executor.
+
+    Spark's default batches hold tens of megabytes of text, in several copies outside the heap, so a
+    session that has not chosen their size gets smaller ones. Workers outlive their tasks, so they
+    also hand freed memory back when they are done.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def run_and_release(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run_and_release
+
+
+def map_batches(rows: DataFrame, kernel: Callable, columns: StructType | str) -> DataFrame:
+    """``mapInArrow`` in small batches, for wide rows or kernels that need room."""
+    return rows.mapInArrow(_in_little_memory(rows.sparkSession, kernel), columns)
+
 
 def with_kernel_columns(
     rows: DataFrame, kernel: Callable[[pa.Array], list], argument: Column, columns: str
 ) -> DataFrame:
     """Add the ``columns`` (DDL) that ``kernel`` computes from ``argument``, without a shuffle.
 
-    The kernel gets a few megabytes at a time and returns one array per column. Nothing but its
+    The kernel gets about a megabyte at a time and returns one array per column. Nothing but its
     argument is sent to Python, and a later filter does not run it again. Columns that have the
     same name as a new one are replaced.
     """
     result = StructType.fromDDL(columns)
     names = result.names
 
-    @F.arrow_udf(result)
-    def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for values in slices(batch):
                 yield pa.StructArray.from_arrays(kernel(values), names)
 
+    task = _in_little_memory(rows.sparkSession, results)
+
+    @F.arrow_udf(result)
+    def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return task(batches)
+
     others = [_quoted(name) for name in rows.drop(*names).columns]
     return rows.select(*others, F.inline(F.array(run_kernel(argument))))
 

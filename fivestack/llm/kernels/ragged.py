@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_LENGTH = 2**21
+SLICE_LENGTH = 2**20
 
 
 def offsets_of(lengths) -> np.ndarray:

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fivestack.llm.frames import map_batches
 from fivestack.llm.kernels.linking import Matcher, compare_pairs, span_tiles
 from fivestack.sources.scratch import materialize, materialized
 
@@ -29,7 +30,8 @@ def _compare_with_pivots(followers: DataFrame, payloads: DataFrame, matcher: Mat
         .join(payloads, "node")
         .join(payloads.toDF("pivot", "pivot_payload"), "pivot")
         .select("node", "pivot", size.alias("bytes"), "payload", "pivot_payload")
-        .mapInArrow(
+        .transform(
+            map_batches,
             partial(compare_pairs, matcher=matcher),
             "node BIGINT, pivot BIGINT, bytes INT, linked BOOLEAN",
         )
@@ -96,8 +98,8 @@ def spanning_links(
     beyond_pairs = followers.where("size > 2").select("group", "node", "pivot")
     with materialized(beyond_pairs.join(verdicts, ["node", "pivot"]), "judged") as judged:
         unsettled = materialize(_open_members(judged), "open-members")
-    late_links = _tiles(unsettled, payloads, block_bytes).mapInArrow(
-        partial(span_tiles, matcher=matcher), "node BIGINT, neighbour BIGINT"
+    late_links = _tiles(unsettled, payloads, block_bytes).transform(
+        map_batches, partial(span_tiles, matcher=matcher), "node BIGINT, neighbour BIGINT"
     )
     links = materialize(late_links.union(verdicts.where("linked").select("node", "pivot")), "links")
     return links.union(links.select("neighbour", "node"))

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fivestack.llm.frames import broadcast_if_few, whole_text, with_kernel_columns
+from fivestack.llm.frames import broadcast_if_few, map_batches, whole_text, with_kernel_columns
 from fivestack.llm.kernels import minhash
 from fivestack.llm.linking import BLOCK_BYTES, spanning_links
 from fivestack.operators.graph import component_leaders
@@ -53,8 +53,8 @@ def _shared_postings(nodes: DataFrame) -> DataFrame:
     A task that has a key again knows that it is shared, so such postings are salted by node. Only
     one posting per batch goes to the place where a hot key is counted.
     """
-    postings = nodes.select("node", "signature").mapInArrow(
-        minhash.postings, "group BIGINT, node BIGINT, company TINYINT"
+    postings = nodes.select("node", "signature").transform(
+        map_batches, minhash.postings, "group BIGINT, node BIGINT, company TINYINT"
     )
     salt = F.when(F.col("company") == minhash.AGAIN, F.col("node"))
     counted = postings.withColumn("holders", F.count("*").over(Window.partitionBy("group", salt)))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fivestack.llm.frames import whole_text, with_kernel_columns
+from fivestack.llm.frames import map_batches, whole_text, with_kernel_columns
 from fivestack.llm.kernels import random_indexing
 from fivestack.llm.kernels.network import Network, fit_network
 
@@ -31,9 +31,9 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     """Word vectors from every ``text``. The sums are integers, so their order has no effect."""
     stripes = (
         docs.select(whole_text().alias("text"))
-        .mapInArrow(random_indexing.context_sums, random_indexing.STRIPE_COLUMNS)
+        .transform(map_batches, random_indexing.context_sums, random_indexing.STRIPE_COLUMNS)
         .repartition("stripe")
-        .mapInArrow(random_indexing.add_stripes, random_indexing.STRIPE_COLUMNS)
+        .transform(map_batches, random_indexing.add_stripes, random_indexing.STRIPE_COLUMNS)
     )
     return random_indexing.word_vectors(stripes.toArrow().to_batches())
 

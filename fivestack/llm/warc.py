@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fivestack.llm.frames import map_batches
 from fivestack.llm.kernels import warc_records
 from fivestack.llm.kernels.warc_records import GAP
 from fivestack.sources import files
@@ -78,8 +79,8 @@ def write_archives(
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     build = partial(warc_records.build_members, date=date, archive_bytes=archive_bytes)
-    members = plan_records(pages, min_revisit_bytes).mapInArrow(
-        build, from_arrow_schema(warc_records.MEMBERS)
+    members = plan_records(pages, min_revisit_bytes).transform(
+        map_batches, build, from_arrow_schema(warc_records.MEMBERS)
     )
     writer = members.select("segment", F.col("member").cast("string")).write.partitionBy("segment")
     writer.mode("errorifexists").text(path, compression="none", lineSep=warc_records.MEMBER_END)
@@ -96,8 +97,8 @@ def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     reader = spark.read.format("binaryFile")
     archives = reader.load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return archives.select("path", "content").mapInArrow(
-        warc_records.salvage_files, from_arrow_schema(warc_records.SPANS)
+    return archives.select("path", "content").transform(
+        map_batches, warc_records.salvage_files, from_arrow_schema(warc_records.SPANS)
     )
 
 
