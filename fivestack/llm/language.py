@@ -23,13 +23,16 @@ def has_letter() -> Column:
 
 
 def _draw(examples: DataFrame, rows_per_language: int, max_rows: int) -> DataFrame:
-    """``(lang, lot)`` of the texts with the lowest lots, taken from each language in turn."""
+    """``(lang, lot)`` of the sampled texts, taken from each language in turn.
+
+    A language's texts are hashed into slots, and the lowest lot of each slot wins. That is a plain
+    aggregation, so the window sees at most ``rows_per_language`` rows of even a dominant language.
+    """
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     return (
-        examples.select("lang", "lot")
-        .distinct()
+        examples.groupBy("lang", F.pmod("lot", rows_per_language).alias("slot"))
+        .agg(F.min("lot").alias("lot"))
         .withColumn("place", place)
-        .where(F.col("place") <= rows_per_language)
         .orderBy("place", "lot", "lang")
         .limit(max_rows)
     )
