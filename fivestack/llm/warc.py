@@ -16,6 +16,7 @@ from fivestack.llm.frames import map_batches
 from fivestack.llm.kernels import warc_records
 from fivestack.llm.kernels.warc_records import GAP
 from fivestack.sources import files
+from fivestack.sources.scratch import materialize
 from fivestack.sources.tables import write_table
 
 MIN_REVISIT_BYTES = 100
@@ -117,11 +118,9 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     which spreads them evenly, and adaptive execution splits the revisits of a popular response.
     """
     wanted = records.select(F.col("refers_to_id").alias("record_id")).distinct()
-    responses = (
-        records.join(wanted, "record_id", "left_semi")
-        .select("record_id", "page_id", *inherited)
-        .distinct()
-    )
+    responses = records.join(wanted, "record_id", "left_semi")
+    responses = responses.select("record_id", "page_id", *inherited).distinct()
+    responses = materialize(responses, "responses")
     is_revisit = F.col("own.refers_to_id").isNotNull()
     key = F.coalesce("own.refers_to_id", "own.record_id")
 
