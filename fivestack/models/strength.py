@@ -57,7 +57,8 @@ def _newton_step(wins: SparseMatrix, logs: np.ndarray) -> np.ndarray:
     residual, diagonal, _ = _derivatives(wins, logs, direction)
     errors = []
     while True:
-        residual -= residual.mean()
+        # The residual sums to zero but for rounding, which comes from the most played heroes.
+        residual -= diagonal * residual.sum() / diagonal.sum()
         errors.append(residual @ (residual / diagonal))
         if not errors[-1] > 1e-6 * errors[0]:
             return step - step.mean()

@@ -49,6 +49,12 @@ def test_strengths_stay_finite_when_one_team_always_wins(table):
     assert s[1] / s[20] == pytest.approx(2000.5 / 0.5)
 
 
+def test_strengths_are_the_same_when_tasks_sum_the_meetings(table):
+    matches = table("match_records", [match(i, radiant_win=i > 0) for i in range(3)])
+    s = dict(tuples(strength.hero_strengths(matches, max_local_cells=0)))
+    assert s[1] / s[20] == pytest.approx(2.5 / 1.5)
+
+
 def test_weekly_ratings_equal_a_replay(spark, dataset):
     expected = brute_force.weekly_ratings(read_rows(dataset, "match_records"))
     assert_same_rows(models.player_weekly_ratings(spark, dataset), expected)
