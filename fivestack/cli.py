@@ -14,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fivestack.jobs import archiving, reports, summaries, upkeep
+from fivestack.jobs import archiving, leagues, reports, summaries, upkeep
 from fivestack.jobs.result import JobResult
 from fivestack.plans.catalog import QUERIES
 from fivestack.session import build_session
@@ -39,6 +39,9 @@ JOBS = {
     "save-pending": archiving.save_pending,
     "resume-archive": archiving.resume_archive,
     "feed-to-win-rate": archiving.feed_to_win_rate,
+    "inventory": archiving.take_inventory,
+    "plan-downloads": archiving.plan_downloads,
+    "league-standings": leagues.league_standings,
     "convert": upkeep.convert,
     "quarantine": upkeep.quarantine,
     "compact": upkeep.compact,
@@ -72,6 +75,7 @@ _PARAMETERS = {
     "summary": (str, "folder of the stored summary"),
     "output": (str, "folder to create"),
     "load_id": (str, "name of this load; a name that was used before is skipped"),
+    "collectors": (int, "how many collectors share the work"),
     "block_size": (int, "sequence numbers per block"),
     "landed_before": (datetime.fromisoformat, "use only pages that landed before this UTC time"),
 }

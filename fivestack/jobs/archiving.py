@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from fivestack.functions import times
 from fivestack.jobs.reports import write_report
 from fivestack.jobs.result import JobResult, finish
-from fivestack.operators import feed, parsing, reports
+from fivestack.operators import feed, parsing, planning, reports
 from fivestack.operators.ranges import block_lines, pending_ranges, progress_on, select_seq_ranges
 from fivestack.sources import files
 from fivestack.sources.archive import BOUNDS, read_range_blocks, write_range_blocks
 from fivestack.sources.range_list import RANGE_COLUMNS, open_worklist, read_ranges, save_worklist
-from fivestack.sources.scratch import materialized
+from fivestack.sources.scratch import materialize, materialized
 from fivestack.sources.tables import FEED_PAGES, write_table
 
 
@@ -116,3 +116,46 @@ def feed_to_win_rate(spark: SparkSession, pages: str, ranges: str, output: str)
     checks = {f"archive_{name}": verdict[name] for name in ("malformed", "duplicate_ids")}
     rates = reports.WIN_RATE.rows(written.rows)
     return finish("feed_to_win_rate", rates, {**checks, **written.counters})
+
+
+def take_inventory(spark: SparkSession, pages: str, ranges: str, output: str) -> JobResult:
+    """Archive the ranges in order, and say which are filled, empty, stopped in or not reached.
+
+    ``output`` gets the folders ``archive`` and ``worklist``, from which a later run can resume.
+    """
+    archive, worklist = f"{output}/archive", f"{output}/worklist"
+    save_worklist(read_ranges(spark, ranges), worklist)
+    run = resume_archive(spark, pages, worklist, archive)
+    unfinished = F.col("finished_in_run").isNull()
+    stop = run.rows.where(unfinished).agg(F.min("range_ord")).first()[0]
+    is_stop = F.col("range_ord") == F.lit(stop)
+    has_block = F.format_string("block=matches_%d-%d", *BOUNDS).isin(
+        files.list_names(spark, archive)
+    )
+    state = F.when(is_stop, "stopped").when(unfinished, "not_reached")
+    lines = read_range_blocks(spark, archive).groupBy(*BOUNDS).count()
+    inventory = run.rows.join(lines, list(BOUNDS), "left").select(
+        *RANGE_COLUMNS,
+        state.when(F.col("count") > 0, "filled").otherwise("empty").alias("state"),
+        F.when(has_block, F.coalesce("count", F.lit(0))).alias("line_count"),
+        F.when(is_stop, F.lit(run.counters.get("stopped_next_seq"))).cast("long").alias("next_seq"),
+    )
+    return finish("take_inventory", inventory, {**run.counters, "all_finished": int(stop is None)})
+
+
+def plan_downloads(
+    spark: SparkSession, pages: str, ranges: str, output: str, collectors: int = 4
+) -> JobResult:
+    """Share the wanted numbers that are still unfetched evenly, as one range file per collector."""
+    files.require_absent(spark, output)
+    runs = planning.open_runs(FEED_PAGES.read(spark, pages), read_ranges(spark, ranges))
+    shares = materialize(planning.share_runs(runs, collectors), "shares")
+    pair = F.when(F.col("numbers") > 0, F.array(*BOUNDS))
+    document = F.to_json(F.struct(F.sort_array(F.collect_list(pair)).alias("ranges")))
+    everyone = shares.unionByName(
+        spark.range(collectors).toDF("collector"), allowMissingColumns=True
+    )
+    documents = everyone.groupBy("collector").agg(document.alias("document"))
+    documents.write.partitionBy("collector").text(output, compression="none")
+    files.change_suffix(spark, output, ".txt", ".json")
+    return finish("plan_downloads", shares, {"collectors": collectors, "runs": shares.count()})

@@ -45,18 +45,19 @@ def totals_before(
     amounts: Mapping[str, Column],
     busy: bool,
     ties: Sequence[str] = (),
+    position: str = "match_seq_num",
 ) -> DataFrame:
-    """Add ``amounts``, summed over the key's earlier rows, by ``match_seq_num`` and ``ties``.
+    """Add ``amounts``, summed over the key's earlier rows, by ``position`` and ``ties``.
 
     For ``busy`` keys the sums run inside each stretch. What earlier stretches contribute is worked
     out from one row per stretch and joined back.
     """
-    order = ["match_seq_num", *ties]
+    order = [position, *ties]
     if not busy:
         return rows.withColumns({name: _sum_before(amounts[name], keys, order) for name in amounts})
 
     pieces = [*keys, "stretch"]
-    rows = rows.withColumn("stretch", F.shiftright("match_seq_num", STRETCH_BITS))
+    rows = rows.withColumn("stretch", F.shiftright(position, STRETCH_BITS))
     carried = (
         rows.groupBy(*pieces)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])

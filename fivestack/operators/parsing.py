@@ -97,6 +97,7 @@ NUMBERED_WIN_RATE = Profile("win_rate", ("match_seq_num", *_OUTCOME), _PICK, _wi
 FIFTH_PICK = Profile("fifth_pick", _OUTCOME, _PICK, _fifth_pick_flaw)
 PLAYERS = Profile("players", ("match_id",), ("account_id",), _players_flaw)
 SANITY = Profile("sanity", ("match_id",), (), _sanity_flaw)
+NUMBERED = Profile("numbered", _IDS, (), lambda match: F.when(_lacks_ids(match), "missing_field"))
 COMPACT = Profile("compact", _IDS, (), _compact_flaw)
 STORE = Profile("store", (*_IDS, "start_time", "duration", *_OUTCOME), PLAYER_FIELDS, _store_flaw)
 FULL = Profile("full", (*_IDS, *_OUTCOME), PLAYER_FIELDS)

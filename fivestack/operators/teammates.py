@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fivestack.functions.numbers import bit, games_and_wins, win_rate
+from fivestack.functions.players import is_radiant
 from fivestack.functions.teams import side_accounts
 from fivestack.operators import graph
 from fivestack.operators.matches import account_seats
-from fivestack.schema import TOURNAMENT_LOBBY
+from fivestack.schema import PUBLIC_LOBBY, TEAM_SIZE, TOURNAMENT_LOBBY
 from fivestack.sources.scratch import materialize
 
 MIN_MATCHES_TOGETHER = 3
@@ -98,3 +100,50 @@ def communities(matches: DataFrame, min_closeness: float = 0.1) -> DataFrame:
     )
     circles = graph.label_propagation(materialize(close, "close-edges"))
     return _named(edges.select("node").distinct(), circles, "community")
+
+
+def _largest_group(links: Column) -> Column:
+    """The most seats of a side that chains of ``links`` join; each link is a mask of two seats."""
+
+    def grow(group: Column, link: Column) -> Column:
+        return F.when(group.bitwiseAND(link) != 0, group.bitwiseOR(link)).otherwise(group)
+
+    passes = F.flatten(F.array_repeat(links, TEAM_SIZE - 2))
+    sizes = F.transform(links, lambda seed: F.bit_count(F.aggregate(passes, seed, grow)))
+    return F.coalesce(F.array_max(sizes), F.lit(1))
+
+
+def party_impact(matches: DataFrame) -> DataFrame:
+    """Win rates of full public sides, by their largest party of regulars and their opponents'."""
+    sides = F.transform("players.player_slot", is_radiant)
+    full = [
+        F.size(F.array_remove(F.array_compact(sides), one)) == TEAM_SIZE for one in (True, False)
+    ]
+    judged = matches.where((F.col("lobby_type") == PUBLIC_LOBBY) & full[0] & full[1])
+    # Every row is a game of its own, whatever its id.
+    games = judged.dropna(subset="radiant_win").withColumn(
+        "match_id", F.monotonically_increasing_id()
+    )
+    parties = materialize(_parties(games), "parties")
+    regulars = materialize(regular_teammates(matches), "regulars")
+    links = (
+        parties.select("*", F.posexplode("accounts").alias("seat_a", "account_a"))
+        .select("*", F.posexplode("accounts").alias("seat_b", "account_b"))
+        .where(F.col("seat_a") < F.col("seat_b"))
+        .join(regulars, ["account_a", "account_b"], "left_semi")
+        .select("match_id", "won", (bit(F.col("seat_a")) + bit(F.col("seat_b"))).alias("link"))
+    )
+    winners, losers = (
+        _largest_group(F.collect_list(F.when(F.col("won") == won, F.col("link"))))
+        for won in (True, False)
+    )
+    views = F.stack(F.lit(2), "winners", "losers", F.lit(True), "losers", "winners", F.lit(False))
+    return (
+        links.unionByName(parties.where("won").select("match_id"), allowMissingColumns=True)
+        .groupBy("match_id")
+        .agg(winners.alias("winners"), losers.alias("losers"))
+        .select(views.alias("party_size", "opposing_party_size", "won"))
+        .groupBy("party_size", "opposing_party_size")
+        .agg(*games_and_wins())
+        .select("*", win_rate())
+    )

@@ -109,3 +109,14 @@ def merge_fifth_pick_tallies(
     load, load_id = matches.where(is_new), f"since-{load_start:%Y-%m-%d}"
     upkeep.add_load(table, load, load_id)
     return upkeep.add_load(table, load, load_id).rows
+
+
+def archive_inventory_job(spark: SparkSession, dataset: str) -> DataFrame:
+    """Which ranges one run fills, finds empty or never reaches, and where it stops."""
+    job = archiving.take_inventory(spark, *_feed_inputs(dataset), new_path(spark, "inventory"))
+    return job.rows
+
+
+def download_plan_job(spark: SparkSession, dataset: str) -> DataFrame:
+    """The wanted numbers that are still unfetched, shared evenly among four collectors."""
+    return archiving.plan_downloads(spark, *_feed_inputs(dataset), new_path(spark, "plan")).rows

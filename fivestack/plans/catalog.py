@@ -10,6 +10,7 @@ from fivestack.plans import (
     audits,
     estimates,
     heroes,
+    leagues,
     matches,
     models,
     players,
@@ -17,7 +18,7 @@ from fivestack.plans import (
     streams,
 )
 
-TOPICS = (reports, archiving, audits, matches, heroes, players, models, estimates, streams)
+TOPICS = (reports, archiving, audits, matches, heroes, players, models, estimates, streams, leagues)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query

@@ -84,3 +84,8 @@ def player_communities(spark: SparkSession, dataset: str) -> DataFrame:
 def suspicious_accounts(spark: SparkSession, dataset: str) -> DataFrame:
     """Accounts to leave out of statistics: probably shared, automated or boosted."""
     return suspicion.suspicious_accounts(MATCH_RECORDS.load(spark, dataset))
+
+
+def premade_party_impact(spark: SparkSession, dataset: str) -> DataFrame:
+    """How fair matchmaking is: win rates by the party sizes of both sides."""
+    return teammates.party_impact(MATCH_RECORDS.load(spark, dataset))

@@ -14,9 +14,6 @@ from fivestack.operators.ranges import progress_report, select_seq_ranges
 from fivestack.sources.scratch import materialized
 from fivestack.streaming.job import BatchLog, StreamJob
 
-# Start times outside these epoch seconds are placeholders or garbage.
-PLAUSIBLE_START = (1, 4_000_000_000)
-
 _ALERTS_PER_PIECE = 100_000
 
 # One of Spark's bitmaps covers 2**15 consecutive numbers.
@@ -85,7 +82,7 @@ class HourlyLobbyCounts(StreamJob):
         start, lobby_type = F.col("start_time"), F.col("lobby_type")
         matches = feed.feed_matches(source, "lobby_type", "start_time")
         return _distinct_numbers(
-            matches.where(lobby_type.isNotNull() & start.between(*PLAUSIBLE_START)),
+            matches.where(lobby_type.isNotNull() & start.between(*times.PLAUSIBLE_START)),
             times.from_epoch_seconds(floor_to_multiple(start, 3600)).alias("hour_start"),
             players.lobby_name(lobby_type).alias("lobby"),
         ).drop("last_seq")
