@@ -5,6 +5,8 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -40,7 +42,8 @@ _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _NOT_IN_URLS = re.compile(r"[\x00-\x20\x7f]")
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 2**22
-_INFLATE_BYTES = 2**14
+_INFLATE_BYTES = 2**12
+_WINDOW_BYTES = 2**22
 
 
 class Damage(Exception):
@@ -114,28 +117,39 @@ def build_members(
     return _batched(members(), MEMBERS, "member")
 
 
-def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start``, checked against its CRC, and where it ends."""
-    inflater, parts, position = zlib.decompressobj(_GZIP_WBITS), [], start
+def _inflate(data: bytes, start: int) -> Iterator[tuple[bytes, int]]:
+    """The gzip member at ``start`` in pieces, each with how far ``data`` has been read.
+
+    A failed check is raised after the pieces that come before it.
+    """
+    inflater, position = zlib.decompressobj(_GZIP_WBITS), start
     while not inflater.eof:
         chunk = data[position : position + _INFLATE_BYTES]
         if not chunk:
             raise Damage("truncated")
+        before = inflater.copy()
         try:
-            parts.append(inflater.decompress(chunk))
+            piece = inflater.decompress(chunk)
         except zlib.error as error:
+            # A failed call returns nothing, so the chunk is replayed up to the byte that fails.
+            with suppress(zlib.error):
+                for at in range(position, position + len(chunk)):
+                    yield before.decompress(data[at : at + 1]), at + 1
             raise Damage("bad_member") from error
         position += len(chunk)
-    return b"".join(parts), position - len(inflater.unused_data)
+        yield piece, position - len(inflater.unused_data)
 
 
-def _check_digest(content: bytes, labelled: str) -> None:
+def _check_digest(content: bytes, labelled: str) -> bool:
+    """Whether there is a digest of a known kind. If so, the content must have it."""
     algorithm, _, stated = labelled.lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, content).digest()
-        if stated != digest.hex():
-            if stated.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
-                raise Damage("bad_digest")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return False
+    digest = hashlib.new(algorithm, content).digest()
+    if stated != digest.hex():
+        if stated.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
+            raise Damage("bad_digest")
+    return True
 
 
 def _integer(text: str) -> int | None:
@@ -159,13 +173,13 @@ def _parse_record(data: bytes, start: int) -> tuple[dict, int]:
     if not data.endswith(_BLANK_LINE, 0, end):
         raise Damage("bad_length")
     payload = block = data[header.end() : header.end() + length]
-    _check_digest(block, fields.get("warc-block-digest", ""))
+    is_verified = _check_digest(block, fields.get("warc-block-digest", ""))
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
     if fields["warc-type"] == "revisit":
         payload = None
-    elif "warc-block-digest" not in fields:
-        _check_digest(payload, fields.get("warc-payload-digest", ""))
+    elif not is_verified:
+        is_verified = _check_digest(payload, fields.get("warc-payload-digest", ""))
     record = {
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
@@ -174,35 +188,83 @@ def _parse_record(data: bytes, start: int) -> tuple[dict, int]:
         "url": fields.get("warc-target-uri"),
         "date": fields["warc-date"],
         "payload": payload,
+        "is_verified": is_verified,
     }
     return record, end
 
 
+def _stream_member(data: bytes, start: int) -> Iterator[dict]:
+    """The spans in as much of a member as can be inflated.
+
+    Sound records are let go a window at a time. Only what follows damage is held until the end.
+    """
+    held, due = bytearray(), _WINDOW_BYTES
+    with suppress(Damage):
+        for piece, _ in _inflate(data, start):
+            held += piece
+            if len(held) >= due:
+                window, position = bytes(held), 0
+                with suppress(Damage):
+                    while position < len(window):
+                        record, position = _parse_record(window, position)
+                        yield record
+                del held[:position]
+                due = max(_WINDOW_BYTES, 2 * len(held))
+    yield from salvage(bytes(held), in_member=True)
+
+
+def _read_member(data: bytes, start: int) -> tuple[Iterator[dict], int]:
+    """The spans of a member that passes its check, and its end. A long one is inflated twice."""
+    content, end = bytearray(), start
+    for piece, end in _inflate(data, start):
+        if len(content) < _WINDOW_BYTES:
+            content += piece
+    if len(content) < _WINDOW_BYTES:
+        return salvage(bytes(content), in_member=True), end
+    return _stream_member(data, start), end
+
+
+def _rescue(data: bytes, start: int) -> Iterator[dict]:
+    """The records of a failed member that their own digests vouch for, if it held several."""
+    spans = _stream_member(data, start)
+    if len(leading := list(islice(spans, 2))) > 1:
+        yield from (span for span in chain(leading, spans) if span.get("is_verified"))
+
+
 def salvage(data: bytes, in_member: bool = False) -> Iterator[dict]:
     """Every record that passes its checks, and a gap for each run of bytes between them.
 
     After a failed check, reading resumes at the next gzip member or version line. What lies inside
-    a member is reported with that member's offset and length.
+    a member is reported with that member's offset and length. A failed member belongs to a gap, so
+    the records rescued from it have length 0. They name its ``damage``, because a digest does not
+    cover their header.
     """
-    position, gap_start, reason = 0, 0, None
+    position, gap_start, reason, rescued = 0, 0, None, set()
 
     def gap(end: int) -> dict:
         place = {"offset": gap_start, "length": end - gap_start}
         return place | {"record_type": GAP, "damage": reason, "payload": data[gap_start:end]}
 
     while position < len(data):
+        is_member = not in_member and data.startswith(_GZIP_MAGIC, position)
         try:
-            if not in_member and data.startswith(_GZIP_MAGIC, position):
-                content, end = _inflate(data, position)
-                found = salvage(content, in_member=True)
+            if is_member:
+                found, end = _read_member(data, position)
             else:
                 record, end = _parse_record(data, position)
                 found = [record]
         except Damage as damage:
             reason = reason or str(damage)
+            for record in _rescue(data, position) if is_member else ():
+                rescued.add(record["record_id"])
+                yield record | {"offset": position, "length": 0, "damage": str(damage)}
             resumption = _NEXT_START.search(data, position + 1)
             position = resumption.start() if resumption else len(data)
             continue
+        # What gzip could not shrink stands in a member as it is, where the search finds it again.
+        if reason and not is_member and record["record_id"] in rescued:
+            position = end
+            continue
         if reason:
             yield gap(position)
         for span in found:

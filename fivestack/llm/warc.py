@@ -94,7 +94,11 @@ def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     Together they cover each file, so nothing is lost silently. A record must pass the checks of its
     gzip member, header, length and digest. A gap has the ``record_type`` "gap", the first failed
     check as ``damage``, and the quarantined bytes as ``payload``. A revisit's payload is null.
-    A task holds one file at a time, and needs a few times its size in memory.
+
+    A member may hold many records, as when a file was compressed whole. If it fails its check, the
+    records that match their own digests are still returned, with that ``damage`` as a warning.
+
+    A task holds one file at a time, and needs a few times its stored size in memory.
     """
     reader = spark.read.format("binaryFile")
     archives = reader.load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
@@ -108,7 +112,7 @@ def salvage_archives(spark: SparkSession, path: str, output: str) -> tuple[DataF
     spans = scan_archives(spark, path).withColumn("quarantined", F.col("record_type") == GAP)
     table = write_table(spans, output, ["quarantined"])
     gaps = table.where("quarantined").select("archive", "offset", "length", "damage", "payload")
-    return table.where(~F.col("quarantined")).drop("quarantined", "damage"), gaps
+    return table.where(~F.col("quarantined")).drop("quarantined"), gaps
 
 
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:

@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
+import zlib
 from collections import Counter
 
 import pytest
@@ -121,6 +123,43 @@ def test_untouched_records_survive_and_spans_cover_the_file(compressed, where, l
     assert intact <= {span.get("record_id") for span in spans}
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_file_compressed_whole_and_cut_short_gives_each_record_before_the_cut_once(level):
+    units = [record(n) for n in range(300)]
+    whole = gzip.compress(b"".join(units), level)
+    data = whole[: len(whole) // 2]
+    readable = zlib.decompressobj(31).decompress(data)
+    *records, gap = salvage(data)
+    expected = [f"<urn:test:{n}>" for n, unit in enumerate(units) if unit in readable]
+    assert len(expected) > 100 and [span["record_id"] for span in records] == expected
+    assert {(span["damage"], span["length"]) for span in records} == {("truncated", 0)}
+    assert (gap["record_type"], gap["payload"]) == ("gap", data)
+
+
+def test_only_records_that_match_a_digest_are_rescued_from_a_failed_member():
+    unsigned = record(2).replace(b"WARC-Block-Digest", b"Other-Field")
+    altered = record(3, b"right").replace(b"right", b"wrong")
+    failed = gzip.compress(record(1) + unsigned + altered + record(4))[:-8] + b"\0" * 8
+    found = [(span.get("record_id"), span.get("damage")) for span in salvage(failed + record(5))]
+    assert found == [
+        ("<urn:test:1>", "bad_member"),
+        ("<urn:test:4>", "bad_member"),
+        (None, "bad_member"),
+        ("<urn:test:5>", None),
+    ]
+
+
+def test_a_long_member_is_never_held_inflated():
+    data = gzip.compress(b"".join(record(n, b"%06d" % n * 20_000) for n in range(600)), 1)
+    tracemalloc.start()
+    try:
+        numbers = outline(data)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert numbers == list(range(600)) and peak < 600 * 120_000 / 3
+
+
 def test_the_gap_log_names_file_place_and_bytes(spark, tmp_path):
     first, cut = gzip.compress(record(1)), gzip.compress(record(2))[:50]
     (tmp_path / "in").mkdir()
