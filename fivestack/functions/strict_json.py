@@ -16,6 +16,14 @@ _UNREADABLE = "_unreadable"
 # Closes the wrapper around a text. No text can know it, so none can close the wrapper early.
 _SEAL = secrets.randbits(63)
 
+# From the previous match, skips strings, integers and punctuation up to the next decimal number.
+_NEXT_DECIMAL = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+# Where a double may not hold a number: at an exponent, or a point with eight digits on either side.
+_FRAGILE_DECIMAL = r"[:,\[]\s*+-?(?:\d{8,}+\.|\d++(?:\.\d{8}|(?:\.\d++)?[eE]))"
+
 # Stating the mode also keeps Spark from pruning unused fields, which would hide their wrong types.
 _OPTIONS = {
     "mode": "PERMISSIVE",
@@ -70,3 +78,21 @@ def whole_value(text: Column, data_type: str) -> Column:
 def is_json(text: Column) -> Column:
     """Whether all of ``text`` is one JSON value, of any type."""
     return _boxed_value(text, "STRING").isNotNull()
+
+
+def has_fragile_numbers(text: Column) -> Column:
+    """Whether Spark might change a number's value when it hands out part of ``text`` as text."""
+    return text.rlike(_FRAGILE_DECIMAL)
+
+
+def shield_decimals(text: Column) -> Column:
+    """Wrap each number that has a fraction or exponent, so that reading keeps its spelling.
+
+    The wrapping is an array, which is valid just where a number is.
+    """
+    return F.regexp_replace(text, _NEXT_DECIMAL, f'$1["{_SEAL}:$2"]')
+
+
+def unshield_decimals(text: Column) -> Column:
+    """The reverse of ``shield_decimals``, for any part of its result."""
+    return F.regexp_replace(text, rf'\["{_SEAL}:([^"]++)"\]', "$1")

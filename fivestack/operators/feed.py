@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from fivestack.functions import times
 from fivestack.functions.binding import let, once
 from fivestack.functions.numbers import total
-from fivestack.functions.strict_json import typed_fields, whole_value
+from fivestack.functions.strict_json import (
+    has_fragile_numbers,
+    shield_decimals,
+    typed_fields,
+    unshield_decimals,
+    whole_value,
+)
 from fivestack.schema import json_fields
 from fivestack.sources.scratch import materialize
 
@@ -43,6 +49,19 @@ def _object_texts(body: Column) -> Column:
     )
 
 
+def _exact_object_texts(body: Column) -> Column:
+    """Like ``_object_texts``, but a page in which a number may have been rounded is read again."""
+    reread = F.transform(_object_texts(shield_decimals(body)), unshield_decimals)
+
+    def exact(texts: Column) -> Column:
+        # Spark writes every decimal with a point or as Infinity, which is the quicker test.
+        has_decimals = F.exists(texts, lambda text: text.contains(".") | text.contains("Infinity"))
+        is_doubtful = has_decimals.eqNullSafe(True) & has_fragile_numbers(body)
+        return F.when(is_doubtful, reread).otherwise(texts)
+
+    return let(_object_texts(body), exact)
+
+
 def page_listings(pages: DataFrame, *fields: str) -> DataFrame:
     """Replace ``body`` by ``matches``: each element's ``match_seq_num`` and further ``fields``.
 
@@ -68,8 +87,11 @@ def feed_matches(pages: DataFrame, *fields: str) -> DataFrame:
 
 
 def flatten_match_pages(pages: DataFrame) -> DataFrame:
-    """One row per feed match, copies kept: its place, its ids, and all of it as ``line_text``."""
-    texts = F.posexplode(_object_texts(F.col("body"))).alias("match_pos", "line_text")
+    """One row per feed match, copies kept: its place, its ids, and all of it as ``line_text``.
+
+    Numbers keep their values, also those that are too long or too large for a double.
+    """
+    texts = F.posexplode(_exact_object_texts(F.col("body"))).alias("match_pos", "line_text")
     ids = typed_fields(F.col("line_text"), json_fields("match_seq_num", "match_id"))
     return (
         pages.select("page_id", texts)

@@ -8,6 +8,7 @@ import pytest
 
 from fivestack.cli import main
 from fivestack.jobs import archiving, reports
+from fivestack.operators import feed
 from fivestack.operators.ranges import select_seq_ranges
 from fivestack.sources.archive import BOUNDS, read_range_blocks, stream_match_lines
 from fivestack.sources.range_list import open_worklist
@@ -50,6 +51,23 @@ def site(spark, tmp_path) -> Site:
     return Site(tmp_path)
 
 
+def test_archived_matches_keep_numbers_that_no_double_holds(table):
+    numbers = ["1e400", "-2.5E-999", "0.12345678901234567890123", "12345678901234567890.5", "1.5"]
+    lookalikes = r'"name":"a\\\":1e400,\\","long":"' + "x" * 100_000 + '"'
+    lines = [
+        f'{{"match_seq_num":{seq},{lookalikes},"x":[{number},-7,true,{{"y":{number}}}]}}'
+        for seq, number in enumerate(numbers)
+    ]
+    # Made-up damage, which must not become readable when the numbers in it are wrapped.
+    broken = [f'{{"match_seq_num":9,"x":1e400,{rest}}}' for rest in ("1.5:2", '"y":01.5', '"y":1.')]
+    pages = [
+        samples.page(page_id, []) | {"body": f'{{"result":{{"matches":[{line}]}}}}'}
+        for page_id, line in enumerate([*lines, *broken, '{"match_seq_num":1e1}', "1e400"])
+    ]
+    flat = feed.flatten_match_pages(table("feed_pages", pages))
+    assert_same_rows(flat.select("match_seq_num", "line_text"), list(enumerate(lines)))
+
+
 def test_rewriting_a_range_replaces_only_its_own_block(site):
     site.land(1, 0, 9, 10, 20)
     site.want((0, 10), (5, 20))
