@@ -10,7 +10,8 @@ conversation, ``message_id`` tells those of one turn apart, and ``seq`` orders a
     delete      withdraws it, until a later event of the kinds above replaces its text
 
 Messages are folded one by one and rendered in parts of a bounded number of turns, so no task has to
-hold a whole conversation.
+hold a whole conversation. ``format_log`` does both in one shuffle; ``fold_events`` and ``render``
+are its halves, for when messages are to be filtered or stored in between.
 """
 
 import re
@@ -83,20 +84,27 @@ class Template:
         )
 
 
-def fold_events(events: DataFrame) -> DataFrame:
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The ``part`` of its conversation that a row's ``turn`` belongs to."""
+    return F.floor(F.col("turn") / turns_per_part)
+
+
+def fold_events(events: DataFrame, *within: str) -> DataFrame:
     """``(conv_id, turn, message_id, role, text)``: each message as it finally stood.
 
     Events may come in any order, and one that is delivered twice counts once. A null ``seq`` comes
     first. Of events with the same ``seq``, deltas apply last, and ties go by kind and text.
     The latest role given holds. Null text is empty, and null is a key like any other. Events of a
-    null or unknown kind and other columns are ignored. No rows give no rows.
+    null or unknown kind are ignored, as are other columns but the further keys named by ``within``.
+    No rows give no rows.
     """
+    keys = ["conv_id", *within, "turn", "message_id"]
     kind, seq = F.col("kind"), F.coalesce(F.col("seq").cast("long"), F.lit(-(2**63)))
     event = F.struct(seq.alias("seq"), kind, whole_text().alias("text"))
     # All that precedes the last replacement is moot, so any number of edits reduce to one.
     histories = (
         events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
-        .groupBy("conv_id", "turn", "message_id")
+        .groupBy(keys)
         .agg(
             F.max(F.when(kind != DELTA, event)).alias("base"),
             F.sort_array(F.collect_set(F.when(kind == DELTA, event))).alias("deltas"),
@@ -107,27 +115,16 @@ def fold_events(events: DataFrame) -> DataFrame:
     live = F.filter("deltas", lambda delta: base.isNull() | (delta["seq"] >= base["seq"]))
     text = F.concat_ws("", base["text"], live["text"])
     standing = histories.where(~base["kind"].eqNullSafe(DELETE))
-    return standing.select("conv_id", "turn", "message_id", "role", text.alias("text"))
+    return standing.select(*keys, "role", text.alias("text"))
 
 
-def render(
-    messages: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """``(conv_id, part, formatted, loss_spans)`` from the messages that ``fold_events`` gives.
-
-    Part n has the turns from ``n * turns_per_part``, so most conversations are one row, and the
-    parts of a longer one concatenate. Messages of a null turn form a null part, to be put last.
-    Each span has the ``start`` (from 0) and ``length``, in code points, of one learned text.
-
-    Null roles and texts are empty, and long texts stay whole. Messages that tie on turn and id are
-    ordered by role and text, and repeated ones are all rendered. Other columns are ignored.
-    """
+def _render_parts(messages: DataFrame, template: Template) -> DataFrame:
     head = F.concat(
         F.lit(template.turn_start), template.escape(whole_text("role")), F.lit(template.role_end)
     )
     turns = messages.select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        "part",
         "turn",
         "message_id",
         F.col("role").isin(list(template.learned_roles)).alias("is_learned"),
@@ -148,3 +145,31 @@ def render(
             F.sort_array(F.collect_list(F.when(F.col("is_learned"), span))).alias("loss_spans"),
         )
     )
+
+
+def render(
+    messages: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """``(conv_id, part, formatted, loss_spans)`` from the messages that ``fold_events`` gives.
+
+    Part n has the turns from ``n * turns_per_part``, so most conversations are one row, and the
+    parts of a longer one concatenate. Messages of a null turn form a null part, to be put last.
+    Each span has the ``start`` (from 0) and ``length``, in code points, of one learned text.
+
+    Null roles and texts are empty, and long texts stay whole. Messages that tie on turn and id are
+    ordered by role and text, and repeated ones are all rendered. Other columns are ignored.
+    """
+    return _render_parts(messages.withColumn("part", part_of_turn(turns_per_part)), template)
+
+
+def format_log(
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """The same rows as ``render(fold_events(events))``, for which the text is shuffled only once.
+
+    The log is partitioned by conversation and part, and each task folds and renders what it gets.
+    Where most of a log is moot edits or redeliveries, the two halves are the better plan, because
+    ``fold_events`` drops those before its shuffle.
+    """
+    placed = events.withColumn("part", part_of_turn(turns_per_part)).repartition("conv_id", "part")
+    return _render_parts(fold_events(placed, "part"), template)

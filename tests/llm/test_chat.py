@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fivestack.llm import chat
+from fivestack.session import scoped_settings
 from tests.compare import assert_same_rows, physical_plan, tuples
 from tests.llm.corpus import frame
 
@@ -43,6 +44,23 @@ def test_a_shuffled_log_with_repeats_folds_as_if_replayed(spark):
     assert_same_rows(chat.fold_events(log), replay(events))
 
 
+def test_a_log_is_formatted_in_one_shuffle_that_splits_a_long_conversation(spark):
+    lots = random.Random(3)
+    keys = [(1, turn, 0) for turn in range(-5, 200)] + [(None, 0, 0), (2, None, 0), (2, None, 1)]
+    events = [
+        (*lots.choice(keys), seq, lots.choice(KINDS), lots.choice(["assistant", None]), text, "x")
+        for seq, text in enumerate(lots.choices(["a", "</s>", "é", "", None], k=2000))
+    ]
+    log = frame(spark, f"{EVENTS}, part STRING", events + events[::3])
+    formatted = chat.format_log(log, turns_per_part=4)
+    in_halves = chat.render(chat.fold_events(log), turns_per_part=4)
+    assert physical_plan(formatted).count("Exchange hashpartitioning") == 1
+    assert sorted(formatted.collect(), key=repr) == sorted(in_halves.collect(), key=repr)
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = tuples(formatted.where("conv_id = 1").select(F.spark_partition_id()))
+    assert len(set(tasks)) > 4
+
+
 def test_ties_and_null_sequence_numbers(spark):
     steps = [(None, "delta", "lost"), (5, "delta", "z"), (5, "delta", "y")]
     steps += [(5, "edit", "A"), (5, "edit", "B")]
@@ -87,6 +105,7 @@ def test_an_ambiguous_template_is_refused(turn_end):
 
 def test_no_rows_give_no_rows_and_no_python_runs(spark):
     assert chat.render(chat.fold_events(frame(spark, EVENTS, []))).count() == 0
+    assert chat.format_log(frame(spark, EVENTS, [])).count() == 0
     log = frame(spark, EVENTS, [(1, None, 0, 0, chat.MESSAGE, "user", "hi")])
     rendered = chat.render(chat.fold_events(log))
     assert tuples(rendered) == [(1, None, "<s>user<|sep|>hi</s>", [])]
