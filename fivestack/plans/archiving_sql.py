@@ -121,3 +121,42 @@ WITH {SEATS}, {ROSTERS}, {picks_from("rosters")}
 SELECT team_key, fifth_hero_id, {GAMES_AND_WINS},
     count(*) FILTER (start_time >= TIMESTAMP '2024-03-04') AS added_games
 FROM picks GROUP BY ALL"""
+
+ARCHIVE_INVENTORY_JOB = f"""
+WITH progress AS ({RANGE_PROGRESS}),
+states AS (
+    SELECT *, CASE WHEN checkpointed THEN if(matches > 0, 'filled', 'empty')
+        WHEN range_ord = min(range_ord) FILTER (NOT checkpointed) OVER () THEN 'stopped'
+        ELSE 'not_reached' END AS state
+    FROM progress
+)
+SELECT range_ord, start_seq, limit_seq, state,
+    CASE WHEN bool_or(state <> 'not_reached') OVER (PARTITION BY start_seq, limit_seq)
+        THEN matches END AS line_count,
+    CASE WHEN state = 'stopped' THEN next_seq END AS next_seq
+FROM states"""
+
+DOWNLOAD_PLAN_JOB = f"""
+WITH {FEED},
+spans AS (
+    SELECT start_seq AS low, limit_seq::HUGEINT AS high, true AS is_wish FROM seq_ranges
+    UNION ALL
+    SELECT start_seq, max(match_seq_num)::HUGEINT + 1, false
+    FROM feed JOIN feed_pages USING (page_id) GROUP BY page_id, start_seq
+),
+cuts AS (SELECT low AS cut FROM spans UNION SELECT high FROM spans),
+stretches AS (SELECT cut, lead(cut) OVER (ORDER BY cut) - cut AS size FROM cuts),
+unfetched AS (
+    SELECT cut, size, sum(size) OVER (ORDER BY cut) - size AS earlier, sum(size) OVER () AS total
+    FROM stretches JOIN spans ON low <= cut AND cut < high
+    GROUP BY cut, size HAVING bool_and(is_wish)
+),
+shares AS (
+    SELECT collector, cut - earlier AS shift,
+        greatest(earlier, (total * collector + 3) // 4) AS first_rank,
+        least(earlier + size, (total * (collector + 1) + 3) // 4) AS limit_rank
+    FROM unfetched, range(4) AS collectors(collector)
+)
+SELECT collector::INT AS collector, (shift + min(first_rank))::BIGINT AS start_seq,
+    (shift + max(limit_rank))::BIGINT AS limit_seq, sum(limit_rank - first_rank)::BIGINT AS numbers
+FROM shares WHERE first_rank < limit_rank GROUP BY collector, shift"""

@@ -149,3 +149,27 @@ FROM used LEFT JOIN entries USING (match_id, match_seq_num)
 LEFT JOIN forms USING (account_id, match_seq_num) GROUP BY 1, 2"""
 
 REGULAR_TEAMMATES = f"WITH {SEATS}, {_LINKS} SELECT * FROM links"
+
+PREMADE_PARTY_IMPACT = f"""
+WITH RECURSIVE {SEATS}, {_LINKS},
+judged AS (
+    SELECT row_no, won, account_id FROM seats WHERE lobby_type = 0 AND won IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY row_no) = 10
+        AND count(*) OVER (PARTITION BY row_no, won) = 5
+),
+reach AS (
+    SELECT row_no, won, account_id AS origin, account_id FROM judged
+    UNION
+    SELECT row_no, won, origin, mate.account_id
+    FROM reach JOIN judged mate USING (row_no, won)
+    JOIN links ON account_a = least(reach.account_id, mate.account_id)
+        AND account_b = greatest(reach.account_id, mate.account_id)
+),
+parties AS (
+    SELECT row_no, won, max(size)::INT AS party_size
+    FROM (SELECT row_no, won, count(*) AS size FROM reach GROUP BY row_no, won, origin) GROUP BY ALL
+)
+SELECT party_size, opposing_party_size, {RECORD} FROM (
+    SELECT own.*, other.party_size AS opposing_party_size
+    FROM parties own JOIN parties other ON own.row_no = other.row_no AND own.won <> other.won
+) GROUP BY party_size, opposing_party_size"""
