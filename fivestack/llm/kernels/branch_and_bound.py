@@ -1,8 +1,9 @@
 """Exact top-k by inner product over vertically stored vectors (after de Vries et al., 2002).
 
-Scores are accumulated a block of dimensions at a time, the query's heaviest first. What the other
-dimensions can still add is at most the product of the two remaining norms. A candidate that cannot
-reach the k-th best score even so is dropped, and the survivors are compacted.
+Scores are accumulated a block of dimensions at a time, the queries' heaviest first. What the other
+dimensions can still add is at most the product of the two remaining norms, and a candidate that
+cannot reach the k-th best score even so is dropped. While many survive, a block is one matrix
+product for several queries. Once they are few, they are compacted and only their values are read.
 """
 
 import numpy as np
@@ -11,10 +12,26 @@ import pyarrow.compute as pc
 
 BLOCK_DIMENSIONS = 16
 
+_SCORES_AT_ONCE = 2**19
+_COMPACT_BELOW_SHARE = 1 / 16
 # Bounds are floats. Widened by this share of the full norms, rounding cannot drop a winner.
 _SLACK = 1e-6
 
 
+class Vertical:
+    """Vectors stored as one row per dimension, in ``blocks`` of rows.
+
+    ``norms_left[b]`` is each vector's norm over block ``b`` and those after it.
+    """
+
+    def __init__(self, columns: np.ndarray):
+        self.columns = np.ascontiguousarray(columns)
+        cuts = range(BLOCK_DIMENSIONS, len(columns), BLOCK_DIMENSIONS)
+        self.blocks = np.split(self.columns, cuts)
+        masses = [np.zeros(columns.shape[1]), *map(_mass, reversed(self.blocks))]
+        self.norms_left = np.sqrt(np.cumsum(masses, axis=0))[::-1]
+
+
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """One row per vector, padded with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()
@@ -27,33 +44,56 @@ def _mass(values: np.ndarray) -> np.ndarray:
     return np.square(values, dtype=np.float64).sum(axis=0)
 
 
+def exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:
+    """The fastest type that holds every partial inner product of two matrices' rows exactly."""
+    reach = np.sqrt(_mass(queries.T).max() * _mass(candidates.T).max()) * (1 + _SLACK)
+    for bits, number_type in ((24, np.float32), (53, np.float64), (63, np.int64)):
+        if reach < 2.0**bits:
+            return number_type
+    raise OverflowError("inner products of these vectors may not fit 64 bits")
+
+
+def _sure_scores(
+    queries: Vertical, candidates: Vertical, scores: np.ndarray, alive: np.ndarray, k: int
+) -> np.ndarray:
+    """What each query's final k-th score is sure to reach, found by finishing its k leaders."""
+    if alive.shape[1] <= k:
+        return np.full(len(alive), -np.inf)
+    leaders = np.argpartition(np.where(alive, scores, -np.inf), -k)[:, -k:]
+    finished = np.einsum("dq,dqk->qk", queries.columns, candidates.columns[:, leaders])
+    return np.where(np.take_along_axis(alive, leaders, axis=1), finished, -np.inf).min(axis=1)
+
+
 def survivors(
-    query: np.ndarray, columns: np.ndarray, masses: np.ndarray, alive: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Those of the ``alive`` candidates that no bound could rule out, and their exact scores.
+    queries: Vertical, candidates: Vertical, allowed: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query, candidate and exact score of each ``allowed`` pair that no bound rules out."""
+    slack = _SLACK * queries.norms_left[0] * candidates.norms_left[0].max()
+    alive, scores = allowed.copy(), np.zeros(allowed.shape, candidates.columns.dtype)
+    to_beat = np.full(len(alive), -np.inf)
+    norms_after = queries.norms_left[1:], candidates.norms_left[1:]
+    steps = zip(queries.blocks, candidates.blocks, *norms_after)
+    for asked, offered, asked_left, offered_left in steps:
+        scores += asked.T @ offered
+        to_beat = np.maximum(to_beat, _sure_scores(queries, candidates, scores, alive, k) - slack)
+        alive &= scores + np.outer(asked_left, offered_left) >= to_beat[:, None]
+        if np.count_nonzero(alive) < _COMPACT_BELOW_SHARE * alive.size:
+            break
 
-    ``columns`` has one row per dimension, and ``masses`` each candidate's squared norm.
-    """
-    order = np.argsort(-np.abs(query), kind="stable")
-    scores, mass_left = np.zeros(len(alive), np.int64), masses[alive]
-    reach = np.sqrt(_mass(query) * mass_left.max(initial=0))
-    if reach >= 2.0**63:
-        raise OverflowError("inner products of these vectors may not fit 64 bits")
-    to_beat = -np.inf
-    for start in range(0, len(order), BLOCK_DIMENSIONS):
-        block, rest = np.split(order[start:], [BLOCK_DIMENSIONS])
-        values = np.stack([columns[dimension].take(alive) for dimension in block])
-        scores += np.einsum("i,ij->j", query[block], values)
-        mass_left -= _mass(values)
-        if len(alive) > k:
-            # Finishing the k leaders early gives a score that the final k-th is sure to reach.
-            leaders = np.argpartition(scores, -k)[-k:]
-            finished = scores[leaders] + query[rest] @ columns[np.ix_(rest, alive[leaders])]
-            to_beat = max(to_beat, finished.min())
-            best_case = scores + np.sqrt(_mass(query[rest]) * np.maximum(mass_left, 0))
-            stays = best_case + _SLACK * reach >= to_beat
-            alive, scores, mass_left = alive[stays], scores[stays], mass_left[stays]
-    return alive, scores
+    query, candidate = np.divmod(np.flatnonzero(alive), alive.shape[1])
+    scores = scores[query, candidate]
+    for asked, offered, asked_left, offered_left in steps:
+        scores += np.einsum("dp,dp->p", asked.take(query, axis=1), offered.take(candidate, axis=1))
+        stays = scores + asked_left[query] * offered_left[candidate] >= to_beat[query]
+        query, candidate, scores = query[stays], candidate[stays], scores[stays]
+    return query, candidate, scores.astype(np.int64)
+
+
+def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Which pairs have their query's k highest scores, ties going to the smaller id."""
+    order = np.lexsort((ids, -scores, query))
+    ranks = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    return order[ranks < k]
 
 
 def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
@@ -62,10 +102,16 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if queries.num_rows and candidates.num_rows:
         sides = queries["vector"], candidates["vector"]
         width = max(pc.max(pc.list_value_length(side)).as_py() for side in sides)
-        columns = np.ascontiguousarray(_matrix(candidates["vector"], width).T)
-        ids, masses = candidates["vec_id"].to_numpy(), _mass(columns)
-        for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"], width)):
-            alive, scores = survivors(query, columns, masses, np.flatnonzero(ids != query_id), k)
-            best = np.lexsort((ids[alive], -scores))[:k]
-            found.append(np.stack([np.full(len(best), query_id), ids[alive[best]], scores[best]]))
+        asked, offered = (_matrix(side, width) for side in sides)
+        number_type, heaviest_first = exact_type(asked, offered), np.argsort(-_mass(asked))
+        asked = asked.astype(number_type).T[heaviest_first]
+        offered = Vertical(offered.astype(number_type).T[heaviest_first])
+        query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+        step = max(1, _SCORES_AT_ONCE // len(ids))
+        for start in range(0, len(query_ids), step):
+            run = slice(start, start + step)
+            own_ids, some = query_ids[run], Vertical(asked[:, run])
+            query, candidate, scores = survivors(some, offered, own_ids[:, None] != ids, k)
+            best = _best(query, ids[candidate], scores, k)
+            found.append(np.stack([own_ids[query[best]], ids[candidate[best]], scores[best]]))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])

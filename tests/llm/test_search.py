@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fivestack.llm import search
-from fivestack.llm.kernels.branch_and_bound import survivors
+from fivestack.llm.kernels.branch_and_bound import Vertical, exact_type, search_tile, survivors
 from tests.compare import tuples
 from tests.llm.corpus import frame
 
@@ -38,12 +39,26 @@ def test_bounds_drop_losers_but_never_a_winner_by_rounding():
     query = columns[:, 0].copy()
     columns[:, :20], query[0] = query[:, None], 1
     columns[0, :20] = np.arange(20)
-    masses = (columns.astype(float) ** 2).sum(axis=0)
-    alive, scores = survivors(query, columns, masses, np.arange(2000), 3)
+    everyone = np.ones((1, 2000), dtype=bool)
+    _, alive, scores = survivors(Vertical(query[:, None]), Vertical(columns), everyone, 3)
     assert {17, 18, 19} <= set(alive) <= set(range(20))
     assert (scores == query @ columns[:, alive]).all()
     with pytest.raises(OverflowError):
-        survivors(query * 2**10, columns, masses, np.arange(2000), 3)
+        exact_type(query[None] * 2**10, columns.T)
+
+
+@pytest.mark.parametrize("width", [0, 1, 16, 70])
+@pytest.mark.parametrize("bits", [1, 9, 12, 23, 27])
+def test_scores_are_exact_at_every_magnitude(bits, width):
+    lots = np.random.default_rng(bits)
+    centres = lots.integers(-(2**bits), 2**bits, (40, width))
+    matrix = centres[lots.integers(0, 40, 600)] + lots.integers(-1, 2, (600, width))
+    rows = list(enumerate(matrix))
+    vectors = pa.array(matrix.tolist(), pa.list_(pa.int64()))
+    table = pa.table({"vec_id": range(600), "vector": vectors})
+    found = search_tile(table[:30], table, 5).to_pydict().values()
+    expected = brute_force(rows[:30], rows, 5)
+    assert list(zip(*found)) == [(query_id, n, score) for query_id, _, n, score in expected]
 
 
 def test_odd_rows_and_clashing_columns(spark):
