@@ -140,13 +140,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group that ``near_duplicate_groups`` finds.
 
-    It has the smallest id. Of rows that repeat both id and text, any one stays.
+    It has the smallest id. Of rows that repeat both id and text, any one stays. Only such rows are
+    aggregated; the others just meet the list of what is surplus, in a shuffle if that list is long.
     """
     groups = _groups(docs, shingle_words, min_percent, BLOCK_BYTES)
-    keepers = groups.select(F.nvl("first.row_key", "row_key").alias("row_key")).distinct()
-    return (
-        docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
-        .dropDuplicates(["row_key"])
-        .join(keepers, "row_key", "left_semi")
-        .select("row.*")
-    )
+    is_first = F.nvl("first.row_key", "row_key") == F.col("row_key")
+    keys = groups.groupBy("row_key", is_first.alias("is_first")).count()
+    surplus = materialize(keys.where("count > 1 OR NOT is_first"), "surplus")
+    rows = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
+    single = rows.join(broadcast_if_few(surplus), "row_key", "left_anti")
+    repeated = rows.join(broadcast_if_few(surplus.where("is_first")), "row_key", "left_semi")
+    return single.union(repeated.dropDuplicates(["row_key"])).select("row.*")
