@@ -11,6 +11,8 @@ from urllib.parse import quote
 
 import pyarrow as pa
 
+from fivestack.llm.kernels.tape import Tape
+
 # Spark's text writer ends every row with this byte, so a member is handed over without its last.
 MEMBER_END = "\0"
 GAP = "gap"
@@ -37,12 +39,16 @@ _COMPRESSION_LEVEL = 3
 _BLANK_LINE = b"\r\n\r\n"
 _NEXT_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[!-9;-~]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*)+)\r\n")
+_UNFINISHED_HEADER = re.compile(
+    rb"WARC/1\.[01]\r\n(?:(?:[!-9;-~]+:|[ \t])[^\r\n]*\r\n)*+[^\r\n]*\r?"
+)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _NOT_IN_URLS = re.compile(r"[\x00-\x20\x7f]")
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 2**22
-_INFLATE_BYTES = 2**12
+_STEP_BYTES = 2**12
+_VERSION_LINE_BYTES = 10
 _WINDOW_BYTES = 2**22
 
 
@@ -117,14 +123,14 @@ def build_members(
     return _batched(members(), MEMBERS, "member")
 
 
-def _inflate(data: bytes, start: int) -> Iterator[tuple[bytes, int]]:
-    """The gzip member at ``start`` in pieces, each with how far ``data`` has been read.
+def _inflate(tape: Tape, start: int) -> Iterator[tuple[bytes, int]]:
+    """The gzip member at ``start`` in pieces, each with how far the tape has been read.
 
     A failed check is raised after the pieces that come before it.
     """
     inflater, position = zlib.decompressobj(_GZIP_WBITS), start
     while not inflater.eof:
-        chunk = data[position : position + _INFLATE_BYTES]
+        chunk = tape.read(position, _STEP_BYTES)
         if not chunk:
             raise Damage("truncated")
         before = inflater.copy()
@@ -133,8 +139,8 @@ def _inflate(data: bytes, start: int) -> Iterator[tuple[bytes, int]]:
         except zlib.error as error:
             # A failed call returns nothing, so the chunk is replayed up to the byte that fails.
             with suppress(zlib.error):
-                for at in range(position, position + len(chunk)):
-                    yield before.decompress(data[at : at + 1]), at + 1
+                for at in range(len(chunk)):
+                    yield before.decompress(chunk[at : at + 1]), position + at + 1
             raise Damage("bad_member") from error
         position += len(chunk)
         yield piece, position - len(inflater.unused_data)
@@ -157,22 +163,32 @@ def _integer(text: str) -> int | None:
     return int(text) if is_long else None
 
 
-def _parse_record(data: bytes, start: int) -> tuple[dict, int]:
+def _read_header(tape: Tape, start: int) -> re.Match:
+    """The header at ``start``. Reading goes on only as long as it could still become one."""
+    length = _STEP_BYTES
+    while not (header := _HEADER.match(ahead := tape.read(start, length))):
+        if len(ahead) < length or not _UNFINISHED_HEADER.fullmatch(ahead):
+            raise Damage("bad_header")
+        length *= 2
+    return header
+
+
+def _parse_record(tape: Tape, start: int) -> tuple[dict, int]:
     """The uncompressed record at ``start`` and where it ends, if it passes every check."""
-    if not (header := _HEADER.match(data, start)):
-        raise Damage("bad_header")
+    header = _read_header(tape, start)
     lines = _FOLD.sub(" ", header[1].decode(errors="replace")).split("\r\n")[:-1]
     names = [line.partition(":")[0].lower() for line in lines]
     fields = {name: line.partition(":")[2].strip(" \t") for name, line in zip(names, lines)}
     length = _integer(fields.get("content-length", ""))
     if length is None or length < 0 or any(names.count(name) != 1 for name in _MANDATORY):
         raise Damage("bad_header")
-    end = header.end() + length + len(_BLANK_LINE)
-    if end > len(data):
+    block_start = start + header.end()
+    end = block_start + length + len(_BLANK_LINE)
+    if not tape.reaches(end):
         raise Damage("truncated")
-    if not data.endswith(_BLANK_LINE, 0, end):
+    if tape.read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise Damage("bad_length")
-    payload = block = data[header.end() : header.end() + length]
+    payload = block = tape.read(block_start, length)
     is_verified = _check_digest(block, fields.get("warc-block-digest", ""))
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
@@ -193,93 +209,92 @@ def _parse_record(data: bytes, start: int) -> tuple[dict, int]:
     return record, end
 
 
-def _stream_member(data: bytes, start: int) -> Iterator[dict]:
-    """The spans in as much of a member as can be inflated.
+def _stream_member(tape: Tape, start: int) -> Iterator[dict]:
+    """The spans in as much of a member as can be inflated."""
 
-    Sound records are let go a window at a time. Only what follows damage is held until the end.
-    """
-    held, due = bytearray(), _WINDOW_BYTES
-    with suppress(Damage):
-        for piece, _ in _inflate(data, start):
-            held += piece
-            if len(held) >= due:
-                window, position = bytes(held), 0
-                with suppress(Damage):
-                    while position < len(window):
-                        record, position = _parse_record(window, position)
-                        yield record
-                del held[:position]
-                due = max(_WINDOW_BYTES, 2 * len(held))
-    yield from salvage(bytes(held), in_member=True)
-
-
-def _read_member(data: bytes, start: int) -> tuple[Iterator[dict], int]:
+    def content() -> Iterator[bytes]:
+        with suppress(Damage):
+            yield from (piece for piece, _ in _inflate(tape, start))
+
+    return salvage(Tape(content()), in_member=True)
+
+
+def _read_member(tape: Tape, start: int) -> tuple[Iterator[dict], int]:
     """The spans of a member that passes its check, and its end. A long one is inflated twice."""
     content, end = bytearray(), start
-    for piece, end in _inflate(data, start):
+    for piece, end in _inflate(tape, start):
         if len(content) < _WINDOW_BYTES:
             content += piece
     if len(content) < _WINDOW_BYTES:
-        return salvage(bytes(content), in_member=True), end
-    return _stream_member(data, start), end
+        return salvage(Tape([content]), in_member=True), end
+    return _stream_member(tape, start), end
 
 
-def _rescue(data: bytes, start: int) -> Iterator[dict]:
+def _rescue(tape: Tape, start: int) -> Iterator[dict]:
     """The records of a failed member that their own digests vouch for, if it held several."""
-    spans = _stream_member(data, start)
+    spans = _stream_member(tape, start)
     if len(leading := list(islice(spans, 2))) > 1:
         yield from (span for span in chain(leading, spans) if span.get("is_verified"))
 
 
-def salvage(data: bytes, in_member: bool = False) -> Iterator[dict]:
+def _next_attempt(tape: Tape, start: int) -> int:
+    """Where a gzip member or version line begins next, or a step further on if none is near."""
+    ahead = tape.read(start, _STEP_BYTES + _VERSION_LINE_BYTES)
+    found = _NEXT_START.search(ahead)
+    return start + (found.start() if found else min(len(ahead), _STEP_BYTES))
+
+
+def salvage(tape: Tape, in_member: bool = False) -> Iterator[dict]:
     """Every record that passes its checks, and a gap for each run of bytes between them.
 
-    After a failed check, reading resumes at the next gzip member or version line. What lies inside
-    a member is reported with that member's offset and length. A failed member belongs to a gap, so
-    the records rescued from it have length 0. They name its ``damage``, because a digest does not
-    cover their header.
+    After a failed check, reading resumes at the next gzip member or version line. A run of over
+    4 MB is logged as several adjoining gaps. What lies inside a member is reported with that
+    member's offset and length. A failed member belongs to a gap, so the records rescued from it
+    have length 0. They name its ``damage``, because a digest does not cover their header.
     """
     position, gap_start, reason, rescued = 0, 0, None, set()
 
-    def gap(end: int) -> dict:
-        place = {"offset": gap_start, "length": end - gap_start}
-        return place | {"record_type": GAP, "damage": reason, "payload": data[gap_start:end]}
+    def gap() -> dict:
+        place = {"offset": gap_start, "length": position - gap_start}
+        return place | {"record_type": GAP, "damage": reason, "payload": tape.read(*place.values())}
 
-    while position < len(data):
-        is_member = not in_member and data.startswith(_GZIP_MAGIC, position)
+    while tape.reaches(position + 1):
+        if position - gap_start >= _WINDOW_BYTES:
+            yield gap()
+            gap_start = position
+        tape.release(gap_start)
+        is_member = not in_member and tape.read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC
         try:
             if is_member:
-                found, end = _read_member(data, position)
+                found, end = _read_member(tape, position)
             else:
-                record, end = _parse_record(data, position)
+                record, end = _parse_record(tape, position)
                 found = [record]
         except Damage as damage:
             reason = reason or str(damage)
-            for record in _rescue(data, position) if is_member else ():
+            for record in _rescue(tape, position) if is_member else ():
                 rescued.add(record["record_id"])
                 yield record | {"offset": position, "length": 0, "damage": str(damage)}
-            resumption = _NEXT_START.search(data, position + 1)
-            position = resumption.start() if resumption else len(data)
+            position = _next_attempt(tape, position + 1)
             continue
         # What gzip could not shrink stands in a member as it is, where the search finds it again.
         if reason and not is_member and record["record_id"] in rescued:
             position = end
             continue
-        if reason:
-            yield gap(position)
+        if position > gap_start:
+            yield gap()
         for span in found:
             yield span | {"offset": position, "length": end - position}
         position, gap_start, reason = end, end, None
-    if reason:
-        yield gap(position)
+    if position > gap_start:
+        yield gap()
 
 
-def salvage_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records and gaps of each ``(path, content)``."""
+def salvage_files(archives: Iterable[tuple[str, int, Iterable[bytes]]]) -> Iterator[pa.RecordBatch]:
+    """The records and gaps of each ``(path, size, content)``."""
     spans = (
         span | {"archive": path}
-        for batch in batches
-        for path, content in zip(batch["path"].to_pylist(), batch["content"])
-        for span in salvage(content.as_py())
+        for path, size, content in archives
+        for span in salvage(Tape(content, size))
     )
     return _batched(spans, SPANS, "payload")

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fivestack.llm.frames import map_batches
 from fivestack.llm.kernels import warc_records
 from fivestack.llm.kernels.warc_records import GAP
+from fivestack.llm.raw_files import read_pieces, rejoin
 from fivestack.sources import files
 from fivestack.sources.scratch import materialize
 from fivestack.sources.tables import write_table
@@ -98,12 +99,17 @@ def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     A member may hold many records, as when a file was compressed whole. If it fails its check, the
     records that match their own digests are still returned, with that ``damage`` as a warning.
 
-    A task holds one file at a time, and needs a few times its stored size in memory.
+    Files are streamed, so they may be of any size. A task holds one record at a time, as long as
+    its header says it is, and the gzip member around it as stored. A byte order mark that begins a
+    file is skipped, and offsets count from after it.
     """
-    reader = spark.read.format("binaryFile")
-    archives = reader.load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return archives.select("path", "content").transform(
-        map_batches, warc_records.salvage_files, from_arrow_schema(warc_records.SPANS)
+    plain = read_pieces(spark, path, ".warc", separator="WARC/")
+    # Any two bytes come about once in 64 KB of compressed data.
+    compressed = read_pieces(spark, path, ".warc.gz", separator="\r\n")
+    return map_batches(
+        plain.union(compressed),
+        lambda batches: warc_records.salvage_files(rejoin(batches)),
+        from_arrow_schema(warc_records.SPANS),
     )
 
 

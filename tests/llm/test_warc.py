@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fivestack.llm import warc
-from fivestack.llm.kernels.warc_records import salvage
+from fivestack.llm.kernels import warc_records
+from fivestack.llm.kernels.tape import Tape
 from fivestack.session import scoped_settings
 from tests.compare import tuples
 from tests.llm.corpus import frame, prose
@@ -34,6 +35,11 @@ def record(number: int, block: bytes | None = None) -> bytes:
     return header.encode() + block + b"\r\n\r\n"
 
 
+def salvage(data: bytes, piece_bytes: int = 997):
+    pieces = (data[at : at + piece_bytes] for at in range(0, len(data), piece_bytes))
+    return warc_records.salvage(Tape(pieces, len(data)))
+
+
 def outline(data: bytes) -> list:
     return [span.get("damage") or int(span["record_id"][10:-1]) for span in salvage(data)]
 
@@ -160,6 +166,36 @@ def test_a_long_member_is_never_held_inflated():
     assert numbers == list(range(600)) and peak < 600 * 120_000 / 3
 
 
+def test_neither_a_long_file_nor_a_long_gap_nor_a_false_length_is_held():
+    units = b"".join(record(n, b"%06d" % n * 20_000) for n in range(200))
+    overlong = record(0).replace(b"Length: ", b"Length: 99999999")
+    data = overlong + units + bytes(30_000_000) + units
+    numbers, covered = [], 0
+    tracemalloc.start()
+    try:
+        for span in salvage(data, piece_bytes=2**16):
+            assert span["offset"] == covered
+            covered += span["length"]
+            numbers += [int(span["record_id"][10:-1])] if "record_id" in span else []
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert numbers == 2 * list(range(200)) and covered == len(data) and peak < len(data) / 4
+
+
+@pytest.mark.parametrize("length", range(4084, 4112))
+def test_a_start_is_found_wherever_the_search_steps_fall(length):
+    junk = b"?" * length
+    data = junk + record(1) + junk + gzip.compress(record(2))
+    assert outline(data) == ["bad_header", 1, "bad_header", 2]
+
+
+def test_headers_of_any_length_are_read():
+    for length in [*range(3880, 4100), 300_000]:
+        field = b"Note: " + b"x" * length + b"\r\nWARC-Date"
+        assert outline(record(1).replace(b"WARC-Date", field)) == [1]
+
+
 def test_the_gap_log_names_file_place_and_bytes(spark, tmp_path):
     first, cut = gzip.compress(record(1)), gzip.compress(record(2))[:50]
     (tmp_path / "in").mkdir()
