@@ -4,6 +4,10 @@ Weeks depend on each other and run in turn; within a week all matches are rated
 are held as the ``gain`` over the starting value, so bots and anonymous players need no rows.
 """
 
+from collections.abc import Sequence
+from datetime import date
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +28,9 @@ POINTS_PER_TENFOLD_ODDS = 400
 POINTS_PER_GAME = 32
 MAX_GAMES_PER_WEEK = 10
 
+# A week with less than this share of the busiest week's play is quiet, as are those of stray dates.
+QUIET_SHARE = 0.01
+
 
 def _rated_seats(matches: DataFrame) -> DataFrame:
     """One row per identified player, with a number for the match's row and its sides' sizes."""
@@ -67,11 +74,34 @@ def _after_week(standings: DataFrame, seats: DataFrame) -> DataFrame:
     )
 
 
+def _after_weeks(
+    standings: DataFrame, seats: DataFrame, weeks: Sequence[date], steps: Steps
+) -> DataFrame:
+    for week in weeks:
+        standings = steps.advance(_after_week(standings, seats.where(F.col("week") == week)))
+    return standings
+
+
+def _after_quiet_weeks(
+    standings: DataFrame, seats: DataFrame, weeks: Sequence[date], steps: Steps
+) -> DataFrame:
+    """Like ``_after_weeks``, but only those who played are carried from week to week."""
+    played, aside = seats.where(F.col("week").between(weeks[0], weeks[-1])), Steps("active")
+    active = aside.advance(standings.join(played, "account_id", "left_semi"))
+    active = _after_weeks(active, seats, weeks, aside)
+    standings = steps.advance(standings.join(active, "account_id", "left_anti").unionByName(active))
+    aside.release()
+    return standings
+
+
 def weekly_ratings(matches: DataFrame) -> DataFrame:
     """Each account's ``games`` and final ``rating`` over public and tournament matches."""
     seats = materialize(_rated_seats(matches), "rated-seats", partition_by=["week"])
     standings = empty_table(matches.sparkSession, "account_id BIGINT, games BIGINT, gain DOUBLE")
-    weeks = Steps("standings")
-    for week in sorted(seats.agg(F.collect_set("week")).first()[0]):
-        standings = weeks.advance(_after_week(standings, seats.where(F.col("week") == week)))
+    sizes, steps = dict(seats.groupBy("week").count().collect()), Steps("standings")
+    quiet_size = QUIET_SHARE * max(sizes.values(), default=0)
+    for is_quiet, run in groupby(sorted(sizes), lambda week: sizes[week] < quiet_size):
+        weeks = list(run)
+        play = _after_quiet_weeks if is_quiet and len(weeks) > 1 else _after_weeks
+        standings = play(standings, seats, weeks, steps)
     return standings.withColumn("rating", STARTING_RATING + F.col("gain")).drop("gain")

@@ -1,6 +1,6 @@
 """A key that holds a large share of the rows is split over tasks, and the result stays whole."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +141,24 @@ def test_the_ids_under_one_number_of_a_busy_account_are_tagged_by_many_tasks(tab
     forms = histories.per_account(account_games(matches), timelines.forms_before)
     placed = tuples(forms.select("match_seq_num", F.spark_partition_id()))
     assert len({task for number, task in placed if number == 6000}) > 4
+
+
+def test_stray_weeks_do_not_each_rewrite_all_ratings(table, monkeypatch):
+    def played(week, game):
+        start = datetime(2024, 1, 1) + timedelta(weeks=week)
+        accounts = [(10 * game + week + seat) % 1200 for seat in range(10)]
+        return samples.match(1000 * week + game, accounts=accounts, start_time=start)
+
+    records = [played(week, game) for week in (0, 7) for game in range(120)]
+    records += [played(week, 0) for week in range(1, 7)]
+    sizes = []
+
+    def counting(frame, *args):
+        written = write_table(frame, *args)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(scratch, "write_table", counting)
+    rated = ratings.weekly_ratings(table("match_records", records))
+    assert_same_rows(rated, brute_force.weekly_ratings(records))
+    assert sizes.count(1200) == 3
