@@ -2,7 +2,9 @@
 
 A text is cut greedily into the longest phrases that occur in a language's reference text. Naming a
 phrase takes about log2(reference length) bits, which makes references of unequal size comparable.
-The whole text is parsed in windows of ``WINDOW`` bytes, so that thousands advance in one step.
+
+Texts are laid out in windows of ``WINDOW`` bytes, so that thousands advance in one step. Phrases
+run on across windows, so the counts are those of one parse from the first byte to the last.
 """
 
 from collections.abc import Sequence
@@ -20,6 +22,7 @@ UNDETERMINED = "und"
 _PADDING = b"\0"
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 _RAW_BITS = 8
+_LEAD_IN = 64
 
 
 def plain_letters(text: str) -> bytes:
@@ -72,14 +75,38 @@ class Language:
         table[states * width + columns[symbols]] = 2 * width * targets + (states == ROOT)
         return columns, table
 
-    def count_phrases(self, windows: np.ndarray) -> np.ndarray:
-        """How many longest matches it takes to spell each column of ``windows``."""
+    def count_phrases(self, windows: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """How many longest matches begin in each column of ``windows``.
+
+        A window that ``continues`` a text starts in the state in which the one before it ends.
+        Greedy parses from different places soon fall into step, so that state is guessed from a
+        short lead-in. Only where the guess proves wrong is a window parsed a second time.
+        """
         columns, table = self._parser()
-        entries, phrases = np.zeros((2, windows.shape[1]), np.int32)
-        for symbols in windows:
-            entries = table.take((entries >> 1) + columns.take(symbols))
-            phrases += entries & 1
-        return phrases
+
+        def parse_all(states: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            phrases = np.zeros_like(states)
+            for symbols in rows:
+                entries = table.take(states + columns.take(symbols))
+                states, phrases = entries >> 1, phrases + (entries & 1)
+            return states, phrases
+
+        def parse_one(state: int, window: np.ndarray) -> tuple[int, int]:
+            entries, phrases = memoryview(table), 0
+            for column in columns.take(window).tolist():
+                entry = entries[state + column]
+                state, phrases = entry >> 1, phrases + (entry & 1)
+            return state, phrases
+
+        guesses, _ = parse_all(np.zeros(len(continues), np.int32), windows[-_LEAD_IN:])
+        starts = np.roll(guesses, 1) * continues
+        ends, counts = parse_all(starts, windows)
+        for at in np.flatnonzero(continues & (starts != np.roll(ends, 1))).tolist():
+            while at < len(starts) and continues[at] and starts[at] != ends[at - 1]:
+                starts[at] = ends[at - 1]
+                ends[at], counts[at] = parse_one(int(starts[at]), windows[:, at])
+                at += 1
+        return counts
 
 
 def phrase_counts(languages: Sequence[Language], letters: Sequence[bytes]) -> np.ndarray:
@@ -88,8 +115,9 @@ def phrase_counts(languages: Sequence[Language], letters: Sequence[bytes]) -> np
     padded = b"".join(text.ljust(n * WINDOW, _PADDING) for text, n in zip(letters, window_counts))
     windows = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW).T.copy()
     text_of = np.repeat(np.arange(len(letters)), window_counts)
-    counts = [np.bincount(text_of, one.count_phrases(windows), len(letters)) for one in languages]
-    return np.column_stack(counts)
+    continues = np.diff(text_of, prepend=-1) == 0
+    per_window = (one.count_phrases(windows, continues) for one in languages)
+    return np.column_stack([np.bincount(text_of, counts, len(letters)) for counts in per_window])
 
 
 def identify(languages: Sequence[Language], texts: Sequence[str]) -> list:

@@ -67,7 +67,7 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
     count, start = 0, 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and end % cross_parsing.WINDOW and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in reference:
             end += 1
         count, start = count + 1, end
     return count
@@ -80,3 +80,11 @@ def test_phrases_are_the_greedy_longest_matches(reference, texts):
     one = cross_parsing.Language("aa", len(reference), cross_parsing.automaton_moves(reference))
     counts = cross_parsing.phrase_counts([one], texts)[:, 0]
     assert counts.tolist() == [greedy_phrases(text, reference) for text in texts]
+
+
+@pytest.mark.parametrize("reference", [b"a" * 7, b"a" * 1000, b"ab" * 50 + b"c"], ids=len)
+def test_phrases_run_across_windows_where_parses_never_fall_into_step(reference):
+    texts = [b"a" * 5000, b"", b"a" * 2 * cross_parsing.WINDOW, b"ab" * 2000, b"a"]
+    one = cross_parsing.Language("aa", len(reference), cross_parsing.automaton_moves(reference))
+    counts = cross_parsing.phrase_counts([one], texts)[:, 0]
+    assert counts.tolist() == [greedy_phrases(text, reference) for text in texts]
