@@ -13,11 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fivestack.operators import graph_kernels
-from fivestack.sources.scratch import Steps, materialize, materialized, new_path
+from fivestack.sources.scratch import Steps, materialize, new_path
 
 cloudpickle.register_pickle_by_value(graph_kernels)
 
 
+def shuffled(frame: DataFrame) -> DataFrame:
+    """Mark a table that grows with the graph, so that its join broadcasts neither side.
+
+    Ids compress well, so Spark would otherwise take millions of them for a table to broadcast.
+    """
+    return frame.hint("merge")
+
+
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """For each node, the one with the lowest lot in this step that any task can connect it to."""
 
@@ -54,7 +62,7 @@ def name_groups(members: DataFrame) -> DataFrame:
     groups = members.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(materialize(groups, "groups"), "leader").drop("leader")
+    return members.join(shuffled(materialize(groups, "groups")), "leader").drop("leader")
 
 
 def component_leaders(edges: DataFrame) -> DataFrame:
@@ -112,16 +120,17 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return edges.sparkSession.read.schema(best.schema).parquet(settled).drop("fresh")
 
 
-def vote(edges: DataFrame, members: DataFrame, voters: DataFrame) -> DataFrame:
-    """For each voter, the ``best`` group to be in and the weight that ``held`` it in its own.
+def vote(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """For each node, the ``best`` group to be in and the weight that ``held`` it in its own.
 
-    ``members`` has the ``(node, leader)`` of all nodes, ``voters`` of those that ``edges`` start
-    from. A tie goes to the node's own group, and then to the highest label.
+    ``members`` has the ``(node, leader)`` of all nodes. A tie goes to the node's own group, and
+    then to the highest label.
     """
-    heard = edges.join(members.toDF("neighbour", "leader"), "neighbour").drop("neighbour")
+    labels = shuffled(members.toDF("neighbour", "leader"))
+    heard = edges.join(labels, "neighbour").drop("neighbour")
     is_own, weight = F.col("own").isNotNull(), F.coalesce("weight", F.lit(0))
     return (
-        heard.unionByName(voters.withColumn("own", F.col("leader")), allowMissingColumns=True)
+        heard.unionByName(members.withColumn("own", F.col("leader")), allowMissingColumns=True)
         .groupBy("node", "leader")
         .agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
         .groupBy("node")
@@ -133,17 +142,6 @@ def vote(edges: DataFrame, members: DataFrame, voters: DataFrame) -> DataFrame:
     )
 
 
-def _after_moves(edges: DataFrame, votes: DataFrame, moves: Column, steps: Steps) -> DataFrame:
-    """Write the votes once some nodes have moved. Only they and their neighbours vote again."""
-    leader = F.when(moves, F.col("best")).otherwise(F.col("leader"))
-    members = votes.select("node", leader.alias("leader"))
-    movers = votes.where(moves).select("node")
-    around = movers.union(edges.join(movers, "node").select("neighbour")).distinct()
-    with materialized(members.join(around, "node"), "voters") as voters:
-        revised = vote(edges.join(voters, "node", "left_semi"), members, voters)
-        return steps.advance(revised.unionByName(votes.join(voters, "node", "left_anti")))
-
-
 def label_propagation(edges: DataFrame) -> DataFrame:
     """``(node, group_id, group_size)`` for densely tied groups, given an integer edge ``weight``.
 
@@ -155,7 +153,7 @@ def label_propagation(edges: DataFrame) -> DataFrame:
     """
     leader, best, steps = F.col("leader"), F.col("best"), Steps("labels")
     members = edges.select("node", F.col("node").alias("leader")).distinct()
-    votes, cohesions, is_rising = steps.advance(vote(edges, members, members)), [-1, -1], True
+    votes, cohesions, is_rising = steps.advance(vote(edges, members)), [-1, -1], True
     for step in count():
         restless, cohesion = votes.agg(F.count_if(best != leader), F.sum("held")).first()
         if not restless:
@@ -166,7 +164,8 @@ def label_propagation(edges: DataFrame) -> DataFrame:
             moves = best > leader if step % 2 else best < leader
         else:
             moves = (F.xxhash64(F.lit(step), leader) < 0) & (F.xxhash64(F.lit(step), best) >= 0)
-        votes = _after_moves(edges, votes, moves, steps)
+        members = votes.select("node", F.when(moves, best).otherwise(leader).alias("leader"))
+        votes = steps.advance(vote(edges, members))
     named = name_groups(votes.select("node", "leader"))
     steps.release()
     return named

@@ -61,7 +61,7 @@ def _accounts(matches: DataFrame) -> DataFrame:
 
 def _named(nodes: DataFrame, groups: DataFrame, noun: str) -> DataFrame:
     """Every node as an account with its group; one that is in none is a group by itself."""
-    return nodes.join(groups, "node", "left").select(
+    return nodes.join(graph.shuffled(groups), "node", "left").select(
         F.col("node").alias("account_id"),
         F.coalesce("group_id", "node").alias(f"{noun}_id"),
         F.coalesce("group_size", F.lit(1)).alias(f"{noun}_size"),
@@ -93,8 +93,8 @@ def communities(matches: DataFrame, min_closeness: float = 0.1) -> DataFrame:
     played = materialize(per_account.agg(F.count_distinct("match_id").alias("played")), "played")
     closeness = F.col("matches") / F.sqrt(F.col("own").cast("double") * F.col("theirs"))
     close = (
-        edges.join(played.toDF("node", "own"), "node")
-        .join(played.toDF("neighbour", "theirs"), "neighbour")
+        edges.join(graph.shuffled(played.toDF("node", "own")), "node")
+        .join(graph.shuffled(played.toDF("neighbour", "theirs")), "neighbour")
         .where(closeness >= min_closeness)
         .select("node", "neighbour", F.ceil(closeness * 1_000_000).alias("weight"))
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fivestack.models import ratings
-from fivestack.operators import audits, graph, heroes, histories, timelines
+from fivestack.operators import audits, graph, heroes, histories, teammates, timelines
 from fivestack.operators.matches import account_games
 from fivestack.plans import audits_sql
 from fivestack.session import scoped_settings
@@ -107,6 +107,16 @@ def test_the_edges_of_a_hub_are_joined_by_many_tasks(spark, monkeypatch):
     assert any("skew=true" in plan for plan in plans)
 
 
+def test_finding_communities_broadcasts_no_table(table, monkeypatch):
+    circles = [(1, 2, 3), (4, 5)]
+    records = [samples.match(i, accounts=circle) for i, circle in enumerate(circles * 3)]
+    plans = record_plans(monkeypatch)
+    found = teammates.communities(table("match_records", records))
+    assert_same_rows(found, [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 2), (5, 4, 2)])
+    assert any("/labels" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in [*plans, physical_plan(found)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_games_of_a_shared_account_are_rated_by_many_tasks(table, monkeypatch):
     weeks = [datetime(2024, 1, 1), datetime(2024, 1, 8)]
