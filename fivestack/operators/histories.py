@@ -5,6 +5,7 @@ An ordinary account's rows are few, so they are shuffled once and handled in one
 then cut into pieces of bounded size.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,9 @@ from fivestack.sources.scratch import materialize
 # An account with more rows than this is busy. It is more matches than a person plays.
 MAX_ORDINARY_ROWS = 20_000
 
+# Ordinary accounts are dealt to tasks of about this many rows, a few hundred MB while worked on.
+ROWS_PER_TASK = 400_000
+
 # A busy account's history is cut into stretches of 2**20 sequence numbers.
 STRETCH_BITS = 20
 
@@ -23,13 +27,23 @@ def per_account(rows: DataFrame, compute: Callable[[DataFrame, bool], DataFrame]
     """Apply ``compute(rows, busy)`` to the ordinary and the busy accounts, and unite the results.
 
     Every grouping and window in ``compute`` should include ``account_id``. For ordinary accounts,
-    none of them then needs a shuffle of its own.
+    none of them then needs a shuffle of its own. They all hold their rows in the same task, in many
+    times the compressed size by which Spark would choose the number of tasks. So that number
+    follows the count of rows instead.
     """
+    is_busy = F.col("count") > MAX_ORDINARY_ROWS
     counts = rows.groupBy("account_id").count()
-    busy = materialize(counts.where(F.col("count") > MAX_ORDINARY_ROWS), "busy-accounts")
-    if busy.isEmpty():
-        return compute(rows.repartition("account_id"), False)
-    ordinary = rows.join(busy, "account_id", "left_anti").repartition("account_id")
+    # One row for each busy account, and one without an id for all the others.
+    shares = counts.groupBy(F.when(is_busy, F.col("account_id")).alias("account_id"))
+    shares = materialize(shares.agg(F.sum("count").alias("rows")), "busy-accounts")
+    others = F.when(F.col("account_id").isNull(), F.col("rows"))
+    busy_count, ordinary_rows = shares.agg(F.count("account_id"), F.sum(others)).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((ordinary_rows or 0) / ROWS_PER_TASK))
+    if not busy_count:
+        return compute(rows.repartition(tasks, "account_id"), False)
+    busy = shares.select("account_id").dropna()
+    ordinary = rows.join(busy, "account_id", "left_anti").repartition(tasks, "account_id")
     busy_rows = materialize(rows.join(busy, "account_id", "left_semi"), "busy-rows")
     return compute(ordinary, False).union(compute(busy_rows, True))
 

@@ -1,8 +1,10 @@
 """Histories of single accounts, built to sit on the edges of the rules."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from fivestack.operators import histories, suspicion, timelines
 from fivestack.plans import players, players_sql
@@ -86,3 +88,31 @@ def test_every_suspicious_account_is_listed_once_with_a_reason(spark, dataset):
     rows = tuples(players.suspicious_accounts(spark, dataset))
     assert len({row[0] for row in rows}) == len(rows)
     assert all(any(row[-3:]) and None not in row[-3:] for row in rows)
+
+
+@pytest.fixture(params=[0, 100], ids=["all ordinary", "one busy"])
+def crowd(spark, table, monkeypatch, request):
+    """Accounts with 20 wins each, and their matches. A task is to take ten, a core has eighty."""
+    monkeypatch.setattr(histories, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(histories, "MAX_ORDINARY_ROWS", 50)
+    accounts = range(80 * spark.sparkContext.defaultParallelism)
+    records = [
+        match(first * 20 + day, accounts=accounts[first : first + 5], start_time=after(day * 86400))
+        for first in accounts[::5]
+        for day in range(20)
+    ]
+    repeats = [match(0, accounts=[0], start_time=START)] * request.param
+    return accounts, table("match_records", records + repeats)
+
+
+def most_accounts_in_a_task(result) -> int:
+    placed = set(tuples(result.select(F.spark_partition_id(), "account_id")))
+    return max(Counter(task for task, _ in placed).values())
+
+
+def test_the_sittings_of_many_accounts_are_found_in_small_tasks(crowd):
+    accounts, matches = crowd
+    sessions = timelines.sessions(matches)
+    spans = [(after(day * 86400), after(day * 86400 + 1800)) for day in range(20)]
+    assert_same_rows(sessions, [(account, *span, 1) for account in accounts for span in spans])
+    assert most_accounts_in_a_task(sessions) <= 30
