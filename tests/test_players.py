@@ -116,3 +116,11 @@ def test_the_sittings_of_many_accounts_are_found_in_small_tasks(crowd):
     spans = [(after(day * 86400), after(day * 86400 + 1800)) for day in range(20)]
     assert_same_rows(sessions, [(account, *span, 1) for account in accounts for span in spans])
     assert most_accounts_in_a_task(sessions) <= 30
+
+
+def test_the_habits_of_many_accounts_are_judged_in_small_tasks(crowd):
+    accounts, matches = crowd
+    flagged = suspicion.suspicious_accounts(matches)
+    boosted = (20, 0.0, 1.0, 1.0, False, False, True)
+    assert_same_rows(flagged, [(account, *boosted) for account in accounts])
+    assert most_accounts_in_a_task(flagged) <= 30
