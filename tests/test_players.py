@@ -124,3 +124,10 @@ def test_the_habits_of_many_accounts_are_judged_in_small_tasks(crowd):
     boosted = (20, 0.0, 1.0, 1.0, False, False, True)
     assert_same_rows(flagged, [(account, *boosted) for account in accounts])
     assert most_accounts_in_a_task(flagged) <= 30
+
+
+def test_the_streaks_of_many_accounts_are_found_in_small_tasks(crowd):
+    accounts, matches = crowd
+    streaks = timelines.streaks(matches)
+    assert_same_rows(streaks, [(account, 20, 20, 0, 20) for account in accounts])
+    assert most_accounts_in_a_task(streaks) <= 30
