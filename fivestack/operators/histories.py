@@ -8,44 +8,68 @@ then cut into pieces of bounded size.
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fivestack.session import scoped_settings
 from fivestack.sources.scratch import materialize
 
 # An account with more rows than this is busy. It is more matches than a person plays.
 MAX_ORDINARY_ROWS = 20_000
 
-# Ordinary accounts are dealt to tasks of about this many rows, a few hundred MB while worked on.
+# Histories are dealt to tasks of about this many rows, a few hundred MB while worked on.
 ROWS_PER_TASK = 400_000
 
 # A busy account's history is cut into stretches of 2**20 sequence numbers.
 STRETCH_BITS = 20
 
 
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
+def _compute_busy(
+    rows: DataFrame, size: int, compute: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Apply ``compute`` to the ``size`` rows of the busy accounts, in tasks of bounded size.
+
+    Only settings can size the shuffles inside ``compute``, so it is run while they are in force.
+    """
+    spark = rows.sparkSession
+    with scoped_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK)}):
+        rows = materialize(rows, "busy-rows")
+    settings = {
+        # A file that costs a whole task to open shares that task with no other.
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.shuffle.partitions": str(_tasks_for(spark, size)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_settings(spark, settings):
+        return materialize(compute(rows, True), "busy-results")
+
+
 def per_account(rows: DataFrame, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """Apply ``compute(rows, busy)`` to the ordinary and the busy accounts, and unite the results.
 
     Every grouping and window in ``compute`` should include ``account_id``. For ordinary accounts,
     none of them then needs a shuffle of its own. They all hold their rows in the same task, in many
     times the compressed size by which Spark would choose the number of tasks. So that number
-    follows the count of rows instead.
+    follows the count of rows instead, for the busy accounts too.
     """
+    spark = rows.sparkSession
     is_busy = F.col("count") > MAX_ORDINARY_ROWS
     counts = rows.groupBy("account_id").count()
     # One row for each busy account, and one without an id for all the others.
     shares = counts.groupBy(F.when(is_busy, F.col("account_id")).alias("account_id"))
     shares = materialize(shares.agg(F.sum("count").alias("rows")), "busy-accounts")
-    others = F.when(F.col("account_id").isNull(), F.col("rows"))
-    busy_count, ordinary_rows = shares.agg(F.count("account_id"), F.sum(others)).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil((ordinary_rows or 0) / ROWS_PER_TASK))
-    if not busy_count:
+    sizes = dict(shares.groupBy(F.col("account_id").isNotNull()).sum("rows").collect())
+    busy_size, tasks = sizes.get(True, 0), _tasks_for(spark, sizes.get(False, 0))
+    if not busy_size:
         return compute(rows.repartition(tasks, "account_id"), False)
     busy = shares.select("account_id").dropna()
     ordinary = rows.join(busy, "account_id", "left_anti").repartition(tasks, "account_id")
-    busy_rows = materialize(rows.join(busy, "account_id", "left_semi"), "busy-rows")
-    return compute(ordinary, False).union(compute(busy_rows, True))
+    busy_rows = rows.join(busy, "account_id", "left_semi")
+    return compute(ordinary, False).union(_compute_busy(busy_rows, busy_size, compute))
 
 
 def _sum_before(amount: Column, keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -131,3 +131,30 @@ def test_the_streaks_of_many_accounts_are_found_in_small_tasks(crowd):
     streaks = timelines.streaks(matches)
     assert_same_rows(streaks, [(account, 20, 20, 0, 20) for account in accounts])
     assert most_accounts_in_a_task(streaks) <= 30
+
+
+def record_loads(monkeypatch, module, step: str) -> tuple[list[int], list[int]]:
+    """Collect how many rows each task feeds to ``step``, and how many each gets from it."""
+    compute, loads = getattr(module, step), ([], [])
+
+    def recording(rows, *args):
+        result = compute(rows, *args)
+        for frame, sizes in zip((rows, result), loads):
+            placed = tuples(frame.select(F.spark_partition_id(), "*"))
+            sizes.extend(Counter(task for task, *_ in placed).values())
+        return result
+
+    monkeypatch.setattr(module, step, recording)
+    return loads
+
+
+def test_the_habits_of_many_busy_accounts_are_judged_in_small_tasks(spark, crowd, monkeypatch):
+    accounts, matches = crowd
+    monkeypatch.setattr(histories, "MAX_ORDINARY_ROWS", 10)
+    seats, habits = record_loads(monkeypatch, suspicion, "_habits")
+    settings = spark.conf.getAll
+    flagged = suspicion.suspicious_accounts(matches)
+    boosted = (20, 0.0, 1.0, 1.0, False, False, True)
+    assert_same_rows(flagged, [(account, *boosted) for account in accounts])
+    assert max(seats) <= histories.ROWS_PER_TASK and max(habits) <= 30
+    assert spark.conf.getAll == settings
