@@ -96,10 +96,13 @@ def totals_before(
 
     pieces = [*keys, "stretch"]
     rows = rows.withColumn("stretch", F.shiftright(position, STRETCH_BITS))
+    earlier = [_sum_before(F.col(name), keys, ["stretch"]).alias(name) for name in amounts]
     carried = (
         rows.groupBy(*pieces)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .withColumns({name: _sum_before(F.col(name), keys, ["stretch"]) for name in amounts})
+        .select(*pieces, F.struct(*earlier).alias("carried"))
     )
-    totals = {name: F.col(name) + _sum_before(amounts[name], pieces, order) for name in amounts}
-    return rows.join(carried.hint("merge"), pieces).withColumns(totals).drop("stretch")
+    # The window leaves the rows in the order that the join needs, so a task sorts them only once.
+    inside = rows.withColumns({name: _sum_before(amounts[name], pieces, order) for name in amounts})
+    totals = {name: F.col("carried")[name] + F.col(name) for name in amounts}
+    return inside.join(carried.hint("merge"), pieces).withColumns(totals).drop("stretch", "carried")

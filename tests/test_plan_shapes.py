@@ -69,3 +69,10 @@ def test_busy_accounts_cost_the_final_plan_no_further_scan(spark, regular, monke
     monkeypatch.setattr(histories, "MAX_ORDINARY_ROWS", 100)
     plan = physical_plan(QUERIES[name](spark, regular))
     assert "/busy-" in plan and plan.count("match_records.parquet") == usual_scans
+
+
+def test_a_busy_history_is_sorted_once(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS account_id", "id AS match_seq_num", "1 AS games")
+    totals = histories.totals_before(rows, ["account_id"], {"earlier": rows["games"]}, busy=True)
+    # The other two sorts hold one row per stretch.
+    assert physical_plan(totals).count("Sort [") == 3

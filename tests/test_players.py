@@ -158,3 +158,12 @@ def test_the_habits_of_many_busy_accounts_are_judged_in_small_tasks(spark, crowd
     assert_same_rows(flagged, [(account, *boosted) for account in accounts])
     assert max(seats) <= histories.ROWS_PER_TASK and max(habits) <= 30
     assert spark.conf.getAll == settings
+
+
+def test_the_streaks_of_many_busy_accounts_are_found_in_small_tasks(crowd, monkeypatch):
+    accounts, matches = crowd
+    monkeypatch.setattr(histories, "MAX_ORDINARY_ROWS", 10)
+    games, found = record_loads(monkeypatch, timelines, "_streaks")
+    streaks = timelines.streaks(matches)
+    assert_same_rows(streaks, [(account, 20, 20, 0, 20) for account in accounts])
+    assert max(games) <= histories.ROWS_PER_TASK and max(found) <= 30
